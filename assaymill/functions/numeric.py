@@ -8,9 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SMALLEST_DOUBLE = math.ulp(0.0)
-# Added to the logarithm of any positive double, this gives a positive number.
-_LOG_SHIFT = 745.0
+# The logarithm of every finite positive double is nearer to zero than this.
+_LOG_LIMIT = 750.0
 
 
 def finite(value: Column) -> Column:
@@ -77,12 +76,12 @@ def next_multiple(value: Column, step: Column | float) -> Column:
 def magnitude_slice(value: Column, resolution: int) -> Column:
     """Number the slices of the real line that are one part in ``resolution`` wide.
 
-    The number never decreases as ``value`` grows, and all doubles together have fewer than
-    ``3000 * resolution`` slices. So it divides ordered work without a look at the data, whatever
-    the unit of measurement. Zero, each infinity and null are slices of their own.
+    The number never decreases as ``value`` grows, and stays within ``1500 * resolution`` of zero.
+    So it divides ordered work without a look at the data, whatever the unit of measurement. Zero,
+    each infinity and null are slices of their own.
     """
-    logarithm = F.log(F.abs(value) + _SMALLEST_DOUBLE)
-    return F.signum(value) * F.rint((logarithm + _LOG_SHIFT) * resolution)
+    logarithm = F.least(F.log(F.abs(value)), F.lit(_LOG_LIMIT))
+    return F.signum(value).cast("long") * F.floor((logarithm + _LOG_LIMIT) * resolution)
 
 
 def student_t_p_value(t_statistic: Column, degrees_of_freedom: Column) -> Column:

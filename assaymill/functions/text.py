@@ -13,7 +13,8 @@ RECORD_ID_DIGITS = 4
 
 def has_content(text: Column) -> Column:
     """False for null, empty and white-space text; never null."""
-    return text.isNotNull() & text.rlike(_VISIBLE_CHARACTER)
+    # Nearly all text starts with a printable ASCII character, which spares it the pattern.
+    return text.isNotNull() & (text.between("!", "~") | text.rlike(_VISIBLE_CHARACTER))
 
 
 def blank_as_null(text: Column) -> Column:

@@ -57,6 +57,15 @@ def melt(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataF
     return rows.unpivot(list(keys), values, "measure", "value").where(F.isnotnull("value"))
 
 
+def stack_values(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """One row (kept, place, value) per row and column, where ``place`` indexes ``columns``.
+
+    This is a :func:`melt` with a key that is cheap to group by. NaN becomes null, and nulls stay.
+    """
+    values = F.array([F.nanvl(F.col(column).cast("double"), F.lit(None)) for column in columns])
+    return rows.select(*kept, F.posexplode(values).alias("place", "value"))
+
+
 def row_array(names: Sequence[str], rows: Iterable[Sequence[Column | str | float]]) -> Column:
     """An array of structs with the fields ``names``. Values that are no Column are constants."""
     return F.array(

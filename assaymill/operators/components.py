@@ -1,56 +1,62 @@
-"""Connected components by star contraction.
+"""Connected components by randomised contraction.
 
-After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of links
-never grows, and a chain of length n takes about log n steps, where passing labels would take n.
+After Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In each step
+every node takes the name of the neighbour, itself included, with the lowest hash. That shrinks any
+graph by a constant factor, so a chain of length n takes about log n steps, where passing labels
+would take n, and all steps together cost little more than the first. The hashes are seeded, so the
+result is the same on every run.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.operators.columns import row_array
-from assaymill.operators.joins import with_group_aggregates
+from assaymill.operators.joins import Lookup
 from assaymill.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Map each ``node`` to its ``component``, the lowest node that it is connected to.
+def connected_components(edges: DataFrame) -> Lookup:
+    """Map each ``node`` that is linked to another to its ``component``.
 
-    The lowest node of a component has no row: it stands for itself.
+    ``edges`` has two columns, the ends of a link, and is read more than once. A component is named
+    after one of its nodes.
     """
-    links = edges.where(F.col(one_end) != F.col(other_end)).select(
-        F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
-    )
+    links = _proper_links(edges)
+    steps = [_choose_representatives(links, seed=0)]
     while True:
-        links = materialize(links.distinct(), "links")
-        if _are_stars(links):
-            return links.toDF("node", "component")
-        links = _gather_lower_neighbours(_hand_down_higher_neighbours(links))
+        links = materialize(_contract(links, steps[-1]), "links")
+        if links.isEmpty():
+            return reduce(_prepend_step, reversed(steps))
+        steps.append(_choose_representatives(links, seed=len(steps)))
+
+
+def _proper_links(edges: DataFrame) -> DataFrame:
+    links = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _neighbours(links: DataFrame) -> DataFrame:
-    high, low = F.col("high"), F.col("low")
-    return links.select(F.inline(row_array(("node", "neighbour"), [(high, low), (low, high)])))
+def _choose_representatives(links: DataFrame, seed: int) -> Lookup:
+    a, b = F.col("a"), F.col("b")
+    offers = links.select(F.inline(row_array(("node", "offer"), [(a, a), (a, b), (b, a), (b, b)])))
+    choice = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
+    return Lookup.of(offers.groupBy("node").agg(choice.alias("component")))
 
 
-def _hand_down_higher_neighbours(links: DataFrame) -> DataFrame:
-    """Link each node's higher neighbours to the lowest node that it knows, itself included."""
-    known = with_group_aggregates(
-        _neighbours(links), ["node"], "neighbour", lowest=F.min("neighbour")
-    )
-    return known.where(F.col("neighbour") > F.col("node")).select(
-        F.col("neighbour").alias("high"), F.least("node", "lowest").alias("low")
-    )
+def _contract(links: DataFrame, step: Lookup) -> DataFrame:
+    """Put its representative in place of each end, which closes most links into loops."""
+    for _ in links.columns:
+        renamed = step.attach(links.toDF("node", "other_end"), ["node"], "other_end")
+        links = renamed.select("other_end", "component")
+    return _proper_links(links).distinct()
 
 
-def _gather_lower_neighbours(links: DataFrame) -> DataFrame:
-    """Link each node and all its lower neighbours to the lowest of them."""
-    known = with_group_aggregates(links, ["high"], "low", lowest=F.min("low"))
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return known.select(moved.alias("high"), F.col("lowest").alias("low"))
+def _prepend_step(later: Lookup, earlier: Lookup) -> Lookup:
+    """Follow each node's representative in ``earlier`` on through ``later``, if it got that far."""
 
+    def follow(choices: DataFrame) -> DataFrame:
+        onward = later.attach(choices.toDF("origin", "node"), ["node"], "origin", "left")
+        return onward.select("origin", F.coalesce("component", "node")).toDF("node", "component")
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    nodes = _neighbours(links).groupBy("node")
-    summary = nodes.agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-    return summary.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+    return earlier.derive(follow)

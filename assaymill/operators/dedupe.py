@@ -1,4 +1,4 @@
-"""One row per key, chosen by an explicit order.
+"""Repeated keys: finding them, and keeping one row of each by an explicit order.
 
 These are aggregations, not windows: every task reduces its own rows first, so a key with a
 billion copies sends one row per task through the shuffle. Null is a key like any other.
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.operators.columns import named
+from assaymill.operators.joins import Lookup
 
 
 def first_per_key(
@@ -29,6 +30,33 @@ def last_per_key(
     return _one_per_key(rows, keys, order, F.max_by, totals)
 
 
+def locate_firsts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **traits: Column
+) -> DataFrame:
+    """Per key: its ``n_rows``, and the unique ``order`` and the ``traits`` of its first row.
+
+    With numbers and booleans for traits, this is about a third of the work of
+    :func:`first_per_key`, which sorts and shuffles whole rows.
+    """
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    of_first = {name: F.col(name) for name in order} | traits
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        *(F.min_by(value, place).alias(name) for name, value in of_first.items()),
+    )
+
+
+def without_lone_keys(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Thin ``rows`` out for work that only concerns repeated keys.
+
+    Keys are counted by their hash, so no text is shuffled to count them. Every row of a repeated
+    key stays, and so does a lone row in the rare case that its hash collides.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    return Lookup.of(repeated).attach(hashed, ["_hash"], spread_by, "left_semi").drop("_hash")
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -38,7 +66,8 @@ def _one_per_key(
 ) -> DataFrame:
     kept = [name for name in rows.columns if name not in totals]
     content = F.struct([name for name in kept if name not in keys])
-    chosen = rows.groupBy(*keys).agg(
+    # Spark sorts to aggregate whole rows, and a hash sorts faster than keys with a common prefix.
+    chosen = rows.groupBy(F.hash(*keys), *keys).agg(
         choose(content, F.struct(*order)).alias("_chosen"), *named(totals)
     )
     return chosen.select(*keys, "_chosen.*", *totals).select(*kept, *totals)

@@ -21,12 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.numeric import magnitude_slice
+from assaymill.operators.columns import stack_values
 
 Answer = TypeVar("Answer")
 
 _FIRST_RESOLUTION = 100
+_MISSING_CELL = 2000 * _FIRST_RESOLUTION
+_MAX_COLUMNS = 2**16
 _PARTS_PER_SPLIT = 4096
-_MAX_SPLITS_PER_PASS = 16
+# Cells of a column beyond this many wait for the next pass.
+_MAX_SPLITS_PER_PASS = 32
 
 
 class Cell(NamedTuple):
@@ -103,7 +107,7 @@ def ask(
     values, which spares the later passes.
     """
     columns = list(questions)
-    first_cells = _count_cells(rows, columns, magnitude_slice(F.col("value"), _FIRST_RESOLUTION))
+    first_cells = _count_cells(stack_values(rows, columns), columns, _first_cell("value"))
     histograms = {}
     for column in columns:
         cells = [cell for cell in first_cells[column] if cell.low is not None]
@@ -119,36 +123,39 @@ def ask(
         }
         if not splits:
             return answers
-        parts = _count_cells(rows, list(splits), _part_number(splits), only_numbered=True)
+        parts = _count_parts(rows, splits)
         for column, split in splits.items():
             histograms[column] = histograms[column].refined(split, parts[column])
 
 
-def _part_number(splits: Mapping[str, Sequence[Cell]]) -> Column:
-    """Number the equally wide parts of the cells in ``splits``; null outside those cells."""
-    cases = [
-        f"WHEN place = {place} AND value >= {cell.low!r}D AND value <= {cell.high!r}D"
-        f" THEN {2 * number} + (value - {cell.low!r}D) / {cell.high - cell.low!r}D"
+def _first_cell(value: str) -> Column:
+    """One number for a value's column and its cell in the first pass."""
+    cell = magnitude_slice(F.col(value), _FIRST_RESOLUTION)
+    return F.coalesce(cell, F.lit(_MISSING_CELL)) * _MAX_COLUMNS + F.col("place")
+
+
+def _count_parts(rows: DataFrame, splits: Mapping[str, Sequence[Cell]]) -> dict[str, list[Cell]]:
+    """Divide the cells in ``splits`` into equally wide parts, in one scan."""
+    ends = ", ".join(
+        f"({place}, {cell.low!r}D, {cell.high!r}D)"
         for place, cells in enumerate(splits.values())
-        for number, cell in enumerate(cells)
-    ]
-    return F.floor(F.expr(f"CASE {' '.join(cases)} END") * _PARTS_PER_SPLIT)
-
-
-def _count_cells(
-    rows: DataFrame, columns: Sequence[str], cell_number: Column, only_numbered: bool = False
-) -> dict[str, list[Cell]]:
-    """Group each column's values by ``cell_number``, an expression over place and value."""
-    doubles = F.array([F.col(column).cast("double") for column in columns])
-    values = (
-        rows.select(F.posexplode(doubles).alias("place", "value"))
-        .withColumn("value", F.nanvl("value", F.lit(None)))
-        .withColumn("cell", cell_number)
+        for cell in cells
+    )
+    cells = rows.sparkSession.sql(f"VALUES {ends} AS cells(place, low, high)").select(
+        _first_cell("low").alias("first_cell"), "low", "high"
     )
-    if only_numbered:
-        values = values.where(F.isnotnull("cell"))
-    counted = values.groupBy("place", "cell").agg(F.min("value"), F.max("value"), F.count("*"))
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    is_inside = (_first_cell("value") == F.col("first_cell")) & value.between(low, high)
+    inside = stack_values(rows, list(splits)).join(F.broadcast(cells), is_inside)
+    part = F.floor((value - low) / (high - low) * _PARTS_PER_SPLIT)
+    return _count_cells(inside, list(splits), F.col("place"), low, part)
+
+
+def _count_cells(values: DataFrame, columns: Sequence[str], *cell: Column) -> dict[str, list[Cell]]:
+    """Group stacked ``values`` by ``cell``, and sort the groups out by their column."""
+    figures = F.struct(F.min("place"), F.min("value"), F.max("value"), F.count("*"))
     cells = defaultdict(list)
-    for place, _, low, high, size in counted.collect():
+    counted = values.groupBy(*cell).agg(figures.alias("figures")).select("figures.*")
+    for place, low, high, size in counted.collect():
         cells[columns[place]].append(Cell(low, high, size))
     return cells

@@ -1,14 +1,14 @@
 """Filling missing measurements with medians."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from assaymill.operators.columns import double_literal, melt, named
+from assaymill.operators.columns import double_literal
 from assaymill.operators.histogram import Histogram
 from assaymill.operators.outliers import Fences
-from assaymill.operators.quantiles import group_quantiles, median_of
+from assaymill.operators.quantiles import median_of
 
 
 def filled(fill_values: Mapping[str, float | None]) -> dict[str, Column]:
@@ -42,15 +42,3 @@ def fences_after_filling(histogram: Histogram) -> Fences:
         return median if rank < middle + n_filled else histogram.value_at(rank - n_filled)
 
     return Fences.around(value_at, histogram.n_values + n_filled)
-
-
-def group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per group that has any value, with ``<column>_median`` for each of ``columns``."""
-    medians = group_quantiles(
-        melt(rows, keys, columns), [*keys, "measure"], "value", {"median": 0.5}
-    )
-    side_by_side = {
-        f"{column}_median": F.max(F.when(F.col("measure") == column, F.col("median")))
-        for column in columns
-    }
-    return medians.groupBy(*keys).agg(*named(side_by_side))

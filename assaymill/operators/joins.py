@@ -4,24 +4,32 @@
 is a hash of it and never random, so a task that runs again sends each row the same way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.functions.numeric import add_up
-from assaymill.operators.columns import columns_of_type, named
+from assaymill.operators.columns import columns_of_type
 from assaymill.sources.scratch import materialize
 
 # The session setting for the largest lookup that is sent to every executor, and its default.
 BROADCAST_SETTING = "spark.assaymill.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# What a row takes in Spark's hash table, its text apart.
+_BYTES_PER_ROW = 48
+_BYTES_PER_COLUMN = 16
 
-# A key is hot from about 100,000 rows. Beyond the thousand hottest, no key can have more than a
-# thousandth of the rows, and they are joined in the ordinary way.
-_PROBE_FRACTION = 0.001
-_HOT_PROBE_ROWS = 100
-_MAX_HOT_KEYS = 1000
+# The session setting for the number of rows from which a key counts as hot, and its default.
+HOT_KEY_SETTING = "spark.assaymill.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 50_000
+# The probe is a sample in which a hot key is expected at least this often.
+_HOT_PROBE_ROWS = 50
+# No key beyond the hottest can have more than one in this many rows, which one task can take.
+_MAX_HOT_KEYS = 10_000
+# Several salts per task, so that hashing gives every task about the same number.
+_SALTS_PER_TASK = 4
 
 
 def join_null_safe(
@@ -30,69 +38,87 @@ def join_null_safe(
     """Join on equally named ``keys``, matching null with null as grouping does."""
     partners = {key: f"_partner_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(partner)) for key, partner in partners.items()]
-    return rows.join(lookup.withColumnsRenamed(partners), condition, how).drop(*partners.values())
+    joined = rows.join(lookup.withColumnsRenamed(partners), condition, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, partners[key]) for key in keys})
+    return joined.drop(*partners.values())
 
 
 def join_spreading_hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the common keys of ``rows`` over all tasks.
+    """A shuffle join that spreads the common keys of ``rows`` over all tasks.
 
     A small sample finds those keys, and only their lookup rows are copied. The sample decides
-    where rows meet, never which.
+    where rows meet, never which. For a full join, ``spread_by`` must never be null.
     """
-    key_hash = F.xxhash64(*keys)
-    probe = rows.select(key_hash.alias("hash")).sample(_PROBE_FRACTION, seed=0)
-    common = probe.groupBy("hash").count().where(F.col("count") >= _HOT_PROBE_ROWS)
-    hot = [row["hash"] for row in common.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
-    if not hot:
+    key_hash = F.xxhash64(*keys, *map(F.isnull, keys))
+    hot_hashes = _common_values(rows.select(key_hash))
+    if not hot_hashes:
         return join_null_safe(rows, lookup, keys, how)
 
-    n_salts = F.when(key_hash.isin(hot), _n_salts(rows)).otherwise(1)
+    is_hot = key_hash.isin(hot_hashes)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.when(is_hot, _SALTS_PER_TASK * n_tasks).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def attach_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join a computed lookup that is usually small but grows with the data.
-
-    It is computed and measured first. If it is small it is broadcast, and ``rows`` are not shuffled
-    at all; otherwise the join is that of :func:`join_spreading_hot_keys`.
-    """
-    stored = materialize(lookup, "lookup")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _bytes_in_memory(stored) <= limit:
-        return join_null_safe(rows, F.broadcast(stored), keys, how)
-    return join_spreading_hot_keys(rows, stored, keys, spread_by, how)
-
-
-def with_group_aggregates(
-    rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: Column
-) -> DataFrame:
-    """Give every row ``aggregates`` of its group, for about as many groups as there are rows.
-
-    This is a window over the whole group that never gathers the group. While it is aggregated, a
-    group notes which salts its rows have, and its result is copied to exactly those.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_n_salts(rows))))
-    results = (
-        salted.groupBy(*keys)
-        .agg(F.collect_set("_salt").alias("_salt"), *named(aggregates))
-        .withColumn("_salt", F.explode("_salt"))
-    )
-    return join_null_safe(salted, results, [*keys, "_salt"]).drop("_salt")
-
-
-def _n_salts(rows: DataFrame) -> int:
-    """Several salts per task, so that hashing gives every task about the same number."""
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _bytes_in_memory(lookup: DataFrame) -> int:
-    """An upper estimate of the hash table built from ``lookup``, where keys are held twice."""
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name in columns_of_type(lookup, "string")]
-    row_bytes = add_up([F.lit(32 + 12 * len(lookup.columns)).cast("long"), *text])
-    return 2 * (lookup.agg(F.sum(row_bytes)).first()[0] or 0)
+    joined = join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    # A hot key has rows, so those of its copies that met none are not unmatched.
+    return joined.where(~is_hot | F.isnotnull(spread_by)) if how == "full" else joined
+
+
+def fits_broadcast(lookup: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
+    """Whether a ``lookup`` of the measured size may be sent to every executor."""
+    row_bytes = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(lookup.columns)
+    # A hash table holds its keys twice.
+    return n_rows * row_bytes + 2 * text_bytes <= _broadcast_limit(lookup.sparkSession)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A computed table with one row per key, which is usually small but grows with the data."""
+
+    rows: DataFrame
+    n_rows: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute ``rows`` once and measure them."""
+        return cls.of_stored(materialize(rows, "lookup"))
+
+    @classmethod
+    def of_stored(cls, rows: DataFrame) -> "Lookup":
+        """Measure ``rows`` that are cheap to read again."""
+        lengths = [F.nvl(F.octet_length(name), F.lit(0)) for name in columns_of_type(rows, "string")]
+        row_text = add_up([F.lit(0).cast("long"), *lengths])
+        n_rows, text_bytes = rows.agg(F.count("*"), F.sum(row_text)).first()
+        return cls(rows, n_rows, fits_broadcast(rows, n_rows, text_bytes or 0))
+
+    def derive(self, change: Callable[[DataFrame], DataFrame]) -> "Lookup":
+        """This lookup after a ``change`` that does not make it larger."""
+        return replace(self, rows=change(self.rows))
+
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Join to ``rows``: by broadcast if the lookup is small, else spreading the hot keys."""
+        if self.is_small:
+            return join_null_safe(rows, F.broadcast(self.rows), keys, how)
+        return join_spreading_hot_keys(rows, self.rows, keys, spread_by, how)
+
+
+def _common_values(values: DataFrame) -> list[int]:
+    """The values that a sample of a one-column table shows to be hot."""
+    hot_rows = int(values.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(_HOT_PROBE_ROWS / hot_rows, 1.0)
+    counts = values.toDF("value").sample(fraction, seed=0).groupBy("value").count()
+    hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    return [row["value"] for row in hottest.take(_MAX_HOT_KEYS)]
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The configured limit; none passes in a session that has switched broadcasts off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))

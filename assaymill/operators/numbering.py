@@ -2,31 +2,83 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaymill.operators.joins import fits_broadcast
 from assaymill.sources.scratch import materialize
 
-# monotonically_increasing_id keeps the row's place in these low bits and the partition above them.
-_PLACE_BITS = 33
+# A block is a run of 2**6 consecutive keys, so a bigint has one bit for each of them.
+_BLOCK_BITS = 6
+_LAST_PLACE = 2**_BLOCK_BITS - 1
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], number: str) -> DataFrame:
-    """Add the column ``number``, which counts from 1 along the unique key ``order``.
+class RunningTotal(NamedTuple):
+    """Written rows with their running total, and how many they are."""
 
-    Rows are sorted into ranges of about equal size, counted within their range, and written once,
-    which fixes the ranges for good. A row's number is its place in its range plus the sizes of the
-    ranges before. The result reads from that written table and is cheap to scan again.
+    rows: DataFrame
+    n_rows: int
+
+
+def running_total(rows: DataFrame, order: Sequence[str], term: Column, total: str) -> RunningTotal:
+    """Add the column ``total``: the sum of ``term`` up to each row, along the unique key ``order``.
+
+    Rows are divided into ranges of about equal size, summed within their range and written, which
+    fixes the ranges for good. Only one sum per range is collected.
     """
-    placed = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(number, F.monotonically_increasing_id()),
-        "numbered",
-    )
-    partition = F.shiftright(number, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    first_numbers = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
-    return placed.withColumn(number, first_numbers[partition] + F.col(number) % 2**_PLACE_BITS)
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    stored = materialize(ranged.withColumn(total, F.sum(term).over(so_far)), "running-total")
+
+    ranges = stored.groupBy("_range").agg(F.sum(term).alias("sum"), F.count("*").alias("n")).collect()
+    sums = {row["_range"]: row["sum"] for row in ranges}
+    starts = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
+    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[F.col("_range")]
+    totalled = stored.withColumn(total, start + F.col(total)).drop("_range")
+    return RunningTotal(totalled, sum(row["n"] for row in ranges))
+
+
+class RowNumbers:
+    """The numbers 1, 2, ... of the rows ``chosen``, along their unique integer key ``order``.
+
+    The rows themselves are never sorted. Their keys are condensed into an index with one entry per
+    block of 64 neighbours: a bit for each chosen key, and the count of chosen keys so far. Any row
+    can then work out from its block's entry whether it is chosen and which number it has.
+    """
+
+    def __init__(self, chosen: DataFrame, order: Sequence[str]) -> None:
+        *outer, self._inner = order
+        self._block_key = [*outer, "_block"]
+        own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), self._place())
+        blocks = self._with_block(chosen).groupBy(self._block_key)
+        self._index, n_blocks = running_total(
+            blocks.agg(F.bit_or(own_bit).alias("_bits")),
+            self._block_key,
+            F.bit_count("_bits"),
+            "_last_number",
+        )
+        self.needs_shuffle = not fits_broadcast(self._index, n_blocks)
+
+    def attach(self, rows: DataFrame, number: str) -> DataFrame:
+        """The chosen ones among ``rows``, each with its ``number``.
+
+        Unless the index is too large to broadcast, no row moves. No block can ever be hot.
+        """
+        index = self._index if self.needs_shuffle else F.broadcast(self._index)
+        own_and_later = F.call_function("shiftrightunsigned", F.col("_bits"), self._place())
+        return (
+            self._with_block(rows)
+            .join(index, self._block_key)
+            .where(own_and_later.bitwiseAND(1) == 1)
+            .withColumn(number, F.col("_last_number") - F.bit_count(own_and_later) + 1)
+            .select(*rows.columns, number)
+        )
+
+    def _with_block(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_block", F.shiftright(self._inner, _BLOCK_BITS))
+
+    def _place(self) -> Column:
+        return F.col(self._inner).bitwiseAND(_LAST_PLACE).cast("int")

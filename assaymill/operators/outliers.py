@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.numeric import indicator
+from assaymill.operators.columns import named
+from assaymill.operators.group_quantiles import group_quantiles
 from assaymill.operators.histogram import Histogram, ask
-from assaymill.operators.quantiles import group_quantiles, interpolate
+from assaymill.operators.quantiles import interpolate
 
 Number = TypeVar("Number", float, Column)
 
@@ -81,11 +83,16 @@ def flag_columns(rows: DataFrame) -> list[Column]:
     return [F.col(name) for name in rows.columns if name.endswith("_outlier")]
 
 
-def group_fences(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``lower_fence`` and ``upper_fence`` of ``value`` in each group."""
-    lower, upper = fence_positions(F.col("q1"), F.col("q3"))
-    quartiles = group_quantiles(rows, keys, value, {"q1": 0.25, "q3": 0.75})
-    return quartiles.select(*keys, lower.alias("lower_fence"), upper.alias("upper_fence"))
+def group_fences(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], spread_by: str
+) -> DataFrame:
+    """One row per group, with the fences ``<column>_lower`` and ``<column>_upper``."""
+    fences = {}
+    for column in columns:
+        ends = fence_positions(F.col(f"{column}_q1"), F.col(f"{column}_q3"))
+        fences[f"{column}_lower"], fences[f"{column}_upper"] = ends
+    quartiles = group_quantiles(rows, keys, columns, {"q1": 0.25, "q3": 0.75}, spread_by)
+    return quartiles.select(*keys, *named(fences))
 
 
 @dataclass(frozen=True)

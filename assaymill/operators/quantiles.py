@@ -1,15 +1,11 @@
-"""Exact quantiles, interpolated linearly at the zero-based position (n - 1) * level."""
+"""Exact quantiles of whole columns, interpolated linearly at the position (n - 1) * level."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from assaymill.functions.numeric import any_of, finite
-from assaymill.operators.columns import named
 from assaymill.operators.histogram import Histogram, ask
-from assaymill.operators.running import count_levels
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -44,30 +40,3 @@ def column_quantiles(
         return [interpolate(histogram.value_at, histogram.n_values, level) for level in levels]
 
     return ask(rows, dict.fromkeys(columns, quantiles_of), rank_error)
-
-
-def group_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
-) -> DataFrame:
-    """One row per group with a non-null ``value``, and one column per named level.
-
-    Both the number of groups and the size of a group may be unbounded.
-    """
-    n_before, n_tied = F.col("n_before"), F.col("n_tied")
-    positions = {name: (F.col("n_in_group") - 1) * level for name, level in levels.items()}
-
-    def is_next_to(position: Column) -> Column:
-        return (n_before - 1 < position) & (position < n_before + n_tied)
-
-    def quantile(position: Column) -> Column:
-        neighbour = F.when(is_next_to(position), F.col(value))
-        low, high, share = F.min(neighbour), F.max(neighbour), position % 1
-        return finite(F.when(low == high, low).otherwise(low * (1 - share) + high * share))
-
-    return (
-        count_levels(rows.where(F.isnotnull(value)), keys, value)
-        .where(any_of(is_next_to(position) for position in positions.values()))
-        .groupBy(*keys, "n_in_group")
-        .agg(*named({name: quantile(position) for name, position in positions.items()}))
-        .drop("n_in_group")
-    )

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,9 @@ from assaymill.sources.files import NewFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ONE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
+_folders_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -21,19 +27,39 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _ONE_MACHINE.fullmatch(context.master):
         raise AssaymillError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="assaymill-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty, shared folder that lasts as long as the Spark application."""
+    """A new, empty, shared folder that lasts until its scope or the Spark application ends."""
     folder = NewFolder(spark, child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}"))
-    folder.remove_at_exit()
+    scope = _folders_in_scope.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder.location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside as soon as the block or decorated function ends.
+
+    It is for work whose results are all written, such as a job or one batch of a stream.
+    """
+    folders: list[NewFolder] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage by writing them to a scratch table.
 
@@ -41,6 +67,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     planner the true size.
     """
     spark = rows.sparkSession
-    location = child(scratch_folder(spark, label), "rows")
-    rows.write.parquet(location)
+    location = scratch_folder(spark, label)
+    rows.write.parquet(location, mode="append")
     return spark.read.schema(rows.schema).parquet(location)
