@@ -1,5 +1,7 @@
 """Text rules: blank values, standard column names and record ids."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ def blank_as_null(text: Column) -> Column:
 
 def standard_name(name: Column) -> Column:
     """A column name in lower case with an underscore for each space. Nothing is trimmed."""
-    return F.replace(F.lower(name), F.lit(" "), F.lit("_"))
+    # The first call of lower() builds Unicode tables, which takes every executor several seconds.
+    is_ascii = F.octet_length(name) == F.length(name)
+    lowered = F.when(is_ascii, F.translate(name, ascii_uppercase, ascii_lowercase))
+    return F.replace(lowered.otherwise(F.lower(name)), F.lit(" "), F.lit("_"))
 
 
 def record_id(number: Column) -> Column:

@@ -43,19 +43,24 @@ def open_table(spark: SparkSession, table: str) -> DataFrame:
 def analyse(records: DataFrame, output: str) -> Analysis:
     """Write the analysis of ``records`` to ``output``, in place of an earlier one."""
     compounds = reports.as_compounds(records)
-    summary = reports.summarize(compounds)
-    results = Analysis(
-        target_summary=summary.orderBy(F.desc_nulls_first("avg_pic50"), "target"),
-        target_potency_chart=charts.target_potency_chart(summary),
-        property_scatter_points=charts.scatter_points(compounds),
-        solubility_chart=charts.solubility_chart(compounds),
-        top_candidates=reports.top_candidates(compounds),
-        metrics=reports.headline_metrics(compounds),
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return publish(rows, child(output, name))
+
+    def write_summary_and_chart() -> tuple[DataFrame, DataFrame]:
+        by_potency = reports.summarize(compounds).orderBy(F.desc_nulls_first("avg_pic50"), "target")
+        summary = write(_SUMMARY_FOLDER, by_potency)
+        return summary, write("target_potency_chart", charts.target_potency_chart(summary))
+
+    summary_and_chart, *others = run_together(
+        records.sparkSession,
+        write_summary_and_chart,
+        lambda: write("property_scatter_points", charts.scatter_points(compounds)),
+        lambda: write("solubility_chart", charts.solubility_chart(compounds)),
+        lambda: write("top_candidates", reports.top_candidates(compounds)),
+        lambda: write("metrics", reports.headline_metrics(compounds)),
     )
-    writes = [
-        partial(publish, rows, child(output, name)) for name, rows in results._asdict().items()
-    ]
-    return Analysis(*run_together(records.sparkSession, *writes))
+    return Analysis(*summary_and_chart, *others)
 
 
 def read_target_summary(spark: SparkSession, output: str) -> DataFrame:
@@ -66,8 +71,8 @@ def read_target_summary(spark: SparkSession, output: str) -> DataFrame:
 def run_script(records: DataFrame, output: str, script: str = reports.STANDING_REPORTS) -> DataFrame:
     """Run the queries in ``script`` on ``records`` and save each result in its own folder.
 
-    The queries can read ``compounds`` and its two views. All are checked before any runs, so a typo
-    in the last costs no work. Returns one row per statement that describes the saved result.
+    The queries can read ``compounds`` and its views. All are checked before any runs, so a typo in
+    the last costs no work. Returns one row per statement that describes the saved result.
     """
     spark = records.sparkSession
     statements = split_script(script)

@@ -2,7 +2,7 @@
 
 The zone holds the cleaned rows as Parquet (``compounds_parquet``) or CSV (``compounds_csv``), a
 ``cleaning_log`` of what was removed, filled and flagged, and for files a ``quality_report`` and
-what was ``ingested``, quarantine included.
+what was ``ingested``, quarantine included. Cleaning with estimates adds the ``estimates`` used.
 """
 
 import logging
@@ -17,6 +17,7 @@ from assaymill.schemas import CLEANED_COMPOUNDS
 from assaymill.session import run_together
 from assaymill.sources.files import child
 from assaymill.sources.published import publish, read_published
+from assaymill.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -24,15 +25,22 @@ logger = logging.getLogger(__name__)
 ESTIMATE_RANK_ERROR = 0.0005
 
 
-def clean_table(raw: DataFrame, cleaned_zone: str, estimate: bool = False) -> Cleaning:
-    """Clean typed rows, ordered by row_id, and publish them as Parquet."""
-    cleaning = clean(raw, ["row_id"], ESTIMATE_RANK_ERROR if estimate else 0.0)
-    run_together(
+@scratch_scope()
+def clean_table(raw: DataFrame, cleaned_zone: str) -> DataFrame:
+    """Clean typed rows, ordered by row_id, and return them as published in Parquet."""
+    return _publish_rows_and_log(clean(raw, ["row_id"]), cleaned_zone, "parquet")
+
+
+@scratch_scope()
+def clean_table_with_estimates(raw: DataFrame, cleaned_zone: str) -> DataFrame:
+    """:func:`clean_table` with estimated medians and quartiles; returns these and their effect."""
+    cleaning = clean(raw, ["row_id"], ESTIMATE_RANK_ERROR)
+    estimates, _ = run_together(
         raw.sparkSession,
-        lambda: publish(cleaning.rows(), _rows_folder(cleaned_zone, "parquet")),
-        lambda: _publish_log(cleaning, cleaned_zone),
+        lambda: publish(cleaning.statistics(), child(cleaned_zone, "estimates")),
+        lambda: _publish_rows_and_log(cleaning, cleaned_zone, "parquet"),
     )
-    return cleaning
+    return estimates
 
 
 def clean_files(spark: SparkSession, raw_zone: str, cleaned_zone: str) -> DataFrame:
@@ -40,15 +48,14 @@ def clean_files(spark: SparkSession, raw_zone: str, cleaned_zone: str) -> DataFr
     return clean_ingested(ingest(spark, raw_zone, cleaned_zone), cleaned_zone)
 
 
+@scratch_scope()
 def clean_ingested(ingested: Ingested, cleaned_zone: str) -> DataFrame:
     """Clean parsed rows in the order of their files and lines, and return the published CSV."""
     cleaning = clean(ingested.rows, ["file_id", "line_no"])
-    cleaned = cleaning.rows()
-    published, *_ = run_together(
-        cleaned.sparkSession,
-        lambda: publish(cleaned, _rows_folder(cleaned_zone, "csv"), "csv"),
-        lambda: publish(quality_report(cleaned), child(cleaned_zone, "quality_report")),
-        lambda: _publish_log(cleaning, cleaned_zone),
+    published, _ = run_together(
+        ingested.rows.sparkSession,
+        lambda: _publish_rows_and_log(cleaning, cleaned_zone, "csv"),
+        lambda: publish(cleaning.quality_report(), child(cleaned_zone, "quality_report")),
     )
     return published
 
@@ -70,6 +77,15 @@ def _rows_folder(cleaned_zone: str, file_format: str) -> str:
     return child(cleaned_zone, f"compounds_{file_format}")
 
 
+def _publish_rows_and_log(cleaning: Cleaning, cleaned_zone: str, file_format: str) -> DataFrame:
+    published, _ = run_together(
+        cleaning.survivors.rows.sparkSession,
+        lambda: publish(cleaning.rows(), _rows_folder(cleaned_zone, file_format), file_format),
+        lambda: _publish_log(cleaning, cleaned_zone),
+    )
+    return published
+
+
 def _publish_log(cleaning: Cleaning, cleaned_zone: str) -> None:
     log = publish(cleaning.log(), child(cleaned_zone, "cleaning_log"))
     if logger.isEnabledFor(logging.INFO):

@@ -1,36 +1,22 @@
 """Upkeep of the registry between full refreshes. Every job here can be repeated without effect."""
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from assaymill.operators.columns import nan_as_null
-from assaymill.operators.joins import attach_lookup
+from assaymill.operators.joins import Lookup
 from assaymill.operators.merging import MergingTable, append_once, merge_by_key
 from assaymill.plans import changes, summary_totals
 from assaymill.plans.loading import ENFORCED
-from assaymill.schemas import (
-    COMPOUND_REVISIONS,
-    FIELDS,
-    LONG,
-    REGISTRY_RECORDS,
-    TEXT,
-    TYPED_FIELDS,
-    layout,
-)
+from assaymill.schemas import COMPOUND_REVISIONS, LONG, REGISTRY_RECORDS, TEXT, TYPED_FIELDS, layout
 from assaymill.session import run_together
 from assaymill.sources.files import child
-from assaymill.sources.scratch import materialize
+from assaymill.sources.scratch import materialize, scratch_scope
 from assaymill.sources.versioned import VersionedTable
 
 _REJECTED_REVISIONS = layout(COMPOUND_REVISIONS, reason=TEXT)
 _REJECTED_SUBMISSIONS = layout(layout(row_id=LONG), TYPED_FIELDS, reason=TEXT)
-# A submission gets its id and its quality mark only once it is accepted.
-_ON_SUBMISSIONS = replace(
-    ENFORCED,
-    not_null=(),
-    widths={name: width for name, width in ENFORCED.widths.items() if name in FIELDS},
-)
 
 
 class Registry:
@@ -63,20 +49,17 @@ class Registry:
         if not self._versions.exists():
             self._versions.replace(self._origin)
 
+    @scratch_scope()
     def append_new(self, raw: DataFrame) -> DataFrame:
         """Add the submitted compounds whose names are new, and return them as written."""
-        records = self.read()
-        offered = changes.unregistered(changes.feed(raw), records)
-        new, _ = run_together(self.spark, lambda: materialize(offered, "new-names"), self.create)
-
-        def add() -> DataFrame:
-            accepted = changes.new_records(new.where(_ON_SUBMISSIONS.are_met()), records)
-            return self._versions.append(accepted)
-
-        def quarantine() -> None:
-            append_once(self.rejected_submissions, _ON_SUBMISSIONS.rejects(new), "row_id")
-
-        return run_together(self.spark, add, quarantine)[0]
+        admit = partial(changes.admit_new_compounds, raw, self.read())
+        admission, _ = run_together(self.spark, admit, self.create)
+        appended, _ = run_together(
+            self.spark,
+            lambda: self._versions.append(admission.records),
+            lambda: append_once(self.rejected_submissions, admission.rejects, "row_id"),
+        )
+        return appended
 
     def upsert(self, revisions: DataFrame) -> None:
         """Rewrite the table with ``revisions`` merged in. It is checked before it takes effect."""
@@ -125,6 +108,7 @@ class MaintainedSummary:
         if not self._totals.has_batch(n_writes):
             self._totals.replace(summary_totals.totals_of(self._registry.read()), n_writes)
 
+    @scratch_scope()
     def upsert(self, revisions: DataFrame) -> None:
         """Merge ``revisions`` into the registry, and adjust the summary by what they change."""
         self.catch_up()
@@ -144,5 +128,5 @@ class MaintainedSummary:
         worn = totals.where(is_worn).select("target")
         if worn.isEmpty():
             return totals
-        records = attach_lookup(self._registry.read(), worn, ["target"], "record_id", "left_semi")
+        records = Lookup.of(worn).attach(self._registry.read(), ["target"], "record_id", "left_semi")
         return totals.where(~is_worn).unionByName(summary_totals.totals_of(records))

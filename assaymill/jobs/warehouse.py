@@ -1,4 +1,4 @@
-"""The warehouse: the table ``compounds`` and its two views, replaced whole by each load.
+"""The warehouse: the table ``compounds`` and its views, replaced whole by each load.
 
 A load writes a new version of the table beside the old one and checks it there. Only then is the
 catalog pointed at it, so readers never see a table that is half written or failed a check.
@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.errors import MissingInputError, VerificationError
-from assaymill.functions.druglikeness import is_validated
 from assaymill.jobs.clean import read_cleaned
 from assaymill.plans import reports
-from assaymill.plans.loading import ENFORCED_ON_LOAD, load_account, unbalanced, warehouse_rows
+from assaymill.plans.loading import (
+    ENFORCED_ON_LOAD,
+    load_account,
+    unbalanced,
+    view_faults,
+    warehouse_rows,
+)
 from assaymill.schemas import CLEANED_COMPOUNDS, TEXT, WAREHOUSE_COMPOUNDS, layout
 from assaymill.session import run_together
 from assaymill.sources.files import child, qualified
@@ -55,7 +60,10 @@ class Warehouse:
                 lambda: publish(ENFORCED_ON_LOAD.rejects(cleaned), self._quarantine_folder).count(),
                 lambda: ENFORCED_ON_LOAD.check_primary_key(written),
             )
-            _expect("rows loaded or quarantined", n_loaded + n_quarantined, n_cleaned)
+            if n_loaded + n_quarantined != n_cleaned:
+                raise VerificationError(
+                    f"of {n_cleaned} rows, {n_loaded} were loaded and {n_quarantined} quarantined"
+                )
             logger.info("loaded %d rows, quarantined %d", n_loaded, n_quarantined)
 
         self._versions.replace(warehouse_rows(cleaned), check=audit)
@@ -79,7 +87,7 @@ class Warehouse:
             columns = WAREHOUSE_COMPOUNDS.toDDL()
             self._spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
         for view in reports.VIEWS:
-            definition = reports.view_definition(view, table)
+            definition = reports.view_definition(view, self._database)
             self._spark.sql(f"CREATE OR REPLACE VIEW {self._name(view)} AS {definition}")
 
     def table(self, name: str = reports.TABLE) -> DataFrame:
@@ -94,20 +102,14 @@ class Warehouse:
         """The rows that the latest load refused."""
         return read_published(self._spark, self._quarantine_folder, _QUARANTINE, "load quarantine")
 
+    def top_three(self) -> DataFrame:
+        """The ranking view's first three ranks."""
+        return self.table(reports.RANKING_VIEW).where(F.col("potency_rank") <= 3)
+
     def verify_views(self) -> None:
-        """Raise unless the summary covers every row and the ranking has the right top three."""
-        table = self.table()
-        listed = self.table(reports.RANKING_VIEW).where(F.col("potency_rank") <= 3)
-        fingerprint = F.count("*"), F.bit_xor(F.xxhash64("record_id", "potency_rank"))
-        n_rows, summarized, top_in_view, top_in_table = run_together(
-            self._spark,
-            table.count,
-            self.table(reports.SUMMARY_VIEW).agg(F.sum("n_compounds")).first,
-            listed.agg(*fingerprint).first,
-            lambda: reports.most_potent(table.where(is_validated())).agg(*fingerprint).first(),
-        )
-        _expect("compounds in the summary", summarized[0] or 0, n_rows)
-        _expect("count and checksum of the top three", tuple(top_in_view), tuple(top_in_table))
+        """Raise unless every target's summary and top three agree with the table."""
+        faults = view_faults(self.table(), self.table(reports.SUMMARY_VIEW), self.top_three())
+        _expect_none(faults, "the views disagree with the table")
 
     def account_for(self, raw: DataFrame) -> DataFrame:
         """Write and return where each target's ``raw`` rows went; raise if any are unexplained."""
@@ -115,9 +117,7 @@ class Warehouse:
             load_account(raw, self.quarantine(), self.table(), self.table(reports.SUMMARY_VIEW)),
             child(self._folder, "load_account"),
         )
-        fault = unbalanced(account).first()
-        if fault:
-            raise VerificationError(f"the load does not balance: {fault.asDict()}")
+        _expect_none(unbalanced(account), "the load does not balance")
         return account
 
     def _latest_load(self) -> Commit:
@@ -138,6 +138,7 @@ def _sql_text(text: str) -> str:
     return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
 
 
-def _expect(what: str, found: object, expected: object) -> None:
-    if found != expected:
-        raise VerificationError(f"{what}: found {found}, expected {expected}")
+def _expect_none(faults: DataFrame, complaint: str) -> None:
+    fault = faults.first()
+    if fault:
+        raise VerificationError(f"{complaint}: {fault.asDict()}")

@@ -1,10 +1,13 @@
 """Whole-table renames, missing-value conventions and changes of shape."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from assaymill.functions.numeric import finite
 
@@ -48,7 +51,13 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 def double_literal(value: float | None) -> Column:
     """A constant that is a double even if it is null."""
-    return F.lit(value).cast("double")
+    return F.expr("double(NULL)") if value is None else F.lit(float(value))
+
+
+def constant_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few ``rows`` as a table. Unlike ``createDataFrame``, this starts no Python workers."""
+    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(schema)))
 
 
 def melt(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -66,6 +75,14 @@ def stack_values(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFra
     return rows.select(*kept, F.posexplode(values).alias("place", "value"))
 
 
+def stack_tables(*tables: DataFrame) -> DataFrame:
+    """The rows of all ``tables``, with null in the columns that their own table lacks.
+
+    Aggregating the stack by a key does the work of an outer join, and no key can overload it.
+    """
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def row_array(names: Sequence[str], rows: Iterable[Sequence[Column | str | float]]) -> Column:
     """An array of structs with the fields ``names``. Values that are no Column are constants."""
     return F.array(

@@ -14,42 +14,44 @@ from pyspark.sql import functions as F
 
 from assaymill.operators.columns import row_array
 from assaymill.operators.joins import Lookup
-from assaymill.sources.scratch import materialize
+from assaymill.sources.scratch import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> Lookup:
     """Map each ``node`` that is linked to another to its ``component``.
 
-    ``edges`` has two columns, the ends of a link, and is read more than once. A component is named
-    after one of its nodes.
+    ``edges`` has two bigint columns, the ends of a link. A component is named after one of its
+    nodes.
     """
-    links = _proper_links(edges)
-    steps = [_choose_representatives(links, seed=0)]
+    links = materialize(_proper_links(edges), "links")
+    steps: list[Lookup] = []
     while True:
-        links = materialize(_contract(links, steps[-1]), "links")
-        if links.isEmpty():
-            return reduce(_prepend_step, reversed(steps))
         steps.append(_choose_representatives(links, seed=len(steps)))
+        links, left = materialize_and_measure(_contract(links, steps[-1]), "links", n=F.count("*"))
+        if not left["n"]:
+            return reduce(_prepend_step, reversed(steps))
 
 
 def _proper_links(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_representatives(links: DataFrame, seed: int) -> Lookup:
     a, b = F.col("a"), F.col("b")
     offers = links.select(F.inline(row_array(("node", "offer"), [(a, a), (a, b), (b, a), (b, b)])))
-    choice = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
+    # A seed given as text is no part of the generated code, which Spark thus compiles only once.
+    choice = F.min_by("offer", F.xxhash64(F.lit(str(seed)), "offer"))
     return Lookup.of(offers.groupBy("node").agg(choice.alias("component")))
 
 
 def _contract(links: DataFrame, step: Lookup) -> DataFrame:
     """Put its representative in place of each end, which closes most links into loops."""
-    for _ in links.columns:
-        renamed = step.attach(links.toDF("node", "other_end"), ["node"], "other_end")
-        links = renamed.select("other_end", "component")
-    return _proper_links(links).distinct()
+    renamed = links.withColumn("link", F.xxhash64("a", "b"))
+    for end in links.columns:
+        choices = Lookup(step.rows.toDF(end, f"new_{end}"), step.n_bytes)
+        renamed = choices.attach(renamed, [end], "link", sample_from=links)
+    return _proper_links(renamed.select("new_a", "new_b"))
 
 
 def _prepend_step(later: Lookup, earlier: Lookup) -> Lookup:

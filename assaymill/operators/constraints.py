@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assaymill.errors import VerificationError
 from assaymill.functions.numeric import any_of
 from assaymill.operators.columns import row_array
-from assaymill.operators.joins import with_group_aggregates
+from assaymill.operators.joins import Lookup
 
 
 class _Rule(NamedTuple):
@@ -53,9 +53,10 @@ class Constraints:
             .distinct()
         )
         keyed = rows.where(F.isnotnull(key)).select(identity, key).distinct()
+        uses = keyed.groupBy(key).agg(F.count("*").alias("observed"))
         shared_keys = (
-            with_group_aggregates(keyed, [key], identity, observed=F.count("*"))
-            .where(F.col("observed") > 1)
+            Lookup.of(uses.where(F.col("observed") > 1))
+            .attach(keyed, [key], identity, sample_from=rows)
             .withColumns({"column_name": F.lit(key), "rule": F.lit("duplicate_key")})
         )
         return own_faults.unionByName(shared_keys)
@@ -64,7 +65,7 @@ class Constraints:
         """Raise unless the key is filled and unique."""
         key = self.primary_key
         uses = rows.groupBy(key).count()
-        fault = uses.where(F.isnull(key) | (F.col("count") > 1)).first()
+        fault = uses.where(F.isnull(key) | (F.col("count") > 1)).orderBy(key).first()
         if fault:
             raise VerificationError(f"{key} {fault[key]!r} occurs in {fault['count']} row(s)")
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from assaymill.operators.columns import named
 from assaymill.operators.joins import Lookup
@@ -18,7 +19,8 @@ def first_per_key(
 ) -> DataFrame:
     """The row of each key that is lowest in ``order``, plus ``totals`` over all its rows.
 
-    A total named like an existing column takes that column's place.
+    A total named like an existing column takes that column's place. The work is least if ``order``
+    is one column, which must then not be null, and the rows hold no text beside their keys.
     """
     return _one_per_key(rows, keys, order, F.min_by, totals)
 
@@ -30,44 +32,33 @@ def last_per_key(
     return _one_per_key(rows, keys, order, F.max_by, totals)
 
 
-def locate_firsts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **traits: Column
-) -> DataFrame:
-    """Per key: its ``n_rows``, and the unique ``order`` and the ``traits`` of its first row.
+def preselect_groups(rows: DataFrame, key: str, condition: Column, spread_by: str) -> DataFrame:
+    """Thin ``rows`` out for work on the few keys whose rows meet the aggregate ``condition``.
 
-    With numbers and booleans for traits, this is about a third of the work of
-    :func:`first_per_key`, which sorts and shuffles whole rows.
-    """
-    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    of_first = {name: F.col(name) for name in order} | traits
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        *(F.min_by(value, place).alias(name) for name, value in of_first.items()),
-    )
-
-
-def without_lone_keys(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Thin ``rows`` out for work that only concerns repeated keys.
-
-    Keys are counted by their hash, so no text is shuffled to count them. Every row of a repeated
-    key stays, and so does a lone row in the rare case that its hash collides.
+    Keys are grouped by their hash, so long ones are not shuffled to judge them. ``condition`` must
+    stay true when a group gains rows; a collision then lets another key through but loses none.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(key))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
-    return Lookup.of(repeated).attach(hashed, ["_hash"], spread_by, "left_semi").drop("_hash")
+    chosen = hashed.groupBy("_hash").agg(condition.alias("_is_met")).where("_is_met").select("_hash")
+    return Lookup.of(chosen).attach(hashed, ["_hash"], spread_by, "left_semi").drop("_hash")
 
 
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column | str, Column | str], Column],
     totals: dict[str, Column],
 ) -> DataFrame:
     kept = [name for name in rows.columns if name not in totals]
-    content = F.struct([name for name in kept if name not in keys])
-    # Spark sorts to aggregate whole rows, and a hash sorts faster than keys with a common prefix.
+    content = [name for name in kept if name not in keys]
+    types = [rows.schema[name].dataType for name in content]
+    if len(order) == 1 and all(isinstance(kind, NumericType | BooleanType) for kind in types):
+        choices = {name: choose(name, order[0]) for name in content}
+        return rows.groupBy(*keys).agg(*named(choices | totals)).select(*kept, *totals)
+
+    # For texts and structs Spark has to sort, and a hash sorts faster than keys with a common prefix.
     chosen = rows.groupBy(F.hash(*keys), *keys).agg(
-        choose(content, F.struct(*order)).alias("_chosen"), *named(totals)
+        choose(F.struct(content), F.struct(*order)).alias("_chosen"), *named(totals)
     )
     return chosen.select(*keys, "_chosen.*", *totals).select(*kept, *totals)

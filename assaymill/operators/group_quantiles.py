@@ -7,19 +7,18 @@ Cells without a wanted rank are dropped, and those that hide one are split in an
 only ever run over cells, whose number per group is bounded.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaymill.functions.numeric import any_of, finite, magnitude_slice
 from assaymill.operators.columns import named, stack_values
-from assaymill.operators.joins import Lookup
-from assaymill.session import run_together
-from assaymill.sources.scratch import materialize
+from assaymill.operators.joins import Lookup, row_bytes
+from assaymill.sources.scratch import materialize_and_measure
 
-# The first cells are 4% wide: coarse enough for the cells of many groups to be counted map-side.
-_FIRST_RESOLUTION = 25
+# The first cells are 10% wide: coarse enough for the cells of many groups to be counted map-side.
+_FIRST_RESOLUTION = 10
 _PARTS_PER_SPLIT = 2**16
 
 
@@ -34,7 +33,8 @@ def group_quantiles(
     """One row per group that has any value, with ``<column>_<name>`` for each named level.
 
     A quantile is interpolated linearly at the position (n - 1) * level, and null unless finite.
-    It takes two scans of ``rows``, and one more for each factor ``n_parts`` in the size of a cell.
+    It takes two scans of ``rows``, and one more for each factor ``n_parts`` in the number of
+    different values in a cell.
     """
     series = [*keys, "place"]
     values = (
@@ -46,24 +46,22 @@ def group_quantiles(
         "n_values", F.sum("size").over(Window.partitionBy(series))
     )
 
-    ranks = _wanted_ranks(levels.values())
+    ranks = [rank for level in levels.values() for rank in _neighbouring_ranks(level)]
     is_wanted = any_of(_holds(rank) for rank in ranks)
-    is_open = any_of(_holds(rank) & _value_at(rank).isNull() for rank in ranks)
+    is_open = any_of(_hides(rank) for rank in ranks)
     while True:
-        cells = materialize(cells.where(is_wanted), "cells")
-        open_cells, largest = _measure(cells.where(is_open))
-        if open_cells.n_rows:
-            inside = open_cells.attach(values, [*series, "slice"], spread_by)
-            cells = cells.where(~is_open).unionByName(_split(inside, series, n_parts))
-        if largest <= n_parts:
-            break
-
-    quantiles = {
-        f"{column}_{name}": _quantile(place, level)
-        for place, column in enumerate(columns)
-        for name, level in levels.items()
-    }
-    return cells.where(is_wanted).groupBy(*keys).agg(*named(quantiles))
+        cells, open_cells = materialize_and_measure(
+            cells.where(is_wanted),
+            "cells",
+            n_bytes=F.sum(F.when(is_open, row_bytes(cells))),
+            largest=F.max(F.when(is_open, F.col("size"))),
+        )
+        if open_cells["largest"]:
+            lookup = Lookup(cells.where(is_open), open_cells["n_bytes"])
+            nearby = lookup.attach(values, [*series, "slice"], spread_by)
+            cells = cells.where(~is_open).unionByName(_split(nearby, series, n_parts))
+        if open_cells["largest"] <= n_parts:
+            return _read_off(cells.where(is_wanted), keys, columns, levels)
 
 
 def _count_cells(values: DataFrame, parent: Sequence[str], cell: str) -> DataFrame:
@@ -75,48 +73,55 @@ def _count_cells(values: DataFrame, parent: Sequence[str], cell: str) -> DataFra
     return counted.withColumn("start", up_to_here - F.col("size"))
 
 
-def _split(inside: DataFrame, series: Sequence[str], n_parts: int) -> DataFrame:
+def _split(nearby: DataFrame, series: Sequence[str], n_parts: int) -> DataFrame:
     """Split small cells into their single values, and large ones into equally wide parts."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     part = F.when(F.col("size") <= n_parts, value).otherwise(
         F.floor((value - low) / (high - low) * n_parts)
     )
-    members = inside.where(value.between(low, high)).withColumns(
+    members = nearby.where(value.between(low, high)).withColumns(
         {"part": part, "offset": F.col("start")}
     )
     parts = _count_cells(members, [*series, "slice", "n_values", "offset"], "part")
     return parts.withColumn("start", F.col("offset") + F.col("start")).drop("offset", "part")
 
 
-def _measure(cells: DataFrame) -> tuple[Lookup, int]:
-    """Stored ``cells`` as a lookup, and the size of the largest."""
-    lookup, (largest,) = run_together(
-        cells.sparkSession, lambda: Lookup.of_stored(cells), cells.agg(F.max("size")).first
-    )
-    return lookup, largest or 0
+def _read_off(
+    cells: DataFrame, keys: Sequence[str], columns: Sequence[str], levels: Mapping[str, float]
+) -> DataFrame:
+    """Interpolate the quantiles from ``cells`` that hide no wanted rank."""
+    is_of_column = {column: F.col("place") == place for place, column in enumerate(columns)}
+    quantiles = {}
+    for name, level in levels.items():
+        figures = [*map(_value_at, _neighbouring_ranks(level)), _position(level) % 1]
+        for column in columns:
+            low, high, share = (F.max(F.when(is_of_column[column], figure)) for figure in figures)
+            quantile = F.when(low == high, low).otherwise(low * (1 - share) + high * share)
+            quantiles[f"{column}_{name}"] = finite(quantile)
+    return cells.groupBy(*keys).agg(*named(quantiles))
 
 
 def _position(level: float) -> Column:
     return (F.col("n_values") - 1) * level
 
 
-def _wanted_ranks(levels: Iterable[float]) -> list[Column]:
-    return [side(_position(level)) for level in levels for side in (F.floor, F.ceil)]
+def _neighbouring_ranks(level: float) -> tuple[Column, Column]:
+    position = _position(level)
+    return F.floor(position), F.ceil(position)
+
+
+def _last_rank() -> Column:
+    return F.expr("start + size - 1")
 
 
 def _holds(rank: Column) -> Column:
-    return (rank - F.col("start")).between(0, F.col("size") - 1)
+    return rank.between(F.col("start"), _last_rank())
 
 
-def _value_at(rank: Column) -> Column:
-    """The value at ``rank`` if the cell reveals it: at either end, or among equal values."""
-    offset, low, high = rank - F.col("start"), F.col("low"), F.col("high")
-    is_high = (offset == F.col("size") - 1) | (_holds(rank) & (low == high))
-    return F.when(offset == 0, low).when(is_high, high)
+def _hides(rank: Column) -> Column:
+    """A cell reveals the values at its two ends, and all others only if they are equal."""
+    return F.expr("low < high") & (rank > F.col("start")) & (rank < _last_rank())
 
 
-def _quantile(place: int, level: float) -> Column:
-    """Aggregate: one quantile of one column, from the cells of a group."""
-    figures = [*map(_value_at, _wanted_ranks([level])), _position(level) % 1]
-    low, high, share = (F.max(F.when(F.col("place") == place, figure)) for figure in figures)
-    return finite(F.when(low == high, low).otherwise(low * (1 - share) + high * share))
+def _value_at(rank: Column) -> Column:
+    return F.when(rank == F.col("start"), F.col("low")).when(_holds(rank), F.col("high"))

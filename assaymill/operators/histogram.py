@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.numeric import magnitude_slice
-from assaymill.operators.columns import stack_values
+from assaymill.operators.columns import constant_table, stack_values
+from assaymill.schemas import DOUBLE, INT, layout
 
 Answer = TypeVar("Answer")
 
@@ -31,6 +32,7 @@ _MAX_COLUMNS = 2**16
 _PARTS_PER_SPLIT = 4096
 # Cells of a column beyond this many wait for the next pass.
 _MAX_SPLITS_PER_PASS = 32
+_SPLITS = layout(place=INT, low=DOUBLE, high=DOUBLE)
 
 
 class Cell(NamedTuple):
@@ -96,17 +98,17 @@ class Histogram:
 
 def ask(
     rows: DataFrame,
-    questions: Mapping[str, Callable[[Histogram], Answer]],
+    columns: Sequence[str],
+    question: Callable[[Histogram], Answer],
     rank_error: float = 0.0,
 ) -> dict[str, Answer]:
-    """Answer one question about the sorted values of each column named in ``questions``.
+    """Answer a ``question`` about the sorted values of each of ``columns``.
 
     A question is a pure function of a :class:`Histogram`. It is asked again after every pass, so
     it may choose its next rank from earlier ones and still costs no pass of its own. Null and NaN
     are missing; infinities are values. With a ``rank_error``, ranks may be off by that share of the
     values, which spares the later passes.
     """
-    columns = list(questions)
     first_cells = _count_cells(stack_values(rows, columns), columns, _first_cell("value"))
     histograms = {}
     for column in columns:
@@ -115,7 +117,7 @@ def ask(
         histograms[column] = Histogram(cells, n_missing, rank_error)
 
     while True:
-        answers = {column: questions[column](histograms[column]) for column in columns}
+        answers = {column: question(histograms[column]) for column in columns}
         splits = {
             column: histogram.guessed[:_MAX_SPLITS_PER_PASS]
             for column, histogram in histograms.items()
@@ -136,12 +138,10 @@ def _first_cell(value: str) -> Column:
 
 def _count_parts(rows: DataFrame, splits: Mapping[str, Sequence[Cell]]) -> dict[str, list[Cell]]:
     """Divide the cells in ``splits`` into equally wide parts, in one scan."""
-    ends = ", ".join(
-        f"({place}, {cell.low!r}D, {cell.high!r}D)"
-        for place, cells in enumerate(splits.values())
-        for cell in cells
-    )
-    cells = rows.sparkSession.sql(f"VALUES {ends} AS cells(place, low, high)").select(
+    ends = [
+        (place, cell.low, cell.high) for place, cells in enumerate(splits.values()) for cell in cells
+    ]
+    cells = constant_table(rows.sparkSession, _SPLITS, ends).select(
         _first_cell("low").alias("first_cell"), "low", "high"
     )
     value, low, high = F.col("value"), F.col("low"), F.col("high")

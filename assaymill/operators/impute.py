@@ -1,6 +1,8 @@
 """Filling missing measurements with medians."""
 
+import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from assaymill.operators.columns import double_literal
 from assaymill.operators.histogram import Histogram
 from assaymill.operators.outliers import Fences
-from assaymill.operators.quantiles import median_of
+from assaymill.operators.quantiles import QUARTILES, SortedValues
 
 
 def filled(fill_values: Mapping[str, float | None]) -> dict[str, Column]:
@@ -26,19 +28,30 @@ def gets_filled(fill_values: Mapping[str, float | None]) -> dict[str, Column]:
     }
 
 
-def fences_after_filling(histogram: Histogram) -> Fences:
-    """The fences that a column will have once its gaps are filled with its median.
+class Filling(NamedTuple):
+    """A column's median, and its fences and finite values' quartiles once that fills its gaps."""
 
-    Filling inserts a run of equal values in the middle of the sorted column. Every rank afterwards
-    is thus a known rank before, and the filled column need not be scanned.
+    median: float | None
+    fences: Fences
+    finite_quartiles: list[float | None]
+
+
+def plan_filling(histogram: Histogram) -> Filling:
+    """Foresee what filling does to a column, so that the filled column need not be scanned.
+
+    Filling inserts a run of equal values in the middle of the sorted column. Every position
+    afterwards is thus in that run or a known position before.
     """
-    median = median_of(histogram)
+    before = SortedValues.of(histogram)
+    median = before.quantile(0.5)
     n_filled = 0 if median is None else histogram.n_missing
-    middle = histogram.n_values // 2
+    middle = before.size // 2
 
-    def value_at(rank: int) -> float:
-        if rank < middle:
-            return histogram.value_at(rank)
-        return median if rank < middle + n_filled else histogram.value_at(rank - n_filled)
+    def at(position: int) -> float:
+        if position < middle:
+            return before.at(position)
+        return median if position < middle + n_filled else before.at(position - n_filled)
 
-    return Fences.around(value_at, histogram.n_values + n_filled)
+    after = SortedValues(before.size + n_filled, at)
+    finite = after.run(histogram.count_up_to(-math.inf), histogram.count_below(math.inf) + n_filled)
+    return Filling(median, Fences.around(after), [finite.quantile(level) for level in QUARTILES])

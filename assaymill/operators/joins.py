@@ -7,29 +7,32 @@ is a hash of it and never random, so a task that runs again sends each row the s
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.functions.numeric import add_up
-from assaymill.operators.columns import columns_of_type
-from assaymill.sources.scratch import materialize
+from assaymill.operators.columns import columns_of_type, constant_table
+from assaymill.schemas import INT, LONG, layout
+from assaymill.sources.scratch import materialize_and_measure
 
 # The session setting for the largest lookup that is sent to every executor, and its default.
 BROADCAST_SETTING = "spark.assaymill.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # What a row takes in Spark's hash table, its text apart.
 _BYTES_PER_ROW = 48
-_BYTES_PER_COLUMN = 16
+_BYTES_PER_COLUMN = 12
 
 # The session setting for the number of rows from which a key counts as hot, and its default.
 HOT_KEY_SETTING = "spark.assaymill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
-# The probe is a sample in which a hot key is expected at least this often.
-_HOT_PROBE_ROWS = 50
-# No key beyond the hottest can have more than one in this many rows, which one task can take.
+# Hot keys are found in a sample in which each is expected at least this often.
+_HOT_SAMPLE_ROWS = 50
+# Beyond this many hottest keys none has more than one row in as many; Spark's skew join takes those.
 _MAX_HOT_KEYS = 10_000
-# Several salts per task, so that hashing gives every task about the same number.
-_SALTS_PER_TASK = 4
+# A key that is just hot gets the fewest salts; hotter ones get more in proportion.
+_MIN_SALTS = 4
+_MAX_SALTS = 2**16
+_HOT_KEYS = layout(_key_hash=LONG, _n_salts=INT)
 
 
 def join_null_safe(
@@ -37,88 +40,102 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on equally named ``keys``, matching null with null as grouping does."""
     partners = {key: f"_partner_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(partner)) for key, partner in partners.items()]
-    joined = rows.join(lookup.withColumnsRenamed(partners), condition, how)
+
+    def matches(key: str) -> Column:
+        own, partner = F.col(key), F.col(partners[key])
+        return own.eqNullSafe(partner) if rows.schema[key].nullable else own == partner
+
+    joined = rows.join(lookup.withColumnsRenamed(partners), [matches(key) for key in keys], how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, partners[key]) for key in keys})
     return joined.drop(*partners.values())
 
 
 def join_spreading_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that spreads the common keys of ``rows`` over all tasks.
+    """A shuffle join that spreads the common keys of ``rows`` over many tasks.
 
-    A small sample finds those keys, and only their lookup rows are copied. The sample decides
-    where rows meet, never which. For a full join, ``spread_by`` must never be null.
+    A small sample finds those keys, and only their lookup rows are copied. The sample decides where
+    rows meet, never which. If ``rows`` are costly, ``sample_from`` is a cheaper source of the keys.
     """
+    # The hash leads the join keys, because it sorts faster than texts with a common prefix.
     key_hash = F.xxhash64(*keys, *map(F.isnull, keys))
-    hot_hashes = _common_values(rows.select(key_hash))
-    if not hot_hashes:
-        return join_null_safe(rows, lookup, keys, how)
+    hot_keys = _find_hot_keys((rows if sample_from is None else sample_from).select(key_hash))
+    rows, lookup = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
+    if not hot_keys:
+        return join_null_safe(rows, lookup, ["_key_hash", *keys], how).drop("_key_hash")
+
+    hot = F.broadcast(constant_table(rows.sparkSession, _HOT_KEYS, hot_keys))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    own_salt, all_salts = F.pmod(F.hash(spread_by), n_salts), F.sequence(F.lit(0), n_salts - 1)
+    salted = rows.join(hot, "_key_hash", "left").withColumn("_salt", own_salt).drop("_n_salts")
+    copies = lookup.join(hot, "_key_hash", "left").withColumn("_salt", F.explode(all_salts))
+    joined = join_null_safe(salted, copies, ["_key_hash", *keys, "_salt"], how)
+    if how == "full":
+        # A hot key has rows, so those of its copies that met none are not unmatched.
+        joined = joined.where(F.isnull("_n_salts") | F.isnotnull(spread_by))
+    return joined.drop("_key_hash", "_n_salts", "_salt")
+
+
+def fixed_row_bytes(lookup: DataFrame) -> int:
+    """What a row of ``lookup`` takes in a broadcast, not counting its text."""
+    return _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(lookup.columns)
+
 
-    is_hot = key_hash.isin(hot_hashes)
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(is_hot, _SALTS_PER_TASK * n_tasks).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    joined = join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
-    # A hot key has rows, so those of its copies that met none are not unmatched.
-    return joined.where(~is_hot | F.isnotnull(spread_by)) if how == "full" else joined
+def row_bytes(lookup: DataFrame) -> Column:
+    """What each row of ``lookup`` takes in a broadcast, which holds text keys twice."""
+    texts = [F.nvl(F.octet_length(name), F.lit(0)) for name in columns_of_type(lookup, "string")]
+    return add_up([F.lit(0).cast("long"), *texts]) * 2 + fixed_row_bytes(lookup)
 
 
-def fits_broadcast(lookup: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
-    """Whether a ``lookup`` of the measured size may be sent to every executor."""
-    row_bytes = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(lookup.columns)
-    # A hash table holds its keys twice.
-    return n_rows * row_bytes + 2 * text_bytes <= _broadcast_limit(lookup.sparkSession)
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether that much may be sent to every executor. Nothing may if broadcasts are off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with one row per key, which is usually small but grows with the data."""
+    """A stored table of measured size, which is usually small but grows with the data."""
 
     rows: DataFrame
-    n_rows: int
-    is_small: bool
+    n_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute ``rows`` once and measure them."""
-        return cls.of_stored(materialize(rows, "lookup"))
-
-    @classmethod
-    def of_stored(cls, rows: DataFrame) -> "Lookup":
-        """Measure ``rows`` that are cheap to read again."""
-        lengths = [F.nvl(F.octet_length(name), F.lit(0)) for name in columns_of_type(rows, "string")]
-        row_text = add_up([F.lit(0).cast("long"), *lengths])
-        n_rows, text_bytes = rows.agg(F.count("*"), F.sum(row_text)).first()
-        return cls(rows, n_rows, fits_broadcast(rows, n_rows, text_bytes or 0))
+        """Compute ``rows`` once, measuring them as they are written."""
+        stored, figures = materialize_and_measure(rows, "lookup", n_bytes=F.sum(row_bytes(rows)))
+        return cls(stored, figures["n_bytes"])
 
     def derive(self, change: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """This lookup after a ``change`` that does not make it larger."""
         return replace(self, rows=change(self.rows))
 
     def attach(
-        self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        spread_by: str,
+        how: str = "inner",
+        sample_from: DataFrame | None = None,
     ) -> DataFrame:
-        """Join to ``rows``: by broadcast if the lookup is small, else spreading the hot keys."""
-        if self.is_small:
+        """Join to ``rows``: by broadcast if small, else with :func:`join_spreading_hot_keys`."""
+        if fits_broadcast(rows.sparkSession, self.n_bytes):
             return join_null_safe(rows, F.broadcast(self.rows), keys, how)
-        return join_spreading_hot_keys(rows, self.rows, keys, spread_by, how)
+        return join_spreading_hot_keys(rows, self.rows, keys, spread_by, how, sample_from)
 
 
-def _common_values(values: DataFrame) -> list[int]:
-    """The values that a sample of a one-column table shows to be hot."""
-    hot_rows = int(values.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(_HOT_PROBE_ROWS / hot_rows, 1.0)
-    counts = values.toDF("value").sample(fraction, seed=0).groupBy("value").count()
-    hottest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row["value"] for row in hottest.take(_MAX_HOT_KEYS)]
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The configured limit; none passes in a session that has switched broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+def _find_hot_keys(hashes: DataFrame) -> list[tuple[int, int]]:
+    """The hashes that a sample shows to be hot, each with a number of salts to suit its size."""
+    hot_rows = int(hashes.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    threshold = min(_HOT_SAMPLE_ROWS, hot_rows)
+    counts = hashes.toDF("hash").sample(threshold / hot_rows, seed=0).groupBy("hash").count()
+    hottest = counts.where(F.col("count") >= threshold).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return [(value, min(_MIN_SALTS * count // threshold, _MAX_SALTS)) for value, count in hottest]

@@ -29,6 +29,16 @@ def slope(x: str, y: str) -> Column:
     return F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
 
 
+def standard_scores(rows: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, Column]]:
+    """The number of ``rows``, and each column scaled to mean 0 and spread 1; 0 if it is constant."""
+    scales = [F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in columns]
+    n_rows, *measured = rows.agg(F.count("*"), *scales).first()
+    return n_rows, {
+        name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in zip(columns, measured)
+    }
+
+
 @dataclass(frozen=True)
 class Moments:
     """The count, means and sample covariance matrix of some columns; NaN where undefined."""

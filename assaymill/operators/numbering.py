@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaymill.operators.joins import fits_broadcast
+from assaymill.operators.joins import fits_broadcast, fixed_row_bytes
 from assaymill.sources.scratch import materialize
 
 # A block is a run of 2**6 consecutive keys, so a bigint has one bit for each of them.
@@ -23,7 +23,7 @@ class RunningTotal(NamedTuple):
 
 
 def running_total(rows: DataFrame, order: Sequence[str], term: Column, total: str) -> RunningTotal:
-    """Add the column ``total``: the sum of ``term`` up to each row, along the unique key ``order``.
+    """Add ``total``: the sum of the integer ``term`` up to each row, along the unique ``order``.
 
     Rows are divided into ranges of about equal size, summed within their range and written, which
     fixes the ranges for good. Only one sum per range is collected.
@@ -33,37 +33,42 @@ def running_total(rows: DataFrame, order: Sequence[str], term: Column, total: st
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranged.withColumn(total, F.sum(term).over(so_far)), "running-total")
 
-    ranges = stored.groupBy("_range").agg(F.sum(term).alias("sum"), F.count("*").alias("n")).collect()
-    sums = {row["_range"]: row["sum"] for row in ranges}
+    ranges = stored.groupBy("_range").agg(F.sum(term), F.count("*")).collect()
+    sums = {index: range_sum for index, range_sum, _ in ranges}
     starts = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
     start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[F.col("_range")]
     totalled = stored.withColumn(total, start + F.col(total)).drop("_range")
-    return RunningTotal(totalled, sum(row["n"] for row in ranges))
+    return RunningTotal(totalled, sum(size for _, _, size in ranges))
 
 
 class RowNumbers:
-    """The numbers 1, 2, ... of the rows ``chosen``, along their unique integer key ``order``.
+    """The numbers 1, 2, ... of the ``chosen`` among ``rows``, along their unique integer ``order``.
 
     The rows themselves are never sorted. Their keys are condensed into an index with one entry per
     block of 64 neighbours: a bit for each chosen key, and the count of chosen keys so far. Any row
     can then work out from its block's entry whether it is chosen and which number it has.
     """
 
-    def __init__(self, chosen: DataFrame, order: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, order: Sequence[str], chosen: Column | bool = True) -> None:
         *outer, self._inner = order
         self._block_key = [*outer, "_block"]
-        own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), self._place())
-        blocks = self._with_block(chosen).groupBy(self._block_key)
+        own_bit = F.call_function("shiftleft", F.lit(chosen).cast("long"), self._place())
+        blocks = self._with_block(rows).groupBy(self._block_key)
         self._index, n_blocks = running_total(
-            blocks.agg(F.bit_or(own_bit).alias("_bits")),
+            blocks.agg(F.bit_or(own_bit).alias("_bits"), F.count("*").alias("_n_rows")),
             self._block_key,
             F.bit_count("_bits"),
             "_last_number",
         )
-        self.needs_shuffle = not fits_broadcast(self._index, n_blocks)
+        n_bytes = n_blocks * fixed_row_bytes(self._index.drop("_n_rows"))
+        self.needs_shuffle = not fits_broadcast(rows.sparkSession, n_bytes)
+
+    def n_rows(self) -> Column:
+        """A subquery for the number of ``rows``, chosen or not."""
+        return self._index.agg(F.coalesce(F.sum("_n_rows"), F.lit(0))).scalar()
 
     def attach(self, rows: DataFrame, number: str) -> DataFrame:
-        """The chosen ones among ``rows``, each with its ``number``.
+        """Those of any ``rows`` whose key is chosen, each with its ``number``.
 
         Unless the index is too large to broadcast, no row moves. No block can ever be hot.
         """

@@ -1,6 +1,6 @@
 """Tukey's rule: a value is an outlier if it lies far outside the middle half of its column."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -11,7 +11,7 @@ from assaymill.functions.numeric import indicator
 from assaymill.operators.columns import named
 from assaymill.operators.group_quantiles import group_quantiles
 from assaymill.operators.histogram import Histogram, ask
-from assaymill.operators.quantiles import interpolate
+from assaymill.operators.quantiles import SortedValues
 
 Number = TypeVar("Number", float, Column)
 
@@ -47,9 +47,9 @@ class Fences:
     upper: float | None = None
 
     @classmethod
-    def around(cls, value_at: Callable[[int], float], n_values: int) -> "Fences":
-        """The fences of ``n_values`` sorted values."""
-        q1, q3 = (interpolate(value_at, n_values, level) for level in (0.25, 0.75))
+    def around(cls, values: SortedValues) -> "Fences":
+        """The fences of ``values``."""
+        q1, q3 = values.quantile(0.25), values.quantile(0.75)
         if q1 is None or q3 is None:
             return cls(q1, q3)
         return cls(q1, q3, *fence_positions(q1, q3))
@@ -61,11 +61,7 @@ class Fences:
 
 def column_fences(rows: DataFrame, columns: Sequence[str]) -> dict[str, Fences]:
     """The fences of each of ``columns`` over all rows."""
-
-    def fences_of(histogram: Histogram) -> Fences:
-        return Fences.around(histogram.value_at, histogram.n_values)
-
-    return ask(rows, dict.fromkeys(columns, fences_of))
+    return ask(rows, columns, lambda histogram: Fences.around(SortedValues.of(histogram)))
 
 
 def outlier_flags(fences: Mapping[str, Fences]) -> dict[str, Column]:
@@ -118,12 +114,8 @@ def trim_until_stable(rows: DataFrame, columns: Sequence[str]) -> dict[str, Trim
     def trim(histogram: Histogram) -> Trim:
         start, end, repetitions = 0, histogram.n_values, 0
         low, high = float("-inf"), float("inf")
-
-        def value_left_at(rank: int) -> float:
-            return histogram.value_at(start + rank)
-
         while True:
-            fences = Fences.around(value_left_at, end - start)
+            fences = Fences.around(SortedValues.of(histogram).run(start, end))
             if fences.lower is not None:
                 low = max(low, fences.lower - FENCE_TOLERANCE)
                 high = min(high, fences.upper + FENCE_TOLERANCE)
@@ -132,4 +124,4 @@ def trim_until_stable(rows: DataFrame, columns: Sequence[str]) -> dict[str, Trim
                 return Trim(repetitions, fences, (low, high))
             (start, end), repetitions = run, repetitions + 1
 
-    return ask(rows, dict.fromkeys(columns, trim))
+    return ask(rows, columns, trim)

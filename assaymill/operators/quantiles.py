@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -10,25 +11,31 @@ from assaymill.operators.histogram import Histogram, ask
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def interpolate(value_at: Callable[[int], float], n_values: int, level: float) -> float | None:
-    """A quantile of ``n_values`` sorted values; None if there are none or it is not finite."""
-    if n_values == 0:
-        return None
-    position = (n_values - 1) * level
-    low, high = value_at(math.floor(position)), value_at(math.ceil(position))
-    share = position % 1
-    value = low if low == high else low * (1 - share) + high * share
-    return value if math.isfinite(value) else None
+@dataclass(frozen=True)
+class SortedValues:
+    """A view of ``size`` ascending values, which ``at`` gives by their zero-based position."""
 
+    size: int
+    at: Callable[[int], float]
 
-def median_of(histogram: Histogram) -> float | None:
-    """The median of a column, if it has a finite one."""
-    return interpolate(histogram.value_at, histogram.n_values, 0.5)
+    @classmethod
+    def of(cls, histogram: Histogram) -> "SortedValues":
+        """All values of a column."""
+        return cls(histogram.n_values, histogram.value_at)
 
+    def run(self, start: int, end: int) -> "SortedValues":
+        """The values from the position ``start`` up to, but without, ``end``."""
+        return SortedValues(end - start, lambda position: self.at(start + position))
 
-def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The median of each of ``columns`` over all rows."""
-    return ask(rows, dict.fromkeys(columns, median_of))
+    def quantile(self, level: float) -> float | None:
+        """The quantile at ``level``; None if there are no values or it is not finite."""
+        if self.size == 0:
+            return None
+        position = (self.size - 1) * level
+        low, high = self.at(math.floor(position)), self.at(math.ceil(position))
+        share = position % 1
+        value = low if low == high else low * (1 - share) + high * share
+        return value if math.isfinite(value) else None
 
 
 def column_quantiles(
@@ -37,6 +44,11 @@ def column_quantiles(
     """The quantiles at ``levels`` of each of ``columns``; exact without a ``rank_error``."""
 
     def quantiles_of(histogram: Histogram) -> list[float | None]:
-        return [interpolate(histogram.value_at, histogram.n_values, level) for level in levels]
+        return [SortedValues.of(histogram).quantile(level) for level in levels]
+
+    return ask(rows, columns, quantiles_of, rank_error)
 
-    return ask(rows, dict.fromkeys(columns, quantiles_of), rank_error)
+
+def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The median of each of ``columns``, where it has a finite one."""
+    return {column: median for column, (median,) in column_quantiles(rows, columns, [0.5]).items()}

@@ -5,32 +5,49 @@ gaps. Null is higher than any number. Ranks are worked out on the distinct value
 so neither a large group nor a large tie is ever gathered in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaymill.operators.joins import attach_lookup
+from assaymill.operators.columns import stack_values
+from assaymill.operators.joins import Lookup
 from assaymill.operators.running import accumulate, count_levels
+from assaymill.session import run_together
 
 
-def with_rank(
-    rows: DataFrame, keys: Sequence[str], value: str, rank: str, spread_by: str
+def with_ranks(
+    rows: DataFrame, value: str, groupings: Mapping[str, Sequence[str]], spread_by: str
 ) -> DataFrame:
-    """Add the column ``rank`` to every row."""
-    levels = count_levels(rows, keys, value, descending=True)
-    ranks = levels.select(*keys, value, (F.col("n_before") + 1).alias(rank))
-    return attach_lookup(rows, ranks, [*keys, value], spread_by)
+    """Add one rank by ``value`` for each entry of ``groupings``: its name and its group's keys."""
 
+    def ranks_of_levels(rank: str, keys: Sequence[str]) -> Lookup:
+        levels = count_levels(rows, keys, value)
+        return Lookup.of(levels.select(*keys, value, (F.col("n_higher") + 1).alias(rank)))
 
-def with_mean_rank(
-    rows: DataFrame, keys: Sequence[str], value: str, rank: str, spread_by: str
-) -> DataFrame:
-    """Like :func:`with_rank`, but tied rows share the mean of the places they take."""
-    levels = count_levels(rows, keys, value, descending=True)
-    mean_place = F.col("n_before") + (F.col("n_tied") + 1) / 2
-    ranks = levels.select(*keys, value, mean_place.alias(rank))
-    return attach_lookup(rows, ranks, [*keys, value], spread_by)
+    lookups = run_together(
+        rows.sparkSession, *(partial(ranks_of_levels, *entry) for entry in groupings.items())
+    )
+    ranked = rows
+    for lookup, keys in zip(lookups, groupings.values()):
+        ranked = lookup.attach(ranked, [*keys, value], spread_by, sample_from=rows)
+    return ranked
+
+
+def with_mean_ranks(rows: DataFrame, columns: Sequence[str], spread_by: str) -> DataFrame:
+    """Add ``<column>_rank`` over all rows for each of the double ``columns``, which hold no NaN.
+
+    Tied rows share the mean of the places that they take.
+    """
+    levels = count_levels(stack_values(rows, columns), ["place"], "value")
+    mean_place = F.col("n_higher") + (F.col("n_tied") + 1) / 2
+    ranks = Lookup.of(levels.select("place", "value", mean_place.alias("rank")))
+    ranked = rows
+    for place, column in enumerate(columns):
+        own = ranks.rows.where(F.col("place") == place).drop("place").toDF(column, f"{column}_rank")
+        ranked = Lookup(own, ranks.n_bytes).attach(ranked, [column], spread_by, sample_from=rows)
+    return ranked
 
 
 def top_per_group(
@@ -50,7 +67,7 @@ def top_per_group(
         .select(*keys, value, (F.sum("_tied").over(downwards) - F.col("_tied") + 1).alias(rank))
         .where(F.col(rank) <= n)
     )
-    return attach_lookup(rows, ranks, [*keys, value], spread_by)
+    return Lookup.of(ranks).attach(rows, [*keys, value], spread_by)
 
 
 def pareto_front(rows: DataFrame, keys: Sequence[str], x: str, y: str, spread_by: str) -> DataFrame:
@@ -59,8 +76,8 @@ def pareto_front(rows: DataFrame, keys: Sequence[str], x: str, y: str, spread_by
     No pairs are compared: going down in ``x``, a point is on the front if it sets a new best ``y``.
     """
     best = rows.groupBy(*keys, x).agg(F.max(y).alias(y))
-    front = accumulate(best, keys, x, y, F.max, descending=True).where(
-        F.isnull("before") | (F.col(y) > F.col("before"))
+    front = accumulate(best, keys, x, y, F.max).where(
+        F.isnull("higher") | (F.col(y) > F.col("higher"))
     )
     point = [*keys, x, y]
-    return attach_lookup(rows, front.select(point), point, spread_by, "left_semi")
+    return Lookup.of(front.select(point)).attach(rows, point, spread_by, "left_semi")

@@ -1,8 +1,8 @@
-"""Running aggregates within groups that are too large for one task."""
+"""Running aggregates, from the highest value down, within groups too large for one task."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaymill.functions.numeric import magnitude_slice
@@ -11,71 +11,45 @@ _SLICE_RESOLUTION = 10_000
 
 
 def accumulate(
-    levels: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    term: str,
-    combine: Callable[[str], Column],
-    descending: bool = False,
+    levels: DataFrame, keys: Sequence[str], order: str, term: str, combine: Callable[[str], Column]
 ) -> DataFrame:
-    """Combine ``term`` over a group's earlier rows (``before``) and all its rows (``overall``).
+    """Add ``higher``: ``term`` combined over the group's rows that are higher in ``order``.
 
     ``levels`` has one row per group and value of the numeric column ``order``, in which null is the
-    highest value. ``combine`` is ``sum``, ``min`` or ``max``. In the first row of a group,
-    ``before`` is null.
+    highest value. ``combine`` is ``sum``, ``min`` or ``max``. A group's top row gets null.
 
     A plain window would take a whole group through one task. Here the group is cut into slices in
     which ``order`` varies by 0.01%. Only the slices' totals meet in one place; each slice then
     receives what precedes it as an opening row and is finished on its own.
     """
-    direction = F.desc_nulls_first if descending else F.asc_nulls_last
-    start = Window.unboundedPreceding
+
+    def so_far(window: WindowSpec) -> Column:
+        return combine(term).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
     sliced = levels.withColumns(
         {"_slice": magnitude_slice(F.col(order), _SLICE_RESOLUTION), "_is_level": F.lit(True)}
     )
-
-    group = Window.partitionBy(*keys).orderBy(direction("_slice"))
+    in_group = Window.partitionBy(*keys).orderBy(F.desc_nulls_first("_slice"))
     openings = (
         sliced.groupBy(*keys, "_slice")
-        .agg(combine(term).alias("_total"))
-        .select(
-            *keys,
-            "_slice",
-            F.lit(False).alias("_is_level"),
-            combine("_total").over(group.rowsBetween(start, -1)).alias(term),
-            combine("_total")
-            .over(group.rowsBetween(start, Window.unboundedFollowing))
-            .alias("overall"),
-        )
+        .agg(combine(term).alias(term))
+        .withColumns({term: so_far(in_group), "_is_level": F.lit(False)})
     )
-
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_is_level", direction(order))
+    in_slice = Window.partitionBy("_slice", *keys).orderBy("_is_level", F.desc_nulls_first(order))
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns(
-            {
-                "before": combine(term).over(in_slice.rowsBetween(start, -1)),
-                "overall": F.max("overall").over(in_slice.rowsBetween(start, -1)),
-            }
-        )
+        .withColumn("higher", so_far(in_slice))
         .where("_is_level")
         .drop("_slice", "_is_level")
     )
 
 
-def count_levels(
-    rows: DataFrame, keys: Sequence[str], value: str, descending: bool = False
-) -> DataFrame:
-    """One row per group and distinct ``value``, placed in the group's order.
+def count_levels(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and distinct ``value``: ``n_tied`` rows have it, and ``n_higher`` a higher one.
 
-    ``n_tied`` rows have the value, ``n_before`` rows precede it and ``n_in_group`` is the total.
     Ties are counted before any shuffle, so a very common value costs no more than a rare one.
     """
     levels = rows.groupBy(*keys, value).agg(F.count("*").alias("n_tied"))
-    return accumulate(levels, keys, value, "n_tied", F.sum, descending).select(
-        *keys,
-        value,
-        "n_tied",
-        F.coalesce("before", F.lit(0)).alias("n_before"),
-        F.col("overall").alias("n_in_group"),
+    return accumulate(levels, keys, value, "n_tied", F.sum).select(
+        *keys, value, "n_tied", F.coalesce("higher", F.lit(0)).alias("n_higher")
     )

@@ -1,77 +1,110 @@
 """Changing the registry without reloading it: new compounds and revised records."""
 
+from dataclasses import replace
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.druglikeness import VALIDATED
 from assaymill.functions.text import record_id, record_number
-from assaymill.operators.columns import nan_as_null, non_finite_as_null
-from assaymill.operators.dedupe import last_per_key
+from assaymill.operators.columns import nan_as_null, non_finite_as_null, stack_tables
+from assaymill.operators.dedupe import first_per_key, last_per_key
 from assaymill.operators.impute import filled
 from assaymill.operators.joins import join_spreading_hot_keys
-from assaymill.operators.numbering import number_rows
+from assaymill.operators.numbering import RowNumbers
 from assaymill.operators.quantiles import column_medians
 from assaymill.plans.cleaning import first_row_per_name, has_structure
 from assaymill.plans.loading import ENFORCED, with_whole_counts
-from assaymill.schemas import MEASURES, REGISTRY_RECORDS
+from assaymill.schemas import FIELDS, MEASURES, REGISTRY_RECORDS
 from assaymill.session import run_together
+from assaymill.sources.scratch import materialize
 
 _COMPARED_FIELDS = ("smiles", "target", *MEASURES)
-
-
-def feed(raw: DataFrame) -> DataFrame:
-    """What the submissions offer: the first row of each name, if it has a structure."""
-    firsts = first_row_per_name(raw.where(F.isnotnull("name")), ["row_id"])
-    return non_finite_as_null(firsts.where(has_structure()).drop("n_removed"))
-
-
-def unregistered(offered: DataFrame, registry: DataFrame) -> DataFrame:
-    """The rows of a :func:`feed` whose name no record has."""
-    return offered.join(registry.select("name").distinct(), "name", "left_anti")
+# A submission gets its id and its quality mark only once it is accepted.
+_ON_SUBMISSIONS = replace(
+    ENFORCED,
+    not_null=(),
+    widths={name: width for name, width in ENFORCED.widths.items() if name in FIELDS},
+)
 
 
 def feed_diff(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Which compounds a full refresh from ``raw`` would add, change, keep or lose."""
-    offered = feed(raw)
-    offers = offered.select("name", "row_id", F.struct(*_COMPARED_FIELDS).alias("offer"))
-    records = join_spreading_hot_keys(
-        non_finite_as_null(registry), offers, ["name"], "record_id", "left"
+    firsts = first_row_per_name(raw.where(F.isnotnull("name")), ["row_id"])
+    offers = non_finite_as_null(firsts.where(has_structure())).withColumnsRenamed(
+        {field: f"offered_{field}" for field in _COMPARED_FIELDS}
+    )
+    pairs = join_spreading_hot_keys(
+        non_finite_as_null(registry), offers, ["name"], "record_id", "full"
     )
     differences = [
-        F.when(~F.col(field).eqNullSafe(F.col("offer")[field]), field) for field in _COMPARED_FIELDS
+        F.when(~F.col(field).eqNullSafe(F.col(f"offered_{field}")), field)
+        for field in _COMPARED_FIELDS
     ]
     status = (
-        F.when(F.isnull("row_id"), "absent")
-        .when(F.col("changed_fields") == "", "same")
+        F.when(F.isnull("record_id"), "new")
+        .when(F.isnull("row_id"), "absent")
+        .when(F.col("differences") == "", "same")
         .otherwise("changed")
     )
-    compared = records.withColumn("changed_fields", F.concat_ws(",", *differences)).select(
+    is_matched = F.isnotnull("record_id") & F.isnotnull("row_id")
+    return pairs.withColumn("differences", F.when(is_matched, F.concat_ws(",", *differences))).select(
         "name",
         "record_id",
         "row_id",
         status.alias("status"),
-        F.when(status == "changed", F.col("changed_fields")).alias("changed_fields"),
+        F.nullif("differences", F.lit("")).alias("changed_fields"),
     )
-    new = unregistered(offered, registry).select("name", "row_id", F.lit("new").alias("status"))
-    return compared.unionByName(new, allowMissingColumns=True)
 
 
-def new_records(submissions: DataFrame, registry: DataFrame) -> DataFrame:
-    """Make records of ``submissions``, filled with the registry's medians and numbered after it."""
-    numbered, medians, highest = run_together(
+class Admission(NamedTuple):
+    """The records to add to the registry, and the submissions that it cannot hold."""
+
+    records: DataFrame
+    rejects: DataFrame
+
+
+def admit_new_compounds(raw: DataFrame, registry: DataFrame) -> Admission:
+    """Make a record of the first row of each unregistered name, if that row has a structure.
+
+    Gaps are filled with the registry's medians, and ids continue after its highest.
+    """
+
+    def choose() -> tuple[DataFrame, RowNumbers]:
+        new = materialize(_first_rows_of_new_names(raw, registry), "new-names")
+        return new.where(~F.col("fits")), RowNumbers(new, ["row_id"], F.col("fits"))
+
+    (unfit, numbers), medians, highest = run_together(
         registry.sparkSession,
-        lambda: number_rows(submissions, ["row_id"], "place"),
+        choose,
         lambda: column_medians(non_finite_as_null(registry), MEASURES),
         lambda: registry.agg(F.max(record_number(F.col("record_id")))).first()[0] or 0,
     )
-    records = with_whole_counts(numbered.withColumns(filled(medians))).withColumns(
+    submissions = non_finite_as_null(raw.select("row_id", *FIELDS))
+    accepted = numbers.attach(submissions, "place").withColumns(filled(medians))
+    records = with_whole_counts(accepted).withColumns(
         {
             "record_id": record_id(F.col("place") + highest),
             "data_quality": F.lit(VALIDATED),
             "load_timestamp": F.current_timestamp(),
         }
     )
-    return as_unrevised(records)
+    rejects = _ON_SUBMISSIONS.rejects(submissions).join(unfit, "row_id", "left_semi")
+    return Admission(as_unrevised(records), rejects)
+
+
+def _first_rows_of_new_names(raw: DataFrame, registry: DataFrame) -> DataFrame:
+    """The row_id of each, and whether it ``fits``. One shuffle of names finds both first and new."""
+    offers = raw.where(F.isnotnull("name")).select(
+        "name",
+        "row_id",
+        has_structure().alias("has_structure"),
+        _ON_SUBMISSIONS.are_met().alias("fits"),
+    )
+    entries = stack_tables(offers, registry.select("name"))
+    firsts = first_per_key(entries, ["name"], ["row_id"], is_new=F.every(F.isnotnull("row_id")))
+    return firsts.where(F.col("is_new") & F.col("has_structure")).select("row_id", "fits")
 
 
 def as_unrevised(registry: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@
 3. Fill gaps with the medians of the rows left.
 4. Derive the drug-likeness fields and flag outliers among the filled values.
 5. Number the records in input order.
+
+``raw`` has the ten fields and the integer columns ``order``, a row's unique place in the input.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,15 +20,16 @@ from assaymill.functions.numeric import add_up
 from assaymill.functions.text import has_content, record_id
 from assaymill.operators.columns import aggregate_to_rows, double_literal, nan_as_null
 from assaymill.operators.dedupe import first_per_key
-from assaymill.operators.histogram import Histogram, ask
-from assaymill.operators.impute import fences_after_filling, filled, gets_filled
-from assaymill.operators.numbering import number_rows
+from assaymill.operators.histogram import ask
+from assaymill.operators.impute import filled, gets_filled, plan_filling
+from assaymill.operators.numbering import RowNumbers
 from assaymill.operators.outliers import Fences, outlier_flags
-from assaymill.operators.quantiles import column_medians, median_of
+from assaymill.operators.quantiles import column_medians
+from assaymill.plans.profiles import Quartiles, quality_report
 from assaymill.schemas import CLEANED_COMPOUNDS, FIELDS, MEASURES, SCREENED_MEASURES
 from assaymill.sources.scratch import materialize
 
-_LOG_COLUMNS = ("step", "n", "fill_value")
+Medians = Mapping[str, float | None]
 
 
 def has_structure() -> Column:
@@ -36,22 +39,62 @@ def has_structure() -> Column:
 
 def first_row_per_name(raw: DataFrame, order: Sequence[str]) -> DataFrame:
     """The order columns and ten fields of each name's first row, and ``n_removed``, the others."""
-    return _first_rows(raw.select(*order, *FIELDS), order)
+    rows = nan_as_null(raw.select(*order, *FIELDS))
+    return first_per_key(rows, ["name"], order, n_removed=F.count("*") - 1)
+
+
+@dataclass(frozen=True)
+class Survivors:
+    """The rows that the first two rules leave, and subqueries for how many there were before."""
+
+    rows: DataFrame
+    n_raw: Column
+    n_names: Column
+
+    @classmethod
+    def among(cls, raw: DataFrame, order: Sequence[str], fields: Sequence[str]) -> "Survivors":
+        """Find the survivors, keeping their ``fields`` and giving them their ``record_no``.
+
+        Only names and places are shuffled to decide. The fields move once if the input is too
+        large for the decision to be broadcast, and otherwise not at all.
+        """
+        places = raw.select(*order, "name", has_structure().alias("has_structure"))
+        numbers = RowNumbers(first_per_key(places, ["name"], order), order, F.col("has_structure"))
+        rows = numbers.attach(nan_as_null(raw.select(*order, *fields)), "record_no").drop(*order)
+        if numbers.needs_shuffle:
+            rows = materialize(rows, "survivors")
+        return cls(rows, raw.agg(F.count("*")).scalar(), numbers.n_rows())
+
+    def log(self, medians: Medians, **further_counts: Column) -> DataFrame:
+        """One row (step, n, fill_value) for each count of rows, and for each measure filled."""
+        n_left = F.count("*")
+        counts = {
+            "raw_rows": self.n_raw,
+            "duplicates_removed": self.n_raw - self.n_names,
+            "blank_smiles_dropped": self.n_names - n_left,
+            "cleaned_rows": n_left,
+            **further_counts,
+        }
+        steps = [(step, count, double_literal(None)) for step, count in counts.items()]
+        for measure, is_filled in gets_filled(medians).items():
+            median = double_literal(medians[measure])
+            steps.append((f"filled_{measure}", F.count_if(is_filled), median))
+        return aggregate_to_rows(self.rows, ("step", "n", "fill_value"), steps)
 
 
 @dataclass(frozen=True)
 class Cleaning:
-    """Deduplicated, numbered rows and the statistics that finish them. Made by :func:`clean`."""
+    """The surviving rows and the statistics that finish them. Made by :func:`clean`."""
 
-    first_rows: DataFrame
-    medians: Mapping[str, float | None]
+    survivors: Survivors
+    medians: Medians
     fences: Mapping[str, Fences]
+    quartiles: Quartiles
 
     def rows(self) -> DataFrame:
         """The cleaned data set. What is left to do is a projection."""
         return (
-            self.first_rows.where(~F.col("is_blank"))
-            .withColumns(filled(self.medians))
+            self.survivors.rows.withColumns(filled(self.medians))
             .withColumns(
                 {
                     **derived_fields(),
@@ -65,22 +108,23 @@ class Cleaning:
 
     def log(self) -> DataFrame:
         """The steps of :func:`cleaning_log`, and the number of outliers flagged."""
-        flagged = add_up(self._n_outliers().values())
-        steps = [*_log_steps(self.medians), ("outliers_flagged", flagged, double_literal(None))]
-        return aggregate_to_rows(self.first_rows, _LOG_COLUMNS, steps)
+        return self.survivors.log(self.medians, outliers_flagged=add_up(self._n_outliers().values()))
+
+    def quality_report(self) -> DataFrame:
+        """The quality report on :meth:`rows`, whose quartiles are already known."""
+        return quality_report(self.rows(), self.quartiles)
 
     def statistics(self) -> DataFrame:
         """Per screened measure: its gaps, the median and quartiles used, and its outliers."""
-        kept = ~F.col("is_blank")
         n_outliers = self._n_outliers()
         return aggregate_to_rows(
-            self.first_rows,
+            self.survivors.rows,
             ("measure", "n_rows", "n_missing", "fill_value", "q1", "q3", "n_outliers"),
             [
                 (
                     measure,
-                    F.count_if(kept),
-                    F.count_if(kept & F.isnull(measure)),
+                    F.count("*"),
+                    F.count_if(F.isnull(measure)),
                     *map(double_literal, (self.medians[measure], fences.q1, fences.q3)),
                     n_outliers[measure],
                 )
@@ -91,62 +135,28 @@ class Cleaning:
     def _n_outliers(self) -> dict[str, Column]:
         values = filled(self.medians)
         return {
-            measure: F.count_if(~F.col("is_blank") & (fences.flag(values[measure]) == 1))
+            measure: F.count_if(fences.flag(values[measure]) == 1)
             for measure, fences in self.fences.items()
         }
 
 
 def clean(raw: DataFrame, order: Sequence[str], rank_error: float = 0.0) -> Cleaning:
-    """Clean rows that have the ten fields and a unique key ``order``, their place in the input.
+    """Clean ``raw``.
 
-    The input is read once and shuffled twice, by name and into order. Medians and quartiles are
-    exact unless ``rank_error`` lets their rank be off by that share of the rows.
+    Medians and quartiles are exact unless ``rank_error`` lets their rank be off by that share of
+    the rows.
     """
-    firsts = first_row_per_name(raw, order).withColumn("is_blank", ~has_structure())
-    # Blank rows stay so that they can be counted. They sort last and take no survivor's number.
-    numbered = number_rows(firsts, ["is_blank", *order], "record_no")
-
-    def median_and_fences(histogram: Histogram) -> tuple[float | None, Fences]:
-        return median_of(histogram), fences_after_filling(histogram)
-
-    def median_alone(histogram: Histogram) -> tuple[float | None, None]:
-        return median_of(histogram), None
-
-    questions = dict.fromkeys(MEASURES, median_alone)
-    questions.update(dict.fromkeys(SCREENED_MEASURES, median_and_fences))
-    answers = ask(numbered.where(~F.col("is_blank")), questions, rank_error)
+    survivors = Survivors.among(raw, order, FIELDS)
+    fillings = ask(survivors.rows, MEASURES, plan_filling, rank_error)
     return Cleaning(
-        numbered,
-        medians={measure: median for measure, (median, _) in answers.items()},
-        fences={measure: fences for measure, (_, fences) in answers.items() if fences},
+        survivors,
+        medians={measure: filling.median for measure, filling in fillings.items()},
+        fences={measure: fillings[measure].fences for measure in SCREENED_MEASURES},
+        quartiles={measure: filling.finite_quartiles for measure, filling in fillings.items()},
     )
 
 
 def cleaning_log(raw: DataFrame, order: Sequence[str]) -> DataFrame:
-    """What :func:`clean` would remove and fill, without moving any structure or sorting any row."""
-    slim = raw.select(*order, "name", *MEASURES, (~has_structure()).alias("is_blank"))
-    firsts = materialize(_first_rows(slim, order).drop(*order, "name"), "first-rows")
-    medians = column_medians(firsts.where(~F.col("is_blank")), MEASURES)
-    return aggregate_to_rows(firsts, _LOG_COLUMNS, _log_steps(medians))
-
-
-def _first_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return first_per_key(nan_as_null(rows), ["name"], order, n_removed=F.count("*") - 1)
-
-
-def _log_steps(medians: Mapping[str, float | None]) -> list[tuple[str, Column, Column]]:
-    kept = ~F.col("is_blank")
-    duplicates = F.coalesce(F.sum("n_removed"), F.lit(0))
-    counts = {
-        "raw_rows": F.count("*") + duplicates,
-        "duplicates_removed": duplicates,
-        "blank_smiles_dropped": F.count_if("is_blank"),
-        "cleaned_rows": F.count_if(kept),
-    }
-    return [
-        *((step, count, double_literal(None)) for step, count in counts.items()),
-        *(
-            (f"filled_{measure}", F.count_if(kept & is_filled), double_literal(medians[measure]))
-            for measure, is_filled in gets_filled(medians).items()
-        ),
-    ]
+    """What :func:`clean` would remove and fill, without moving any structure."""
+    survivors = Survivors.among(raw, order, MEASURES)
+    return survivors.log(column_medians(survivors.rows, MEASURES))

@@ -7,9 +7,9 @@ from assaymill.functions.druglikeness import is_candidate
 from assaymill.functions.numeric import add_up, indicator, percentage
 from assaymill.functions.text import blank_as_null
 from assaymill.functions.time import utc_date
-from assaymill.operators.columns import named, nan_as_null
+from assaymill.operators.columns import named, nan_as_null, stack_tables
 from assaymill.operators.dedupe import first_per_key
-from assaymill.operators.joins import with_group_aggregates
+from assaymill.operators.joins import Lookup
 from assaymill.plans.cleaning import has_structure
 from assaymill.schemas import MEASURES
 
@@ -23,16 +23,13 @@ def dropped_rows(raw: DataFrame) -> DataFrame:
     """Each row that cleaning removes, why, and whether its name is lost though it need not be."""
     is_blank, name_lost = F.col("is_blank"), F.col("name_lost")
     is_duplicate = F.col("row_id") != F.col("first_row_id")
-    rows = with_group_aggregates(
-        raw.select("row_id", "batch_id", "name", (~has_structure()).alias("is_blank")),
-        ["name"],
-        "row_id",
-        n_rows=F.count("*"),
-        first_row_id=F.min("row_id"),
-        name_lost=F.min_by(is_blank, "row_id"),
+    rows = raw.select("row_id", "batch_id", "name", (~has_structure()).alias("is_blank"))
+    firsts = first_per_key(rows.drop("batch_id"), ["name"], ["row_id"], n_rows=F.count("*"))
+    affected = firsts.where((F.col("n_rows") > 1) | is_blank).select(
+        "name", F.col("row_id").alias("first_row_id"), is_blank.alias("name_lost")
     )
-    # The first condition follows from the second, but keeps unaffected names out of the join.
-    return rows.where(((F.col("n_rows") > 1) | name_lost) & (is_duplicate | is_blank)).select(
+    judged = Lookup.of(affected).attach(rows, ["name"], "row_id")
+    return judged.where(is_duplicate | is_blank).select(
         "row_id",
         "batch_id",
         "name",
@@ -65,7 +62,7 @@ def batch_quality(raw: DataFrame) -> DataFrame:
     is_kept = F.col("is_kept")
     n_rows, n_kept = F.sum("n_rows"), F.count_if(is_kept)
     return (
-        sizes.unionByName(brought_first, allowMissingColumns=True)
+        stack_tables(sizes, brought_first)
         .groupBy("batch_id")
         .agg(
             n_rows.alias("n_rows"),

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.numeric import finite
 from assaymill.functions.text import blank_as_null
+from assaymill.operators.columns import stack_tables
 from assaymill.operators.components import connected_components
-from assaymill.operators.joins import join_spreading_hot_keys, with_group_aggregates
-from assaymill.operators.quantiles import group_quantiles
+from assaymill.operators.dedupe import first_per_key, preselect_groups
+from assaymill.operators.group_quantiles import group_quantiles
+from assaymill.operators.joins import Lookup
+from assaymill.operators.moments import varies
 from assaymill.plans.cleaning import has_structure
 from assaymill.sources.scratch import materialize
 
@@ -17,40 +20,41 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     rows = raw.where(F.isnotnull("name")).withColumns(
         {"smiles": blank_as_null(F.col("smiles")), "pic50": finite(F.col("pic50"))}
     )
-    potency_differs = F.col("max_pic50") > F.col("min_pic50")
-    names = rows.groupBy("name").agg(
+    repeated = preselect_groups(rows, "name", F.count("*") > 1, "row_id")
+    names = repeated.groupBy("name").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("smiles").alias("n_structures"),
         F.count_distinct("target").alias("n_targets"),
+        F.count("pic50").alias("n_potencies"),
         F.min_by("pic50", "row_id").alias("first_pic50"),
         F.min("pic50").alias("min_pic50"),
         F.max("pic50").alias("max_pic50"),
     )
-    conflicts = materialize(
-        names.where((F.col("n_structures") > 1) | (F.col("n_targets") > 1) | potency_differs),
-        "conflicts",
-    )
-    # Only the few names with different potencies need the work of a median.
-    disputed = join_spreading_hot_keys(
-        rows, conflicts.where(potency_differs).select("name"), ["name"], "row_id", "left_semi"
-    )
-    medians = group_quantiles(disputed, ["name"], "pic50", {"median_pic50": 0.5})
+    low, high = F.col("min_pic50"), F.col("max_pic50")
+    disagree = (F.col("n_structures") > 1) | (F.col("n_targets") > 1) | (low < high)
+    conflicts = materialize(names.where(disagree), "conflicts")
+
+    # Only the few names whose median does not follow from their extremes need a search for it.
+    undecided = conflicts.where((low < high) & (F.col("n_potencies") > 2)).select("name")
+    potencies = Lookup.of(undecided).attach(rows, ["name"], "row_id", "left_semi")
+    potencies = materialize(potencies.select("name", "row_id", "pic50"), "potencies")
+    medians = group_quantiles(potencies, ["name"], ["pic50"], {"median": 0.5}, "row_id")
     return conflicts.join(medians, "name", "left").select(
         "name",
         "n_rows",
         "n_structures",
         "n_targets",
         "first_pic50",
-        "min_pic50",
-        F.coalesce("median_pic50", "min_pic50").alias("median_pic50"),
-        "max_pic50",
+        low,
+        F.coalesce("pic50_median", low / 2 + high / 2).alias("median_pic50"),
+        high,
     )
 
 
 def shared_structures(raw: DataFrame) -> DataFrame:
     """The structures that were submitted under more than one name."""
     uses = (
-        _named_structures(raw)
+        preselect_groups(_named_structures(raw), "smiles", varies("name"), "row_id")
         .groupBy("smiles", "name", "target")
         .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("row_id"))
     )
@@ -68,32 +72,54 @@ def shared_structures(raw: DataFrame) -> DataFrame:
 
 
 def identity_groups(raw: DataFrame) -> DataFrame:
-    """For each name, the group of names that it is linked to through shared structures.
+    """For each name, the group of names that it is linked to through shared structures."""
+    rows = _named_structures(raw).select("row_id", "name", "smiles")
+    structures = first_per_key(rows, ["smiles"], ["row_id"], is_shared=varies("name"))
+    # Most structures have one name. They only need to be counted, so their text is not kept.
+    structures = materialize(
+        structures.withColumn("smiles", F.when(F.col("is_shared"), F.col("smiles"))), "structures"
+    )
+    shared = structures.where("is_shared").select("smiles", F.col("row_id").alias("structure"))
+    uses = Lookup.of(shared).attach(rows, ["smiles"], "row_id").select("name", "structure")
 
-    A name is represented by its lowest row_id, so the graph is made of numbers, not text. A
-    structure links each of its names to just one of them: n names give n links, not n * n.
-    """
-    pairs = _named_structures(raw).groupBy("name", "smiles").agg(F.min("row_id").alias("row_id"))
-    pairs = with_group_aggregates(pairs, ["name"], "row_id", node=F.min("row_id"))
-    pairs = with_group_aggregates(pairs, ["smiles"], "row_id", anchor=F.min("node"))
-    pairs = materialize(pairs.drop("smiles"), "name-structure-pairs")
-
-    # Each structure is counted once, for the name that is its anchor.
-    names = pairs.groupBy("node", "name").agg(
-        F.count_if(F.col("node") == F.col("anchor")).alias("n_anchored")
+    entries = stack_tables(
+        rows.select("name", "row_id"),
+        structures.select("name", F.lit(True).alias("brought_structure")),
+        _linked_names(materialize(uses.distinct(), "uses")),
     )
-    members = names.join(connected_components(pairs, "node", "anchor"), "node", "left").withColumn(
-        "group_id", F.coalesce("component", "node")
+    names = entries.groupBy("name").agg(
+        F.min("row_id").alias("row_id"),
+        F.count("brought_structure").alias("n_brought"),
+        F.max("component").alias("component"),
     )
-    return with_group_aggregates(
-        members,
-        ["group_id"],
-        "node",
-        group_name=F.min_by("name", "node"),
-        n_names=F.count("*"),
-        n_structures=F.sum("n_anchored"),
-    ).select("name", "group_id", "group_name", "n_names", "n_structures")
+    return _describe_groups(materialize(names, "names"))
 
 
 def _named_structures(raw: DataFrame) -> DataFrame:
     return raw.where(F.isnotnull("name") & has_structure())
+
+
+def _linked_names(uses: DataFrame) -> DataFrame:
+    """The ``component`` of each name in the distinct pairs (name, structure).
+
+    The nodes of the graph are the structures. A name links each of its own to just the lowest of
+    them, so there are never more links than pairs, however many names share a structure.
+    """
+    homes = Lookup.of(uses.groupBy("name").agg(F.min("structure").alias("node")))
+    links = homes.attach(uses, ["name"], "structure").select("structure", "node")
+    placed = connected_components(links).attach(homes.rows, ["node"], "name", "left")
+    return placed.select("name", F.coalesce("component", "node").alias("component"))
+
+
+def _describe_groups(names: DataFrame) -> DataFrame:
+    """Give every name the figures of its component; a name without one is a group alone."""
+    linked = names.where(F.isnotnull("component"))
+    groups = linked.groupBy("component").agg(
+        F.min("row_id").alias("group_id"),
+        F.min_by("name", "row_id").alias("group_name"),
+        F.count("*").alias("n_names"),
+        F.sum("n_brought").alias("n_structures"),
+    )
+    members = Lookup.of(groups).attach(linked.select("name", "component"), ["component"], "name")
+    alone = names.where(F.isnull("component")).select("name", "row_id", "name", F.lit(1), "n_brought")
+    return members.drop("component").union(alone)

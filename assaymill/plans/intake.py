@@ -27,20 +27,28 @@ _LINES_PER_RUN = 1000
 
 def header_columns(files: DataFrame) -> DataFrame:
     """One row per header cell, with its standard name and whether that collides or is known."""
-    names = files.select("file_id", _header_names(_first_line(F.col("body"))).alias("names"))
-    column_name = F.col("standard_names")[F.col("place")]
-    n_others = F.size(F.array_remove("standard_names", column_name))
+
+    def describe(name: Column, index: Column) -> Column:
+        cell = {"column_name": standard_name(name), "column_no": index + 1, "raw_name": name}
+        return F.struct(named(cell))
+
+    # Once the cells are sorted by their standard name, those that collide are neighbours.
+    cells = F.sort_array(F.transform(_header_names(_first_line(F.col("body"))), describe))
+    name = F.col("cell.column_name")
+    collides = any_of(
+        name.eqNullSafe(F.get("cells", F.col("place") + step)["column_name"]) for step in (-1, 1)
+    )
     return (
-        names.withColumn("standard_names", F.transform("names", standard_name))
-        .select("file_id", "standard_names", F.posexplode_outer("names").alias("place", "raw_name"))
+        files.select("file_id", cells.alias("cells"))
+        .select("file_id", "cells", F.posexplode_outer("cells").alias("place", "cell"))
         .where(F.isnotnull("place"))
         .select(
             "file_id",
-            (F.col("place") + 1).alias("column_no"),
-            "raw_name",
-            column_name.alias("column_name"),
-            (F.size("standard_names") - n_others > 1).alias("collides"),
-            column_name.isin(*FIELDS).alias("is_known"),
+            "cell.column_no",
+            "cell.raw_name",
+            name,
+            collides.alias("collides"),
+            name.isin(*FIELDS).alias("is_known"),
         )
     )
 

@@ -1,10 +1,13 @@
 """What the warehouse table demands of a row, and the proof that a load lost none."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.functions.druglikeness import is_validated
+from assaymill.operators.columns import stack_tables
 from assaymill.operators.constraints import Constraints
 from assaymill.operators.dedupe import first_per_key
 from assaymill.plans.cleaning import has_structure
@@ -50,27 +53,18 @@ def load_account(
     """
     slim = raw.select("row_id", "name", "target", has_structure().alias("has_structure"))
     size = F.count("*")
-    parts = [
+    account = _side_by_side(
+        raw.groupBy("target").agg(size.alias("n_raw")),
         first_per_key(slim, ["name"], ["row_id"])
         .groupBy("target")
         .agg(size.alias("n_first"), F.count_if(~F.col("has_structure")).alias("n_blank")),
         quarantine.groupBy("target").agg(size.alias("n_quarantined")),
         table.groupBy("target").agg(size.alias("n_loaded")),
         summary.select("target", F.col("n_compounds").alias("n_in_summary")),
-    ]
-    entries = raw.groupBy("target").agg(size.alias("n_raw"))
-    for part in parts:
-        entries = entries.unionByName(part, allowMissingColumns=True)
-
-    plain_counts = ("n_blank", "n_quarantined", "n_loaded", "n_in_summary")
-    return (
-        entries.fillna(0)
-        .groupBy("target")
-        .agg(
-            F.sum("n_raw").alias("n_raw"),
-            (F.sum("n_raw") - F.sum("n_first")).alias("n_duplicates"),
-            *(F.sum(count).alias(count) for count in plain_counts),
-        )
+    )
+    n_duplicates = (F.col("n_raw") - F.col("n_first")).alias("n_duplicates")
+    return account.select(
+        "target", "n_raw", n_duplicates, "n_blank", "n_quarantined", "n_loaded", "n_in_summary"
     )
 
 
@@ -79,3 +73,32 @@ def unbalanced(account: DataFrame) -> DataFrame:
     return account.where(
         "n_raw != n_duplicates + n_blank + n_quarantined + n_loaded OR n_in_summary != n_loaded"
     )
+
+
+def view_faults(table: DataFrame, summary: DataFrame, top_three: DataFrame) -> DataFrame:
+    """The targets for which the views disagree with the table.
+
+    The summary must count all of a target's rows. Its top three must be headed by its highest
+    potency, and hold at least three compounds if it has that many.
+    """
+    # An unknown potency ranks first, and so does NaN in Spark's order.
+    potency = F.coalesce("pic50", F.lit(math.nan))
+    return _side_by_side(
+        table.groupBy("target").agg(
+            F.count("*").alias("n_loaded"),
+            F.count_if(is_validated()).alias("n_validated"),
+            F.max(F.when(is_validated(), potency)).alias("best"),
+        ),
+        summary.select("target", F.col("n_compounds").alias("n_in_summary")),
+        top_three.groupBy("target").agg(
+            F.count("*").alias("n_listed"),
+            F.min(F.when(F.col("potency_rank") == 1, potency)).alias("best_listed"),
+        ),
+    ).where("n_in_summary != n_loaded OR best_listed != best OR n_listed < least(n_validated, 3)")
+
+
+def _side_by_side(*figures: DataFrame) -> DataFrame:
+    """Merge tables with one row per target. A figure is 0 for the targets that its table lacks."""
+    stack = stack_tables(*figures)
+    columns = [F.max(name).alias(name) for name in stack.columns if name != "target"]
+    return stack.groupBy("target").agg(*columns).fillna(0)

@@ -11,8 +11,9 @@ from assaymill.operators.columns import (
     nan_as_null,
     non_finite_as_null,
 )
-from assaymill.operators.impute import filled, gets_filled, group_medians
-from assaymill.operators.joins import attach_lookup
+from assaymill.operators.group_quantiles import group_quantiles
+from assaymill.operators.impute import filled, gets_filled
+from assaymill.operators.joins import Lookup
 from assaymill.operators.outliers import column_fences, is_above, is_below, trim_until_stable
 from assaymill.operators.quantiles import column_medians
 from assaymill.schemas import FIELDS, MEASURES, SCREENED_MEASURES
@@ -42,12 +43,12 @@ def fill_with_medians(raw: DataFrame) -> DataFrame:
 def fill_with_target_medians(raw: DataFrame) -> DataFrame:
     """Fill each measure with the median of the row's target, or else with that of all rows."""
     rows = non_finite_as_null(raw.select("row_id", "target", *MEASURES))
-    by_target = group_medians(rows, ["target"], MEASURES)
-    joined, overall = run_together(
+    by_target, overall = run_together(
         rows.sparkSession,
-        lambda: attach_lookup(rows, by_target, ["target"], "row_id", "left"),
+        lambda: Lookup.of(group_quantiles(rows, ["target"], MEASURES, {"median": 0.5}, "row_id")),
         lambda: column_medians(rows, MEASURES),
     )
+    joined = by_target.attach(rows, ["target"], "row_id", "left")
     n_from_target = add_up(
         indicator(F.isnull(measure) & F.isnotnull(f"{measure}_median")) for measure in MEASURES
     )

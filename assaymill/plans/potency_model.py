@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.druglikeness import is_highly_potent, is_validated
 from assaymill.functions.numeric import add_up
-from assaymill.operators.joins import attach_lookup
+from assaymill.operators.joins import Lookup
 from assaymill.operators.quantiles import column_quantiles
 from assaymill.plans.property_space import PHYSICAL_PROPERTIES
 from assaymill.session import run_together
@@ -75,7 +75,7 @@ def _with_track_record(records: DataFrame, overall_share: float) -> DataFrame:
     high = in_other_folds(F.col("n_high")) + _PRIOR_WEIGHT * overall_share
     other = in_other_folds(F.col("n_other")) + _PRIOR_WEIGHT * (1 - overall_share)
     odds = folds.select("target", "fold", F.log(high / other).alias("track_record"))
-    return attach_lookup(records, odds, ["target", "fold"], "record_id")
+    return Lookup.of(odds).attach(records, ["target", "fold"], "record_id")
 
 
 def _fit(training: DataFrame, features: list[Column]) -> Column:

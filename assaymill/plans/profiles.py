@@ -1,5 +1,7 @@
 """Descriptions of a set of compounds as a whole."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from assaymill.operators.outliers import flag_columns
 from assaymill.operators.quantiles import QUARTILES, column_quantiles
 from assaymill.schemas import CONTINUOUS_MEASURES
 
+Quartiles = Mapping[str, Sequence[float | None]]
+
 # The statistics of a measure: their item in the quality report and their column in the summary.
 _STATISTICS = {
     "count": "n_values",
@@ -36,12 +40,16 @@ def class_distribution(compounds: DataFrame) -> DataFrame:
 
 def numeric_summary(compounds: DataFrame) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each continuous measure."""
-    lines = [(measure, *values) for measure, values in _describe(compounds).items()]
+    described = _describe(_finite_quartiles(compounds))
+    lines = [(measure, *values) for measure, values in described.items()]
     return aggregate_to_rows(compounds, ("measure", *_STATISTICS.values()), lines)
 
 
-def quality_report(cleaned: DataFrame) -> DataFrame:
-    """Totals, class sizes and the numeric summary as rows of section, item and value."""
+def quality_report(cleaned: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
+    """Totals, class sizes and the numeric summary as rows of section, item and value.
+
+    It takes a single scan if the ``quartiles`` of the measures' finite values are known.
+    """
     n_rows = F.count("*")
     n_columns = len(cleaned.columns)
     totals = {
@@ -52,7 +60,7 @@ def quality_report(cleaned: DataFrame) -> DataFrame:
         "outliers_flagged": F.coalesce(F.sum(add_up(flag_columns(cleaned))), F.lit(0)),
     }
     lines = [("totals", item, value) for item, value in totals.items()] + _class_sizes()
-    for measure, values in _describe(cleaned).items():
+    for measure, values in _describe(quartiles or _finite_quartiles(cleaned)).items():
         lines += [(measure, item, value) for item, value in zip(_STATISTICS, values)]
     return aggregate_to_rows(cleaned, ("section", "item", "value"), lines)
 
@@ -84,9 +92,12 @@ def _class_sizes() -> list[tuple[str, str, Column]]:
     ]
 
 
-def _describe(rows: DataFrame) -> dict[str, list[Column]]:
+def _finite_quartiles(rows: DataFrame) -> Quartiles:
+    return column_quantiles(non_finite_as_null(rows), CONTINUOUS_MEASURES, QUARTILES)
+
+
+def _describe(quartiles: Quartiles) -> dict[str, list[Column]]:
     """For each continuous measure, aggregates that give the statistics of its finite values."""
-    quartiles = column_quantiles(non_finite_as_null(rows), CONTINUOUS_MEASURES, QUARTILES)
     described = {}
     for measure in CONTINUOUS_MEASURES:
         value = finite(F.col(measure))

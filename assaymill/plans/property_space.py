@@ -1,5 +1,6 @@
 """How the properties of the validated compounds hang together."""
 
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from assaymill.functions.druglikeness import is_validated
 from assaymill.functions.numeric import add_up, all_present, round_to
 from assaymill.operators.clustering import k_means
-from assaymill.operators.columns import double_literal, melt, named, row_array
-from assaymill.operators.moments import Moments, correlation, varies
-from assaymill.operators.numbering import number_rows
-from assaymill.operators.ranking import with_mean_rank
+from assaymill.operators.columns import aggregate_to_rows, double_literal
+from assaymill.operators.moments import Moments, standard_scores
+from assaymill.operators.numbering import running_total
+from assaymill.operators.ranking import with_mean_ranks
 from assaymill.schemas import MEASURES, SCREENED_MEASURES
+from assaymill.session import run_together
 
 PHYSICAL_PROPERTIES = ("logp", "logs", "mw", "tpsa", "hba", "hbd")
 SOLUBILITY_FEATURES = ("logp", "mw", "tpsa", "hba", "hbd")
@@ -24,34 +26,28 @@ N_CLUSTERS = 8
 
 def correlations(compounds: DataFrame) -> DataFrame:
     """The Pearson and Spearman correlation of every two measures, over complete records."""
-    complete = compounds.where(is_validated() & all_present(MEASURES))
-    values = melt(complete, ["record_id"], MEASURES)
-    ranked = with_mean_rank(values, ["measure"], "value", "rank", "record_id")
-    side_by_side = {
-        f"{measure}_{kind}": F.max(F.when(F.col("measure") == measure, F.col(kind)))
-        for measure in MEASURES
-        for kind in ("value", "rank")
-    }
-    records = ranked.groupBy("record_id").agg(*named(side_by_side))
-    # One row of nulls counts for nothing, but keeps all 21 pairs in the result of an empty table.
-    records = records.unionByName(compounds.sparkSession.range(1), allowMissingColumns=True)
-
-    pairs = row_array(
-        ("measure_a", "measure_b", "a", "b", "a_rank", "b_rank"),
+    complete = compounds.where(is_validated() & all_present(MEASURES)).select(
+        "record_id", *(F.col(measure).cast("double") for measure in MEASURES)
+    )
+    ranked, (n_records, scores) = run_together(
+        compounds.sparkSession,
+        lambda: with_mean_ranks(complete, MEASURES, "record_id"),
+        lambda: standard_scores(complete, MEASURES),
+    )
+    ranks = {f"{measure}_rank": F.col(f"{measure}_rank") - (n_records + 1) / 2 for measure in MEASURES}
+
+    def correlation(x: str, y: str) -> Column:
+        """Both columns are centred, so plain sums of products lose no digits."""
+        return round_to(F.expr(f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y})))"), 6)
+
+    return aggregate_to_rows(
+        ranked.withColumns(scores | ranks),
+        ("measure_a", "measure_b", "n_compounds", "pearson", "spearman"),
         [
-            (a, b, *map(F.col, (f"{a}_value", f"{b}_value", f"{a}_rank", f"{b}_rank")))
+            (a, b, F.count("*"), correlation(a, b), correlation(f"{a}_rank", f"{b}_rank"))
             for a, b in combinations(MEASURES, 2)
         ],
     )
-    return (
-        records.select(F.inline(pairs))
-        .groupBy("measure_a", "measure_b")
-        .agg(
-            F.count("a").alias("n_compounds"),
-            round_to(correlation("a", "b"), 6).alias("pearson"),
-            round_to(correlation("a_rank", "b_rank"), 6).alias("spearman"),
-        )
-    )
 
 
 def solubility_model(compounds: DataFrame) -> DataFrame:
@@ -106,18 +102,12 @@ def property_clusters(compounds: DataFrame, k: int = N_CLUSTERS) -> PropertyClus
     """
     complete = compounds.where(is_validated() & all_present(PHYSICAL_PROPERTIES))
     records = complete.select("record_id", *PHYSICAL_PROPERTIES)
-    records = number_rows(records, ["mw", "record_id"], "place")
-    n_records, *scales = records.agg(
-        F.count("*"),
-        *(
-            F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name)))
-            for name in PHYSICAL_PROPERTIES
-        ),
-    ).first()
-    scaled = {
-        f"{name}_scaled": (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(PHYSICAL_PROPERTIES, scales)
-    }
+    (records, _), (n_records, scores) = run_together(
+        compounds.sparkSession,
+        partial(running_total, records, ["mw", "record_id"], F.lit(1), "place"),
+        partial(standard_scores, records, PHYSICAL_PROPERTIES),
+    )
+    scaled = {f"{name}_scaled": score for name, score in scores.items()}
     points = records.withColumns(scaled)
 
     clusters = k_means(points, list(scaled), _band(F.col("place"), n_records, k), k)

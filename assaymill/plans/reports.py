@@ -4,8 +4,6 @@ They are defined once, in the ``sql`` folder, so that analysts can run the same
 ``compounds`` is a table with the warehouse's columns; :func:`as_compounds` makes one.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,9 @@ from assaymill.schemas import OUTLIER_FLAGS, SCREENED_MEASURES
 TABLE = "compounds"
 SUMMARY_VIEW = "compound_summary"
 RANKING_VIEW = "potency_ranking"
-VIEWS = (SUMMARY_VIEW, RANKING_VIEW)
+LEVELS_VIEW = "potency_levels"
+# In the order in which they can be created: the ranking builds on the levels.
+VIEWS = (SUMMARY_VIEW, LEVELS_VIEW, RANKING_VIEW)
 STANDING_REPORTS = packaged_sql("standing_reports")
 
 
@@ -41,34 +41,43 @@ def with_outlier_flags(compounds: DataFrame) -> DataFrame:
     return flag_outliers(compounds, SCREENED_MEASURES)
 
 
-def view_definition(view: str, table: str) -> str:
-    """The query behind ``view`` when it stands on ``table``."""
-    return packaged_sql(view).format(compounds=table)
+def view_definition(view: str, database: str | None = None) -> str:
+    """The query behind ``view`` in ``database``, or among the session's temporary views."""
+    prefix = f"`{database}`." if database else ""
+    return packaged_sql(view).format(**{name: prefix + name for name in (TABLE, *VIEWS)})
 
 
-def offer_to_sql(compounds: DataFrame, views: Sequence[str] = VIEWS) -> None:
-    """Create or replace the temporary view ``compounds``, and ``views`` on top of it."""
+def offer_to_sql(compounds: DataFrame) -> None:
+    """Create or replace the temporary view ``compounds``, and the other views on top of it."""
     compounds.createOrReplaceTempView(TABLE)
-    for view in views:
-        compounds.sparkSession.sql(view_definition(view, TABLE)).createOrReplaceTempView(view)
+    for view in VIEWS:
+        compounds.sparkSession.sql(view_definition(view)).createOrReplaceTempView(view)
+
+
+def view_rows(compounds: DataFrame, view: str) -> DataFrame:
+    """What ``view`` would show on ``compounds``, without creating it."""
+    sql = packaged_sql(view)
+    sources = {name: view_rows(compounds, name) for name in VIEWS if f"{{{name}}}" in sql}
+    return compounds.sparkSession.sql(sql, compounds=compounds, **sources)
 
 
 def read_view(compounds: DataFrame, view: str) -> DataFrame:
-    """Create or replace one of the two views on ``compounds`` and read through it."""
-    offer_to_sql(compounds, [view])
+    """Create or replace ``view`` as a temporary view on ``compounds``, and read through it."""
+    view_rows(compounds, view).createOrReplaceTempView(view)
     return compounds.sparkSession.table(view)
 
 
 def standing_report(compounds: DataFrame, name: str) -> DataFrame:
-    """Run the standing report ``name`` on ``compounds``."""
+    """Run the standing report ``name`` on ``compounds``, leaving the session's views alone."""
     sql = {statement.name: statement.sql for statement in split_script(STANDING_REPORTS)}[name]
-    offer_to_sql(compounds, [view for view in VIEWS if f"FROM {view}" in sql])
-    return compounds.sparkSession.sql(sql)
+    sources = {TABLE: compounds} | {view: view_rows(compounds, view) for view in VIEWS if view in sql}
+    bindings = ", ".join(f"{source} AS (TABLE {{{source}}})" for source in sources)
+    return compounds.sparkSession.sql(f"WITH {bindings} ({sql})", **sources)
 
 
 def summarize(compounds: DataFrame) -> DataFrame:
-    """The rows of the summary view, without naming any view. ``compounds`` may be a stream."""
-    return compounds.sparkSession.sql(packaged_sql(SUMMARY_VIEW), compounds=compounds)
+    """The rows of the summary view. ``compounds`` may be a stream."""
+    return view_rows(compounds, SUMMARY_VIEW)
 
 
 def most_potent(records: DataFrame, n: int = 3) -> DataFrame:

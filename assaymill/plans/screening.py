@@ -15,9 +15,9 @@ from assaymill.functions.druglikeness import (
 from assaymill.functions.numeric import add_up, all_present, percentage, round_to
 from assaymill.operators.columns import non_finite_as_null
 from assaymill.operators.histogram import Histogram, ask
-from assaymill.operators.joins import attach_lookup
+from assaymill.operators.joins import Lookup
 from assaymill.operators.outliers import Fences, outlier_flags
-from assaymill.operators.ranking import pareto_front, with_rank
+from assaymill.operators.ranking import pareto_front, with_ranks
 from assaymill.plans.cleaning import has_structure
 from assaymill.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def efficiency_leaders(compounds: DataFrame, one_in: int = 100) -> DataFrame:
         n_leaders = -(-histogram.n_values // one_in)
         return histogram.value_at(histogram.n_values - n_leaders) if n_leaders else math.inf
 
-    threshold = ask(rated, {name: last_leader})[name]
+    threshold = ask(rated, [name], last_leader)[name]
     rounded = round_to(F.col(name), _EFFICIENCY_PLACES)
     # Rounding is costly, and can only lift a row over the cut if it is very close.
     is_close = F.col(name) >= threshold - 2 * 10**-_EFFICIENCY_PLACES
@@ -62,8 +62,7 @@ def efficiency_leaders(compounds: DataFrame, one_in: int = 100) -> DataFrame:
     leaders = materialize(
         leaders.select("record_id", "name", "target", rounded.alias(name)), "leaders"
     )
-    ranked = with_rank(leaders, [], name, "overall_rank", "record_id")
-    return with_rank(ranked, ["target"], name, "target_rank", "record_id")
+    return with_ranks(leaders, name, {"overall_rank": [], "target_rank": ["target"]}, "record_id")
 
 
 def candidate_tradeoffs(compounds: DataFrame) -> DataFrame:
@@ -87,12 +86,13 @@ def arrival_alerts(
     rows = non_finite_as_null(arrivals.where(has_structure())).withColumn(
         "n_outliers", add_up(outlier_flags(fences).values())
     )
-    candidates = rows.where(~is_outlier & is_candidate() & F.isnotnull("name"))
-    names = candidates.select("name").distinct()
-    registered = attach_lookup(registry, names, ["name"], "record_id", "left_semi")
-    new_candidates = attach_lookup(
-        candidates, registered.select("name").distinct(), ["name"], "row_id", "left_anti"
-    )
+    notable = rows.where(is_outlier | (is_candidate() & F.isnotnull("name")))
+    notable = materialize(notable.select("row_id", "name", "target", "n_outliers"), "notable")
+    candidates = notable.where(~is_outlier)
+    names = Lookup.of(candidates.select("name").distinct())
+    registered = names.attach(registry, ["name"], "record_id", "left_semi").select("name").distinct()
+    new_candidates = Lookup.of(registered).attach(candidates, ["name"], "row_id", "left_anti")
+
     alert = F.when(is_outlier, "outlier").otherwise("new_candidate").alias("alert")
-    alerted = rows.where(is_outlier).unionByName(new_candidates)
+    alerted = notable.where(is_outlier).unionByName(new_candidates)
     return alerted.select("row_id", "name", "target", alert, "n_outliers")

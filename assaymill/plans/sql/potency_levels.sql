@@ -1,0 +1,40 @@
+-- Per target and distinct potency: how many validated compounds have it, and the rank they share.
+-- Unknown potency ranks first.
+--
+-- RANK() would take a whole target through one task. Instead, ties are counted first, a target's
+-- levels are cut into slices 0.01% wide, and each slice is ranked on its own, starting from an
+-- opening row that holds the number of compounds in higher slices.
+WITH levels AS (
+    SELECT
+        target,
+        signum(pic50) * rint((ln(abs(pic50) + 5e-324D) + 745) * 10000) AS slice,
+        pic50,
+        count(*) AS n
+    FROM {compounds}
+    WHERE data_quality = 'validated'
+    GROUP BY target, pic50
+),
+levels_and_openings AS (
+    SELECT target, slice, true AS is_level, pic50, n
+    FROM levels
+    UNION ALL
+    SELECT
+        target,
+        slice,
+        false,
+        NULL,
+        sum(sum(n)) OVER (PARTITION BY target ORDER BY slice DESC NULLS FIRST) - sum(n)
+    FROM levels
+    GROUP BY target, slice
+),
+ranked AS (
+    SELECT
+        *,
+        1 - n + sum(n) OVER (
+            PARTITION BY slice, target ORDER BY is_level, pic50 DESC NULLS FIRST
+        ) AS potency_rank
+    FROM levels_and_openings
+)
+SELECT target, pic50, n AS n_compounds, potency_rank
+FROM ranked
+WHERE is_level

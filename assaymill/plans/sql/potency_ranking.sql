@@ -1,46 +1,15 @@
--- Every validated compound's potency rank within its target. Unknown potency ranks first.
---
--- The result is that of RANK() over each target, which would take a whole target through one
--- task. Instead, ties are counted first, a target's potency levels are cut into slices 0.01% wide,
--- and each slice is ranked on its own, starting from the number of compounds in higher slices.
-WITH validated AS (
-    SELECT record_id, name, target, pic50, logp, logs, lipinski_compliant
-    FROM {compounds}
-    WHERE data_quality = 'validated'
-),
-levels AS (
-    SELECT
-        target,
-        signum(pic50) * rint((ln(abs(pic50) + 5e-324D) + 745) * 10000) AS slice,
-        pic50,
-        count(*) AS n
-    FROM validated
-    GROUP BY target, pic50
-),
-levels_and_openings AS (
-    SELECT target, slice, true AS is_level, pic50, n
-    FROM levels
-    UNION ALL
-    SELECT
-        target,
-        slice,
-        false,
-        NULL,
-        sum(sum(n)) OVER (PARTITION BY target ORDER BY slice DESC NULLS FIRST) - sum(n)
-    FROM levels
-    GROUP BY target, slice
-),
-ranks AS (
-    SELECT
-        target,
-        is_level,
-        pic50,
-        1 - n + sum(n) OVER (
-            PARTITION BY target, slice ORDER BY is_level, pic50 DESC NULLS FIRST
-        ) AS potency_rank
-    FROM levels_and_openings
-)
-SELECT validated.*, ranks.potency_rank
-FROM validated
-JOIN ranks ON validated.target <=> ranks.target AND validated.pic50 <=> ranks.pic50
-WHERE ranks.is_level
+-- Every validated compound's potency rank within its target.
+-- The join spreads a target over all its potencies; adaptive execution splits a very large tie.
+SELECT
+    compound.record_id,
+    compound.name,
+    compound.target,
+    compound.pic50,
+    compound.logp,
+    compound.logs,
+    compound.lipinski_compliant,
+    level.potency_rank
+FROM {compounds} AS compound
+JOIN {potency_levels} AS level
+    ON compound.pic50 <=> level.pic50 AND compound.target <=> level.target
+WHERE compound.data_quality = 'validated'

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assaymill.functions.druglikeness import is_candidate, is_validated
 from assaymill.functions.numeric import round_to, student_t_p_value
 from assaymill.operators.columns import double_literal, melt, named, row_array
-from assaymill.operators.joins import attach_lookup
+from assaymill.operators.joins import Lookup
 from assaymill.operators.moments import correlation, slope, varies
 from assaymill.operators.outliers import group_fences, is_above, is_below
 from assaymill.operators.quantiles import QUARTILES
@@ -49,11 +49,16 @@ def class_summary(compounds: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def outliers_within_target(compounds: DataFrame) -> DataFrame:
     """The values of validated records that lie outside the fences of their own target."""
-    keys = ["target", "measure"]
+    records = compounds.where(is_validated())
+    fences = Lookup.of(group_fences(records, ["target"], SCREENED_MEASURES, "record_id"))
+    checks = row_array(
+        ("measure", "value", "lower_fence", "upper_fence"),
+        [(m, F.col(m), F.col(f"{m}_lower"), F.col(f"{m}_upper")) for m in SCREENED_MEASURES],
+    )
     value, lower, upper = F.col("value"), F.col("lower_fence"), F.col("upper_fence")
-    values = melt(compounds.where(is_validated()), ["record_id", "target"], SCREENED_MEASURES)
     return (
-        attach_lookup(values, group_fences(values, keys, "value"), keys, "record_id")
+        fences.attach(records, ["target"], "record_id")
+        .select("record_id", "target", F.inline(checks))
         .where(is_below(value, lower) | is_above(value, upper))
         .select("record_id", "measure", "target", value, lower, upper)
         .withColumns({"lower_fence": round_to(lower, 6), "upper_fence": round_to(upper, 6)})

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from assaymill.functions.druglikeness import derived_fields
 from assaymill.functions.numeric import add_up
 from assaymill.functions.text import record_id
-from assaymill.jobs.clean import clean_table, keep_structures, read_cleaned
+from assaymill.jobs.clean import clean_table, clean_table_with_estimates, keep_structures
 from assaymill.operators.columns import nan_as_null
-from assaymill.operators.numbering import number_rows
+from assaymill.operators.numbering import RowNumbers
 from assaymill.operators.outliers import flag_columns, flag_outliers
-from assaymill.plans import cleaning, measurements, profiles
+from assaymill.plans import cleaning, measurements
 from assaymill.queries.inputs import raw_compounds
 from assaymill.schemas import MEASURES, SCREENED_MEASURES
 from assaymill.sources.scratch import scratch_folder
@@ -18,20 +18,18 @@ from assaymill.sources.scratch import scratch_folder
 
 def clean_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned data set: one validated, filled, classified and numbered row per name."""
-    cleaned_zone = scratch_folder(spark, "cleaned-zone")
-    clean_table(raw_compounds(spark, data_dir), cleaned_zone)
-    return read_cleaned(spark, cleaned_zone, "parquet")
+    return clean_table(raw_compounds(spark, data_dir), scratch_folder(spark, "cleaned-zone"))
 
 
 def approx_clean_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean with estimated medians and quartiles, and report the estimates and their effect."""
     cleaned_zone = scratch_folder(spark, "cleaned-zone")
-    return clean_table(raw_compounds(spark, data_dir), cleaned_zone, estimate=True).statistics()
+    return clean_table_with_estimates(raw_compounds(spark, data_dir), cleaned_zone)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, class sizes and a numeric summary of the freshly cleaned rows."""
-    return profiles.quality_report(cleaning.clean(raw_compounds(spark, data_dir), ["row_id"]).rows())
+    return cleaning.clean(raw_compounds(spark, data_dir), ["row_id"]).quality_report()
 
 
 def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +94,7 @@ def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless, repeatable number and record id for every raw row, in input order."""
     rows = raw_compounds(spark, data_dir).select("row_id", "name")
-    numbered = number_rows(rows, ["row_id"], "record_no")
+    numbered = RowNumbers(rows, ["row_id"]).attach(rows, "record_no")
     return numbered.withColumn("record_id", record_id(F.col("record_no")))
 
 

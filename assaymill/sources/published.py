@@ -19,6 +19,11 @@ _CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+# Whatever the session prefers, a write replaces the whole folder and marks it as complete.
+_COMMIT_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 _WRITE_OPTIONS = {
     "parquet": {},
     # A file whose cells may hold line breaks cannot be split between readers, so each stays small.
@@ -37,7 +42,7 @@ def publish(
     """Write ``rows`` to ``folder`` in place of earlier output, and return them as read back."""
     spark = rows.sparkSession
     _refuse_foreign_files(spark, folder, partition_by)
-    rows.write.options(**_WRITE_OPTIONS[file_format]).save(
+    rows.write.options(**_COMMIT_OPTIONS, **_WRITE_OPTIONS[file_format]).save(
         folder, format=file_format, mode="overwrite", partitionBy=partition_by
     )
     return read_published(spark, folder, rows.schema, "output", file_format)

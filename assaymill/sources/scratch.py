@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from assaymill.errors import AssaymillError
 from assaymill.sources.files import NewFolder, child
@@ -70,3 +70,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     location = scratch_folder(spark, label)
     rows.write.parquet(location, mode="append")
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialize_and_measure(
+    rows: DataFrame, label: str, **figures: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """:func:`materialize` the rows, and evaluate aggregates over them on the way; null gives 0.
+
+    The figures are taken in the tasks that write, which Spark counts once however often they ran.
+    """
+    observation = Observation()
+    metrics = [figure.alias(name) for name, figure in figures.items()]
+    stored = materialize(rows.observe(observation, *metrics), label)
+    return stored, {name: value or 0 for name, value in observation.get.items()}

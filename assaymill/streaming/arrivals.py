@@ -10,6 +10,7 @@ from assaymill.plans import intake
 from assaymill.plans.screening import arrival_alerts
 from assaymill.schemas import INGEST_OUTCOMES, INT, LONG, SCREENED_MEASURES, TEXT, layout
 from assaymill.sources.files import child
+from assaymill.sources.scratch import scratch_scope
 from assaymill.sources.tables import read_parquet
 from assaymill.sources.versioned import VersionedTable
 from assaymill.streaming.base import StreamingJob
@@ -45,6 +46,7 @@ class ArrivalScreening(StreamingJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         fences = column_fences(non_finite_as_null(self._registry), SCREENED_MEASURES)
 
+        @scratch_scope()
         def screen(arrivals: DataFrame, batch_id: int) -> None:
             if not self._alerts.has_batch(batch_id):
                 self._alerts.append(arrival_alerts(arrivals, self._registry, fences), batch_id)

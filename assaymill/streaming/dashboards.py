@@ -12,6 +12,7 @@ from assaymill.plans.deliveries import daily_quality
 from assaymill.plans.reports import as_compounds, most_potent, summarize
 from assaymill.schemas import COMPOUND_SUMMARY, DOUBLE, LONG, TEXT, layout
 from assaymill.sources.files import child
+from assaymill.sources.scratch import scratch_scope
 from assaymill.sources.versioned import VersionedTable
 from assaymill.streaming.base import StreamingJob
 
@@ -77,6 +78,7 @@ class Leaderboard(_Dashboard):
         entrants = non_finite_as_null(stream.where(is_validated()))
         return entrants.select(self.schema.names[:-1]).writeStream.foreachBatch(self._challenge)
 
+    @scratch_scope()
     def _challenge(self, entrants: DataFrame, batch_id: int) -> None:
         if not self._table.has_batch(batch_id):
             field = self.read().drop("potency_rank").unionByName(entrants)

@@ -42,9 +42,9 @@ def assert_same_rows(
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """``result`` has the names, types and rows that ``sql`` gives on the tables in ``data_dir``."""
-    actual, expected = result.toArrow(), run_duckdb(sql, data_dir)
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
+    """``actual`` has the names, types and rows that ``sql`` gives on the tables in ``data_dir``."""
+    expected = run_duckdb(sql, data_dir)
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
     assert_same_rows(tuples(actual), tuples(expected))
 
