@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.errors import MissingInputError
+from assaymill.jobs.warehouse import Warehouse
 from assaymill.operators.columns import lower_case_columns
 from assaymill.plans import charts, reports
 from assaymill.plans.property_space import property_clusters
 from assaymill.plans.scripts import Statement, split_script
 from assaymill.schemas import COMPOUND_REGISTRY, COMPOUND_SUMMARY
 from assaymill.session import run_together
-from assaymill.sources.files import child
+from assaymill.sources.files import child, exists
 from assaymill.sources.published import publish, read_published
-from assaymill.sources.tables import read_parquet
+from assaymill.sources.tables import is_parquet, read_parquet
 
 _SUMMARY_FOLDER = "target_summary"
 
@@ -32,9 +33,11 @@ class Analysis(NamedTuple):
 
 
 def open_table(spark: SparkSession, table: str) -> DataFrame:
-    """The records in ``table``: a name in the catalog, or the path of a registry in Parquet."""
-    if "/" in table or table.endswith(".parquet"):
+    """The records in ``table``: a registry in Parquet, a warehouse's folder or a catalog name."""
+    if is_parquet(table):
         return read_parquet(spark, table, COMPOUND_REGISTRY, "compound table")
+    if "/" in table or exists(spark, table):
+        return Warehouse(spark, table).stored_rows()
     if not spark.catalog.tableExists(table):
         raise MissingInputError(f"compound table {table} is not in the catalog")
     return spark.table(table)

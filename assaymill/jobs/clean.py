@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assaymill.jobs.ingest import Ingested, ingest
 from assaymill.plans.cleaning import Cleaning, clean, has_structure
 from assaymill.plans.profiles import quality_report
-from assaymill.schemas import CLEANED_COMPOUNDS
+from assaymill.schemas import CLEANED_COMPOUNDS, CLEANING_LOG, QUALITY_REPORT
 from assaymill.session import run_together
 from assaymill.sources.files import child
 from assaymill.sources.published import publish, read_published
@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 # With estimates, the rank of a median or quartile may be off by this share of the rows.
 ESTIMATE_RANK_ERROR = 0.0005
 
+_LOG_FOLDER = "cleaning_log"
+_REPORT_FOLDER = "quality_report"
+
 
 @scratch_scope()
 def clean_table(raw: DataFrame, cleaned_zone: str) -> DataFrame:
@@ -55,7 +58,7 @@ def clean_ingested(ingested: Ingested, cleaned_zone: str) -> DataFrame:
     published, _ = run_together(
         ingested.rows.sparkSession,
         lambda: _publish_rows_and_log(cleaning, cleaned_zone, "csv"),
-        lambda: publish(cleaning.quality_report(), child(cleaned_zone, "quality_report")),
+        lambda: publish(cleaning.quality_report(), child(cleaned_zone, _REPORT_FOLDER)),
     )
     return published
 
@@ -66,6 +69,16 @@ def read_cleaned(spark: SparkSession, cleaned_zone: str, file_format: str) -> Da
     return read_published(spark, folder, CLEANED_COMPOUNDS, "cleaned zone", file_format)
 
 
+def read_log(spark: SparkSession, cleaned_zone: str) -> DataFrame:
+    """What the latest cleaning removed, filled and flagged."""
+    return read_published(spark, child(cleaned_zone, _LOG_FOLDER), CLEANING_LOG, "cleaning log")
+
+
+def read_quality_report(spark: SparkSession, cleaned_zone: str) -> DataFrame:
+    """The quality report on the latest cleaning of files."""
+    return read_published(spark, child(cleaned_zone, _REPORT_FOLDER), QUALITY_REPORT, "report")
+
+
 def keep_structures(raw: DataFrame) -> DataFrame:
     """The rows that have a structure. How many have none is logged."""
     n_rows, n_dropped = raw.agg(F.count("*"), F.count_if(~has_structure())).first()
@@ -87,6 +100,6 @@ def _publish_rows_and_log(cleaning: Cleaning, cleaned_zone: str, file_format: st
 
 
 def _publish_log(cleaning: Cleaning, cleaned_zone: str) -> None:
-    log = publish(cleaning.log(), child(cleaned_zone, "cleaning_log"))
+    log = publish(cleaning.log(), child(cleaned_zone, _LOG_FOLDER))
     if logger.isEnabledFor(logging.INFO):
         logger.info("cleaning: %s", ", ".join(f"{row.step}={row.n}" for row in log.collect()))

@@ -1,13 +1,15 @@
-"""Ingestion: parse the raw zone into typed rows and a quarantine of what cannot be read."""
+"""Ingestion: parse submitted files into typed rows and a quarantine of what cannot be read."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaymill.jobs.csv_folder import CsvFolder
 from assaymill.plans import intake
 from assaymill.sources.files import child
 from assaymill.sources.published import publish
 from assaymill.sources.raw_zone import RawZone
+from assaymill.sources.scratch import scratch_scope
 
 
 class Ingested(NamedTuple):
@@ -27,6 +29,14 @@ def ingest(spark: SparkSession, raw_zone: str, output: str) -> Ingested:
     return ingest_lines(intake.file_lines(RawZone(spark, raw_zone).files()), output)
 
 
+@scratch_scope()
+def ingest_csv_folder(spark: SparkSession, location: str, output: str) -> Ingested:
+    """Parse CSV files of any size where they lie. ``output`` also gets the path of each file_id."""
+    folder = CsvFolder(spark, location)
+    publish(folder.listing, child(output, "files"))
+    return ingest_lines(folder.lines(), output)
+
+
 def ingest_lines(lines: DataFrame, output: str) -> Ingested:
     """Write rows and quarantine as two partitions of one table, so each line is parsed once."""
     written = publish(intake.outcomes(lines), child(output, "ingested"), partition_by="outcome")

@@ -2,13 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaymill.jobs.csv_folder import CsvFolder
 from assaymill.schemas import RAW_FILES
 from assaymill.sources.raw_zone import RawZone
-from assaymill.sources.tables import read_parquet
+from assaymill.sources.scratch import scratch_scope
+from assaymill.sources.tables import is_parquet, read_parquet
 
 
+@scratch_scope()
 def land(spark: SparkSession, source: str, raw_zone: str) -> DataFrame:
-    """Store the submissions table at ``source`` in the raw zone and return the zone's listing."""
+    """Store the submissions at ``source`` in the raw zone and return the zone's listing.
+
+    ``source`` is a table with one row per file if its name ends in ``.parquet``, and otherwise a
+    CSV file or a folder of them.
+    """
+    if is_parquet(source):
+        files = read_parquet(spark, source, RAW_FILES, "table of submitted files")
+    else:
+        files = CsvFolder(spark, source).whole_files()
     zone = RawZone(spark, raw_zone)
-    zone.store(read_parquet(spark, source, RAW_FILES, "table of submitted files"))
+    zone.store(files)
     return zone.listing()

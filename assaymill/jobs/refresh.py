@@ -16,6 +16,7 @@ from assaymill.jobs.analyse import analyse, read_target_summary
 from assaymill.jobs.clean import clean_files, read_cleaned
 from assaymill.jobs.land import land
 from assaymill.jobs.warehouse import DEFAULT_DATABASE, Warehouse
+from assaymill.operators.columns import named
 from assaymill.sources.files import child, create_marker, list_names
 from assaymill.sources.raw_zone import RawZone
 
@@ -39,31 +40,25 @@ class Refresh:
         self.reports = child(root, "reports")
         self.warehouse = Warehouse(spark, child(root, "warehouse"), database)
 
-    def start(self, stop_after: str = STAGES[-1]) -> None:
-        """Begin a new run and do its stages in order. An error in one stops the run."""
+    def start(self, stop_after: str = STAGES[-1]) -> DataFrame:
+        """Begin a new run and do its stages, as :meth:`resume` does."""
         run, _ = self._progress()
         self._mark(run + 1, _STARTED)
-        for stage in STAGES[: STAGES.index(stop_after) + 1]:
-            self.run_stage(stage)
+        return self.resume(stop_after)
 
-    def resume(self) -> DataFrame:
-        """Do what the latest run left undone.
+    def resume(self, stop_after: str = STAGES[-1]) -> DataFrame:
+        """Do in order what the latest run left undone. An error in a stage stops the run.
 
         Returns, per stage, whether it was ``reused`` and the ``n_rows`` of its output.
         """
         _, reused = self._progress()
         if "load" in reused:
             self.warehouse.register()
-        for stage in STAGES[len(reused) :]:
+        lines = []
+        for stage in STAGES[: STAGES.index(stop_after) + 1]:
             self.run_stage(stage)
-        lines = [
-            self._output(stage).agg(
-                F.lit(stage).alias("stage"),
-                F.lit(stage in reused).alias("reused"),
-                F.count("*").alias("n_rows"),
-            )
-            for stage in STAGES
-        ]
+            line = {"stage": F.lit(stage), "reused": F.lit(stage in reused), "n_rows": F.count("*")}
+            lines.append(self._output(stage).agg(*named(line)))
         return reduce(DataFrame.union, lines)
 
     def run_stage(self, stage: str) -> None:

@@ -66,11 +66,12 @@ class Registry:
         merged = merge_by_key(
             self.read(), changes.revised_records(revisions), "record_id", changes.latest_versions
         )
-        run_together(
-            self.spark,
-            lambda: self._versions.replace(merged, check=ENFORCED.check_primary_key),
-            lambda: self._quarantine(revisions),
-        )
+
+        def rewrite() -> None:
+            with self._versions.staged(merged) as written:
+                ENFORCED.check_primary_key(written)
+
+        run_together(self.spark, rewrite, lambda: self._quarantine(revisions))
 
     def upsert_deferred(self, revisions: DataFrame) -> None:
         """Merge a small batch of ``revisions``, leaving the rewrite for when it pays."""

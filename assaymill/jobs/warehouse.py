@@ -23,7 +23,7 @@ from assaymill.plans.loading import (
 from assaymill.schemas import CLEANED_COMPOUNDS, TEXT, WAREHOUSE_COMPOUNDS, layout
 from assaymill.session import run_together
 from assaymill.sources.files import child, qualified
-from assaymill.sources.published import publish, read_published
+from assaymill.sources.published import publish
 from assaymill.sources.versioned import Commit, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ class Warehouse:
         self._versions = VersionedTable(
             spark, child(self._folder, "compound_versions"), WAREHOUSE_COMPOUNDS
         )
+        self._quarantine = VersionedTable(spark, child(self._folder, "quarantine"), _QUARANTINE)
 
     def load(self, cleaned_zone: str, file_format: str) -> DataFrame:
         """Replace the table with the cleaned zone's rows, verify it, and return it.
@@ -51,22 +52,11 @@ class Warehouse:
         Rows that break a constraint go to the quarantine instead, with the reason.
         """
         cleaned = read_cleaned(self._spark, cleaned_zone, file_format)
-
-        def audit(written: DataFrame) -> None:
-            n_cleaned, n_loaded, n_quarantined, _ = run_together(
-                self._spark,
-                cleaned.count,
-                written.count,
-                lambda: publish(ENFORCED_ON_LOAD.rejects(cleaned), self._quarantine_folder).count(),
-                lambda: ENFORCED_ON_LOAD.check_primary_key(written),
-            )
-            if n_loaded + n_quarantined != n_cleaned:
-                raise VerificationError(
-                    f"of {n_cleaned} rows, {n_loaded} were loaded and {n_quarantined} quarantined"
-                )
-            logger.info("loaded %d rows, quarantined %d", n_loaded, n_quarantined)
-
-        self._versions.replace(warehouse_rows(cleaned), check=audit)
+        with (
+            self._quarantine.staged(ENFORCED_ON_LOAD.rejects(cleaned)) as refused,
+            self._versions.staged(warehouse_rows(cleaned)) as loaded,
+        ):
+            _audit(cleaned, loaded, refused)
         self.register()
         self.verify_views()
         return self.table()
@@ -100,7 +90,7 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame:
         """The rows that the latest load refused."""
-        return read_published(self._spark, self._quarantine_folder, _QUARANTINE, "load quarantine")
+        return self._quarantine.read()
 
     def top_three(self) -> DataFrame:
         """The ranking view's first three ranks."""
@@ -126,14 +116,25 @@ class Warehouse:
             raise MissingInputError(f"no table has been loaded into {self._folder}")
         return commits[-1]
 
-    @property
-    def _quarantine_folder(self) -> str:
-        return child(self._folder, "quarantine")
-
     def _name(self, name: str) -> str:
         return f"`{self._database}`.{name}"
 
 
+def _audit(cleaned: DataFrame, loaded: DataFrame, refused: DataFrame) -> None:
+    """Raise unless every cleaned row was written once, and the loaded ones have unique ids."""
+    n_cleaned, n_loaded, n_refused, _ = run_together(
+        cleaned.sparkSession,
+        cleaned.count,
+        loaded.count,
+        refused.count,
+        lambda: ENFORCED_ON_LOAD.check_primary_key(loaded),
+    )
+    outcome = f"of {n_cleaned} rows, {n_loaded} were loaded and {n_refused} quarantined"
+    if n_loaded + n_refused != n_cleaned:
+        raise VerificationError(outcome)
+    logger.info(outcome)
+
+
 def _sql_text(text: str) -> str:
     return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
 

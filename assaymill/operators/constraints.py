@@ -74,5 +74,7 @@ class Constraints:
         rules = [_Rule(column, "not_null", F.isnull(column), nothing) for column in self.not_null]
         for column, width in self.widths.items():
             length = F.length(column).cast("long")
-            rules.append(_Rule(column, "too_long", length > width, length))
+            # Bytes need no counting, and few texts have more of them than the width.
+            is_too_long = (F.octet_length(column) > width) & (length > width)
+            rules.append(_Rule(column, "too_long", is_too_long, length))
         return rules

@@ -26,7 +26,7 @@ from assaymill.operators.numbering import RowNumbers
 from assaymill.operators.outliers import Fences, outlier_flags
 from assaymill.operators.quantiles import column_medians
 from assaymill.plans.profiles import Quartiles, quality_report
-from assaymill.schemas import CLEANED_COMPOUNDS, FIELDS, MEASURES, SCREENED_MEASURES
+from assaymill.schemas import CLEANED_COMPOUNDS, CLEANING_LOG, FIELDS, MEASURES, SCREENED_MEASURES
 from assaymill.sources.scratch import materialize
 
 Medians = Mapping[str, float | None]
@@ -79,7 +79,7 @@ class Survivors:
         for measure, is_filled in gets_filled(medians).items():
             median = double_literal(medians[measure])
             steps.append((f"filled_{measure}", F.count_if(is_filled), median))
-        return aggregate_to_rows(self.rows, ("step", "n", "fill_value"), steps)
+        return aggregate_to_rows(self.rows, CLEANING_LOG.names, steps)
 
 
 @dataclass(frozen=True)

@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.druglikeness import is_candidate
-from assaymill.functions.numeric import add_up, indicator, percentage
+from assaymill.functions.numeric import add_up, indicator, percentage, round_to
 from assaymill.functions.text import blank_as_null
 from assaymill.functions.time import utc_date
-from assaymill.operators.columns import named, nan_as_null, stack_tables
+from assaymill.operators.columns import double_literal, named, nan_as_null, row_array, stack_tables
 from assaymill.operators.dedupe import first_per_key
 from assaymill.operators.joins import Lookup
+from assaymill.operators.outliers import column_fences
 from assaymill.plans.cleaning import has_structure
-from assaymill.schemas import MEASURES
+from assaymill.schemas import MEASURES, SCREENED_MEASURES
+from assaymill.sources.scratch import materialize
 
 # A row is late if it arrives more than this many hours after it was measured.
 LATE_AFTER_HOURS = 48
@@ -76,6 +78,42 @@ def batch_quality(raw: DataFrame) -> DataFrame:
     )
 
 
+def delivery_drift(raw: DataFrame) -> DataFrame:
+    """Per delivery and screened measure: its outliers, set against the rate in all deliveries.
+
+    A wrong unit or a drifting instrument hits a whole delivery, which single flags do not show.
+    ``z_score`` is the number of binomial standard errors by which it exceeds the expected outliers.
+    """
+    rows = nan_as_null(raw)
+    counts = {}
+    for measure, fences in column_fences(rows, SCREENED_MEASURES).items():
+        n_outliers = F.sum(fences.flag(F.col(measure))).alias("n_outliers")
+        counts[measure] = F.struct(F.count(measure).alias("n_values"), n_outliers)
+    batches = materialize(rows.groupBy("batch_id").agg(*named(counts)), "deliveries")
+    rates = batches.agg(
+        *(F.try_divide(F.sum(f"{name}.n_outliers"), F.sum(f"{name}.n_values")) for name in counts)
+    ).first()
+
+    lines = []
+    for measure, rate in zip(counts, map(double_literal, rates)):
+        n_values, n_outliers = F.col(f"{measure}.n_values"), F.col(f"{measure}.n_outliers")
+        excess = F.try_divide(n_outliers - n_values * rate, F.sqrt(n_values * rate * (1 - rate)))
+        lines.append((measure, n_values, n_outliers, round_to(excess, 3)))
+    report = F.inline(row_array(("measure", "n_values", "n_outliers", "z_score"), lines))
+    return batches.select("batch_id", report).where(F.col("n_values") > 0)
+
+
+def resubmitted_files(files: DataFrame) -> DataFrame:
+    """The files that repeat an earlier one byte for byte. Only their SHA-256 digests are shuffled."""
+    digest = F.sha2("body", 256).alias("digest")
+    digests = materialize(files.select("file_id", "file_name", digest), "digests")
+    contents = digests.groupBy("digest").agg(
+        F.min("file_id").alias("first_file_id"), F.count("*").alias("n_copies")
+    )
+    copies = Lookup.of(contents.where(F.col("n_copies") > 1)).attach(digests, ["digest"], "file_id")
+    return copies.where(F.col("file_id") != F.col("first_file_id")).drop("digest")
+
+
 def daily_quality(raw: DataFrame) -> DataFrame:
     """Per UTC day of measurement: rows, late rows, blanks, gaps and candidates.
 

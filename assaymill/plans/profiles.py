@@ -15,7 +15,7 @@ from assaymill.operators.columns import (
 )
 from assaymill.operators.outliers import flag_columns
 from assaymill.operators.quantiles import QUARTILES, column_quantiles
-from assaymill.schemas import CONTINUOUS_MEASURES
+from assaymill.schemas import CONTINUOUS_MEASURES, QUALITY_REPORT
 
 Quartiles = Mapping[str, Sequence[float | None]]
 
@@ -62,7 +62,7 @@ def quality_report(cleaned: DataFrame, quartiles: Quartiles | None = None) -> Da
     lines = [("totals", item, value) for item, value in totals.items()] + _class_sizes()
     for measure, values in _describe(quartiles or _finite_quartiles(cleaned)).items():
         lines += [(measure, item, value) for item, value in zip(_STATISTICS, values)]
-    return aggregate_to_rows(cleaned, ("section", "item", "value"), lines)
+    return aggregate_to_rows(cleaned, QUALITY_REPORT.names, lines)
 
 
 def class_matrix(compounds: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from assaymill.functions.druglikeness import (
 )
 from assaymill.functions.numeric import add_up, all_present, percentage, round_to
 from assaymill.operators.columns import non_finite_as_null
+from assaymill.operators.dedupe import preselect_groups
 from assaymill.operators.histogram import Histogram, ask
 from assaymill.operators.joins import Lookup
+from assaymill.operators.moments import varies
 from assaymill.operators.outliers import Fences, outlier_flags
 from assaymill.operators.ranking import pareto_front, with_ranks
 from assaymill.plans.cleaning import has_structure
@@ -74,6 +76,31 @@ def candidate_tradeoffs(compounds: DataFrame) -> DataFrame:
     return pareto_front(points, ["target"], "pic50", "logs", "record_id")
 
 
+def selectivity(raw: DataFrame) -> DataFrame:
+    """For each name measured on several targets: its two best, and the gap in mean potency.
+
+    Cleaning keeps one row per name, so this can only be seen in the raw rows. Spark drops all but
+    a name's two best targets in every task before the window's shuffle.
+    """
+    measured = non_finite_as_null(raw).where(all_present(["name", "target", "pic50"]))
+    best_first = Window.partitionBy("name").orderBy(F.desc("potency"), "target")
+    return (
+        preselect_groups(measured, "name", varies("target"), "row_id")
+        .groupBy("name", "target")
+        .agg(round_to(F.avg("pic50"), 3).alias("potency"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= 2)
+        .groupBy("name")
+        .agg(
+            F.min_by("target", "place").alias("best_target"),
+            F.max("potency").alias("best_pic50"),
+            F.max_by("target", "place").alias("next_target"),
+            round_to(F.max("potency") - F.min("potency"), 3).alias("selectivity"),
+        )
+        .where(F.col("best_target") != F.col("next_target"))
+    )
+
+
 def arrival_alerts(
     arrivals: DataFrame, registry: DataFrame, fences: Mapping[str, Fences]
 ) -> DataFrame:

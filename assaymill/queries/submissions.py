@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.plans import deliveries, identity, measurements
-from assaymill.queries.inputs import raw_compounds
+from assaymill.plans import deliveries, identity, measurements, screening
+from assaymill.queries.inputs import raw_compounds, raw_files
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,16 @@ def batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.batch_quality(raw_compounds(spark, data_dir))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's share of outliers is from the usual, which reveals a wrong unit."""
+    return deliveries.delivery_drift(raw_compounds(spark, data_dir))
+
+
+def resubmitted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were sent again unchanged, each with the file that it repeats."""
+    return deliveries.resubmitted_files(raw_files(spark, data_dir))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different compounds, structures and targets came each month and in all."""
     return deliveries.distinct_counts(raw_compounds(spark, data_dir))
@@ -39,3 +49,8 @@ def shared_structures(spark: SparkSession, data_dir: str) -> DataFrame:
 def compound_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of names linked by shared structures, which reveal synonyms and mix-ups."""
     return identity.identity_groups(raw_compounds(spark, data_dir))
+
+
+def target_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each compound that was tested on several targets prefers its best one."""
+    return screening.selectivity(raw_compounds(spark, data_dir))

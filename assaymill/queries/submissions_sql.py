@@ -1,6 +1,17 @@
 """What the queries in :mod:`assaymill.queries.submissions` return, in DuckDB SQL."""
 
-from assaymill.queries.shared_sql import FIELDS, IS_BLANK, MEASURES, ONLY_FINITE, RAW, each
+from assaymill.queries.shared_sql import (
+    FIELDS,
+    IS_BLANK,
+    MEASURES,
+    ONLY_FINITE,
+    OUTLIER_FLAGS,
+    RAW,
+    SCREENED,
+    each,
+    quartiles,
+    rounded,
+)
 
 _MISSING = "SELECT '@' AS field, count(*) AS n_cells, count(*) - count(@) AS n_missing FROM raw"
 MISSING_PROFILE = f"""WITH {RAW}, fields AS ({each(_MISSING, FIELDS, " UNION ALL ")})
@@ -31,6 +42,25 @@ SELECT batch_id, count(*) AS n_rows, count(*) FILTER (is_duplicate) AS n_duplica
     100 * n_kept / n_rows AS pct_kept
 FROM judged GROUP BY batch_id"""
 
+_OUTLIERS_BY_BATCH = """SELECT batch_id, '@' AS measure, count(@) AS n_values,
+    count(*) FILTER (@_outlier = 1) AS n_outliers FROM flagged GROUP BY batch_id"""
+_EXCESS = "(n_outliers - n_values * rate) / nullif(sqrt(n_values * rate * (1 - rate)), 0)"
+DELIVERY_DRIFT = f"""WITH {RAW},
+flagged AS (SELECT *, {OUTLIER_FLAGS} FROM raw, ({quartiles("raw")})),
+rated AS (
+    SELECT *, sum(n_outliers) OVER peers / sum(n_values) OVER peers AS rate
+    FROM ({each(_OUTLIERS_BY_BATCH, SCREENED, " UNION ALL ")})
+    WHERE n_values > 0
+    WINDOW peers AS (PARTITION BY measure))
+SELECT batch_id, measure, n_values, n_outliers, {rounded(_EXCESS, 3)} AS z_score FROM rated"""
+
+RESUBMITTED_FILES = """
+SELECT file_id, file_name, min(file_id) OVER copies AS first_file_id,
+    count(*) OVER copies AS n_copies
+FROM raw_files
+WINDOW copies AS (PARTITION BY body)
+QUALIFY file_id != first_file_id"""
+
 DUPLICATE_CONFLICTS = f"""
 SELECT name, count(*) AS n_rows, count(DISTINCT smiles) FILTER (NOT {IS_BLANK}) AS n_structures,
     count(DISTINCT target) AS n_targets, first(pic50 ORDER BY row_id) AS first_pic50,
@@ -62,3 +92,12 @@ SELECT reach.name, min(row_id) AS group_id, arg_min(other, row_id) AS group_name
     count(DISTINCT other) AS n_names, count(DISTINCT smiles) AS n_structures
 FROM reach JOIN pairs ON pairs.name = reach.other
 GROUP BY reach.name"""
+
+TARGET_SELECTIVITY = f"""WITH means AS (
+    SELECT name, target, {rounded("avg(pic50)", 3)} AS potency FROM raw_compounds
+    WHERE name IS NOT NULL AND target IS NOT NULL AND isfinite(pic50) GROUP BY name, target)
+SELECT name, target AS best_target, potency AS best_pic50, lead(target) OVER own AS next_target,
+    {rounded("potency - lead(potency) OVER own", 3)} AS selectivity
+FROM means
+WINDOW own AS (PARTITION BY name ORDER BY potency DESC, target)
+QUALIFY row_number() OVER own = 1 AND next_target IS NOT NULL"""

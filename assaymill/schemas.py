@@ -68,6 +68,8 @@ RAW_OBJECTS = layout(
 INGESTED_ROWS = layout(layout(file_id=LONG, line_no=LONG), PARSED_FIELDS)
 INGEST_OUTCOMES = layout(INGESTED_ROWS, field=TEXT, reason=TEXT, raw_text=TEXT, outcome=TEXT)
 CLEANED_COMPOUNDS = layout(PARSED_FIELDS, **_DERIVED, record_id=TEXT, data_quality=TEXT)
+CLEANING_LOG = layout(step=TEXT, n=LONG, fill_value=DOUBLE)
+QUALITY_REPORT = layout(section=TEXT, item=TEXT, value=DOUBLE)
 WAREHOUSE_COMPOUNDS = layout(_RECORD, **_DERIVED, data_quality=TEXT, load_timestamp=TIMESTAMP)
 REGISTRY_RECORDS = layout(COMPOUND_REGISTRY, revision_id=LONG, revised_at=TIMESTAMP)
 COMPOUND_SUMMARY = layout(

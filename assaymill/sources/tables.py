@@ -22,6 +22,11 @@ def table_location(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def is_parquet(location: str) -> bool:
+    """Whether ``location`` is named like a Parquet file or table."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_parquet(
     spark: SparkSession, location: str, schema: StructType, description: str
 ) -> DataFrame:

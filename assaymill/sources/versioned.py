@@ -6,7 +6,8 @@ A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,6 @@ from pyspark.sql.types import StructType
 
 from assaymill.sources.files import NewFolder, child, list_names
 
-Check = Callable[[DataFrame], None]
-
 SNAPSHOT = "snapshot"
 ADDITION = "addition"
 NO_BATCH = -1
@@ -67,22 +66,21 @@ class VersionedTable:
             return self.spark.range(0).select(nulls).limit(0)
         return self._read_folders(*(commit.location for commit in commits))
 
-    def replace(
-        self, rows: DataFrame, batch_id: int = NO_BATCH, check: Check | None = None
-    ) -> DataFrame:
-        """Make ``rows`` the whole table, unless ``check`` raises on seeing them as written."""
-        return self._commit(rows, SNAPSHOT, batch_id, check)
-
-    def append(
-        self, rows: DataFrame, batch_id: int = NO_BATCH, check: Check | None = None
-    ) -> DataFrame:
-        """Add ``rows`` to the table, unless ``check`` raises on seeing them as written."""
-        return self._commit(rows, ADDITION, batch_id, check)
-
-    def _read_folders(self, *locations: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*locations)
-
-    def _commit(self, rows: DataFrame, kind: str, batch_id: int, check: Check | None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch_id: int = NO_BATCH) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written."""
+        with self.staged(rows, SNAPSHOT, batch_id) as written:
+            return written
+
+    def append(self, rows: DataFrame, batch_id: int = NO_BATCH) -> DataFrame:
+        """Add ``rows`` to the table, and return them as written."""
+        with self.staged(rows, ADDITION, batch_id) as written:
+            return written
+
+    @contextmanager
+    def staged(
+        self, rows: DataFrame, kind: str = SNAPSHOT, batch_id: int = NO_BATCH
+    ) -> Iterator[DataFrame]:
+        """Write ``rows`` and hand them to the block. They take effect unless it raises."""
         earlier = self.commits()
         version = earlier[-1].version + 1 if earlier else 0
         batch_id = max([batch_id, *(commit.batch_id for commit in earlier)])
@@ -91,9 +89,7 @@ class VersionedTable:
         data = NewFolder(self.spark, child(self._folder, name))
         try:
             rows.select(self.schema.names).write.parquet(data.location, mode="append")
-            written = self._read_folders(data.location)
-            if check:
-                check(written)
+            yield self._read_folders(data.location)
         except Exception:
             data.remove()
             raise
@@ -102,7 +98,9 @@ class VersionedTable:
 
         if kind == SNAPSHOT and earlier:
             self._remove_own_versions_before(earlier[0].version)
-        return written
+
+    def _read_folders(self, *locations: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*locations)
 
     def _remove_own_versions_before(self, oldest_kept: int) -> None:
         """Keep a long-running writer from filling the store.

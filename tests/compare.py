@@ -1,8 +1,10 @@
 """Comparing results as bags of rows, and running DuckDB SQL on a folder of tables."""
 
 import datetime
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from assaymill.sources.tables import INPUT_TABLES, table_location
 
+Rows = DataFrame | Iterable[Sequence]
+
 
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` with the input tables in ``data_dir`` as views."""
@@ -29,16 +33,22 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(
-    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]
-) -> None:
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of ``result`` as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-11) -> None:
     """Both hold the same rows equally often. Doubles may differ in their last digits."""
     left, right = (
         sorted(tuples(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_sort_key)
         for rows in (actual, expected)
     )
     for found, wanted in zip(left, right):
-        assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
+        pairs = zip(found, wanted, strict=True)
+        assert all(_same(*pair, tolerance) for pair in pairs), f"{found} != {wanted}"
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
 
 
@@ -53,10 +63,10 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
-def _same(found: object, wanted: object) -> bool:
+def _same(found: object, wanted: object, tolerance: float) -> bool:
     if isinstance(found, float) and isinstance(wanted, (float, int)):
         both_nan = math.isnan(found) and math.isnan(wanted)
-        return both_nan or math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-12)
+        return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance / 10)
     return found == wanted
 
 

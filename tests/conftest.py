@@ -62,3 +62,9 @@ def odd_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["odd_data", "medium_data"])
+def any_data(request) -> str:
+    """The odd tables that the tests build, and then given ones."""
+    return request.getfixturevalue(request.param)

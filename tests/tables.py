@@ -82,6 +82,17 @@ def read_with_pandas(data_dir: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(table_location(data_dir, name))
 
 
+def records_with_pandas(data_dir: str) -> pd.DataFrame:
+    """The registry in the order of its ids, with infinities as missing values."""
+    records = read_with_pandas(data_dir, "compound_registry").set_index("record_id").sort_index()
+    return records.replace([INF, -INF], NAN)
+
+
+def validated_with_pandas(data_dir: str) -> pd.DataFrame:
+    """The validated ones among :func:`records_with_pandas`."""
+    return records_with_pandas(data_dir).query("data_quality == 'validated'")
+
+
 ODD_TEXTS = [
     *("", " ", "NA", "nan", "abc", "Abc", "Abc ", "é", "é", "a,b", 'say "hi"', '"'),
     *("back\\slash\\", "two\nlines", "two\r\nlines", "lone\rreturn", "#hash", "﻿mark", "\tx"),
