@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaymill.operators.joins import Lookup
-from assaymill.operators.numbering import running_total
+from assaymill.operators.numbering import sort_and_number
 from assaymill.plans.intake import with_layout
 from assaymill.schemas import RAW_FILES
 from assaymill.sources.files import require
@@ -30,7 +30,7 @@ class CsvFolder:
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("modificationTime").alias("modified_at"),
         )
-        self.listing, self._n_files = running_total(found, ["file_path"], F.lit(1), "file_id")
+        self.listing, self._n_files = sort_and_number(found, ["file_path"], "file_id")
 
     def whole_files(self) -> DataFrame:
         """One row (file_id, file_name, modified_at, body) per file. Each must fit in a task."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from assaymill.operators.columns import nan_as_null
 from assaymill.operators.joins import Lookup
-from assaymill.operators.merging import MergingTable, append_once, merge_by_key
+from assaymill.operators.merging import MergingTable, append_once
 from assaymill.plans import changes, summary_totals
 from assaymill.plans.loading import ENFORCED
 from assaymill.schemas import COMPOUND_REVISIONS, LONG, REGISTRY_RECORDS, TEXT, TYPED_FIELDS, layout
@@ -25,9 +25,9 @@ class Registry:
     def __init__(self, origin: DataFrame, folder: str) -> None:
         self.spark = origin.sparkSession
         self.folder = folder
-        self._origin = changes.as_unrevised(origin)
+        self._origin = changes.as_unrevised(nan_as_null(origin))
         self._versions = VersionedTable(self.spark, child(folder, "records"), REGISTRY_RECORDS)
-        self._table = MergingTable(self._versions, "record_id", changes.latest_versions)
+        self._table = MergingTable(self._versions, changes.LATEST_REVISION_WINS)
         self.rejected_revisions = VersionedTable(
             self.spark, child(folder, "rejected_revisions"), _REJECTED_REVISIONS
         )
@@ -37,7 +37,7 @@ class Registry:
 
     def read(self) -> DataFrame:
         """The current records, each with the revision that made it, if any."""
-        return nan_as_null(self._table.read() if self._versions.exists() else self._origin)
+        return self._table.read() if self._versions.exists() else self._origin
 
     def n_writes(self) -> int:
         """How often the records have been written. It grows with every change."""
@@ -63,9 +63,7 @@ class Registry:
 
     def upsert(self, revisions: DataFrame) -> None:
         """Rewrite the table with ``revisions`` merged in. It is checked before it takes effect."""
-        merged = merge_by_key(
-            self.read(), changes.revised_records(revisions), "record_id", changes.latest_versions
-        )
+        merged = changes.LATEST_REVISION_WINS.apply(self.read(), changes.revised_records(revisions))
 
         def rewrite() -> None:
             with self._versions.staged(merged) as written:
@@ -73,14 +71,18 @@ class Registry:
 
         run_together(self.spark, rewrite, lambda: self._quarantine(revisions))
 
-    def upsert_deferred(self, revisions: DataFrame) -> None:
-        """Merge a small batch of ``revisions``, leaving the rewrite for when it pays."""
+    def upsert_deferred(self, revisions: DataFrame) -> DataFrame:
+        """Merge a small batch of ``revisions``, leaving the rewrite for when it pays.
+
+        Returns the batch's latest version of each record.
+        """
         self.create()
-        run_together(
+        revised, _ = run_together(
             self.spark,
             lambda: self._table.merge(changes.revised_records(revisions)),
             lambda: self._quarantine(revisions),
         )
+        return revised
 
     def _quarantine(self, revisions: DataFrame) -> None:
         append_once(self.rejected_revisions, ENFORCED.rejects(revisions), "revision_id")
@@ -112,16 +114,11 @@ class MaintainedSummary:
     @scratch_scope()
     def upsert(self, revisions: DataFrame) -> None:
         """Merge ``revisions`` into the registry, and adjust the summary by what they change."""
+        self._registry.create()
         self.catch_up()
-        change = summary_totals.change_in_totals(
-            self._registry.read(), changes.revised_records(revisions)
-        )
-        adjusted = summary_totals.updated_totals(self._totals.read(), change)
-        totals, _ = run_together(
-            self._registry.spark,
-            lambda: materialize(adjusted, "summary-totals"),
-            lambda: self._registry.upsert_deferred(revisions),
-        )
+        before = self._registry.read()
+        change = summary_totals.change_in_totals(before, self._registry.upsert_deferred(revisions))
+        totals = materialize(summary_totals.updated_totals(self._totals.read(), change), "totals")
         self._totals.replace(self._recount_worn(totals), self._registry.n_writes())
 
     def _recount_worn(self, totals: DataFrame) -> DataFrame:

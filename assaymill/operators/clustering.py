@@ -1,8 +1,8 @@
-"""Lloyd's k-means from a given first division.
+"""Lloyd's k-means from a given first division, for a few columns of standard scores.
 
 MLlib's DataFrame k-means cannot start from given clusters and may leave some empty. Starting from
 a division that users know guarantees a result at least as tight, and the same on every run.
-Each step is one scan with a map-side aggregation; only the centres are collected.
+Each step is one scan with a map-side aggregation; only sums are collected.
 """
 
 from collections.abc import Sequence
@@ -17,16 +17,17 @@ from assaymill.errors import AssaymillError
 # The clusters are settled when at most this share of the points would still move.
 SETTLED_SHARE = 0.015
 _MAX_STEPS = 500
+# The grid of the head start has six intervals per column; the outer two are unbounded.
+_GRID_INTERVAL = "floor(greatest(-3, least(2, {} / 0.7D)))"
 
 
 @dataclass(frozen=True)
 class Clusters:
-    """A point belongs to the nearest of ``seeds``; ``means`` and ``sizes`` are of the members."""
+    """A point belongs to the nearest of ``seeds``; ``means`` are those of the members."""
 
     columns: Sequence[str]
     seeds: np.ndarray
     means: np.ndarray
-    sizes: np.ndarray
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's ``cluster`` and its ``squared_distance`` to that cluster's mean."""
@@ -36,44 +37,60 @@ class Clusters:
 
 
 def k_means(points: DataFrame, columns: Sequence[str], first_division: Column, k: int) -> Clusters:
-    """Improve ``first_division``, which numbers the points' groups from 0, until it settles.
+    """Improve ``first_division``, which puts the points into at most ``k`` groups, until it settles.
 
     No cluster ends up empty; there are fewer than ``k`` only if there are fewer distinct points.
     """
-    seeds, _, _ = _step(points, columns, first_division, first_division, k)
+    seeds = _head_start(points, columns, first_division)
     if not len(seeds):
-        return Clusters(columns, seeds, seeds, np.zeros(0, dtype=int))
+        return Clusters(columns, seeds, seeds)
 
-    current, division, wanted = None, first_division, k
+    current, wanted = None, k
     for _ in range(_MAX_STEPS):
-        nearest = _nearest(columns, seeds)
-        means, sizes, n_moved = _step(points, columns, division, nearest, k)
-        if current and n_moved <= SETTLED_SHARE * sizes.sum():
+        before = _nearest(columns, current.seeds) if current else F.lit(0)
+        moves, sizes, sums = _total_up(points, columns, before, _nearest(columns, seeds))
+        old, new = moves.T
+        if current and sizes[old != new].sum() <= SETTLED_SHARE * sizes.sum():
             return current
+        means = _means(new, sizes, sums)
         if len(means) < wanted:
             wanted = points.select(*columns).distinct().limit(k).count()
-        is_complete = len(seeds) == len(means) == wanted
-        current = Clusters(columns, seeds, means, sizes) if is_complete else None
-        division, seeds = nearest, means
-        if len(seeds) < wanted:
-            seeds = np.vstack([seeds, _farthest(points, columns, seeds)])
+        current = Clusters(columns, seeds, means) if len(seeds) == len(means) == wanted else None
+        seeds = means if len(means) == wanted else np.vstack([means, _farthest(points, columns, means)])
     raise AssaymillError(f"the clusters did not settle in {_MAX_STEPS} steps")
 
 
-def _step(
-    points: DataFrame, columns: Sequence[str], old: Column, new: Column, k: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The means and sizes of the non-empty groups of ``new``, and how many points left ``old``."""
-    flows = points.groupBy(old.alias("old"), new.alias("new")).agg(
-        F.count("*"), F.array([F.sum(column) for column in columns])
+def _head_start(points: DataFrame, columns: Sequence[str], division: Column) -> np.ndarray:
+    """Centres from moving whole cells of a coarse grid, which does many steps for one scan.
+
+    The cells are cut along ``division``, so no move can make the result worse than that.
+    """
+    intervals = [F.expr(_GRID_INTERVAL.format(column)) for column in columns]
+    cells, sizes, sums = _total_up(points, columns, division, *intervals)
+    if not len(cells):
+        return np.empty((0, len(columns)))
+    groups, positions = cells[:, 0], sums / sizes[:, None]
+    for _ in range(_MAX_STEPS):
+        centres = _means(groups, sizes, sums)
+        nearest = np.argmin([np.square(positions - centre).sum(axis=1) for centre in centres], axis=0)
+        if (nearest == groups).all():
+            break
+        groups = nearest
+    return centres
+
+
+def _total_up(points: DataFrame, columns: Sequence[str], *keys: Column) -> list[np.ndarray]:
+    """The combinations of ``keys`` that occur, their numbers of points and their sums."""
+    totals = points.groupBy([key.alias(f"_key_{index}") for index, key in enumerate(keys)]).agg(
+        F.count("*"), *(F.sum(column) for column in columns)
     )
-    sizes, sums, n_moved = np.zeros(k, dtype=int), np.zeros((k, len(columns))), 0
-    for source, destination, count, totals in sorted(flows.collect()):
-        sizes[destination] += count
-        sums[destination] += totals
-        n_moved += count if source != destination else 0
-    occupied = sizes > 0
-    return sums[occupied] / sizes[occupied, None], sizes[occupied], n_moved
+    table = np.array(sorted(totals.collect()), dtype=float).reshape(-1, len(totals.columns))
+    return [table[:, : len(keys)], table[:, len(keys)], table[:, len(keys) + 1 :]]
+
+
+def _means(groups: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    members = [groups == group for group in np.unique(groups)]
+    return np.array([sums[chosen].sum(axis=0) / sizes[chosen].sum() for chosen in members])
 
 
 def _squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:

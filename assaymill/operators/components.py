@@ -3,8 +3,8 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In each step
 every node takes the name of the neighbour, itself included, with the lowest hash. That shrinks any
 graph by a constant factor, so a chain of length n takes about log n steps, where passing labels
-would take n, and all steps together cost little more than the first. The hashes are seeded, so the
-result is the same on every run.
+would take n, and all steps together cost little more than the first. The hashes are seeded, so a
+task that runs again makes the same choices.
 """
 
 from functools import reduce
@@ -12,24 +12,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.operators.columns import row_array
+from assaymill.operators.columns import constant_table, row_array
 from assaymill.operators.joins import Lookup
-from assaymill.sources.scratch import materialize, materialize_and_measure
+from assaymill.schemas import LONG, layout
+from assaymill.sources.scratch import materialize_and_measure
 
+# Once a graph has shrunk to this many links, another step would cost more than collecting them.
+_LAST_LINKS = 10_000
+_COMPONENTS = layout(node=LONG, component=LONG)
 
-def connected_components(edges: DataFrame) -> Lookup:
+
+def connected_components(edges: DataFrame, last_links: int = _LAST_LINKS) -> Lookup:
     """Map each ``node`` that is linked to another to its ``component``.
 
     ``edges`` has two bigint columns, the ends of a link. A component is named after one of its
     nodes.
     """
-    links = materialize(_proper_links(edges), "links")
     steps: list[Lookup] = []
     while True:
+        links, left = materialize_and_measure(_proper_links(edges), "links", n=F.count("*"))
+        if left["n"] <= last_links:
+            return reduce(_prepend_step, reversed(steps), _finish(links))
         steps.append(_choose_representatives(links, seed=len(steps)))
-        links, left = materialize_and_measure(_contract(links, steps[-1]), "links", n=F.count("*"))
-        if not left["n"]:
-            return reduce(_prepend_step, reversed(steps))
+        edges = _contract(links, steps[-1])
 
 
 def _proper_links(edges: DataFrame) -> DataFrame:
@@ -51,7 +56,23 @@ def _contract(links: DataFrame, step: Lookup) -> DataFrame:
     for end in links.columns:
         choices = Lookup(step.rows.toDF(end, f"new_{end}"), step.n_bytes)
         renamed = choices.attach(renamed, [end], "link", sample_from=links)
-    return _proper_links(renamed.select("new_a", "new_b"))
+    return renamed.select("new_a", "new_b")
+
+
+def _finish(links: DataFrame) -> Lookup:
+    """Merge the ends of the last few links with a union-find."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for a, b in links.collect():
+        parents[root(b)] = root(a)
+    components = [(node, root(node)) for node in parents]
+    return Lookup.of(constant_table(links.sparkSession, _COMPONENTS, components))
 
 
 def _prepend_step(later: Lookup, earlier: Lookup) -> Lookup:

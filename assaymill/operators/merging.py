@@ -1,6 +1,7 @@
 """Keeping a large keyed table current at a cost that follows the changes, not the table."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -8,37 +9,45 @@ from assaymill.operators.joins import join_null_safe
 from assaymill.sources.files import size_in_bytes
 from assaymill.sources.versioned import NO_BATCH, VersionedTable
 
-Resolve = Callable[[DataFrame], DataFrame]
-
 # Pending changes are folded in when they reach this share of the table's size, or this number.
 _MAX_PENDING_SHARE = 0.5
 _MAX_PENDING_WRITES = 50
 
 
-def merge_by_key(table: DataFrame, changes: DataFrame, key: str, resolve: Resolve) -> DataFrame:
-    """Apply ``changes`` to a ``table`` that has one row per ``key``.
+@dataclass(frozen=True)
+class MergeRule:
+    """How changes enter a table that has one row per ``key``.
 
-    ``resolve`` reduces any rows to one per key. It sees only the keys that change; when Spark finds
-    them few enough to broadcast, the table's other rows pass through without a shuffle.
+    ``resolve`` reduces any rows to one per key, and its result must not depend on how they were
+    grouped on the way. A stored row that fails the condition ``matters`` gives way to any change.
     """
-    keys = changes.select(key)
-    touched = join_null_safe(table, keys, [key], "left_semi")
-    untouched = join_null_safe(table, keys, [key], "left_anti")
-    return untouched.unionByName(resolve(touched.unionByName(changes)))
+
+    key: str
+    resolve: Callable[[DataFrame], DataFrame]
+    matters: str = "true"
+
+    def apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        """``table`` after ``changes``.
+
+        Only the keys that change are resolved. When Spark finds them few enough to broadcast, the
+        table's other rows pass through without a shuffle.
+        """
+        keys = changes.select(self.key).distinct()
+        rivals = join_null_safe(table.where(self.matters), keys, [self.key], "left_semi")
+        untouched = join_null_safe(table, keys, [self.key], "left_anti")
+        return untouched.unionByName(self.resolve(rivals.unionByName(changes)))
 
 
 class MergingTable:
     """A stored table that takes frequent changes.
 
     Changes are written beside the table and merged when it is read. Now and then they are folded
-    in, so each row is rewritten a few times in all, not once per batch. The result of ``resolve``
-    must not depend on how the rows of a key were grouped on the way.
+    in, so the table is not rewritten for every batch.
     """
 
-    def __init__(self, versions: VersionedTable, key: str, resolve: Resolve) -> None:
+    def __init__(self, versions: VersionedTable, rule: MergeRule) -> None:
         self.versions = versions
-        self._key = key
-        self._resolve = resolve
+        self._rule = rule
 
     def read(self) -> DataFrame:
         """One row per key, with all changes applied."""
@@ -46,16 +55,16 @@ class MergingTable:
         table = self.versions.read(commits[:1])
         if len(commits) <= 1:
             return table
-        return merge_by_key(table, self.versions.read(commits[1:]), self._key, self._resolve)
-
-    def merge(self, changes: DataFrame, batch_id: int = NO_BATCH) -> None:
-        """Store ``changes``, which have one row per key."""
-        self.versions.append(changes, batch_id)
-        table, *pending = [
-            size_in_bytes(self.versions.spark, commit.location) for commit in self.versions.commits()
-        ]
+        return self._rule.apply(table, self.versions.read(commits[1:]))
+
+    def merge(self, changes: DataFrame, batch_id: int = NO_BATCH) -> DataFrame:
+        """Store ``changes``, reduced to one row per key, and return them as written."""
+        written = self.versions.append(self._rule.resolve(changes), batch_id)
+        spark = self.versions.spark
+        table, *pending = [size_in_bytes(spark, each.location) for each in self.versions.commits()]
         if sum(pending) > _MAX_PENDING_SHARE * table or len(pending) >= _MAX_PENDING_WRITES:
             self.versions.replace(self.read())
+        return written
 
 
 def append_once(table: VersionedTable, rows: DataFrame, identity: str) -> None:

@@ -13,32 +13,22 @@ from assaymill.sources.scratch import materialize
 # A block is a run of 2**6 consecutive keys, so a bigint has one bit for each of them.
 _BLOCK_BITS = 6
 _LAST_PLACE = 2**_BLOCK_BITS - 1
+# monotonically_increasing_id keeps a row's place in these low bits, and its partition above them.
+_PLACE_BITS = 33
 
 
-class RunningTotal(NamedTuple):
-    """Written rows with their running total, and how many they are."""
+class Numbered(NamedTuple):
+    """Numbered rows, read from a written table, and how many they are."""
 
     rows: DataFrame
     n_rows: int
 
 
-def running_total(rows: DataFrame, order: Sequence[str], term: Column, total: str) -> RunningTotal:
-    """Add ``total``: the sum of the integer ``term`` up to each row, along the unique ``order``.
-
-    Rows are divided into ranges of about equal size, summed within their range and written, which
-    fixes the ranges for good. Only one sum per range is collected.
-    """
-    in_range = Window.partitionBy("_range").orderBy(*order)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    stored = materialize(ranged.withColumn(total, F.sum(term).over(so_far)), "running-total")
-
-    ranges = stored.groupBy("_range").agg(F.sum(term), F.count("*")).collect()
-    sums = {index: range_sum for index, range_sum, _ in ranges}
-    starts = accumulate((sums.get(index, 0) for index in range(max(sums, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[F.col("_range")]
-    totalled = stored.withColumn(total, start + F.col(total)).drop("_range")
-    return RunningTotal(totalled, sum(size for _, _, size in ranges))
+def sort_and_number(rows: DataFrame, order: Sequence[str], number: str) -> Numbered:
+    """Add the column ``number``, which counts from 1 along the unique key ``order`` of any type."""
+    ranged = _in_ranges(rows, order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % 2**_PLACE_BITS + 1
+    return _count_across_ranges(ranged.withColumn(number, place), number)
 
 
 class RowNumbers:
@@ -53,13 +43,14 @@ class RowNumbers:
         *outer, self._inner = order
         self._block_key = [*outer, "_block"]
         own_bit = F.call_function("shiftleft", F.lit(chosen).cast("long"), self._place())
-        blocks = self._with_block(rows).groupBy(self._block_key)
-        self._index, n_blocks = running_total(
-            blocks.agg(F.bit_or(own_bit).alias("_bits"), F.count("*").alias("_n_rows")),
-            self._block_key,
-            F.bit_count("_bits"),
-            "_last_number",
+        blocks = (
+            self._with_block(rows)
+            .groupBy(self._block_key)
+            .agg(F.bit_or(own_bit).alias("_bits"), F.count("*").alias("_n_rows"))
         )
+        so_far = F.sum(F.bit_count("_bits")).over(Window.partitionBy("_range").orderBy(self._block_key))
+        counted = _in_ranges(blocks, self._block_key).withColumn("_last_number", so_far)
+        self._index, n_blocks = _count_across_ranges(counted, "_last_number")
         n_bytes = n_blocks * fixed_row_bytes(self._index.drop("_n_rows"))
         self.needs_shuffle = not fits_broadcast(rows.sparkSession, n_bytes)
 
@@ -87,3 +78,22 @@ class RowNumbers:
 
     def _place(self) -> Column:
         return F.col(self._inner).bitwiseAND(_LAST_PLACE).cast("int")
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Divide ``rows`` into ranges of about equal size, numbered along ``order`` by ``_range``."""
+    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+
+
+def _count_across_ranges(rows: DataFrame, counter: str) -> Numbered:
+    """Make a ``counter`` that starts anew in each range run on through all of them.
+
+    The rows are written first, which fixes the ranges for good. One row per range is collected.
+    """
+    stored = materialize(rows, "ranges")
+    ranges = stored.groupBy("_range").agg(F.max(counter), F.count("*")).collect()
+    ends = {index: end for index, end, _ in ranges}
+    starts = accumulate((ends.get(index, 0) for index in range(max(ends, default=0))), initial=0)
+    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[F.col("_range")]
+    numbered = stored.withColumn(counter, start + F.col(counter)).drop("_range")
+    return Numbered(numbered, sum(size for _, _, size in ranges))

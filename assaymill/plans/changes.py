@@ -12,6 +12,7 @@ from assaymill.operators.columns import nan_as_null, non_finite_as_null, stack_t
 from assaymill.operators.dedupe import first_per_key, last_per_key
 from assaymill.operators.impute import filled
 from assaymill.operators.joins import join_spreading_hot_keys
+from assaymill.operators.merging import MergeRule
 from assaymill.operators.numbering import RowNumbers
 from assaymill.operators.quantiles import column_medians
 from assaymill.plans.cleaning import first_row_per_name, has_structure
@@ -117,16 +118,18 @@ def as_unrevised(registry: DataFrame) -> DataFrame:
 
 
 def revised_records(revisions: DataFrame) -> DataFrame:
-    """For each record, the latest of the ``revisions`` that meet the table's constraints."""
+    """The ``revisions`` that meet the table's constraints, each as a version of its record."""
     valid = nan_as_null(revisions.where(ENFORCED.are_met()))
-    records = valid.withColumn("load_timestamp", F.current_timestamp())
-    return latest_versions(records.select(REGISTRY_RECORDS.names))
+    return valid.withColumn("load_timestamp", F.current_timestamp()).select(REGISTRY_RECORDS.names)
 
 
-def latest_versions(records: DataFrame) -> DataFrame:
+def _latest_versions(records: DataFrame) -> DataFrame:
     """Of each record's versions, the one revised last; any revision beats none.
 
     Of two deliveries of the same revision the one stored first stays, so a repeat changes nothing.
     """
     order = ["revised_at", "revision_id", -F.unix_micros("load_timestamp")]
     return last_per_key(records, ["record_id"], order)
+
+
+LATEST_REVISION_WINS = MergeRule("record_id", _latest_versions, matters="revision_id IS NOT NULL")

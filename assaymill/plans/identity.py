@@ -53,19 +53,18 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
 
 def shared_structures(raw: DataFrame) -> DataFrame:
     """The structures that were submitted under more than one name."""
-    uses = (
-        preselect_groups(_named_structures(raw), "smiles", varies("name"), "row_id")
-        .groupBy("smiles", "name", "target")
-        .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("row_id"))
-    )
+    rows = preselect_groups(_named_structures(raw), "smiles", varies("name"), "row_id")
+    is_name_line = F.isnotnull("name")
     return (
-        uses.groupBy("smiles")
+        rows.groupingSets([("smiles", "name"), ("smiles", "target")], "smiles", "name", "target")
+        .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("row_id"))
+        .groupBy("smiles")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("name").alias("n_names"),
-            F.count_distinct("target").alias("n_targets"),
+            F.sum(F.when(is_name_line, F.col("n_rows"))).alias("n_rows"),
+            F.count("name").alias("n_names"),
+            F.count("target").alias("n_targets"),
             F.min("row_id").alias("first_row_id"),
-            F.min_by("name", "row_id").alias("first_name"),
+            F.min_by("name", F.when(is_name_line, F.col("row_id"))).alias("first_name"),
         )
         .where(F.col("n_names") > 1)
     )

@@ -82,7 +82,8 @@ def file_lines(files: DataFrame) -> DataFrame:
     """
 
     def lines_of(some_files: DataFrame) -> DataFrame:
-        lines = F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line")
+        text = F.replace("body", F.lit("\r\n"), F.lit("\n"))
+        lines = F.posexplode(F.split(text, "\n")).alias("line_no", "line")
         return (
             with_layout(some_files, _first_line(F.col("body")))
             .select("file_id", "file_name", "layout", lines)

@@ -12,7 +12,7 @@ from assaymill.functions.numeric import add_up, all_present, round_to
 from assaymill.operators.clustering import k_means
 from assaymill.operators.columns import aggregate_to_rows, double_literal
 from assaymill.operators.moments import Moments, standard_scores
-from assaymill.operators.numbering import running_total
+from assaymill.operators.numbering import sort_and_number
 from assaymill.operators.ranking import with_mean_ranks
 from assaymill.schemas import MEASURES, SCREENED_MEASURES
 from assaymill.session import run_together
@@ -104,7 +104,7 @@ def property_clusters(compounds: DataFrame, k: int = N_CLUSTERS) -> PropertyClus
     records = complete.select("record_id", *PHYSICAL_PROPERTIES)
     (records, _), (n_records, scores) = run_together(
         compounds.sparkSession,
-        partial(running_total, records, ["mw", "record_id"], F.lit(1), "place"),
+        partial(sort_and_number, records, ["mw", "record_id"], "place"),
         partial(standard_scores, records, PHYSICAL_PROPERTIES),
     )
     scaled = {f"{name}_scaled": score for name, score in scores.items()}

@@ -12,8 +12,8 @@ from assaymill.functions.druglikeness import (
     is_highly_potent,
     is_validated,
 )
-from assaymill.functions.numeric import add_up, all_present, percentage, round_to
-from assaymill.operators.columns import non_finite_as_null
+from assaymill.functions.numeric import add_up, all_present, indicator, percentage, round_to
+from assaymill.operators.columns import named, non_finite_as_null
 from assaymill.operators.dedupe import preselect_groups
 from assaymill.operators.histogram import Histogram, ask
 from assaymill.operators.joins import Lookup
@@ -28,19 +28,26 @@ _EFFICIENCY_PLACES = 6
 
 def rule_breakdown(compounds: DataFrame) -> DataFrame:
     """Per target, the validated compounds by the combination of limits that they break."""
-    names = F.concat_ws("+", *(F.when(broken, name) for name, broken in broken_limits().items()))
+    is_broken = {measure: indicator(broken) for measure, broken in broken_limits().items()}
     combinations = (
         compounds.where(is_validated())
-        .groupBy("target", names.alias("rules_broken"), "lipinski_violations")
+        .groupBy("target", *named(is_broken))
         .agg(
             F.count("*").alias("n_compounds"),
             F.count_if(is_highly_potent()).alias("n_high_potency"),
         )
-        .replace("", "none", "rules_broken")
     )
+    names = F.concat_ws("+", *(F.when(F.col(measure) == 1, measure) for measure in is_broken))
     # A target has at most sixteen combinations.
     n_in_target = F.sum("n_compounds").over(Window.partitionBy("target"))
-    return combinations.withColumn("pct_of_target", percentage(F.col("n_compounds"), n_in_target))
+    return combinations.select(
+        "target",
+        F.when(names == "", "none").otherwise(names).alias("rules_broken"),
+        add_up(map(F.col, is_broken)).alias("lipinski_violations"),
+        "n_compounds",
+        "n_high_potency",
+        percentage(F.col("n_compounds"), n_in_target).alias("pct_of_target"),
+    )
 
 
 def efficiency_leaders(compounds: DataFrame, one_in: int = 100) -> DataFrame:

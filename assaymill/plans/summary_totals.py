@@ -1,27 +1,36 @@
-"""The per-target summary as running totals, from which records can be taken out again."""
+"""The per-target summary as running totals, from which records can be taken out again.
+
+Taking a large value out of a sum of doubles would leave its rounding error behind. So the whole
+parts of the values, which add up exactly, are summed apart from their small fractions.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.functions.numeric import any_of, percentage, round_to
+from assaymill.functions.numeric import add_up, any_of, percentage, round_to
 from assaymill.operators.columns import named
 from assaymill.plans.reports import as_compounds
 from assaymill.schemas import DOUBLE, LONG, TEXT, layout
 
 # The measures that the summary averages, and their decimal places.
 _MEAN_PLACES = {"pic50": 3, "logp": 3, "logs": 3, "mw": 1}
-# A double carries 16 digits and a mean must be right to 10 places, which leaves this for its size.
-_MAX_TURNOVER_PER_VALUE = 1e4
+# Doubles hold whole numbers exactly up to here.
+_MAX_TURNOVER = 2.0**53
+# A double carries 16 digits and a mean must be right to 10 places, which leaves room for the errors
+# of this many fractions per value in the mean.
+_MAX_MOVES_PER_VALUE = 10_000
 
-# A measure's turnover is the sum of the magnitudes of all values ever added or taken out.
+# n_moves counts the records ever added or taken out, and turnover sums their values' magnitudes.
 TOTALS = layout(
     target=TEXT,
     n_compounds=LONG,
     n_lipinski_compliant=LONG,
+    n_moves=LONG,
+    turnover=DOUBLE,
     **{
         f"{measure}_{total}": kind
         for measure in _MEAN_PLACES
-        for total, kind in (("count", LONG), ("sum", DOUBLE), ("turnover", DOUBLE))
+        for total, kind in (("count", LONG), ("whole", DOUBLE), ("fraction", DOUBLE))
     },
 )
 
@@ -29,12 +38,17 @@ TOTALS = layout(
 def totals_of(records: DataFrame, sign: Column | int = 1) -> DataFrame:
     """The totals of ``records``. Those whose ``sign`` is -1 count as taken out."""
     sign = F.lit(sign)
-    terms = {"n_compounds": sign, "n_lipinski_compliant": sign * F.col("lipinski_compliant")}
-    for measure in _MEAN_PLACES:
-        value = F.coalesce(measure, F.lit(0.0))
+    values = {measure: F.coalesce(measure, F.lit(0.0)) for measure in _MEAN_PLACES}
+    terms = {
+        "n_compounds": sign,
+        "n_lipinski_compliant": sign * F.col("lipinski_compliant"),
+        "n_moves": F.lit(1),
+        "turnover": add_up(map(F.abs, values.values())),
+    }
+    for measure, value in values.items():
         terms[f"{measure}_count"] = F.when(F.isnotnull(measure), sign).otherwise(0)
-        terms[f"{measure}_sum"] = sign * value
-        terms[f"{measure}_turnover"] = F.abs(value)
+        terms[f"{measure}_whole"] = sign * F.rint(value)
+        terms[f"{measure}_fraction"] = sign * (value - F.rint(value))
     return _add_up(as_compounds(records).select("target", *named(terms)))
 
 
@@ -46,21 +60,19 @@ def updated_totals(totals: DataFrame, change: DataFrame) -> DataFrame:
 def is_worn() -> Column:
     """Whether so much has passed through a target's sums that their rounding errors could show.
 
-    That happens when a huge wrong value is corrected, or when nearly all of its records leave.
+    That happens when an absurdly large value is corrected, or when nearly all its records leave.
     """
-    return any_of(
-        F.col(f"{measure}_turnover")
-        > _MAX_TURNOVER_PER_VALUE * F.greatest(f"{measure}_count", F.lit(1))
-        for measure in _MEAN_PLACES
-    )
+    too_few = F.col("n_moves") / _MAX_MOVES_PER_VALUE
+    thinned_out = (F.col(f"{measure}_count").between(1, too_few) for measure in _MEAN_PLACES)
+    return (F.col("turnover") > _MAX_TURNOVER) | any_of(thinned_out)
 
 
 def summary_of(totals: DataFrame) -> DataFrame:
     """The rows of the summary view that ``totals`` stand for."""
-    means = {
-        f"avg_{measure}": round_to(F.try_divide(f"{measure}_sum", f"{measure}_count"), places)
-        for measure, places in _MEAN_PLACES.items()
-    }
+    means = {}
+    for measure, places in _MEAN_PLACES.items():
+        total = F.col(f"{measure}_whole") + F.col(f"{measure}_fraction")
+        means[f"avg_{measure}"] = round_to(F.try_divide(total, f"{measure}_count"), places)
     share = percentage(F.col("n_lipinski_compliant"), F.col("n_compounds"))
     return totals.select(
         "target",

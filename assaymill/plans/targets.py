@@ -17,7 +17,7 @@ from assaymill.sources.scratch import materialize
 TARGET_SEPARATOR = "/"
 TREND_PREDICTORS = ("logp", "mw")
 # An estimated quantile's rank is off by at most one in this many values.
-_SKETCH_ACCURACY = 4000
+_SKETCH_ACCURACY = 2000
 
 
 def class_summary(compounds: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assaymill.jobs.registry import Registry
+from assaymill.operators.columns import nan_as_null
 from assaymill.operators.dedupe import first_per_key
-from assaymill.operators.merging import MergingTable
-from assaymill.plans.cleaning import first_row_per_name, has_structure
+from assaymill.operators.merging import MergeRule, MergingTable
+from assaymill.plans.cleaning import has_structure
 from assaymill.schemas import LONG, TYPED_FIELDS, layout
 from assaymill.sources.files import child
 from assaymill.sources.versioned import VersionedTable
@@ -25,10 +26,11 @@ class FirstRows(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         versions = VersionedTable(spark, child(folder, "table"), _FIRST_ROWS)
-        self._table = MergingTable(versions, "name", _earliest)
+        self._table = MergingTable(versions, MergeRule("name", _earliest))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._merge)
+        rows = nan_as_null(stream).withColumn("n_removed", F.lit(0)).select(_FIRST_ROWS.names)
+        return rows.writeStream.foreachBatch(self._merge)
 
     def read(self) -> DataFrame:
         # Blank first rows are stored too: they are what keeps the later rows of their name out.
@@ -36,7 +38,7 @@ class FirstRows(StreamingJob):
 
     def _merge(self, arrivals: DataFrame, batch_id: int) -> None:
         if not self._table.versions.has_batch(batch_id):
-            self._table.merge(first_row_per_name(arrivals, ["row_id"]), batch_id)
+            self._table.merge(arrivals, batch_id)
 
 
 class RevisionFeed(StreamingJob):
@@ -58,7 +60,7 @@ class RevisionFeed(StreamingJob):
         return self._registry.read()
 
 
-def _earliest(first_rows: DataFrame) -> DataFrame:
-    """Reduce the first rows of several batches to one per name."""
+def _earliest(rows: DataFrame) -> DataFrame:
+    """One row per name, from rows that each stand for themselves and ``n_removed`` later ones."""
     n_removed = F.sum(F.col("n_removed") + 1) - 1
-    return first_per_key(first_rows, ["name"], ["row_id"], n_removed=n_removed)
+    return first_per_key(rows, ["name"], ["row_id"], n_removed=n_removed)

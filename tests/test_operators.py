@@ -11,7 +11,7 @@ from assaymill.operators.columns import standardize_columns
 from assaymill.operators.components import connected_components
 from assaymill.operators.constraints import Constraints
 from assaymill.operators.dedupe import first_per_key, last_per_key, preselect_groups
-from assaymill.operators.numbering import RowNumbers, running_total
+from assaymill.operators.numbering import RowNumbers, sort_and_number
 from assaymill.operators.ranking import pareto_front, top_per_group, with_mean_ranks, with_ranks
 from assaymill.operators.sampling import sample_strata
 from tests.compare import assert_same_rows, tuples
@@ -61,10 +61,11 @@ def test_preselection_keeps_every_row_of_the_chosen_groups(any_scale):
     assert_same_rows(chosen, POINTS[:-1])
 
 
-def test_running_totals_carry_over_from_range_to_range(any_scale):
-    totals = running_total(any_scale.range(500, 0, -1), ["id"], F.col("id"), "total")
-    assert totals.n_rows == 500
-    assert_same_rows(totals.rows, [(n, n * (n + 1) // 2) for n in range(1, 501)])
+def test_numbers_run_on_from_range_to_range(any_scale):
+    rows = any_scale.range(500).select(F.col("id").cast("string"))
+    numbered = sort_and_number(rows, ["id"], "n")
+    assert numbered.n_rows == 500
+    assert_same_rows(numbered.rows.select("n", "id"), enumerate(sorted(map(str, range(500))), start=1))
 
 
 def test_chosen_rows_are_numbered_without_gaps(any_scale):
@@ -117,13 +118,15 @@ def test_the_front_holds_exactly_the_unbeaten(any_scale):
     assert_same_rows(pareto_front(rows, ["grp"], "x", "y", "id"), unbeaten)
 
 
-def test_components_follow_chains_stars_and_rings(any_scale):
+@pytest.mark.parametrize(("session", "last_links"), [("spark", 0), ("spark", 1000), ("at_scale", 20)])
+def test_components_follow_chains_stars_and_rings(request, session, last_links):
     chain, star, ring = range(300), range(1000, 1100), range(-5, 0)
     edges = [*zip(chain, chain[1:]), *((1050, leaf) for leaf in star), *zip(ring, [*ring[1:], -5])]
     edges += [(2000, 2001), (2001, 2000), (3000, 3000)]
 
+    rows = frame(request.getfixturevalue(session), "a long, b long", edges)
     components = defaultdict(list)
-    for node, component in tuples(connected_components(frame(any_scale, "a long, b long", edges)).rows):
+    for node, component in tuples(connected_components(rows, last_links).rows):
         components[component].append(node)
 
     assert sorted(map(sorted, components.values())) == [*map(list, (ring, chain, star)), [2000, 2001]]

@@ -69,12 +69,10 @@ def test_a_table_is_its_latest_snapshot_plus_additions(spark, open_table):
 
 
 def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, open_table):
-    def refuse(_):
-        raise VerificationError("no")
-
     open_table().replace(spark.range(2))
-    with pytest.raises(VerificationError):
-        open_table().replace(spark.range(7), check=refuse)
+    with pytest.raises(VerificationError), open_table().staged(spark.range(3)) as written:
+        assert (ids(written), ids(open_table().read())) == ([0, 1, 2], [0, 1])
+        raise VerificationError("refused")
     with pytest.raises(PySparkException):
         open_table().append(spark.range(50).where(F.assert_true(F.col("id") < 49).isNull()))
     assert ids(open_table().read()) == [0, 1]
