@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.errors import AssaymillError, MissingInputError
+from assaymill.errors import AssaymillError, MissingInputError, UsageError
 from assaymill.jobs import analyse, clean, export, ingest, land
 from assaymill.jobs.refresh import Refresh
 from assaymill.jobs.registry import MaintainedSummary, Registry
@@ -66,7 +66,7 @@ def _clean(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Deduplicate, validate, fill, classify and number the submitted rows."""
     zone = args.cleaned_zone
     if args.estimate and args.kind != "table":
-        raise AssaymillError("--estimate needs --kind table")
+        raise UsageError("--estimate needs --kind table")
     if args.kind == "table":
         job = clean.clean_table_with_estimates if args.estimate else clean.clean_table
         job(_read(spark, args.source, "raw_compounds"), zone)
@@ -152,7 +152,7 @@ def _streaming_job(spark: SparkSession, args: Namespace) -> StreamingJob:
     if kind not in (ArrivalScreening, RevisionFeed):
         return kind(spark, args.folder)
     if not args.registry:
-        raise MissingInputError(f"the job {args.job} needs --registry")
+        raise UsageError(f"the job {args.job} needs --registry")
     if kind is RevisionFeed:
         return RevisionFeed(_working_copy(spark, args))
     return ArrivalScreening(_read(spark, args.registry, "compound_registry"), args.folder)
@@ -184,22 +184,23 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--estimate", action="store_true", help="estimate medians and quartiles")
 
     command = add(_load, cleaned_zone="the output of clean", warehouse="the warehouse folder")
-    command.add_argument("--format", choices=FILE_FORMATS, default="csv", help="of the cleaned rows")
+    command.add_argument("--format", choices=FILE_FORMATS, default="csv", help="as cleaning wrote")
     command.add_argument("--database", default=DEFAULT_DATABASE)
 
     add(_analyse, table=_TABLE, output="the folder to write to")
     add(_export, table=_TABLE, output="the folder to write to")
 
     command = add(_sql, table=_TABLE, output="the folder to write to")
-    command.add_argument("--script", type=Path, help="a local file; by default the standing reports")
+    command.add_argument("--script", type=Path, help="a local file; else the standing reports")
 
     command = add(_refresh, source=_SUBMISSIONS, root="the folder for all zones and reports")
     command.add_argument("--resume", action="store_true", help="finish the latest run instead")
     command.add_argument("--database", default=DEFAULT_DATABASE)
 
-    add(_append, source="typed raw rows in Parquet", registry=_REGISTRY, folder="the working copy")
-    command = add(_upsert, source="revisions in Parquet", registry=_REGISTRY, folder="the working copy")
-    command.add_argument("--summary", action="store_true", help="keep the stored summary current too")
+    working_copy = {"registry": _REGISTRY, "folder": "where the working copy is kept"}
+    add(_append, source="typed raw rows in Parquet", **working_copy)
+    command = add(_upsert, source="revisions in Parquet", **working_copy)
+    command.add_argument("--summary", action="store_true", help="also adjust the stored summary")
 
     command = add(_stream)
     command.add_argument("job", choices=_STREAMS)

@@ -5,6 +5,10 @@ class AssaymillError(Exception):
     """Base of all errors raised by this package."""
 
 
+class UsageError(AssaymillError, ValueError):
+    """A job was given an option, a name or a script that it cannot work with."""
+
+
 class MissingInputError(AssaymillError, FileNotFoundError):
     """A table, zone or stage that a job needs is absent or unfinished."""
 

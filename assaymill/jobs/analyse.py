@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.errors import MissingInputError
+from assaymill.errors import MissingInputError, UsageError
 from assaymill.jobs.warehouse import Warehouse
 from assaymill.operators.columns import lower_case_columns
 from assaymill.plans import charts, reports
@@ -71,7 +71,9 @@ def read_target_summary(spark: SparkSession, output: str) -> DataFrame:
     return read_published(spark, child(output, _SUMMARY_FOLDER), COMPOUND_SUMMARY, "analysis")
 
 
-def run_script(records: DataFrame, output: str, script: str = reports.STANDING_REPORTS) -> DataFrame:
+def run_script(
+    records: DataFrame, output: str, script: str = reports.STANDING_REPORTS
+) -> DataFrame:
     """Run the queries in ``script`` on ``records`` and save each result in its own folder.
 
     The queries can read ``compounds`` and its views. All are checked before any runs, so a typo in
@@ -80,7 +82,7 @@ def run_script(records: DataFrame, output: str, script: str = reports.STANDING_R
     spark = records.sparkSession
     statements = split_script(script)
     if not statements:
-        raise ValueError("the script holds no statement")
+        raise UsageError("the script holds no statement")
     reports.offer_to_sql(reports.with_outlier_flags(reports.as_compounds(records)))
 
     def save(statement: Statement, result: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from assaymill.jobs.ingest import Ingested, ingest
 from assaymill.plans.cleaning import Cleaning, clean, has_structure
-from assaymill.plans.profiles import quality_report
 from assaymill.schemas import CLEANED_COMPOUNDS, CLEANING_LOG, QUALITY_REPORT
 from assaymill.session import run_together
 from assaymill.sources.files import child

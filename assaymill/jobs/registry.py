@@ -20,7 +20,7 @@ _REJECTED_SUBMISSIONS = layout(layout(row_id=LONG), TYPED_FIELDS, reason=TEXT)
 
 
 class Registry:
-    """The working copy, in ``folder``, of the registry ``origin``, which itself is never changed."""
+    """The working copy, in ``folder``, of the registry ``origin``, which is only ever read."""
 
     def __init__(self, origin: DataFrame, folder: str) -> None:
         self.spark = origin.sparkSession
@@ -126,5 +126,5 @@ class MaintainedSummary:
         worn = totals.where(is_worn).select("target")
         if worn.isEmpty():
             return totals
-        records = Lookup.of(worn).attach(self._registry.read(), ["target"], "record_id", "left_semi")
+        records = Lookup.of(worn).attach(self._registry.read(), ["target"], "record_id")
         return totals.where(~is_worn).unionByName(summary_totals.totals_of(records))

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.errors import MissingInputError, VerificationError
+from assaymill.errors import MissingInputError, UsageError, VerificationError
 from assaymill.jobs.clean import read_cleaned
 from assaymill.plans import reports
 from assaymill.plans.loading import (
@@ -37,7 +37,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str = DEFAULT_DATABASE) -> None:
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
-            raise ValueError(f"not a plain database name: {database!r}")
+            raise UsageError(f"not a plain database name: {database!r}")
         self._spark = spark
         self._folder = qualified(spark, folder)
         self._database = database
@@ -68,9 +68,9 @@ class Warehouse:
         """
         table = self._name(reports.TABLE)
         location = _sql_text(self._latest_load().location)
-        self._spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {_sql_text(self._folder)}"
-        )
+        # The database has a folder of its own, so that dropping it from the catalog costs no data.
+        home = _sql_text(child(self._folder, "catalog"))
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {home}")
         if self._spark.catalog.tableExists(table):
             self._spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         else:

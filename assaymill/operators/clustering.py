@@ -37,7 +37,7 @@ class Clusters:
 
 
 def k_means(points: DataFrame, columns: Sequence[str], first_division: Column, k: int) -> Clusters:
-    """Improve ``first_division``, which puts the points into at most ``k`` groups, until it settles.
+    """Improve the ``first_division`` of the points, into at most ``k`` groups, until it settles.
 
     No cluster ends up empty; there are fewer than ``k`` only if there are fewer distinct points.
     """
@@ -56,7 +56,9 @@ def k_means(points: DataFrame, columns: Sequence[str], first_division: Column, k
         if len(means) < wanted:
             wanted = points.select(*columns).distinct().limit(k).count()
         current = Clusters(columns, seeds, means) if len(seeds) == len(means) == wanted else None
-        seeds = means if len(means) == wanted else np.vstack([means, _farthest(points, columns, means)])
+        seeds = means
+        if len(seeds) < wanted:
+            seeds = np.vstack([seeds, _farthest(points, columns, seeds)])
     raise AssaymillError(f"the clusters did not settle in {_MAX_STEPS} steps")
 
 
@@ -72,7 +74,7 @@ def _head_start(points: DataFrame, columns: Sequence[str], division: Column) ->
     groups, positions = cells[:, 0], sums / sizes[:, None]
     for _ in range(_MAX_STEPS):
         centres = _means(groups, sizes, sums)
-        nearest = np.argmin([np.square(positions - centre).sum(axis=1) for centre in centres], axis=0)
+        nearest = np.square(positions[:, None] - centres).sum(axis=2).argmin(axis=1)
         if (nearest == groups).all():
             break
         groups = nearest

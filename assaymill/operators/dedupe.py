@@ -35,12 +35,13 @@ def last_per_key(
 def preselect_groups(rows: DataFrame, key: str, condition: Column, spread_by: str) -> DataFrame:
     """Thin ``rows`` out for work on the few keys whose rows meet the aggregate ``condition``.
 
-    Keys are grouped by their hash, so long ones are not shuffled to judge them. ``condition`` must
+    Keys are grouped by their hash, so long ones are not shuffled to choose them. ``condition`` must
     stay true when a group gains rows; a collision then lets another key through but loses none.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(key))
-    chosen = hashed.groupBy("_hash").agg(condition.alias("_is_met")).where("_is_met").select("_hash")
-    return Lookup.of(chosen).attach(hashed, ["_hash"], spread_by, "left_semi").drop("_hash")
+    groups = hashed.groupBy("_hash").agg(condition.alias("_is_met"))
+    chosen = Lookup.of(groups.where("_is_met").select("_hash"))
+    return chosen.attach(hashed, ["_hash"], spread_by, "left_semi").drop("_hash")
 
 
 def _one_per_key(
@@ -57,7 +58,7 @@ def _one_per_key(
         choices = {name: choose(name, order[0]) for name in content}
         return rows.groupBy(*keys).agg(*named(choices | totals)).select(*kept, *totals)
 
-    # For texts and structs Spark has to sort, and a hash sorts faster than keys with a common prefix.
+    # For texts and structs Spark must sort, and a hash sorts faster than keys with a common prefix.
     chosen = rows.groupBy(F.hash(*keys), *keys).agg(
         choose(F.struct(content), F.struct(*order)).alias("_chosen"), *named(totals)
     )

@@ -139,7 +139,9 @@ def _first_cell(value: str) -> Column:
 def _count_parts(rows: DataFrame, splits: Mapping[str, Sequence[Cell]]) -> dict[str, list[Cell]]:
     """Divide the cells in ``splits`` into equally wide parts, in one scan."""
     ends = [
-        (place, cell.low, cell.high) for place, cells in enumerate(splits.values()) for cell in cells
+        (place, cell.low, cell.high)
+        for place, cells in enumerate(splits.values())
+        for cell in cells
     ]
     cells = constant_table(rows.sparkSession, _SPLITS, ends).select(
         _first_cell("low").alias("first_cell"), "low", "high"

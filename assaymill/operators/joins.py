@@ -27,7 +27,7 @@ HOT_KEY_SETTING = "spark.assaymill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 # Hot keys are found in a sample in which each is expected at least this often.
 _HOT_SAMPLE_ROWS = 50
-# Beyond this many hottest keys none has more than one row in as many; Spark's skew join takes those.
+# Only the hottest keys are salted. No other has over 0.01% of the rows; Spark's skew join takes it.
 _MAX_HOT_KEYS = 10_000
 # A key that is just hot gets the fewest salts; hotter ones get more in proportion.
 _MIN_SALTS = 4

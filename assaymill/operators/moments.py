@@ -30,7 +30,7 @@ def slope(x: str, y: str) -> Column:
 
 
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, Column]]:
-    """The number of ``rows``, and each column scaled to mean 0 and spread 1; 0 if it is constant."""
+    """The number of ``rows``, and each column scaled to mean 0 and spread 1, or 0 if constant."""
     scales = [F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in columns]
     n_rows, *measured = rows.agg(F.count("*"), *scales).first()
     return n_rows, {

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.operators.joins import fits_broadcast, fixed_row_bytes
@@ -13,8 +13,6 @@ from assaymill.sources.scratch import materialize
 # A block is a run of 2**6 consecutive keys, so a bigint has one bit for each of them.
 _BLOCK_BITS = 6
 _LAST_PLACE = 2**_BLOCK_BITS - 1
-# monotonically_increasing_id keeps a row's place in these low bits, and its partition above them.
-_PLACE_BITS = 33
 
 
 class Numbered(NamedTuple):
@@ -24,11 +22,32 @@ class Numbered(NamedTuple):
     n_rows: int
 
 
-def sort_and_number(rows: DataFrame, order: Sequence[str], number: str) -> Numbered:
-    """Add the column ``number``, which counts from 1 along the unique key ``order`` of any type."""
-    ranged = _in_ranges(rows, order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id() % 2**_PLACE_BITS + 1
-    return _count_across_ranges(ranged.withColumn(number, place), number)
+def sort_and_number(
+    rows: DataFrame, order: Sequence[str], number: str, step: Column | int = 1
+) -> Numbered:
+    """Add ``number``, which rises by the small ``step`` with each row along the unique ``order``.
+
+    Rows are sorted into ranges of about equal size, counted within their range and written, which
+    fixes the ranges for good. Only one count per range is collected.
+    """
+    # A window would shuffle the ranges once more. Instead, one counter sees every row, a second
+    # also sees ``step`` copies of it, and their difference is the sum of the steps so far.
+    counted = (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(step))))
+        .withColumn(number, F.monotonically_increasing_id() - F.col("_row"))
+        .where(F.col("_copy") == step)
+    )
+    stored = materialize(counted.drop("_row", "_copy"), "ranges")
+
+    ranges = stored.groupBy("_range").agg(F.max(number), F.count("*")).collect()
+    ends = {index: end for index, end, _ in ranges}
+    starts = accumulate((ends.get(index, 0) for index in range(max(ends, default=0))), initial=0)
+    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[F.col("_range")]
+    numbered = stored.withColumn(number, start + F.col(number)).drop("_range")
+    return Numbered(numbered, sum(size for _, _, size in ranges))
 
 
 class RowNumbers:
@@ -48,9 +67,8 @@ class RowNumbers:
             .groupBy(self._block_key)
             .agg(F.bit_or(own_bit).alias("_bits"), F.count("*").alias("_n_rows"))
         )
-        so_far = F.sum(F.bit_count("_bits")).over(Window.partitionBy("_range").orderBy(self._block_key))
-        counted = _in_ranges(blocks, self._block_key).withColumn("_last_number", so_far)
-        self._index, n_blocks = _count_across_ranges(counted, "_last_number")
+        n_chosen = F.bit_count("_bits")
+        self._index, n_blocks = sort_and_number(blocks, self._block_key, "_last_number", n_chosen)
         n_bytes = n_blocks * fixed_row_bytes(self._index.drop("_n_rows"))
         self.needs_shuffle = not fits_broadcast(rows.sparkSession, n_bytes)
 
@@ -78,22 +96,3 @@ class RowNumbers:
 
     def _place(self) -> Column:
         return F.col(self._inner).bitwiseAND(_LAST_PLACE).cast("int")
-
-
-def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Divide ``rows`` into ranges of about equal size, numbered along ``order`` by ``_range``."""
-    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-
-
-def _count_across_ranges(rows: DataFrame, counter: str) -> Numbered:
-    """Make a ``counter`` that starts anew in each range run on through all of them.
-
-    The rows are written first, which fixes the ranges for good. One row per range is collected.
-    """
-    stored = materialize(rows, "ranges")
-    ranges = stored.groupBy("_range").agg(F.max(counter), F.count("*")).collect()
-    ends = {index: end for index, end, _ in ranges}
-    starts = accumulate((ends.get(index, 0) for index in range(max(ends, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[F.col("_range")]
-    numbered = stored.withColumn(counter, start + F.col(counter)).drop("_range")
-    return Numbered(numbered, sum(size for _, _, size in ranges))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,13 +29,14 @@ def sample_strata(
             limits[label] = digits
         totals[label] += count
 
-    def of_stratum(values: dict[str, float]):
+    def of_stratum(values: dict[str, float]) -> Column:
         return F.coalesce(*(F.when(F.col(stratum) == label, values[label]) for label in labels))
 
     weights = {label: max(total / size, 1.0) for label, total in totals.items()}
+    by_lot = Window.partitionBy(stratum).orderBy(lot, identity)
     return (
         entered.where(F.col("_digits") <= of_stratum(limits))
-        .withColumn("_draw", F.row_number().over(Window.partitionBy(stratum).orderBy(lot, identity)))
+        .withColumn("_draw", F.row_number().over(by_lot))
         .where(F.col("_draw") <= size)
         .select(*rows.columns, of_stratum(weights).alias("weight"))
     )

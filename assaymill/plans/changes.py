@@ -50,7 +50,8 @@ def feed_diff(raw: DataFrame, registry: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     is_matched = F.isnotnull("record_id") & F.isnotnull("row_id")
-    return pairs.withColumn("differences", F.when(is_matched, F.concat_ws(",", *differences))).select(
+    compared = pairs.withColumn("differences", F.when(is_matched, F.concat_ws(",", *differences)))
+    return compared.select(
         "name",
         "record_id",
         "row_id",
@@ -96,7 +97,7 @@ def admit_new_compounds(raw: DataFrame, registry: DataFrame) -> Admission:
 
 
 def _first_rows_of_new_names(raw: DataFrame, registry: DataFrame) -> DataFrame:
-    """The row_id of each, and whether it ``fits``. One shuffle of names finds both first and new."""
+    """The row_id of each, and whether it ``fits``. One shuffle finds both first and new."""
     offers = raw.where(F.isnotnull("name")).select(
         "name",
         "row_id",

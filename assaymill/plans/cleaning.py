@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from assaymill.functions.druglikeness import VALIDATED, derived_fields
 from assaymill.functions.numeric import add_up
 from assaymill.functions.text import has_content, record_id
-from assaymill.operators.columns import aggregate_to_rows, double_literal, nan_as_null
+from assaymill.operators.columns import (
+    aggregate_to_rows,
+    double_literal,
+    nan_as_null,
+    standardize_columns,
+)
 from assaymill.operators.dedupe import first_per_key
 from assaymill.operators.histogram import ask
 from assaymill.operators.impute import filled, gets_filled, plan_filling
@@ -108,7 +113,8 @@ class Cleaning:
 
     def log(self) -> DataFrame:
         """The steps of :func:`cleaning_log`, and the number of outliers flagged."""
-        return self.survivors.log(self.medians, outliers_flagged=add_up(self._n_outliers().values()))
+        n_flagged = add_up(self._n_outliers().values())
+        return self.survivors.log(self.medians, outliers_flagged=n_flagged)
 
     def quality_report(self) -> DataFrame:
         """The quality report on :meth:`rows`, whose quartiles are already known."""
@@ -141,12 +147,12 @@ class Cleaning:
 
 
 def clean(raw: DataFrame, order: Sequence[str], rank_error: float = 0.0) -> Cleaning:
-    """Clean ``raw``.
+    """Clean ``raw``, whose column names may be in any case.
 
     Medians and quartiles are exact unless ``rank_error`` lets their rank be off by that share of
     the rows.
     """
-    survivors = Survivors.among(raw, order, FIELDS)
+    survivors = Survivors.among(standardize_columns(raw), order, FIELDS)
     fillings = ask(survivors.rows, MEASURES, plan_filling, rank_error)
     return Cleaning(
         survivors,

@@ -104,7 +104,7 @@ def delivery_drift(raw: DataFrame) -> DataFrame:
 
 
 def resubmitted_files(files: DataFrame) -> DataFrame:
-    """The files that repeat an earlier one byte for byte. Only their SHA-256 digests are shuffled."""
+    """The files that repeat an earlier one byte for byte, by their SHA-256 digests."""
     digest = F.sha2("body", 256).alias("digest")
     digests = materialize(files.select("file_id", "file_name", digest), "digests")
     contents = digests.groupBy("digest").agg(

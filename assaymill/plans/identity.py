@@ -120,5 +120,11 @@ def _describe_groups(names: DataFrame) -> DataFrame:
         F.sum("n_brought").alias("n_structures"),
     )
     members = Lookup.of(groups).attach(linked.select("name", "component"), ["component"], "name")
-    alone = names.where(F.isnull("component")).select("name", "row_id", "name", F.lit(1), "n_brought")
-    return members.drop("component").union(alone)
+    alone = names.where(F.isnull("component")).select(
+        "name",
+        F.col("row_id").alias("group_id"),
+        F.col("name").alias("group_name"),
+        F.lit(1).alias("n_names"),
+        F.col("n_brought").alias("n_structures"),
+    )
+    return members.drop("component").unionByName(alone)

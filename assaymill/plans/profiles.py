@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.druglikeness import CLASSIFICATIONS, POTENCY, SOLUBILITY, is_validated
 from assaymill.functions.numeric import add_up, all_present, finite, round_to
-from assaymill.operators.columns import (
-    aggregate_to_rows,
-    double_literal,
-    non_finite_as_null,
-    row_array,
-)
+from assaymill.operators.columns import aggregate_to_rows, double_literal, row_array
 from assaymill.operators.outliers import flag_columns
 from assaymill.operators.quantiles import QUARTILES, column_quantiles
 from assaymill.schemas import CONTINUOUS_MEASURES, QUALITY_REPORT
@@ -40,15 +35,15 @@ def class_distribution(compounds: DataFrame) -> DataFrame:
 
 def numeric_summary(compounds: DataFrame) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each continuous measure."""
-    described = _describe(_finite_quartiles(compounds))
+    described = _describe(column_quantiles(compounds, CONTINUOUS_MEASURES, QUARTILES))
     lines = [(measure, *values) for measure, values in described.items()]
     return aggregate_to_rows(compounds, ("measure", *_STATISTICS.values()), lines)
 
 
-def quality_report(cleaned: DataFrame, quartiles: Quartiles | None = None) -> DataFrame:
+def quality_report(cleaned: DataFrame, quartiles: Quartiles) -> DataFrame:
     """Totals, class sizes and the numeric summary as rows of section, item and value.
 
-    It takes a single scan if the ``quartiles`` of the measures' finite values are known.
+    Cleaning already knows the ``quartiles`` of the finite values, so this takes a single scan.
     """
     n_rows = F.count("*")
     n_columns = len(cleaned.columns)
@@ -60,7 +55,7 @@ def quality_report(cleaned: DataFrame, quartiles: Quartiles | None = None) -> Da
         "outliers_flagged": F.coalesce(F.sum(add_up(flag_columns(cleaned))), F.lit(0)),
     }
     lines = [("totals", item, value) for item, value in totals.items()] + _class_sizes()
-    for measure, values in _describe(quartiles or _finite_quartiles(cleaned)).items():
+    for measure, values in _describe(quartiles).items():
         lines += [(measure, item, value) for item, value in zip(_STATISTICS, values)]
     return aggregate_to_rows(cleaned, QUALITY_REPORT.names, lines)
 
@@ -92,10 +87,6 @@ def _class_sizes() -> list[tuple[str, str, Column]]:
     ]
 
 
-def _finite_quartiles(rows: DataFrame) -> Quartiles:
-    return column_quantiles(non_finite_as_null(rows), CONTINUOUS_MEASURES, QUARTILES)
-
-
 def _describe(quartiles: Quartiles) -> dict[str, list[Column]]:
     """For each continuous measure, aggregates that give the statistics of its finite values."""
     described = {}

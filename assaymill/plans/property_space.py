@@ -34,11 +34,13 @@ def correlations(compounds: DataFrame) -> DataFrame:
         lambda: with_mean_ranks(complete, MEASURES, "record_id"),
         lambda: standard_scores(complete, MEASURES),
     )
-    ranks = {f"{measure}_rank": F.col(f"{measure}_rank") - (n_records + 1) / 2 for measure in MEASURES}
+    middle = (n_records + 1) / 2
+    ranks = {f"{measure}_rank": F.col(f"{measure}_rank") - middle for measure in MEASURES}
 
     def correlation(x: str, y: str) -> Column:
         """Both columns are centred, so plain sums of products lose no digits."""
-        return round_to(F.expr(f"try_divide(sum({x} * {y}), sqrt(sum({x} * {x}) * sum({y} * {y})))"), 6)
+        spreads = F.expr(f"sqrt(sum({x} * {x}) * sum({y} * {y}))")
+        return round_to(F.try_divide(F.expr(f"sum({x} * {y})"), spreads), 6)
 
     return aggregate_to_rows(
         ranked.withColumns(scores | ranks),
@@ -113,7 +115,8 @@ def property_clusters(compounds: DataFrame, k: int = N_CLUSTERS) -> PropertyClus
     clusters = k_means(points, list(scaled), _band(F.col("place"), n_records, k), k)
     assigned = clusters.assign(points)
     centres = assigned.groupBy("cluster").agg(
-        F.count("*").alias("n_compounds"), *(F.avg(name).alias(name) for name in PHYSICAL_PROPERTIES)
+        F.count("*").alias("n_compounds"),
+        *(F.avg(name).alias(name) for name in PHYSICAL_PROPERTIES),
     )
     return PropertyClusters(assigned.select("record_id", "cluster", "squared_distance"), centres)
 

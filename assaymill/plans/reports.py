@@ -70,7 +70,8 @@ def read_view(compounds: DataFrame, view: str) -> DataFrame:
 def standing_report(compounds: DataFrame, name: str) -> DataFrame:
     """Run the standing report ``name`` on ``compounds``, leaving the session's views alone."""
     sql = {statement.name: statement.sql for statement in split_script(STANDING_REPORTS)}[name]
-    sources = {TABLE: compounds} | {view: view_rows(compounds, view) for view in VIEWS if view in sql}
+    views = {view: view_rows(compounds, view) for view in VIEWS if view in sql}
+    sources = {TABLE: compounds, **views}
     bindings = ", ".join(f"{source} AS (TABLE {{{source}}})" for source in sources)
     return compounds.sparkSession.sql(f"WITH {bindings} ({sql})", **sources)
 

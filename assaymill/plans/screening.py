@@ -124,8 +124,9 @@ def arrival_alerts(
     notable = materialize(notable.select("row_id", "name", "target", "n_outliers"), "notable")
     candidates = notable.where(~is_outlier)
     names = Lookup.of(candidates.select("name").distinct())
-    registered = names.attach(registry, ["name"], "record_id", "left_semi").select("name").distinct()
-    new_candidates = Lookup.of(registered).attach(candidates, ["name"], "row_id", "left_anti")
+    namesakes = names.attach(registry, ["name"], "record_id", "left_semi")
+    registered = Lookup.of(namesakes.select("name").distinct())
+    new_candidates = registered.attach(candidates, ["name"], "row_id", "left_anti")
 
     alert = F.when(is_outlier, "outlier").otherwise("new_candidate").alias("alert")
     alerted = notable.where(is_outlier).unionByName(new_candidates)

@@ -4,6 +4,8 @@ import re
 from importlib import resources
 from typing import NamedTuple
 
+from assaymill.errors import UsageError
+
 # A semicolon inside a comment, a string or a quoted name ends nothing.
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
@@ -37,6 +39,6 @@ def split_script(script: str) -> list[Statement]:
         label = _REPORT_NAME.search(sql)
         name = label[1] if label else f"statement_{number}"
         if any(name == earlier.name for earlier in statements):
-            raise ValueError(f"two statements are named {name}")
+            raise UsageError(f"two statements are named {name}")
         statements.append(Statement(number, name, sql.strip()))
     return statements

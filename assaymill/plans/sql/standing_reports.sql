@@ -34,7 +34,8 @@ ORDER BY avg_potency DESC NULLS FIRST, target;
 
 -- report: druglike_candidates
 -- Which validated compounds are highly potent and break no Rule of Five limit?
-SELECT name, target, pic50, logp, logs, mw, tpsa, lipinski_violations, solubility_class, potency_class
+SELECT
+    name, target, pic50, logp, logs, mw, tpsa, lipinski_violations, solubility_class, potency_class
 FROM compounds
 WHERE data_quality = 'validated' AND potency_class = 'High' AND lipinski_violations = 0
 ORDER BY pic50 DESC, record_id;

@@ -46,7 +46,8 @@ CLEANING_LOG = f"""WITH {CLEANED_ROWS}
 SELECT unnest(['raw_rows', 'duplicates_removed', 'blank_smiles_dropped', 'cleaned_rows']) AS step,
     unnest([
         count(*), count(*) FILTER (row_id != first_row_id),
-        count(*) FILTER (row_id = first_row_id AND is_blank), (SELECT count(*) FROM survivors)]) AS n,
+        count(*) FILTER (row_id = first_row_id AND is_blank),
+        (SELECT count(*) FROM survivors)]) AS n,
     CAST(NULL AS DOUBLE) AS fill_value
 FROM raw
 UNION ALL {each(_FILLED_STEP, MEASURES, " UNION ALL ")}"""
@@ -66,8 +67,8 @@ TARGET_MEDIAN_IMPUTE = f"""WITH raw AS (SELECT {ONLY_FINITE} FROM raw_compounds)
 own AS (SELECT target, {_MEDIANS} FROM raw GROUP BY target),
 whole AS (SELECT {_MEDIANS} FROM raw)
 SELECT row_id, raw.target, {each("coalesce(raw.@, own.@, whole.@) AS @", MEASURES)},
-    {each("CAST(raw.@ IS NULL AND own.@ IS NOT NULL AS INTEGER)", MEASURES, " + ")} AS n_from_target,
-    {each("CAST(own.@ IS NULL AND whole.@ IS NOT NULL AS INTEGER)", MEASURES, " + ")} AS n_from_table
+    {each("CAST(raw.@ IS NULL AND own.@ IS NOT NULL AS INT)", MEASURES, " + ")} AS n_from_target,
+    {each("CAST(own.@ IS NULL AND whole.@ IS NOT NULL AS INT)", MEASURES, " + ")} AS n_from_table
 FROM raw JOIN own ON raw.target IS NOT DISTINCT FROM own.target, whole"""
 
 LIPINSKI_FLAGS = f"""{_DERIVED_ROWS}

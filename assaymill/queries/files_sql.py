@@ -19,7 +19,8 @@ lines AS (
         CASE WHEN regexp_full_match(line || ',', '(?:{_CELL})+') THEN list_transform(
             regexp_extract_all(line || ',', '{_CELL}', 1),
             lambda cell: if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell)) END AS cells
-    FROM (SELECT file_id, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line FROM bodies)
+    FROM (
+        SELECT file_id, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line FROM bodies)
     WHERE line != ''),
 headers AS (
     SELECT file_id, cells AS raw_names,
@@ -41,7 +42,8 @@ data_lines AS (
 accepted AS (SELECT * FROM data_lines WHERE fault IS NULL),
 ingested AS (
     SELECT file_id, line_no, name, smiles,
-        {each(f"CASE WHEN {_IS_NUMBER} THEN TRY_CAST(trim(@) AS DOUBLE) END AS @", MEASURES)}, target
+        {each(f"CASE WHEN {_IS_NUMBER} THEN TRY_CAST(trim(@) AS DOUBLE) END AS @", MEASURES)},
+        target
     FROM accepted)"""
 
 CLEANED_FILES = f"{_PARSED_FILES}, {cleaned('ingested', 'file_id, line_no')}"

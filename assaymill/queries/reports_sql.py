@@ -54,7 +54,8 @@ SELECT solubility_class, count(*) AS n_compounds, {rounded("avg(logp)", 3)} AS a
 FROM compounds GROUP BY solubility_class"""
 
 OUTLIER_REPORT = f"""WITH {COMPOUNDS}, {_FLAGGED}
-SELECT name, target, {each("@", SCREENED)}, {each("if(@_outlier = 1, 'YES', '') AS @_flag", SCREENED)}
+SELECT name, target, {each("@", SCREENED)},
+    {each("if(@_outlier = 1, 'YES', '') AS @_flag", SCREENED)}
 FROM flagged WHERE n_outliers > 0"""
 
 QUALITY_METRICS = f"""WITH {COMPOUNDS}, {_FLAGGED}

@@ -19,7 +19,8 @@ _RECORD = f"record_id, name, smiles, target, {each('@', MEASURES)}, data_quality
 _LOADED = f"loaded AS (SELECT * FROM cleaned WHERE {FITS_THE_TABLE})"
 _FEED_AND_REGISTRY = f"""{RAW},
 feed AS (
-    SELECT {ONLY_FINITE} FROM raw WHERE row_id = first_row_id AND name IS NOT NULL AND NOT is_blank),
+    SELECT {ONLY_FINITE} FROM raw
+    WHERE row_id = first_row_id AND name IS NOT NULL AND NOT is_blank),
 registry AS (SELECT {ONLY_FINITE} FROM compound_registry)"""
 
 LOADED_ROWS_WITHOUT_TIMESTAMP = f"""WITH {CLEANED_ROWS}, {_LOADED}

@@ -15,6 +15,8 @@ INPUT_TABLES = {
     "compound_revisions": schemas.COMPOUND_REVISIONS,
     "kinase_targets": schemas.KINASE_TARGETS,
 }
+# A long backlog is worked off in batches, so that a stop loses the work of only one.
+_DEFAULT_BATCH = {"maxBytesPerTrigger": 2**39}
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -44,9 +46,8 @@ def stream_parquet(
 ) -> DataFrame:
     """Follow a Parquet file, or the files that arrive in a folder, as a stream."""
     require(spark, location, description)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _DEFAULT_BATCH
+    reader = spark.readStream.schema(schema).options(**limit)
     # A file stream takes a single file only in the form of a pattern.
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", location))
 

@@ -94,12 +94,12 @@ def validated_with_pandas(data_dir: str) -> pd.DataFrame:
 
 
 ODD_TEXTS = [
-    *("", " ", "NA", "nan", "abc", "Abc", "Abc ", "é", "é", "a,b", 'say "hi"', '"'),
-    *("back\\slash\\", "two\nlines", "two\r\nlines", "lone\rreturn", "#hash", "﻿mark", "\tx"),
+    *("", " ", "NA", "nan", "abc", "Abc", "Abc ", "é", "e\u0301", "a,b", 'say "hi"', '"'),
+    *("back\\slash\\", "two\nlines", "two\r\nlines", "lone\rreturn", "#hash", "\ufeffmark", "\tx"),
     *("\U0001f9ea" * 100, "x" * 101),
 ]
 _ODD_STRUCTURES = [
-    *(None, "", "  ", "\t", "\x85", "\xa0", "　", "\x1c\x1f", "​", " CC ", "~"),
+    *(None, "", "  ", "\t", "\x85", "\xa0", "\u3000", "\x1c\x1f", "\u200b", " CC ", "~"),
     *("C" * 500, "C" * 501),
 ]
 _TARGETS = [*["K1"] * 6, "K2", "K2", "K3", "k1", " K1", "K1/K2", "K1/K3/", "K9", "", None, "t" * 51]
@@ -112,21 +112,21 @@ _ODD_MEASURES = {
 }
 _ODD_FILES = [
     "",
-    "﻿",
+    "\ufeff",
     "\n" + HEADER,
     HEADER,
     HEADER.replace(",", ";") + "\na;CC;7;2;-3;400;80;5;2;K1\n",
     '"name,smiles\na,CC\n',
     HEADER + ",Lot No,lot_no,,\na,CC,7,2,-3,400,80,5,2,K1,1,2,,\n",
     HEADER.replace(",MW", "") + "\na,CC,7,2,-3,80,5,2,K1\n",
-    "﻿" + HEADER.upper() + "\r\nbom,CC,7,2,-3,400,80,5,2,K1\r\n\r\nlast,CC,8,2,-3,400,80,5,2,K2",
+    f"﻿{HEADER.upper()}\r\nbom,CC,7,2,-3,400,80,5,2,K1\r\n\r\nlast,CC,8,2,-3,400,80,5,2,K2",
     'target," Ä b, (%)",HBD,HBA,TPSA,MW,logS,logP,pIC50,smiles,name\nK3,x,1,2,3,4,5,6,7,CN,flip',
     "\n".join(
         [
             HEADER,
             '"a,""b""","C\\C"," 7. ",.5,-4.1E+00,4.1e2,+80,6.5,2.5," K1"',
             'in"side,C"C,INF,-infinity,"NA",#N/A N/A,1.#IND,<NA>,"",None',
-            'bad,CC,>10,"7,25",5d,0x10,1e,٥,\t7,K1',
+            'bad,CC,>10,"7,25",5d,0x10,1e,\u0665,\t7,K1',
             "spaced marker,CC, NA,nan ,NAN,1e999,1_0,1e12,-,K1",
             "short,CC,7",
             ",",
@@ -134,7 +134,7 @@ _ODD_FILES = [
             "long,CC,7,2,-3,400,80,5,2,K1,",
             '"cut off,CC,7',
             '"closed"early,CC,7,2,-3,400,80,5,2,K1',
-            "blank first,　,7,2,-3,400,80,5,2,K1",
+            "blank first,\u3000,7,2,-3,400,80,5,2,K1",
             "blank first,CC,7,2,-3,400,80,5,2,K1",
             "lone\rreturn,CC,7,2,-3,0,80,5,2,K1",
             f"{'n' * 101},CC,7,2,-3,400,80,5,2,K1",
@@ -166,7 +166,8 @@ def odd_tables() -> dict[str, list[dict]]:
         }
 
     def moment() -> datetime:
-        return NEW_YEAR + timedelta(hours=12 * draw.randrange(140), microseconds=draw.randrange(-1, 2))
+        noon_or_midnight = NEW_YEAR + timedelta(hours=12 * draw.randrange(140))
+        return noon_or_midnight + timedelta(microseconds=draw.randrange(-1, 2))
 
     def quality() -> str | None:
         return sometimes(0.25, [None, "pending", "Validated", "validated ", "q" * 21], "validated")
@@ -202,5 +203,5 @@ def odd_tables() -> dict[str, list[dict]]:
         "raw_files": files[::-1],
         "compound_registry": registry,
         "compound_revisions": draw.sample(revisions, len(revisions)),
-        "kinase_targets": [{"symbol": key, "target_class": value} for key, value in classes.items()],
+        "kinase_targets": [{"symbol": key, "target_class": classes[key]} for key in classes],
     }

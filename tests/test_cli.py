@@ -40,9 +40,11 @@ def test_the_four_steps_one_by_one(run, tmp_path):
 
     assert "|raw/1/lab.csv|" in run("land", source, raw)
     assert "|cleaned_rows|2|" in run("clean", raw, cleaned)
-    assert "|K1|2|8.0|2.0|-3.0|500.0|1|50.0|" in run("load", cleaned, warehouse, "--database", "cli")
+    summary = run("load", cleaned, warehouse, "--database", "cli")
+    assert "|K1|2|8.0|2.0|-3.0|500.0|1|50.0|" in summary
     assert "|LipinskiCompliant|1|" in run("analyse", warehouse, output)
-    assert "|1|statement_1|1|name|" in run("sql", "cli.compounds", output, "--script", tmp_path / "own.sql")
+    saved = run("sql", "cli.compounds", output, "--script", tmp_path / "own.sql")
+    assert "|1|statement_1|1|name|" in saved
     assert "|MOL_0002|b|" in run("export", warehouse, output)
 
 
@@ -71,4 +73,5 @@ def test_a_query_is_saved_whole(run, table, tmp_path):
 
 
 def test_a_missing_input_is_reported_in_one_line(run, tmp_path):
-    assert "assaymill:submittedfilesnotfound" in run("refresh", tmp_path / "none", tmp_path, status=1)
+    complaint = run("refresh", tmp_path / "none", tmp_path, status=1)
+    assert "assaymill:submittedfilesnotfound" in complaint

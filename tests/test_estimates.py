@@ -20,7 +20,8 @@ def has_structure(rows: pd.DataFrame) -> pd.Series:
 
 
 def test_cleaning_with_estimates_reports_what_it_wrote(spark, any_data, tmp_path):
-    firsts = read_with_pandas(any_data, "raw_compounds").sort_values("row_id").drop_duplicates("name")
+    raw = read_with_pandas(any_data, "raw_compounds")
+    firsts = raw.sort_values("row_id").drop_duplicates("name")
     survivors = firsts[has_structure(firsts)]
 
     report = tuples(clean_table_with_estimates(raw_compounds(spark, any_data), str(tmp_path)))
@@ -42,7 +43,8 @@ def test_repeated_trimming(spark, any_data):
     for measure in SCREENED_MEASURES:
         repetitions, left, lower, upper = trim(raw[measure].to_numpy())
         n_removed = int(np.isfinite(raw[measure]).sum()) - len(left)
-        expected.append((measure, repetitions, len(left), n_removed, round(lower, 6), round(upper, 6)))
+        fences = round(lower, 6), round(upper, 6)
+        expected.append((measure, repetitions, len(left), n_removed, *fences))
     assert_same_rows(cleaning.iterative_outlier_trim(spark, any_data), expected)
 
 
@@ -81,7 +83,8 @@ def test_the_scatter_sample_resembles_its_category(spark, any_data):
 
     sample = reports.scatter_sample(spark, any_data).toArrow().to_pandas().set_index("record_id")
 
-    for category, members in {"compliant": records[~violates], "violation": records[violates]}.items():
+    categories = {"compliant": records[~violates], "violation": records[violates]}
+    for category, members in categories.items():
         drawn = sample[sample.category == category]
         assert drawn.index.is_unique and len(drawn) == min(1000, len(members))
         assert drawn[axes].equals(members.loc[drawn.index, axes])

@@ -101,7 +101,8 @@ def test_cleaning_files_as_worked_out_by_hand(spark, submissions, tmp_path):
         "filled_hba": 1,
     }
     report = {line[:2]: line[2] for line in tuples(read_quality_report(spark, cleaned_zone))}
-    assert (len(report), report["mw", "75%"], report["totals", "lipinski_compliant"]) == (52, 460, 3)
+    assert len(report) == 52
+    assert (report["mw", "75%"], report["totals", "lipinski_compliant"]) == (460, 3)
 
 
 def test_the_quarantine_says_where_and_why(spark, submissions, tmp_path):
@@ -118,8 +119,9 @@ def test_the_quarantine_says_where_and_why(spark, submissions, tmp_path):
 
 def test_large_files_are_shared_between_tasks_and_keep_their_line_numbers(spark, tmp_path):
     numbers = [n for n in range(2, 30_000) if n % 1000]
-    lines = [f"line {n},CCCCCCCC,7,2,-3,400,80,5,2,K1" if n % 1000 else "" for n in range(2, 30_000)]
-    body = "\r\n".join(["﻿" + HEADER, *lines])
+    cells = "CCCCCCCC,7,2,-3,400,80,5,2,K1"
+    lines = [f"line {n},{cells}" if n % 1000 else "" for n in range(2, 30_000)]
+    body = "\r\n".join(["\ufeff" + HEADER, *lines])
     (tmp_path / "large.csv").write_bytes(body.encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "100000")
@@ -137,7 +139,8 @@ def test_large_files_are_shared_between_tasks_and_keep_their_line_numbers(spark,
 
 def test_exported_files_are_plain_csv_that_other_tools_read(spark, tmp_path):
     names = [*ODD_TEXTS, "nul\x00inside", "\x00", '""', "\\\"", " ", "\n", "\r", "ends in return\r"]
-    registry = frame(spark, COMPOUND_REGISTRY, [record(n, name=name) for n, name in enumerate(names)])
+    records = [record(number, name=name) for number, name in enumerate(names)]
+    registry = frame(spark, COMPOUND_REGISTRY, records)
 
     export_csv(registry, str(tmp_path))
     read_back = export_csv(registry.repartition(3), str(tmp_path))

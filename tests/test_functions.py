@@ -45,7 +45,8 @@ def check(evaluate):
 
 
 def test_halves_go_away_from_zero_despite_binary_noise(check):
-    cases = {0.285: 0.29, 1.005: 1.01, -2.675: -2.68, 0.1 + 0.2 - 0.295: 0.01, 0.00499999999999: 0.01}
+    cases = {0.285: 0.29, 1.005: 1.01, -2.675: -2.68}
+    cases |= {0.1 + 0.2 - 0.295: 0.01, 0.00499999999999: 0.01}
     check(lambda x: round_to(x, 2), "double", cases | {1e300: 1e300, INF: INF, None: None})
 
 
@@ -85,18 +86,20 @@ def test_p_values_match_the_closed_forms(evaluate):
 
 
 def test_blank_means_what_python_strips(evaluate):
-    texts = ["", " a", "~ ", "\t\n \xa0", *map(chr, range(0x3100)), "﻿"]
-    assert evaluate(has_content, "string", [*texts, None]) == [*(bool(t.strip()) for t in texts), False]
+    texts = ["", " a", "~ ", "\t\n \xa0", *map(chr, range(0x3100)), "\ufeff"]
+    expected = [bool(text.strip()) for text in texts]
+    assert evaluate(has_content, "string", [*texts, None]) == [*expected, False]
 
 
 def test_standard_names_are_lower_case_and_untrimmed(check):
-    cases = {"pIC50": "pic50", " Lot No ": "_lot_no_", "Ä\tB (%)": "ä\tb_(%)", "ΟΔΟΣ": "οδος", "": ""}
+    cases = {"pIC50": "pic50", " Lot No ": "_lot_no_", "": ""}
+    cases |= {"Ä\tB (%)": "ä\tb_(%)", "ΟΔΟΣ": "οδος"}
     check(standard_name, "string", cases)
 
 
 def test_record_ids_are_padded_but_never_cut(check):
     check(record_id, "long", {1: "MOL_0001", 9999: "MOL_9999", 10**12: "MOL_1000000000000"})
-    irregular = dict.fromkeys(["mol_1", "MOL_", "MOL_1\n", "MOL_٥", "MOL_" + "1" * 19])
+    irregular = dict.fromkeys(["mol_1", "MOL_", "MOL_1\n", "MOL_\u0665", "MOL_" + "1" * 19])
     check(record_number, "string", {"MOL_0042": 42, **irregular})
 
 
@@ -107,7 +110,9 @@ def test_dates_are_taken_in_utc(check):
 
 def test_only_decimal_numbers_and_infinities_are_numbers(check):
     numbers = {"7": 7.0, " 7. ": 7.0, ".5": 0.5, "4.1E+02": 410.0, "-1e-3": -0.001, "+iNf": INF}
-    others = dict.fromkeys([">10", "7,25", "5d", "0x1p3", "NAN", "1e", ".", "\t7", "7\n", "- 1", "٥"])
+    others = dict.fromkeys(
+        [">10", "7,25", "5d", "0x1p3", "NAN", "1e", ".", "\t7", "7\n", "- 1", "٥"]
+    )
     check(parse_number, "string", numbers | others | {" -Infinity ": -INF})
 
 
@@ -146,11 +151,12 @@ def test_cells_match_a_reading_by_hand(evaluate):
 
 def test_drug_likeness_of_worked_examples(spark):
     examples = {
-        (8.0, 5.0, -4.0, 500.0, 10, 5): (0, 1, 8.0 * 1.37 / 500 * 1000, "Poorly Soluble", "Moderate"),
+        (8.0, 5.0, -4.0, 500.0, 10, 5): (0, 1, 8 * 1.37 / 500 * 1000, "Poorly Soluble", "Moderate"),
         (9.0, 5.01, -6.0, 685.0, 11, 6): (4, 0, 9.0 * 1.37 / 685 * 1000, "Insoluble", "High"),
         (7.0, INF, -1.99, 0.0, 0, 0): (1, 0, None, "Soluble", "Low"),
         (INF, 0.0, -2.0, 1.0, 0, 0): (0, 1, None, "Moderately Soluble", "High"),
         (None,) * 6: (0, 1, None, None, None),
     }
-    rows = frame(spark, "pic50 double, logp double, logs double, mw double, hba int, hbd int", examples)
+    schema = "pic50 double, logp double, logs double, mw double, hba int, hbd int"
+    rows = frame(spark, schema, examples)
     assert tuples(rows.select(*druglikeness.derived_fields().values())) == list(examples.values())

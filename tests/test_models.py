@@ -45,8 +45,9 @@ def welch(own: np.ndarray, rest: np.ndarray) -> list[float]:
     t = difference / math.sqrt(a + b)
     freedom = (a + b) ** 2 / (a * a / (len(own) - 1) + b * b / (len(rest) - 1))
     angles = np.linspace(0, math.atan(abs(t) / math.sqrt(freedom)), 20_001)
-    scale = 2 * math.exp(math.lgamma((freedom + 1) / 2) - math.lgamma(freedom / 2)) / math.sqrt(math.pi)
-    return [difference, t, freedom, 1 - scale * np.trapezoid(np.cos(angles) ** (freedom - 1), angles)]
+    gammas = math.exp(math.lgamma((freedom + 1) / 2) - math.lgamma(freedom / 2))
+    inside = 2 * gammas / math.sqrt(math.pi) * np.trapezoid(np.cos(angles) ** (freedom - 1), angles)
+    return [difference, t, freedom, 1 - inside]
 
 
 def assert_potency_tests(run, data_dir):
@@ -56,7 +57,8 @@ def assert_potency_tests(run, data_dir):
     for target, line in found.iterrows():
         is_own = records.target.isna() if pd.isna(target) else records.target == target
         expected = welch(records.pic50[is_own].to_numpy(), records.pic50[~is_own].to_numpy())
-        assert list(line) == pytest.approx([is_own.sum(), *expected], abs=1e-6, rel=1e-9, nan_ok=True)
+        assert line.n_compounds == is_own.sum()
+        assert list(line)[1:] == pytest.approx(expected, abs=1e-6, rel=1e-9, nan_ok=True)
 
 
 def test_potency_tests(run, any_data):
@@ -79,7 +81,8 @@ def test_potency_tests_on_degenerate_targets(run, registered, potencies):
 def test_the_solubility_model_is_the_least_squares_fit(run, any_data):
     records = records_with_pandas(any_data)
     features = records[list(SOLUBILITY_FEATURES)].assign(intercept=1.0)
-    is_training = records.data_quality.eq("validated") & records.logs.notna() & features.notna().all(axis=1)
+    is_complete = records.logs.notna() & features.notna().all(axis=1)
+    is_training = records.data_quality.eq("validated") & is_complete
     scaled = features / features[is_training].abs().max()
     predicted = scaled @ np.linalg.lstsq(scaled[is_training], records.logs[is_training])[0]
 
@@ -87,7 +90,8 @@ def test_the_solubility_model_is_the_least_squares_fit(run, any_data):
 
     assert found.is_training.equals(is_training)
     np.testing.assert_allclose(found.predicted_logs, predicted, rtol=1e-8, atol=1e-9)
-    np.testing.assert_allclose(found.filled_logs, records.logs.fillna(predicted), rtol=1e-8, atol=1e-9)
+    filled = records.logs.fillna(predicted)
+    np.testing.assert_allclose(found.filled_logs, filled, rtol=1e-8, atol=1e-9)
 
 
 def test_multivariate_distances(run, any_data):
@@ -115,14 +119,16 @@ def test_undetermined_models_predict_nothing(run, registered, fault):
     data_dir = registered(spoiled[fault].to_dict("records"))
 
     model = run(statistics.solubility_model, data_dir)
-    assert model.predicted_logs.isna().all() and list(model.filled_logs) == list(spoiled[fault].logs)
+    assert model.predicted_logs.isna().all()
+    assert list(model.filled_logs) == list(spoiled[fault].logs)
     distances = run(statistics.multivariate_outliers, data_dir)
     assert len(distances) == len(model) and distances.isna().all(axis=None)
 
 
 def assert_good_clusters(run, data_dir):
     records = validated_with_pandas(data_dir)[list(PHYSICAL_PROPERTIES)].dropna()
-    points = ((records - records.mean()) / records.std(ddof=0).where(records.nunique() > 1)).fillna(0.0)
+    spreads = records.std(ddof=0).where(records.nunique() > 1)
+    points = ((records - records.mean()) / spreads).fillna(0.0)
 
     found = run(statistics.property_space_clusters, data_dir)
 
@@ -172,7 +178,8 @@ def test_the_classifier_beats_every_single_property_on_held_out_rows(run, medium
     assert list(found.is_high.dropna()) == list(labels)
     accuracy = area_under_curve(found.probability[held_out.index], labels)
     for name in PHYSICAL_PROPERTIES:
-        single = area_under_curve(held_out[name].fillna(records[name][is_training].median()), labels)
+        scores = held_out[name].fillna(records[name][is_training].median())
+        single = area_under_curve(scores, labels)
         assert accuracy >= max(single, 1 - single), name
 
 
@@ -181,12 +188,18 @@ def test_the_classifier_scores_odd_rows(run, odd_data):
 
 
 def test_scored_rows_do_not_affect_the_classifier(run, registered):
-    training = [{"pic50": 6.0 + n % 4, "logp": n % 4 + n % 3, "target": f"K{n % 2}"} for n in range(60)]
-    untested = [{"pic50": None, "logp": None, "target": "unseen"}] * 2 + [{"pic50": None, "logp": 5.0}]
+    def probabilities(contents):
+        return run(statistics.high_potency_classifier, registered(contents)).probability
+
+    training = [
+        {"pic50": 6.0 + n % 4, "logp": n % 4 + n % 3, "target": f"K{n % 2}"} for n in range(60)
+    ]
+    unknown = {"pic50": None, "logp": None, "target": "unseen"}
+    untested = [unknown, unknown, {"pic50": None, "logp": 5.0}]
     pending = [{"data_quality": "pending", "pic50": 9.0, "logp": -50.0}] * 30
 
-    alone = run(statistics.high_potency_classifier, registered(training + untested)).probability
-    beside = run(statistics.high_potency_classifier, registered(training + untested + pending)).probability
+    alone = probabilities(training + untested)
+    beside = probabilities(training + untested + pending)
 
     assert alone.iloc[0] == alone.iloc[1] < alone.iloc[2]
     assert list(beside[alone.index]) == pytest.approx(list(alone))

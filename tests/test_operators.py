@@ -28,7 +28,8 @@ POINT_SCHEMA = "id long, grp string, x double, y double"
 
 def rank(x, rivals):
     """The rank of ``x`` from the top, where None is highest."""
-    return 1 + sum((INF if rival is None else rival) > (INF if x is None else x) for rival in rivals)
+    own, *others = (INF if value is None else value for value in (x, *rivals))
+    return 1 + sum(other > own for other in others)
 
 
 def values_of(group):
@@ -45,7 +46,8 @@ def test_column_names_are_standardized_unless_they_collide(spark):
 @pytest.mark.parametrize("kind", ["double", "string"])
 def test_the_kept_row_is_whole_even_where_it_is_null(spark, kind):
     content = [(3, "a", 1.0), (1, "a", None), (2, "a", 2.0), (5, None, None), (4, None, 3.0)]
-    rows = frame(spark, "id long, key string, x double", content).withColumn("x", F.col("x").cast(kind))
+    rows = frame(spark, "id long, key string, x double", content)
+    rows = rows.withColumn("x", F.col("x").cast(kind))
 
     def outcome(kept):
         return kept.select("id", "key", F.isnull("x"), "n")
@@ -65,7 +67,8 @@ def test_numbers_run_on_from_range_to_range(any_scale):
     rows = any_scale.range(500).select(F.col("id").cast("string"))
     numbered = sort_and_number(rows, ["id"], "n")
     assert numbered.n_rows == 500
-    assert_same_rows(numbered.rows.select("n", "id"), enumerate(sorted(map(str, range(500))), start=1))
+    in_order = sorted(map(str, range(500)))
+    assert_same_rows(numbered.rows.select("n", "id"), enumerate(in_order, start=1))
 
 
 def test_chosen_rows_are_numbered_without_gaps(any_scale):
@@ -76,7 +79,8 @@ def test_chosen_rows_are_numbered_without_gaps(any_scale):
     numbers = RowNumbers(rows, ["file", "line"], F.expr("file != 4 AND line % 7 != 3"))
 
     chosen = [(file, line) for file, line in keys if file != 4 and (line < 0 or line % 7 != 3)]
-    assert_same_rows(numbers.attach(rows, "n"), [(*key, n) for n, key in enumerate(chosen, start=1)])
+    expected = [(*key, n) for n, key in enumerate(chosen, start=1)]
+    assert_same_rows(numbers.attach(rows, "n"), expected)
     assert any_scale.range(1).select(numbers.n_rows()).first()[0] == len(keys)
 
 
@@ -118,7 +122,7 @@ def test_the_front_holds_exactly_the_unbeaten(any_scale):
     assert_same_rows(pareto_front(rows, ["grp"], "x", "y", "id"), unbeaten)
 
 
-@pytest.mark.parametrize(("session", "last_links"), [("spark", 0), ("spark", 1000), ("at_scale", 20)])
+@pytest.mark.parametrize("session, last_links", [("spark", 0), ("spark", 1000), ("at_scale", 20)])
 def test_components_follow_chains_stars_and_rings(request, session, last_links):
     chain, star, ring = range(300), range(1000, 1100), range(-5, 0)
     edges = [*zip(chain, chain[1:]), *((1050, leaf) for leaf in star), *zip(ring, [*ring[1:], -5])]
@@ -129,7 +133,8 @@ def test_components_follow_chains_stars_and_rings(request, session, last_links):
     for node, component in tuples(connected_components(rows, last_links).rows):
         components[component].append(node)
 
-    assert sorted(map(sorted, components.values())) == [*map(list, (ring, chain, star)), [2000, 2001]]
+    expected = [list(ring), list(chain), list(star), [2000, 2001]]
+    assert sorted(map(sorted, components.values())) == expected
 
 
 def test_a_sample_has_its_exact_size_however_the_rows_are_stored(spark):
@@ -145,7 +150,8 @@ def test_a_sample_has_its_exact_size_however_the_rows_are_stored(spark):
 
 def test_constraints_name_every_fault_of_a_row(spark):
     constraints = Constraints("id", ("id", "name"), {"name": 2, "note": 1})
-    content = [("1", "\U0001f9ea\U0001f9ea", None), ("2", "", ""), (None, "ab ", "xy"), ("4", None, None)]
+    tubes = "\N{TEST TUBE}" * 2
+    content = [("1", tubes, None), ("2", "", ""), (None, "ab ", "xy"), ("4", None, None)]
     rows = frame(spark, "id string, name string, note string", content)
 
     assert_same_rows(rows.where(constraints.are_met()), content[:2])

@@ -20,7 +20,9 @@ COLUMNS = {
     "every_magnitude": draw.choice([-1, 1], SIZE) * 10 ** draw.uniform(-300, 300, SIZE),
     "heavy_tailed": draw.standard_cauchy(SIZE).round(2),
     "tied": draw.choice([-0.0, 0.0, 1.0, 2.0, NAN], SIZE),
-    "gappy": np.where(draw.random(SIZE) < 0.4, draw.choice([NAN, NAN, -INF, INF], SIZE), draw.random(SIZE)),
+    "gappy": np.where(
+        draw.random(SIZE) < 0.4, draw.choice([NAN, NAN, -INF, INF], SIZE), draw.random(SIZE)
+    ),
     "mostly_infinite": draw.choice([INF, INF, 1.0], SIZE),
     "missing": np.full(SIZE, NAN),
 }
@@ -78,7 +80,7 @@ def test_group_quantiles_are_exact_for_groups_of_any_size(any_scale, n_parts):
 
     wanted = [(name, label) for name in names for label in levels]
     expected = [
-        (group, *(quantile(COLUMNS[name][groups == group], levels[label]) for name, label in wanted))
+        (group, *(quantile(COLUMNS[name][groups == group], levels[key]) for name, key in wanted))
         for group in set(groups)
     ]
     columns = [f"{name}_{label}" for name, label in wanted]

@@ -20,7 +20,8 @@ SCENARIOS = {
 def scenario(request):
     """The tables, and the results to come. Small queries mostly plan, so several run at once."""
     session, data_dir = map(request.getfixturevalue, SCENARIOS[request.param])
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     names = [case["name"] for case in cases if case["scenario"] == request.param]
 
     def run(name):

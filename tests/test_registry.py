@@ -45,7 +45,8 @@ def test_appending_continues_the_ids_and_adds_nothing_twice(spark, open_registry
     registry = open_registry()
     assert registry.read().count() == 5
     assert_same_rows(registry.read().where("name NOT LIKE 'new%'"), original)
-    assert tuples(registry.rejected_submissions.read().select("row_id", "reason")) == [(2, "name:too_long")]
+    rejected = registry.rejected_submissions.read()
+    assert tuples(rejected.select("row_id", "reason")) == [(2, "name:too_long")]
 
 
 @pytest.mark.parametrize("merge", [Registry.upsert, Registry.upsert_deferred])

@@ -56,7 +56,7 @@ def warehouse(spark, cleaned_zone, tmp_path_factory):
 def test_the_loaded_table_matches_its_sql(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     table = load_warehouse(spark, data_dir)
-    assert table.dtypes == [(field.name, field.dataType.simpleString()) for field in WAREHOUSE_COMPOUNDS]
+    assert table.schema == WAREHOUSE_COMPOUNDS
     rows = table.toArrow()
     assert rows["load_timestamp"].null_count == 0 and len(rows["load_timestamp"].unique()) <= 1
     sql = warehouse_sql.LOADED_ROWS_WITHOUT_TIMESTAMP
@@ -65,7 +65,8 @@ def test_the_loaded_table_matches_its_sql(spark, request, tables):
 
 def test_rows_that_break_a_constraint_leave_gaps_and_a_reason(warehouse):
     assert_same_rows(
-        warehouse.table().select("record_id", "hba"), [("MOL_0001", 6), ("MOL_0003", 7), ("MOL_0005", 7)]
+        warehouse.table().select("record_id", "hba"),
+        [("MOL_0001", 6), ("MOL_0003", 7), ("MOL_0005", 7)],
     )
     assert_same_rows(
         warehouse.quarantine().select("record_id", "reason"),
@@ -134,7 +135,8 @@ def test_a_refresh_that_dies_while_loading_is_resumed(spark, odd_data, tmp_path,
     assert finished_files() == untouched
     last = new_process()
     assert [row.reused for row in last.resume().collect()] == [True] * 4
-    assert_matches_sql(last.warehouse.table(SUMMARY_VIEW).toArrow(), warehouse_sql.FULL_REFRESH, odd_data)
+    summary = last.warehouse.table(SUMMARY_VIEW)
+    assert_matches_sql(summary.toArrow(), warehouse_sql.FULL_REFRESH, odd_data)
     last.start(stop_after="land")
     with pytest.raises(MissingInputError, match="stage clean is not finished"):
         last.run_stage("load")
