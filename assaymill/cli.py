@@ -14,6 +14,7 @@ from assaymill.errors import AssaymillError, MissingInputError, UsageError
 from assaymill.jobs import analyse, clean, export, ingest, land
 from assaymill.jobs.refresh import Refresh
 from assaymill.jobs.registry import MaintainedSummary, Registry
+from assaymill.jobs.tables import open_table
 from assaymill.jobs.warehouse import DEFAULT_DATABASE, Warehouse
 from assaymill.plans import reports
 from assaymill.queries.catalog import QUERIES
@@ -39,8 +40,8 @@ _STREAMS = {
     "revisions": (RevisionFeed, "compound_revisions"),
 }
 _SUBMISSIONS = "a CSV file, a folder of them, or a *.parquet table with one row per file"
-_TABLE = "a warehouse folder, a table in the catalog, or a *.parquet registry"
-_REGISTRY = "the registry in Parquet, which is only read"
+_TABLE = "the folder of a warehouse or working copy, a catalog table, or a *.parquet registry"
+_REGISTRY = f"the compounds so far, which are only read: {_TABLE}"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -88,7 +89,7 @@ def _load(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 def _analyse(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Write the target summary, chart data, top candidates and metrics."""
-    analysis = analyse.analyse(analyse.open_table(spark, args.table), args.output)
+    analysis = analyse.analyse(open_table(spark, args.table), args.output)
     return [analysis.metrics]
 
 
@@ -97,7 +98,7 @@ def _sql(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     if args.script and not args.script.is_file():
         raise MissingInputError(f"script not found at {args.script}")
     script = args.script.read_text(encoding="utf-8") if args.script else reports.STANDING_REPORTS
-    return [analyse.run_script(analyse.open_table(spark, args.table), args.output, script)]
+    return [analyse.run_script(open_table(spark, args.table), args.output, script)]
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -108,7 +109,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 
 def _export(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Export the compounds as CSV with headers."""
-    return [export.export_csv(analyse.open_table(spark, args.table), args.output)]
+    return [export.export_csv(open_table(spark, args.table), args.output)]
 
 
 def _append(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -144,7 +145,7 @@ def _read(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 
 def _working_copy(spark: SparkSession, args: Namespace) -> Registry:
-    return Registry(_read(spark, args.registry, "compound_registry"), args.folder)
+    return Registry(open_table(spark, args.registry), args.folder)
 
 
 def _streaming_job(spark: SparkSession, args: Namespace) -> StreamingJob:
@@ -155,7 +156,7 @@ def _streaming_job(spark: SparkSession, args: Namespace) -> StreamingJob:
         raise UsageError(f"the job {args.job} needs --registry")
     if kind is RevisionFeed:
         return RevisionFeed(_working_copy(spark, args))
-    return ArrivalScreening(_read(spark, args.registry, "compound_registry"), args.folder)
+    return ArrivalScreening(open_table(spark, args.registry), args.folder)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,17 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.errors import MissingInputError, UsageError
-from assaymill.jobs.warehouse import Warehouse
+from assaymill.errors import UsageError
 from assaymill.operators.columns import lower_case_columns
 from assaymill.plans import charts, reports
 from assaymill.plans.property_space import property_clusters
 from assaymill.plans.scripts import Statement, split_script
-from assaymill.schemas import COMPOUND_REGISTRY, COMPOUND_SUMMARY
+from assaymill.schemas import COMPOUND_SUMMARY
 from assaymill.session import run_together
-from assaymill.sources.files import child, exists
+from assaymill.sources.files import child
 from assaymill.sources.published import publish, read_published
-from assaymill.sources.tables import is_parquet, read_parquet
 
 _SUMMARY_FOLDER = "target_summary"
 
@@ -32,17 +30,6 @@ class Analysis(NamedTuple):
     metrics: DataFrame
 
 
-def open_table(spark: SparkSession, table: str) -> DataFrame:
-    """The records in ``table``: a registry in Parquet, a warehouse's folder or a catalog name."""
-    if is_parquet(table):
-        return read_parquet(spark, table, COMPOUND_REGISTRY, "compound table")
-    if "/" in table or exists(spark, table):
-        return Warehouse(spark, table).stored_rows()
-    if not spark.catalog.tableExists(table):
-        raise MissingInputError(f"compound table {table} is not in the catalog")
-    return spark.table(table)
-
-
 def analyse(records: DataFrame, output: str) -> Analysis:
     """Write the analysis of ``records`` to ``output``, in place of an earlier one."""
     compounds = reports.as_compounds(records)
@@ -86,7 +73,9 @@ def run_script(
     reports.offer_to_sql(reports.with_outlier_flags(reports.as_compounds(records)))
 
     def save(statement: Statement, result: DataFrame) -> DataFrame:
-        return publish(result, child(output, statement.name)).agg(
+        # A statement such as CREATE TEMPORARY VIEW has no result to save.
+        saved = publish(result, child(output, statement.name)) if result.columns else result
+        return saved.agg(
             F.lit(statement.number).alias("statement_no"),
             F.lit(statement.name).alias("report"),
             F.count("*").alias("n_rows"),

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.operators.columns import nan_as_null
 from assaymill.operators.joins import Lookup
@@ -19,6 +19,12 @@ _REJECTED_REVISIONS = layout(COMPOUND_REVISIONS, reason=TEXT)
 _REJECTED_SUBMISSIONS = layout(layout(row_id=LONG), TYPED_FIELDS, reason=TEXT)
 
 
+def stored_records(spark: SparkSession, folder: str) -> MergingTable:
+    """The table that holds the records of the working copy in ``folder``."""
+    versions = VersionedTable(spark, child(folder, "records"), REGISTRY_RECORDS)
+    return MergingTable(versions, changes.LATEST_REVISION_WINS)
+
+
 class Registry:
     """The working copy, in ``folder``, of the registry ``origin``, which is only ever read."""
 
@@ -26,8 +32,8 @@ class Registry:
         self.spark = origin.sparkSession
         self.folder = folder
         self._origin = changes.as_unrevised(nan_as_null(origin))
-        self._versions = VersionedTable(self.spark, child(folder, "records"), REGISTRY_RECORDS)
-        self._table = MergingTable(self._versions, changes.LATEST_REVISION_WINS)
+        self._table = stored_records(self.spark, folder)
+        self._versions = self._table.versions
         self.rejected_revisions = VersionedTable(
             self.spark, child(folder, "rejected_revisions"), _REJECTED_REVISIONS
         )
@@ -52,6 +58,7 @@ class Registry:
     @scratch_scope()
     def append_new(self, raw: DataFrame) -> DataFrame:
         """Add the submitted compounds whose names are new, and return them as written."""
+        self._table.fold_if_due()
         admit = partial(changes.admit_new_compounds, raw, self.read())
         admission, _ = run_together(self.spark, admit, self.create)
         appended, _ = run_together(

@@ -4,7 +4,7 @@ These are aggregations, not windows: every task reduces its own rows first, so a
 billion copies sends one row per task through the shuffle. Null is a key like any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +15,21 @@ from assaymill.operators.joins import Lookup
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
     """The row of each key that is lowest in ``order``, plus ``totals`` over all its rows.
 
     A total named like an existing column takes that column's place. The work is least if ``order``
     is one column, which must then not be null, and the rows hold no text beside their keys.
     """
-    return _one_per_key(rows, keys, order, F.min_by, totals)
+    return _one_per_key(rows, keys, order, totals, last=False)
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
     """Like :func:`first_per_key`, for the row that is highest in ``order``."""
-    return _one_per_key(rows, keys, order, F.max_by, totals)
+    return _one_per_key(rows, keys, order, totals, last=True)
 
 
 def preselect_groups(rows: DataFrame, key: str, condition: Column, spread_by: str) -> DataFrame:
@@ -47,19 +47,20 @@ def preselect_groups(rows: DataFrame, key: str, condition: Column, spread_by: st
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str | Column],
-    choose: Callable[[Column | str, Column | str], Column],
+    order: Sequence[str],
     totals: dict[str, Column],
+    last: bool,
 ) -> DataFrame:
+    extreme, extreme_by = (F.max, F.max_by) if last else (F.min, F.min_by)
     kept = [name for name in rows.columns if name not in totals]
-    content = [name for name in kept if name not in keys]
+    content = [*order, *(name for name in kept if name not in (*keys, *order))]
     types = [rows.schema[name].dataType for name in content]
     if len(order) == 1 and all(isinstance(kind, NumericType | BooleanType) for kind in types):
-        choices = {name: choose(name, order[0]) for name in content}
+        choices = {name: extreme_by(name, order[0]) for name in content}
         return rows.groupBy(*keys).agg(*named(choices | totals)).select(*kept, *totals)
 
     # For texts and structs Spark must sort, and a hash sorts faster than keys with a common prefix.
     chosen = rows.groupBy(F.hash(*keys), *keys).agg(
-        choose(F.struct(content), F.struct(*order)).alias("_chosen"), *named(totals)
+        extreme(F.struct(content)).alias("_chosen"), *named(totals)
     )
     return chosen.select(*keys, "_chosen.*", *totals).select(*kept, *totals)

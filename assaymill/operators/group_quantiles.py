@@ -17,8 +17,8 @@ from assaymill.operators.columns import named, stack_values
 from assaymill.operators.joins import Lookup, row_bytes
 from assaymill.sources.scratch import materialize_and_measure
 
-# The first cells are 10% wide: coarse enough for the cells of many groups to be counted map-side.
-_FIRST_RESOLUTION = 10
+# The first cells are 4% wide: coarse enough for the cells of many groups to be counted map-side.
+_FIRST_RESOLUTION = 25
 _PARTS_PER_SPLIT = 2**16
 
 
@@ -38,11 +38,11 @@ def group_quantiles(
     """
     series = [*keys, "place"]
     values = (
-        stack_values(rows, columns, *keys, spread_by)
+        stack_values(rows, columns, *keys)
         .where(F.isnotnull("value"))
-        .withColumn("slice", magnitude_slice(F.col("value"), _FIRST_RESOLUTION))
+        .withColumn("cell", magnitude_slice(F.col("value"), _FIRST_RESOLUTION))
     )
-    cells = _count_cells(values, series, "slice").withColumn(
+    cells = _count_cells(values, series).withColumn(
         "n_values", F.sum("size").over(Window.partitionBy(series))
     )
 
@@ -57,33 +57,47 @@ def group_quantiles(
             largest=F.max(F.when(is_open, F.col("size"))),
         )
         if open_cells["largest"]:
-            lookup = Lookup(cells.where(is_open), open_cells["n_bytes"])
-            nearby = lookup.attach(values, [*series, "slice"], spread_by)
-            cells = cells.where(~is_open).unionByName(_split(nearby, series, n_parts))
+            lookup = Lookup(_pack(cells.where(is_open), keys), open_cells["n_bytes"])
+            members = _members(lookup.attach(rows, keys, spread_by), keys, columns)
+            cells = cells.where(~is_open).unionByName(_split(members, series, n_parts))
         if open_cells["largest"] <= n_parts:
             return _read_off(cells.where(is_wanted), keys, columns, levels)
 
 
-def _count_cells(values: DataFrame, parent: Sequence[str], cell: str) -> DataFrame:
+def _count_cells(values: DataFrame, parent: Sequence[str]) -> DataFrame:
     """Divide each ``parent`` by the column ``cell``; ``start`` counts from the parent's first."""
-    counted = values.groupBy(*parent, cell).agg(
+    counted = values.groupBy(*parent, "cell").agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
     )
-    up_to_here = F.sum("size").over(Window.partitionBy(*parent).orderBy(cell))
-    return counted.withColumn("start", up_to_here - F.col("size"))
+    up_to_here = F.sum("size").over(Window.partitionBy(*parent).orderBy("cell"))
+    return counted.withColumn("start", up_to_here - F.col("size")).drop("cell")
 
 
-def _split(nearby: DataFrame, series: Sequence[str], n_parts: int) -> DataFrame:
+def _pack(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group with its ``cells``, of which there is at most one per wanted rank."""
+    cell = F.struct([name for name in cells.columns if name not in keys])
+    return cells.groupBy(*keys).agg(F.collect_list(cell).alias("_cells"))
+
+
+def _members(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each value that lies in one of the cells attached to its row, together with that cell."""
+    choices = [F.when(F.col("place") == place, F.col(name)) for place, name in enumerate(columns)]
+    return (
+        rows.select(*keys, *columns, F.inline("_cells"))
+        .withColumn("value", F.coalesce(*choices).cast("double"))
+        .where(F.col("value").between(F.col("low"), F.col("high")))
+    )
+
+
+def _split(members: DataFrame, series: Sequence[str], n_parts: int) -> DataFrame:
     """Split small cells into their single values, and large ones into equally wide parts."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     part = F.when(F.col("size") <= n_parts, value).otherwise(
         F.floor((value - low) / (high - low) * n_parts)
     )
-    members = nearby.where(value.between(low, high)).withColumns(
-        {"part": part, "offset": F.col("start")}
-    )
-    parts = _count_cells(members, [*series, "slice", "n_values", "offset"], "part")
-    return parts.withColumn("start", F.col("offset") + F.col("start")).drop("offset", "part")
+    divided = members.withColumns({"cell": part, "offset": F.col("start")})
+    parts = _count_cells(divided, [*series, "n_values", "offset"])
+    return parts.withColumn("start", F.col("offset") + F.col("start")).drop("offset")
 
 
 def _read_off(

@@ -60,11 +60,16 @@ class MergingTable:
     def merge(self, changes: DataFrame, batch_id: int = NO_BATCH) -> DataFrame:
         """Store ``changes``, reduced to one row per key, and return them as written."""
         written = self.versions.append(self._rule.resolve(changes), batch_id)
+        self.fold_if_due()
+        return written
+
+    def fold_if_due(self) -> None:
+        """Rewrite the table with its pending changes applied, if they have become many."""
         spark = self.versions.spark
-        table, *pending = [size_in_bytes(spark, each.location) for each in self.versions.commits()]
+        sizes = [size_in_bytes(spark, commit.location) for commit in self.versions.commits()]
+        table, pending = sum(sizes[:1]), sizes[1:]
         if sum(pending) > _MAX_PENDING_SHARE * table or len(pending) >= _MAX_PENDING_WRITES:
             self.versions.replace(self.read())
-        return written
 
 
 def append_once(table: VersionedTable, rows: DataFrame, identity: str) -> None:

@@ -129,8 +129,9 @@ def _latest_versions(records: DataFrame) -> DataFrame:
 
     Of two deliveries of the same revision the one stored first stays, so a repeat changes nothing.
     """
-    order = ["revised_at", "revision_id", -F.unix_micros("load_timestamp")]
-    return last_per_key(records, ["record_id"], order)
+    versions = records.withColumn("seniority", -F.unix_micros("load_timestamp"))
+    order = ["revised_at", "revision_id", "seniority"]
+    return last_per_key(versions, ["record_id"], order).drop("seniority")
 
 
 LATEST_REVISION_WINS = MergeRule("record_id", _latest_versions, matters="revision_id IS NOT NULL")

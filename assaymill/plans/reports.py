@@ -18,9 +18,9 @@ from assaymill.schemas import OUTLIER_FLAGS, SCREENED_MEASURES
 TABLE = "compounds"
 SUMMARY_VIEW = "compound_summary"
 RANKING_VIEW = "potency_ranking"
-LEVELS_VIEW = "potency_levels"
-# In the order in which they can be created: the ranking builds on the levels.
-VIEWS = (SUMMARY_VIEW, LEVELS_VIEW, RANKING_VIEW)
+STANDINGS_VIEW = "potency_standings"
+# In the order in which they can be created: the ranking builds on the standings.
+VIEWS = (SUMMARY_VIEW, STANDINGS_VIEW, RANKING_VIEW)
 STANDING_REPORTS = packaged_sql("standing_reports")
 
 
@@ -70,7 +70,7 @@ def read_view(compounds: DataFrame, view: str) -> DataFrame:
 def standing_report(compounds: DataFrame, name: str) -> DataFrame:
     """Run the standing report ``name`` on ``compounds``, leaving the session's views alone."""
     sql = {statement.name: statement.sql for statement in split_script(STANDING_REPORTS)}[name]
-    views = {view: view_rows(compounds, view) for view in VIEWS if view in sql}
+    views = {view: view_rows(compounds, view) for view in VIEWS if f"FROM {view}" in sql}
     sources = {TABLE: compounds, **views}
     bindings = ", ".join(f"{source} AS (TABLE {{{source}}})" for source in sources)
     return compounds.sparkSession.sql(f"WITH {bindings} ({sql})", **sources)

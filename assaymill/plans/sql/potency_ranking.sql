@@ -1,15 +1,3 @@
 -- Every validated compound's potency rank within its target.
--- The join spreads a target over all its potencies; adaptive execution splits a very large tie.
-SELECT
-    compound.record_id,
-    compound.name,
-    compound.target,
-    compound.pic50,
-    compound.logp,
-    compound.logs,
-    compound.lipinski_compliant,
-    level.potency_rank
-FROM {compounds} AS compound
-JOIN {potency_levels} AS level
-    ON compound.pic50 <=> level.pic50 AND compound.target <=> level.target
-WHERE compound.data_quality = 'validated'
+SELECT * EXCEPT (target_avg_potency, potency_vs_target_avg)
+FROM {potency_standings}

@@ -1,4 +1,4 @@
--- The standing reports. They read the table `compounds` and the view `potency_levels`.
+-- The standing reports. They read the table `compounds` and the view `potency_standings`.
 --
 -- A "report:" comment names the folder that a statement's result is saved in.
 -- Figures are rounded to 10 places first, so that the order of summation cannot tip a half.
@@ -42,36 +42,9 @@ ORDER BY pic50 DESC, record_id;
 
 -- report: cross_target_comparison
 -- How does each validated compound stand against the others of its target?
--- The figures are worked out once per potency level; a window would gather each target in one task.
-WITH means AS (
-    SELECT
-        target,
-        sum(pic50 * n_compounds) / sum(n_compounds) FILTER (WHERE pic50 IS NOT NULL) AS mean
-    FROM potency_levels
-    GROUP BY target
-),
-standings AS (
-    SELECT
-        level.target,
-        level.pic50,
-        round(round(means.mean, 10), 3) AS target_avg_potency,
-        round(round(level.pic50 - means.mean, 10), 3) AS potency_vs_target_avg,
-        level.potency_rank
-    FROM potency_levels AS level
-    JOIN means ON level.target <=> means.target
-)
-SELECT
-    compound.name,
-    compound.target,
-    compound.pic50,
-    compound.logp,
-    standings.target_avg_potency,
-    standings.potency_vs_target_avg,
-    standings.potency_rank
-FROM compounds AS compound
-JOIN standings ON compound.pic50 <=> standings.pic50 AND compound.target <=> standings.target
-WHERE compound.data_quality = 'validated'
-ORDER BY compound.target NULLS LAST, standings.potency_rank, compound.record_id;
+SELECT name, target, pic50, logp, target_avg_potency, potency_vs_target_avg, potency_rank
+FROM potency_standings
+ORDER BY target NULLS LAST, potency_rank, record_id;
 
 -- report: solubility_profile
 -- How do the solubility classes differ in their other properties?

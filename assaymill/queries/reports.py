@@ -6,7 +6,8 @@ In all of them a NaN or infinite measure counts as missing, and targets compare
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.jobs.analyse import analyse, open_table, run_script
+from assaymill.jobs.analyse import analyse, run_script
+from assaymill.jobs.tables import open_table
 from assaymill.plans import charts, profiles, reports, screening, targets
 from assaymill.plans.reports import standing_report, with_outlier_flags
 from assaymill.queries.inputs import compounds, registry

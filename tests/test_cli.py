@@ -59,6 +59,7 @@ def test_upkeep_of_the_registry(run, table, tmp_path):
     assert "|MOL_0002|new|" in run("append", table("raw_compounds"), *copy)
     summary = run("upsert", table("compound_revisions"), *copy, "--summary")
     assert "|K1|1|9.0|" in summary and "|K7|1|7.5|" in summary
+    assert "|UniqueTargets|2|" in run("analyse", tmp_path / "copy", tmp_path / "reports")
 
 
 def test_a_stream_stops_when_it_has_caught_up(run, table, tmp_path):

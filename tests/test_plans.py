@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from assaymill.plans.cleaning import clean
+from assaymill.plans.reports import RANKING_VIEW, view_rows
 from assaymill.queries.catalog import QUERIES
 from assaymill.queries.inputs import raw_compounds
 from tests.compare import plan_of, tuples
@@ -54,6 +57,26 @@ def test_rows_never_meet_in_one_task_or_leave_the_jvm(at_scale, small_data, name
     assert not re.findall("SinglePartition|CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
 
 
+def test_the_ranking_view_spreads_a_tie_of_half_the_compounds(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    compounds = session.range(600_000).selectExpr(
+        "string(id) AS record_id",
+        "'K1' AS target",
+        "if(id % 2 = 0, 7.5D, id % 1000 / 100) AS pic50",
+        "'validated' AS data_quality",
+        *(f"0 AS {column}" for column in ("name", "logp", "logs", "lipinski_compliant")),
+    )
+
+    ranked = view_rows(compounds, RANKING_VIEW)
+
+    sizes = [row["count"] for row in ranked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 0.3 * sum(sizes)
+    plain_rank = F.rank().over(Window.partitionBy("target").orderBy(F.desc("pic50")))
+    assert ranked.withColumn("expected", plain_rank).where("potency_rank != expected").isEmpty()
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data):
     plan = plan_of(QUERIES["solubility_chart"](spark, small_data))
     assert "EqualTo(data_quality,validated)" in plan

@@ -8,9 +8,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from assaymill.errors import MissingInputError, VerificationError
-from assaymill.jobs.analyse import analyse, open_table, run_script
+from assaymill.jobs.analyse import analyse, run_script
 from assaymill.jobs.clean import clean_table, read_cleaned
 from assaymill.jobs.refresh import Refresh
+from assaymill.jobs.tables import open_table
 from assaymill.jobs.warehouse import Warehouse
 from assaymill.plans.loading import view_faults
 from assaymill.plans.reports import SUMMARY_VIEW
@@ -170,11 +171,13 @@ def test_any_script_runs_on_the_table_and_its_views(warehouse, tmp_path):
         -- report: leaders
         SELECT name AS Name, 'a;b' AS NOTE FROM potency_ranking WHERE potency_rank = 1;;
         /* nothing; here */ ;
-        SELECT * FROM compound_summary WHERE false -- the end; really
+        CREATE OR REPLACE TEMPORARY VIEW no_rows AS SELECT * FROM compound_summary WHERE false;
+        SELECT * FROM no_rows -- the end; really
     """
     assert [line[:3] for line in tuples(run_script(warehouse.table(), str(tmp_path), script))] == [
         (1, "leaders", 2),
         (2, "statement_2", 0),
+        (3, "statement_3", 0),
     ]
     assert list(pd.read_parquet(tmp_path / "leaders").columns) == ["name", "note"]
 
