@@ -58,6 +58,11 @@ def odd_data(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("odd"), **tables.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def degenerate_data(tmp_path_factory) -> str:
+    return tables.write_tables(tmp_path_factory.mktemp("degenerate"), **tables.degenerate_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return tables.write_tables(tmp_path_factory.mktemp("empty"))

@@ -205,3 +205,18 @@ def odd_tables() -> dict[str, list[dict]]:
         "compound_revisions": draw.sample(revisions, len(revisions)),
         "kinase_targets": [{"symbol": key, "target_class": classes[key]} for key in classes],
     }
+
+
+def degenerate_tables() -> dict[str, list[dict]]:
+    """A few rows of one target, whose measures are wholly missing, mostly infinite or constant."""
+    contents = [
+        {"pic50": pic50, "logp": logp, "logs": None, "tpsa": NAN, "hba": None, "target": None}
+        for pic50, logp in [(None, INF), (9.0, INF), (None, -INF), (None, None), (None, 1.0)]
+    ]
+    lines = [f"c{n},CC,{row['pic50']},{row['logp']},,400" for n, row in enumerate(contents)]
+    return {
+        "raw_compounds": [raw_row(n, f"c{n + 2}", **row) for n, row in enumerate(contents)],
+        "raw_files": [submitted_file(1, "\n".join([HEADER, *lines]))],
+        "compound_registry": [record(n, **row) for n, row in enumerate(contents)],
+        "compound_revisions": [revision(1, 1, day=0, **contents[0])],
+    }

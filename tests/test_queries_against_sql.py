@@ -12,6 +12,7 @@ SCENARIOS = {
     "given": ("spark", "small_data"),
     "odd": ("spark", "odd_data"),
     "odd_at_scale": ("at_scale", "odd_data"),
+    "degenerate": ("spark", "degenerate_data"),
     "empty": ("spark", "empty_data"),
 }
 
