@@ -64,23 +64,22 @@ def join_spreading_hot_keys(
     A small sample finds those keys, and only their lookup rows are copied. The sample decides where
     rows meet, never which. If ``rows`` are costly, ``sample_from`` is a cheaper source of the keys.
     """
-    # The hash leads the join keys, because it sorts faster than texts with a common prefix.
     key_hash = F.xxhash64(*keys, *map(F.isnull, keys))
     hot_keys = _find_hot_keys((rows if sample_from is None else sample_from).select(key_hash))
     rows, lookup = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     if not hot_keys:
-        return join_null_safe(rows, lookup, ["_key_hash", *keys], how).drop("_key_hash")
+        return _merge_join(rows, lookup, keys, how)
 
     hot = F.broadcast(constant_table(rows.sparkSession, _HOT_KEYS, hot_keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     own_salt, all_salts = F.pmod(F.hash(spread_by), n_salts), F.sequence(F.lit(0), n_salts - 1)
     salted = rows.join(hot, "_key_hash", "left").withColumn("_salt", own_salt).drop("_n_salts")
     copies = lookup.join(hot, "_key_hash", "left").withColumn("_salt", F.explode(all_salts))
-    joined = join_null_safe(salted, copies, ["_key_hash", *keys, "_salt"], how)
+    joined = _merge_join(salted, copies, [*keys, "_salt"], how)
     if how == "full":
         # A hot key has rows, so those of its copies that met none are not unmatched.
         joined = joined.where(F.isnull("_n_salts") | F.isnotnull(spread_by))
-    return joined.drop("_key_hash", "_n_salts", "_salt")
+    return joined.drop("_n_salts", "_salt")
 
 
 def fixed_row_bytes(lookup: DataFrame) -> int:
@@ -132,6 +131,14 @@ class Lookup:
         return join_spreading_hot_keys(rows, self.rows, keys, spread_by, how, sample_from)
 
 
+def _merge_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The hash leads the keys, because it sorts faster than texts with a common prefix.
+
+    Without the hint, Spark might broadcast a large lookup whose files compress well.
+    """
+    return join_null_safe(rows, lookup.hint("merge"), ["_key_hash", *keys], how).drop("_key_hash")
+
+
 def _find_hot_keys(hashes: DataFrame) -> list[tuple[int, int]]:
     """The hashes that a sample shows to be hot, each with a number of salts to suit its size."""
     hot_rows = int(hashes.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))

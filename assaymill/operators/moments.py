@@ -11,6 +11,8 @@ from assaymill.functions.numeric import add_up
 
 # Relative spreads and eigenvalues below this are rounding noise.
 _NOISE = 1e-12
+# Any double times this can be squared, and the squares summed, without overflow.
+_SHRINK = 2.0**-600
 
 
 def varies(column: str) -> Column:
@@ -31,12 +33,19 @@ def slope(x: str, y: str) -> Column:
 
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, Column]]:
     """The number of ``rows``, and each column scaled to mean 0 and spread 1, or 0 if constant."""
-    scales = [F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in columns]
-    n_rows, *measured = rows.agg(F.count("*"), *scales).first()
-    return n_rows, {
-        name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(columns, measured)
-    }
+    scores: dict[str, Column] = {}
+    for factor in (1.0, _SHRINK):
+        values = {name: F.col(name) * factor for name in columns if name not in scores}
+        if not values:
+            break
+        scales = [F.struct(F.avg(x), F.when(varies(x), F.stddev_pop(x))) for x in values]
+        n_rows, *measured = rows.withColumns(values).agg(F.count("*"), *scales).first()
+        for name, (mean, spread) in zip(values, measured):
+            if not spread:
+                scores[name] = F.lit(0.0)
+            elif np.isfinite(spread):
+                scores[name] = (values[name] - mean) / spread
+    return n_rows, {name: scores[name] for name in columns}
 
 
 @dataclass(frozen=True)

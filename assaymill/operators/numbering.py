@@ -81,7 +81,7 @@ class RowNumbers:
 
         Unless the index is too large to broadcast, no row moves. No block can ever be hot.
         """
-        index = self._index if self.needs_shuffle else F.broadcast(self._index)
+        index = self._index.hint("merge") if self.needs_shuffle else F.broadcast(self._index)
         own_and_later = F.call_function("shiftrightunsigned", F.col("_bits"), self._place())
         return (
             self._with_block(rows)

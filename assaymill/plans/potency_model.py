@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assaymill.functions.druglikeness import is_highly_potent, is_validated
 from assaymill.functions.numeric import add_up
 from assaymill.operators.joins import Lookup
-from assaymill.operators.quantiles import column_quantiles
+from assaymill.operators.quantiles import QUARTILES, column_quantiles
 from assaymill.plans.property_space import PHYSICAL_PROPERTIES
 from assaymill.session import run_together
 
@@ -20,8 +20,9 @@ from assaymill.session import run_together
 _PRIOR_WEIGHT = 5.0
 _N_FOLDS = 5
 _NO_FOLD = -1
-# Properties are clipped at these quantiles, so that sentinels and wrong units cannot steer the fit.
-_CLIP_LEVELS = (0.01, 0.99)
+# Properties are clipped this many interquartile ranges from their median, so that sentinels and
+# wrong units cannot steer the fit. Rough quantiles are enough for that.
+_CLIP_DISTANCE = 3.0
 _CLIP_RANK_ERROR = 0.05
 _PENALTY = 1e-3
 
@@ -48,14 +49,16 @@ def score_high_potency(compounds: DataFrame) -> DataFrame:
 
 
 def _property_features(training: DataFrame) -> list[Column]:
-    """The properties that training knows, clipped, with the median for a missing value."""
-    levels = (*_CLIP_LEVELS, 0.5)
+    """The properties that training knows: centred, scaled and clipped, with 0 for a gap."""
+    levels = (0.01, *QUARTILES, 0.99)
     quantiles = column_quantiles(training, PHYSICAL_PROPERTIES, levels, _CLIP_RANK_ERROR)
-    return [
-        F.least(F.greatest(F.coalesce(name, F.lit(median)), F.lit(low)), F.lit(high))
-        for name, (low, high, median) in quantiles.items()
-        if median is not None
-    ]
+    features = []
+    for name, (low, q1, median, q3, high) in quantiles.items():
+        if median is not None:
+            spread = (q3 - q1) or (high - low) or 1.0
+            distance = F.coalesce((F.col(name) - median) / spread, F.lit(0.0))
+            features.append(F.least(F.abs(distance), F.lit(_CLIP_DISTANCE)) * F.signum(distance))
+    return features
 
 
 def _with_track_record(records: DataFrame, overall_share: float) -> DataFrame:

@@ -49,7 +49,6 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark):
 @pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (10_000, False)])
 def test_a_lookup_is_broadcast_only_if_its_text_is_small(spark, length, is_broadcast):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
     session.conf.set(BROADCAST_SETTING, "100000")
     rows = session.range(100)
 

@@ -154,6 +154,16 @@ def test_no_cluster_is_empty_among_few_distinct_points(run, registered, logps):
     assert_good_clusters(run, registered({"logp": float(logp)} for logp in logps))
 
 
+def test_values_whose_squares_overflow_stop_no_model(run, registered):
+    weights = [300.0, 400.0, 450.0, 500.0, 1e308] * 4
+    contents = [{"mw": mw, "pic50": 7.0 + n % 3} for n, mw in enumerate(weights)]
+    data_dir = registered([*contents, {"mw": -1e308, "pic50": None}])
+
+    clusters = run(statistics.property_space_clusters, data_dir)
+    assert sorted(clusters.cluster.value_counts()) == [1, 4, 16]
+    assert run(statistics.high_potency_classifier, data_dir).probability.between(0, 1).all()
+
+
 def test_cluster_centres_are_written_in_their_own_units(spark, registered, tmp_path):
     data_dir = registered([{"mw": 300.0}] * 2 + [{"mw": 450.0}])
     map_property_space(registry(spark, data_dir), str(tmp_path))
