@@ -17,7 +17,7 @@ from assaymill.sources.scratch import materialize_and_measure
 
 # The session setting for the largest lookup that is sent to every executor, and its default.
 BROADCAST_SETTING = "spark.assaymill.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 2**20
+_DEFAULT_BROADCAST_BYTES = 128 * 2**20
 # What a row takes in Spark's hash table, its text apart.
 _BYTES_PER_ROW = 48
 _BYTES_PER_COLUMN = 12

@@ -76,5 +76,4 @@ def append_once(table: VersionedTable, rows: DataFrame, identity: str) -> None:
     """Add one row for each ``identity`` in ``rows`` that the table does not have yet."""
     unseen = rows.dropDuplicates([identity]).join(table.read(), identity, "left_anti")
     table.append(unseen)
-    if len(table.commits()) > _MAX_PENDING_WRITES:
-        table.replace(table.read())
+    table.compact_if_scattered()

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.druglikeness import is_highly_potent, is_validated
 from assaymill.functions.numeric import add_up
+from assaymill.operators.columns import named
 from assaymill.operators.joins import Lookup
 from assaymill.operators.quantiles import QUARTILES, column_quantiles
 from assaymill.plans.property_space import PHYSICAL_PROPERTIES
 from assaymill.session import run_together
+from assaymill.sources.scratch import materialize
 
 # A target's share of potent compounds starts from this many compounds' worth of the overall share.
 _PRIOR_WEIGHT = 5.0
@@ -24,6 +26,7 @@ _NO_FOLD = -1
 # wrong units cannot steer the fit. Rough quantiles are enough for that.
 _CLIP_DISTANCE = 3.0
 _CLIP_RANK_ERROR = 0.05
+_GRID_STEP = 0.5
 _PENALTY = 1e-3
 
 
@@ -82,12 +85,16 @@ def _with_track_record(records: DataFrame, overall_share: float) -> DataFrame:
 
 
 def _fit(training: DataFrame, features: list[Column]) -> Column:
-    """Fit the regression and return its probability as a plain expression."""
-    examples = training.select(
-        F.col("is_high").cast("double").alias("label"),
-        array_to_vector(F.array(features)).alias("features"),
-    )
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(examples)
+    """Fit the regression and return its probability as a plain expression.
+
+    All examples are first counted on a grid of the features. The iterations then run over its
+    cells, weighted by those counts, so the records are scanned once and need no cache.
+    """
+    cell = {f"x{index}": F.rint(x / _GRID_STEP) * _GRID_STEP for index, x in enumerate(features)}
+    label = F.col("is_high").cast("double").alias("label")
+    counts = materialize(training.groupBy(label, *named(cell)).count(), "examples")
+    examples = counts.withColumn("features", array_to_vector(F.array(*cell)))
+    model = LogisticRegression(regParam=_PENALTY, tol=1e-4, weightCol="count").fit(examples)
     weights = model.coefficients.toArray().tolist()
     margin = add_up(feature * weight for feature, weight in zip(features, weights))
     return 1 / (1 + F.exp(-(margin + model.intercept)))

@@ -2,6 +2,8 @@
 
 ``data_dir`` holds the input tables of :mod:`assaymill.sources.tables`. Queries that run a job give
 it a scratch folder, which lasts as long as the Spark application; call the job itself to keep its
-output. Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, without
-regard to scale, and the tests compare the two.
+output. Those that load a warehouse give it a database of its own, ``assaymill_scratch_<id>``.
+
+Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, without regard to
+scale, and the tests compare the two.
 """

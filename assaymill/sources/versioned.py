@@ -19,6 +19,7 @@ from assaymill.sources.files import NewFolder, child, list_names
 SNAPSHOT = "snapshot"
 ADDITION = "addition"
 NO_BATCH = -1
+_MAX_ADDITIONS = 200
 
 
 class Commit(NamedTuple):
@@ -76,6 +77,11 @@ class VersionedTable:
         with self.staged(rows, ADDITION, batch_id) as written:
             return written
 
+    def compact_if_scattered(self, max_additions: int = _MAX_ADDITIONS) -> None:
+        """Rewrite the table as one snapshot if frequent additions have made it slow to open."""
+        if len(self.commits()) > max_additions:
+            self.replace(self.read())
+
     @contextmanager
     def staged(
         self, rows: DataFrame, kind: str = SNAPSHOT, batch_id: int = NO_BATCH

@@ -50,6 +50,7 @@ class ArrivalScreening(StreamingJob):
         def screen(arrivals: DataFrame, batch_id: int) -> None:
             if not self._alerts.has_batch(batch_id):
                 self._alerts.append(arrival_alerts(arrivals, self._registry, fences), batch_id)
+                self._alerts.compact_if_scattered()
 
         return stream.writeStream.foreachBatch(screen)
 

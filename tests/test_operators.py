@@ -14,8 +14,10 @@ from assaymill.operators.dedupe import first_per_key, last_per_key, preselect_gr
 from assaymill.operators.numbering import RowNumbers, sort_and_number
 from assaymill.operators.ranking import pareto_front, top_per_group, with_mean_ranks, with_ranks
 from assaymill.operators.sampling import sample_strata
+from assaymill.plans.cleaning import clean
+from assaymill.schemas import CLEANED_COMPOUNDS, RAW_COMPOUNDS
 from tests.compare import assert_same_rows, tuples
-from tests.tables import INF, frame
+from tests.tables import INF, frame, raw_row
 
 draw = random.Random(5)
 LEVELS = [None, -1e9, -1.0, -0.0, 0.0, 1e-9, 7.0, 7.00001, 7.00002, 8.5, 1e300]
@@ -43,6 +45,12 @@ def test_column_names_are_standardized_unless_they_collide(spark):
         standardize_columns(rows.toDF("A b", "a_b"))
 
 
+def test_cleaning_takes_column_names_in_any_case(spark):
+    raw = frame(spark, RAW_COMPOUNDS, [raw_row(1, "a")])
+    cleaned = clean(raw.withColumnsRenamed({"row_id": "Row ID", "pic50": "pIC50"}), ["row_id"])
+    assert cleaned.rows().columns == CLEANED_COMPOUNDS.names
+
+
 @pytest.mark.parametrize("kind", ["double", "string"])
 def test_the_kept_row_is_whole_even_where_it_is_null(spark, kind):
     content = [(3, "a", 1.0), (1, "a", None), (2, "a", 2.0), (5, None, None), (4, None, 3.0)]

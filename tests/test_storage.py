@@ -68,6 +68,14 @@ def test_a_table_is_its_latest_snapshot_plus_additions(spark, open_table):
     assert open_table().has_batch(4) and not open_table().has_batch(5)
 
 
+def test_compacting_keeps_the_rows_and_the_latest_batch(spark, open_table):
+    for batch_id in range(3):
+        open_table().append(spark.range(1), batch_id)
+        open_table().compact_if_scattered(max_additions=2)
+    assert len(open_table().commits()) == 1
+    assert ids(open_table().read()) == [0, 0, 0] and open_table().has_batch(2)
+
+
 def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, open_table):
     open_table().replace(spark.range(2))
     with pytest.raises(VerificationError), open_table().staged(spark.range(3)) as written:
