@@ -24,12 +24,22 @@ def blank_as_null(text: Column) -> Column:
     return F.when(has_content(text), text)
 
 
+def lower_case(text: Column) -> Column:
+    """``text`` in lower case, by the Unicode rules that hold in any language."""
+    # The first call of lower() builds Unicode tables, which takes every executor several seconds.
+    is_ascii = F.octet_length(text) == F.length(text)
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, translated).otherwise(F.lower(text))
+
+
+def spelling(text: Column) -> Column:
+    """What texts have in common that differ only in case or in the spaces around them."""
+    return lower_case(F.trim(text))
+
+
 def standard_name(name: Column) -> Column:
     """A column name in lower case with an underscore for each space. Nothing is trimmed."""
-    # The first call of lower() builds Unicode tables, which takes every executor several seconds.
-    is_ascii = F.octet_length(name) == F.length(name)
-    lowered = F.when(is_ascii, F.translate(name, ascii_uppercase, ascii_lowercase))
-    return F.replace(lowered.otherwise(F.lower(name)), F.lit(" "), F.lit("_"))
+    return F.replace(lower_case(name), F.lit(" "), F.lit("_"))
 
 
 def record_id(number: Column) -> Column:

@@ -1,9 +1,10 @@
 """Changing the registry without reloading it: new compounds and revised records."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.druglikeness import VALIDATED
@@ -21,7 +22,8 @@ from assaymill.schemas import FIELDS, MEASURES, REGISTRY_RECORDS
 from assaymill.session import run_together
 from assaymill.sources.scratch import materialize
 
-_COMPARED_FIELDS = ("smiles", "target", *MEASURES)
+_SUBMITTED_FIELDS = ("smiles", "target", *MEASURES)
+_REVISED_FIELDS = ("name", *_SUBMITTED_FIELDS, "data_quality")
 # A submission gets its id and its quality mark only once it is accepted.
 _ON_SUBMISSIONS = replace(
     ENFORCED,
@@ -33,30 +35,39 @@ _ON_SUBMISSIONS = replace(
 def feed_diff(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Which compounds a full refresh from ``raw`` would add, change, keep or lose."""
     firsts = first_row_per_name(raw.where(F.isnotnull("name")), ["row_id"])
-    offers = non_finite_as_null(firsts.where(has_structure())).withColumnsRenamed(
-        {field: f"offered_{field}" for field in _COMPARED_FIELDS}
-    )
-    pairs = join_spreading_hot_keys(
-        non_finite_as_null(registry), offers, ["name"], "record_id", "full"
-    )
-    differences = [
-        F.when(~F.col(field).eqNullSafe(F.col(f"offered_{field}")), field)
-        for field in _COMPARED_FIELDS
-    ]
-    status = (
-        F.when(F.isnull("record_id"), "new")
-        .when(F.isnull("row_id"), "absent")
-        .when(F.col("differences") == "", "same")
-        .otherwise("changed")
-    )
-    is_matched = F.isnotnull("record_id") & F.isnotnull("row_id")
-    compared = pairs.withColumn("differences", F.when(is_matched, F.concat_ws(",", *differences)))
-    return compared.select(
-        "name",
-        "record_id",
-        "row_id",
-        status.alias("status"),
-        F.nullif("differences", F.lit("")).alias("changed_fields"),
+    offers = _as_offers(non_finite_as_null(firsts.where(has_structure())), _SUBMITTED_FIELDS)
+    records = non_finite_as_null(registry)
+    pairs = join_spreading_hot_keys(records, offers, ["name"], "record_id", "full")
+    unmatched = F.when(F.isnull("record_id"), "new").when(F.isnull("row_id"), "absent")
+    return _compare(pairs, _SUBMITTED_FIELDS, unmatched, ["name", "record_id", "row_id"])
+
+
+def revision_diff(revisions: DataFrame, registry: DataFrame) -> DataFrame:
+    """What the winning one of each record's ``revisions`` would add, change or keep."""
+    winners = _as_offers(_latest_versions(revised_records(revisions)), _REVISED_FIELDS)
+    pairs = winners.join(nan_as_null(registry), "record_id", "left")
+    unmatched = F.when(F.isnull("name"), "new")
+    return _compare(pairs, _REVISED_FIELDS, unmatched, ["record_id", "revision_id"])
+
+
+def _as_offers(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return rows.withColumnsRenamed({field: f"offered_{field}" for field in fields})
+
+
+def _compare(
+    pairs: DataFrame, fields: Sequence[str], unmatched: Column, kept: Sequence[str]
+) -> DataFrame:
+    """The ``status`` of each pair of record and offer, and which of its ``fields`` differ.
+
+    ``unmatched`` gives the status of a pair that lacks one side, and is null for the others.
+    """
+    differing = [F.when(F.expr(f"NOT ({field} <=> offered_{field})"), field) for field in fields]
+    listed = F.when(unmatched.isNull(), F.concat_ws(",", *differing))
+    verdict = F.when(F.col("listed") == "", "same").otherwise("changed")
+    return pairs.withColumn("listed", listed).select(
+        *kept,
+        F.coalesce(unmatched, verdict).alias("status"),
+        F.nullif("listed", F.lit("")).alias("changed_fields"),
     )
 
 

@@ -13,6 +13,7 @@ from assaymill.functions.druglikeness import (
     is_validated,
 )
 from assaymill.functions.numeric import add_up, all_present, indicator, percentage, round_to
+from assaymill.functions.text import spelling
 from assaymill.operators.columns import named, non_finite_as_null
 from assaymill.operators.dedupe import preselect_groups
 from assaymill.operators.histogram import Histogram, ask
@@ -86,15 +87,16 @@ def candidate_tradeoffs(compounds: DataFrame) -> DataFrame:
 def selectivity(raw: DataFrame) -> DataFrame:
     """For each name measured on several targets: its two best, and the gap in mean potency.
 
-    Cleaning keeps one row per name, so this can only be seen in the raw rows. Spark drops all but
-    a name's two best targets in every task before the window's shuffle.
+    Cleaning keeps one row per name, so this can only be seen in the raw rows. Targets that differ
+    only in case or outer spaces count as one, or a kinase would be its own rival. Spark drops all
+    but a name's two best targets in every task before the window's shuffle.
     """
     measured = non_finite_as_null(raw).where(all_present(["name", "target", "pic50"]))
     best_first = Window.partitionBy("name").orderBy(F.desc("potency"), "target")
     return (
         preselect_groups(measured, "name", varies("target"), "row_id")
-        .groupBy("name", "target")
-        .agg(round_to(F.avg("pic50"), 3).alias("potency"))
+        .groupBy("name", spelling(F.col("target")).alias("spelling"))
+        .agg(F.min(F.trim("target")).alias("target"), round_to(F.avg("pic50"), 3).alias("potency"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= 2)
         .groupBy("name")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from assaymill.functions.druglikeness import is_candidate, is_validated
 from assaymill.functions.numeric import round_to, student_t_p_value
+from assaymill.functions.text import spelling
 from assaymill.operators.columns import double_literal, melt, named, row_array
 from assaymill.operators.joins import Lookup
 from assaymill.operators.moments import correlation, slope, varies
@@ -47,6 +48,25 @@ def class_summary(compounds: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_symbols(records: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The kinases that ``records`` name and the catalogue lacks, with their number of compounds.
+
+    ``suggestion`` is a listed symbol that differs only in case or in the spaces around it.
+    """
+    spelled = spelling(F.col("symbol")).alias("spelling")
+    suggestions = catalogue.groupBy(spelled).agg(F.min("symbol").alias("suggestion"))
+    return (
+        records.groupBy("target")
+        .count()
+        .withColumn("symbol", F.explode(F.array_distinct(F.split("target", TARGET_SEPARATOR))))
+        .groupBy("symbol", spelled)
+        .agg(F.sum("count").alias("n_compounds"))
+        .join(catalogue, "symbol", "left_anti")
+        .join(suggestions, "spelling", "left")
+        .select("symbol", "n_compounds", "suggestion")
+    )
+
+
 def outliers_within_target(compounds: DataFrame) -> DataFrame:
     """The values of validated records that lie outside the fences of their own target."""
     records = compounds.where(is_validated())

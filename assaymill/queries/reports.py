@@ -113,6 +113,12 @@ def target_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.class_summary(compounds(spark, data_dir), catalogue)
 
 
+def unlisted_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinase symbols in use that the catalogue lacks, and which listed one may be meant."""
+    catalogue = read_table(spark, data_dir, "kinase_targets")
+    return targets.unlisted_symbols(registry(spark, data_dir), catalogue)
+
+
 def target_potency_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars and labels of the chart of mean potency by target."""
     return charts.target_potency_chart(reports.summarize(compounds(spark, data_dir)))

@@ -141,6 +141,14 @@ SELECT target_class, count(*) AS n_compounds,
     count(*) FILTER (lipinski_compliant = 1 AND pic50 > 8) AS n_candidates
 FROM hits GROUP BY target_class"""
 
+UNLISTED_TARGETS = """
+SELECT piece AS symbol, count(DISTINCT record_id) AS n_compounds,
+    (SELECT min(listed.symbol) FROM kinase_targets AS listed
+        WHERE lower(trim(listed.symbol, ' ')) = lower(trim(piece, ' '))) AS suggestion
+FROM (SELECT record_id, unnest(string_split(target, '/')) AS piece FROM compound_registry)
+WHERE piece NOT IN (SELECT symbol FROM kinase_targets)
+GROUP BY piece"""
+
 TARGET_POTENCY_CHART = f"""
 SELECT target, avg_pic50, CAST(round(CAST(avg_pic50 AS DECIMAL(38, 10)), 2) AS VARCHAR) AS bar_label
 FROM ({COMPOUND_SUMMARY})"""

@@ -94,8 +94,10 @@ FROM reach JOIN pairs ON pairs.name = reach.other
 GROUP BY reach.name"""
 
 TARGET_SELECTIVITY = f"""WITH means AS (
-    SELECT name, target, {rounded("avg(pic50)", 3)} AS potency FROM raw_compounds
-    WHERE name IS NOT NULL AND target IS NOT NULL AND isfinite(pic50) GROUP BY name, target)
+    SELECT name, min(trim(raw.target, ' ')) AS target, {rounded("avg(pic50)", 3)} AS potency
+    FROM raw_compounds AS raw
+    WHERE name IS NOT NULL AND raw.target IS NOT NULL AND isfinite(pic50)
+    GROUP BY name, lower(trim(raw.target, ' ')))
 SELECT name, target AS best_target, potency AS best_pic50, lead(target) OVER own AS next_target,
     {rounded("potency - lead(potency) OVER own", 3)} AS selectivity
 FROM means

@@ -56,6 +56,11 @@ def append_new_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.drop("load_timestamp", "revision_id", "revised_at")
 
 
+def revision_registry_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of a merge: the records that the revisions would add, and the fields changed."""
+    return changes.revision_diff(revisions(spark, data_dir), registry(spark, data_dir))
+
+
 def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after merging the revisions by record id; the latest valid one wins."""
     records = working_copy(spark, data_dir)

@@ -98,6 +98,19 @@ SELECT {WITHOUT_NAN} FROM (
     UNION ALL
     SELECT {_RECORD}, NULL FROM compound_registry ANTI JOIN winners USING (record_id))"""
 
+_CORRECTIONS = each(
+    "CASE WHEN merged.@ IS DISTINCT FROM stored.@ THEN '@' END",
+    ("name", "smiles", "target", *MEASURES, "data_quality"),
+)
+REVISION_REGISTRY_DIFF = f"""
+SELECT merged.record_id, revision_id,
+    CASE WHEN stored.record_id IS NULL THEN 'new'
+        WHEN coalesce({_CORRECTIONS}) IS NULL THEN 'same' ELSE 'changed' END AS status,
+    CASE WHEN status = 'changed' THEN concat_ws(',', {_CORRECTIONS}) END AS changed_fields
+FROM ({UPSERT_REVISIONS}) AS merged
+LEFT JOIN (SELECT {WITHOUT_NAN} FROM compound_registry) AS stored USING (record_id)
+WHERE revision_id IS NOT NULL"""
+
 MAINTAIN_COMPOUND_SUMMARY = summary(
     f"(SELECT *, {DERIVED_FIELDS} FROM (SELECT {ONLY_FINITE} FROM ({UPSERT_REVISIONS})))"
 )

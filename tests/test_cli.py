@@ -1,9 +1,12 @@
 """The command line, run in the tests' session."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
 from assaymill.cli import main
+from assaymill.queries.catalog import QUERIES
 from assaymill.sources.tables import table_location
 from tests.tables import HEADER, raw_row, record, revision, write_tables
 
@@ -76,3 +79,9 @@ def test_a_query_is_saved_whole(run, table, tmp_path):
 def test_a_missing_input_is_reported_in_one_line(run, tmp_path):
     complaint = run("refresh", tmp_path / "none", tmp_path, status=1)
     assert "assaymill:submittedfilesnotfound" in complaint
+
+
+def test_the_readme_lists_every_query_with_its_purpose():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__} |" in readme
