@@ -12,17 +12,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.operators.columns import constant_table, row_array
+from assaymill.operators.columns import row_array
 from assaymill.operators.joins import Lookup
-from assaymill.schemas import LONG, layout
 from assaymill.sources.scratch import materialize_and_measure
 
-# Once a graph has shrunk to this many links, another step would cost more than collecting them.
-_LAST_LINKS = 10_000
-_COMPONENTS = layout(node=LONG, component=LONG)
+# In a second step with the same hashes, all leaves of a star follow the choice of its centre.
+_STEPS_PER_SEED = 2
 
 
-def connected_components(edges: DataFrame, last_links: int = _LAST_LINKS) -> Lookup:
+def connected_components(edges: DataFrame) -> Lookup:
     """Map each ``node`` that is linked to another to its ``component``.
 
     ``edges`` has two bigint columns, the ends of a link. A component is named after one of its
@@ -31,10 +29,13 @@ def connected_components(edges: DataFrame, last_links: int = _LAST_LINKS) -> Loo
     steps: list[Lookup] = []
     while True:
         links, left = materialize_and_measure(_proper_links(edges), "links", n=F.count("*"))
-        if left["n"] <= last_links:
-            return reduce(_prepend_step, reversed(steps), _finish(links))
-        steps.append(_choose_representatives(links, seed=len(steps)))
+        if not left["n"]:
+            break
+        steps.append(_choose_representatives(links, seed=len(steps) // _STEPS_PER_SEED))
         edges = _contract(links, steps[-1])
+    if not steps:
+        return Lookup(links.toDF("node", "component"), 0)
+    return reduce(_prepend_step, reversed(steps))
 
 
 def _proper_links(edges: DataFrame) -> DataFrame:
@@ -59,22 +60,6 @@ def _contract(links: DataFrame, step: Lookup) -> DataFrame:
     return renamed.select("new_a", "new_b")
 
 
-def _finish(links: DataFrame) -> Lookup:
-    """Merge the ends of the last few links with a union-find."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for a, b in links.collect():
-        parents[root(b)] = root(a)
-    components = [(node, root(node)) for node in parents]
-    return Lookup.of(constant_table(links.sparkSession, _COMPONENTS, components))
-
-
 def _prepend_step(later: Lookup, earlier: Lookup) -> Lookup:
     """Follow each node's representative in ``earlier`` on through ``later``, if it got that far."""
 

@@ -130,15 +130,14 @@ def test_the_front_holds_exactly_the_unbeaten(any_scale):
     assert_same_rows(pareto_front(rows, ["grp"], "x", "y", "id"), unbeaten)
 
 
-@pytest.mark.parametrize("session, last_links", [("spark", 0), ("spark", 1000), ("at_scale", 20)])
-def test_components_follow_chains_stars_and_rings(request, session, last_links):
+def test_components_follow_chains_stars_and_rings(any_scale):
     chain, star, ring = range(300), range(1000, 1100), range(-5, 0)
     edges = [*zip(chain, chain[1:]), *((1050, leaf) for leaf in star), *zip(ring, [*ring[1:], -5])]
     edges += [(2000, 2001), (2001, 2000), (3000, 3000)]
 
-    rows = frame(request.getfixturevalue(session), "a long, b long", edges)
+    rows = frame(any_scale, "a long, b long", edges)
     components = defaultdict(list)
-    for node, component in tuples(connected_components(rows, last_links).rows):
+    for node, component in tuples(connected_components(rows).rows):
         components[component].append(node)
 
     expected = [list(ring), list(chain), list(star), [2000, 2001]]
