@@ -9,9 +9,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from assaymill.functions.numeric import add_up
-from assaymill.operators.columns import columns_of_type, constant_table
+from assaymill.operators.columns import constant_table
 from assaymill.schemas import INT, LONG, layout
 from assaymill.sources.scratch import materialize_and_measure
 
@@ -58,24 +59,26 @@ def join_spreading_hot_keys(
     spread_by: str,
     how: str = "inner",
     sample_from: DataFrame | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
     """A shuffle join that spreads the common keys of ``rows`` over many tasks.
 
     A small sample finds those keys, and only their lookup rows are copied. The sample decides where
     rows meet, never which. If ``rows`` are costly, ``sample_from`` is a cheaper source of the keys.
+    ``strategy`` is Spark's hint for the join, ``merge`` or ``shuffle_hash``.
     """
     key_hash = F.xxhash64(*keys, *map(F.isnull, keys))
     hot_keys = _find_hot_keys((rows if sample_from is None else sample_from).select(key_hash))
     rows, lookup = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     if not hot_keys:
-        return _merge_join(rows, lookup, keys, how)
+        return _shuffle_join(rows, lookup, keys, how, strategy)
 
     hot = F.broadcast(constant_table(rows.sparkSession, _HOT_KEYS, hot_keys))
     n_salts = F.coalesce("_n_salts", F.lit(1))
     own_salt, all_salts = F.pmod(F.hash(spread_by), n_salts), F.sequence(F.lit(0), n_salts - 1)
     salted = rows.join(hot, "_key_hash", "left").withColumn("_salt", own_salt).drop("_n_salts")
     copies = lookup.join(hot, "_key_hash", "left").withColumn("_salt", F.explode(all_salts))
-    joined = _merge_join(salted, copies, [*keys, "_salt"], how)
+    joined = _shuffle_join(salted, copies, [*keys, "_salt"], how, strategy)
     if how == "full":
         # A hot key has rows, so those of its copies that met none are not unmatched.
         joined = joined.where(F.isnull("_n_salts") | F.isnotnull(spread_by))
@@ -89,8 +92,21 @@ def fixed_row_bytes(lookup: DataFrame) -> int:
 
 def row_bytes(lookup: DataFrame) -> Column:
     """What each row of ``lookup`` takes in a broadcast, which holds text keys twice."""
-    texts = [F.nvl(F.octet_length(name), F.lit(0)) for name in columns_of_type(lookup, "string")]
-    return add_up([F.lit(0).cast("long"), *texts]) * 2 + fixed_row_bytes(lookup)
+    contents = [_content_bytes(F.col(field.name), field.dataType) for field in lookup.schema]
+    return add_up(contents) * 2 + fixed_row_bytes(lookup)
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What ``value`` takes beyond the 8 bytes of its slot."""
+    zero = F.lit(0).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.nvl(F.octet_length(value), zero)
+    if isinstance(kind, StructType):
+        return add_up([_content_bytes(value[field.name], field.dataType) + 8 for field in kind])
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, zero, lambda n, x: n + _content_bytes(x, kind.elementType) + 8)
+        return F.nvl(total, zero)
+    return zero
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
@@ -124,19 +140,22 @@ class Lookup:
         spread_by: str,
         how: str = "inner",
         sample_from: DataFrame | None = None,
+        strategy: str = "merge",
     ) -> DataFrame:
         """Join to ``rows``: by broadcast if small, else with :func:`join_spreading_hot_keys`."""
         if fits_broadcast(rows.sparkSession, self.n_bytes):
             return join_null_safe(rows, F.broadcast(self.rows), keys, how)
-        return join_spreading_hot_keys(rows, self.rows, keys, spread_by, how, sample_from)
+        return join_spreading_hot_keys(rows, self.rows, keys, spread_by, how, sample_from, strategy)
 
 
-def _merge_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _shuffle_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, strategy: str
+) -> DataFrame:
     """The hash leads the keys, because it sorts faster than texts with a common prefix.
 
     Without the hint, Spark might broadcast a large lookup whose files compress well.
     """
-    return join_null_safe(rows, lookup.hint("merge"), ["_key_hash", *keys], how).drop("_key_hash")
+    return join_null_safe(rows, lookup.hint(strategy), ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def _find_hot_keys(hashes: DataFrame) -> list[tuple[int, int]]:

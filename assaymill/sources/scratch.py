@@ -13,6 +13,7 @@ from assaymill.errors import AssaymillError
 from assaymill.sources.files import NewFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _ONE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _folders_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch", default=None)
@@ -36,16 +37,20 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty, shared folder that lasts until its scope or the Spark application ends."""
     folder = NewFolder(spark, child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}"))
+    _hand_to_scope(folder)
+    return folder.location
+
+
+def _hand_to_scope(folder: NewFolder) -> None:
     scope = _folders_in_scope.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return folder.location
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[NewFolder]]:
     """Remove the scratch folders made inside as soon as the block or decorated function ends.
 
     It is for work whose results are all written, such as a job or one batch of a stream.
@@ -53,13 +58,31 @@ def scratch_scope() -> Iterator[None]:
     folders: list[NewFolder] = []
     token = _folders_in_scope.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _folders_in_scope.reset(token)
         for folder in folders:
             folder.remove()
 
 
+@contextmanager
+def keeping_last_table(spark: SparkSession) -> Iterator[None]:
+    """For a chain of steps whose result is the last scratch table written: free all the rest.
+
+    The earlier tables go when the block ends. Shuffle files, which would wait for a garbage
+    collection, go once their step is written, so the chain needs the disk of its largest step.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with scratch_scope() as folders:
+            yield
+            result = folders.pop()
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    _hand_to_scope(result)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage by writing them to a scratch table.
 
