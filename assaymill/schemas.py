@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -23,6 +24,7 @@ CONTINUOUS_MEASURES = (*SCREENED_MEASURES, "tpsa")
 COUNT_MEASURES = ("hba", "hbd")
 MEASURES = (*CONTINUOUS_MEASURES, *COUNT_MEASURES)
 FIELDS = ("name", "smiles", *MEASURES, "target")
+RECORD_CONTENT = ("name", "smiles", "target", *MEASURES, "data_quality")
 OUTLIER_FLAGS = tuple(f"{measure}_outlier" for measure in SCREENED_MEASURES)
 
 
@@ -56,6 +58,10 @@ COMPOUND_REVISIONS = layout(
     layout(revision_id=LONG, revised_at=TIMESTAMP), _RECORD, data_quality=TEXT
 )
 KINASE_TARGETS = layout(symbol=TEXT, target_class=TEXT)
+KINASE_PANEL = layout(result_id=LONG, name=TEXT, target=TEXT, pic50=DOUBLE)
+LAB_READINGS = layout(
+    reading_id=LONG, batch_id=LONG, name=TEXT, **dict.fromkeys(SCREENED_MEASURES, DOUBLE)
+)
 
 RAW_OBJECTS = layout(
     file_id=LONG,
@@ -71,7 +77,20 @@ CLEANED_COMPOUNDS = layout(PARSED_FIELDS, **_DERIVED, record_id=TEXT, data_quali
 CLEANING_LOG = layout(step=TEXT, n=LONG, fill_value=DOUBLE)
 QUALITY_REPORT = layout(section=TEXT, item=TEXT, value=DOUBLE)
 WAREHOUSE_COMPOUNDS = layout(_RECORD, **_DERIVED, data_quality=TEXT, load_timestamp=TIMESTAMP)
+LOAD_OUTCOMES = layout(
+    WAREHOUSE_COMPOUNDS, cleaned_hba=DOUBLE, cleaned_hbd=DOUBLE, reason=TEXT, outcome=TEXT
+)
 REGISTRY_RECORDS = layout(COMPOUND_REGISTRY, revision_id=LONG, revised_at=TIMESTAMP)
+RECORD_HISTORY = layout(
+    record_id=TEXT,
+    version_no=LONG,
+    revision_id=LONG,
+    valid_from=TIMESTAMP,
+    valid_to=TIMESTAMP,
+    is_current=BooleanType(),
+    changed_fields=TEXT,
+    **{name: COMPOUND_REGISTRY[name].dataType for name in RECORD_CONTENT},
+)
 COMPOUND_SUMMARY = layout(
     target=TEXT,
     n_compounds=LONG,

@@ -1,4 +1,4 @@
-"""The five input tables, each stored as ``<name>.parquet`` (a file or a folder) in one folder."""
+"""The input tables, each stored as ``<name>.parquet`` (a file or a folder) in one folder."""
 
 import re
 
@@ -14,9 +14,13 @@ INPUT_TABLES = {
     "compound_registry": schemas.COMPOUND_REGISTRY,
     "compound_revisions": schemas.COMPOUND_REVISIONS,
     "kinase_targets": schemas.KINASE_TARGETS,
+    "kinase_panel": schemas.KINASE_PANEL,
+    "lab_readings": schemas.LAB_READINGS,
 }
 # A long backlog is worked off in batches, so that a stop loses the work of only one.
 _DEFAULT_BATCH = {"maxBytesPerTrigger": 2**39}
+# By default Spark ignores a file that is a week older than the newest, as a moved file may well be.
+_ANY_AGE = "365000d"
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -44,10 +48,13 @@ def stream_parquet(
     description: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow a Parquet file, or the files that arrive in a folder, as a stream."""
+    """Follow a Parquet file, or the files that arrive in a folder, as a stream.
+
+    A file counts however old it is, so the stream remembers the name of every file it has read.
+    """
     require(spark, location, description)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _DEFAULT_BATCH
-    reader = spark.readStream.schema(schema).options(**limit)
+    reader = spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **limit)
     # A file stream takes a single file only in the form of a pattern.
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", location))
 

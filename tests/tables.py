@@ -144,7 +144,7 @@ _ODD_FILES = [
 
 
 def odd_tables() -> dict[str, list[dict]]:
-    """All five tables, full of nulls, limits, ties, repeats, awkward text and far-apart ids."""
+    """All tables, full of nulls, limits, ties, repeats, awkward text and far-apart ids."""
     draw = random.Random(7)
 
     def sometimes(share: float, oddities: list, otherwise):
@@ -198,7 +198,11 @@ def odd_tables() -> dict[str, list[dict]]:
 
     files = [submitted_file(3 * place - 4, body) for place, body in enumerate(_ODD_FILES * 2)]
     classes = {"K1": "tyrosine", "K2": "tyrosine", "K3": "lipid", "K9": None, "K5": "unused"}
+    panel = [{"result_id": n, **fields()} for n in range(300)]
+    panel += [{"result_id": -n, **fields(), "name": f"C{n % 40} "} for n in range(1, 100)]
     return {
+        "kinase_panel": panel,
+        "lab_readings": [{"reading_id": n, "batch_id": n % 4, **fields()} for n in range(100)],
         "raw_compounds": raw,
         "raw_files": files[::-1],
         "compound_registry": registry,

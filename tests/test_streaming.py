@@ -1,6 +1,8 @@
 """Streams end at the same result whatever the order, the batches, the stops and the replays."""
 
+import os
 import random
+import time
 
 import pytest
 
@@ -14,7 +16,12 @@ from assaymill.streaming.arrivals import ArrivalScreening, FileIngestion
 from assaymill.streaming.dashboards import DailyQuality, Leaderboard, LiveSummary
 from assaymill.streaming.tables import FirstRows, RevisionFeed
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import odd_tables, write_part
+from tests.tables import odd_tables, raw_row, write_part
+
+
+def backdate(path):
+    """Make a file a year old, as moving it from an archive would leave it."""
+    os.utime(path, (time.time() - 365 * 86_400,) * 2)
 
 
 @pytest.fixture
@@ -22,7 +29,8 @@ def feed(spark, tmp_path):
     """Send an odd table to a job in three shuffled batches, and return the job.
 
     The job stops after the second batch without having noted that it finished it, as if it had
-    died just then. A new one takes over, and Spark gives it that batch again.
+    died just then. A new one takes over, and Spark gives it that batch again. The last file is far
+    older than the others.
     """
 
     def run(new_job, table):
@@ -33,6 +41,8 @@ def feed(spark, tmp_path):
         def deliver_and_run(*parts):
             for part in parts:
                 write_part(source / f"{part}.parquet", table, rows[part::3])
+                if part == 2:
+                    backdate(source / f"{part}.parquet")
             job = new_job(str(folder))
             job.catch_up(stream_parquet(spark, str(source), INPUT_TABLES[table], table, 1))
             return job
@@ -60,6 +70,20 @@ def test_kept_tables(spark, feed, odd_data, kind, table, sql):
     assert_matches_sql(job.read().toArrow(), sql, odd_data)
 
 
+def test_an_old_file_counts_under_the_default_batch_limit(spark, tmp_path):
+    source, table = tmp_path / "arrivals", "raw_compounds"
+
+    def catch_up():
+        stream = stream_parquet(spark, str(source), INPUT_TABLES[table], table)
+        return FirstRows(spark, str(tmp_path / "job")).catch_up(stream).select("row_id", "name")
+
+    write_part(source / "new.parquet", table, [raw_row(5, "x")])
+    assert_same_rows(catch_up(), [(5, "x")])
+    write_part(source / "old.parquet", table, [raw_row(1, "x"), raw_row(2, "y")])
+    backdate(source / "old.parquet")
+    assert_same_rows(catch_up(), [(1, "x"), (2, "y")])
+
+
 def test_files_and_their_faults_are_written_once(spark, feed, odd_data):
     job = feed(lambda folder: FileIngestion(spark, folder), "raw_files")
     assert_matches_sql(job.read().toArrow(), streams_sql.STREAM_INGEST_FILES, odd_data)
