@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.errors import AssaymillError
+from assaymill.functions.numeric import add_up
 
-# The clusters are settled when at most this share of the points would still move.
-SETTLED_SHARE = 0.015
 _MAX_STEPS = 500
 # The grid of the head start has six intervals per column; the outer two are unbounded.
 _GRID_INTERVAL = "floor(greatest(-3, least(2, {} / 0.7D)))"
@@ -36,21 +35,33 @@ class Clusters:
         )
 
 
-def k_means(points: DataFrame, columns: Sequence[str], first_division: Column, k: int) -> Clusters:
+def k_means(
+    points: DataFrame,
+    columns: Sequence[str],
+    first_division: Column,
+    k: int,
+    tolerance: float = 1e-4,
+    max_moving_share: float = 0.02,
+) -> Clusters:
     """Improve the ``first_division`` of the points, into at most ``k`` groups, until it settles.
 
+    It has settled when another step would lower the sum of squared distances by at most
+    ``tolerance`` of it, and would move no more than ``max_moving_share`` of the points.
     No cluster ends up empty; there are fewer than ``k`` only if there are fewer distinct points.
     """
     seeds = _head_start(points, columns, first_division)
     if not len(seeds):
         return Clusters(columns, seeds, seeds)
 
+    squares = points.agg(F.sum(add_up(F.col(name) ** 2 for name in columns))).first()[0]
     current, wanted = None, k
     for _ in range(_MAX_STEPS):
         before = _nearest(columns, current.seeds) if current else F.lit(0)
         moves, sizes, sums = _total_up(points, columns, before, _nearest(columns, seeds))
         old, new = moves.T
-        if current and sizes[old != new].sum() <= SETTLED_SHARE * sizes.sum():
+        cost, next_cost = (squares - _explained(groups, sizes, sums) for groups in (old, new))
+        few_move = sizes[old != new].sum() <= max_moving_share * sizes.sum()
+        if current and few_move and cost - next_cost <= tolerance * abs(cost):
             return current
         means = _means(new, sizes, sums)
         if len(means) < wanted:
@@ -95,6 +106,14 @@ def _means(groups: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarra
     return np.array([sums[chosen].sum(axis=0) / sizes[chosen].sum() for chosen in members])
 
 
+def _explained(groups: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> float:
+    """By how much the squared distances to the groups' means are less than those to the origin."""
+    members = [groups == group for group in np.unique(groups)]
+    return sum(
+        np.square(sums[chosen].sum(axis=0)).sum() / sizes[chosen].sum() for chosen in members
+    )
+
+
 def _squared_distances(columns: Sequence[str], centres: np.ndarray) -> Column:
     distances = [
         " + ".join(f"pow({column} - ({value!r}D), 2)" for column, value in zip(columns, centre))
