@@ -2,36 +2,41 @@
 
 A logistic regression on the physical properties and on the target's track record. The track record
 stands in for one indicator per target, so the model stays small however many targets there are.
+The regression has to rank held-out compounds clearly better than each single property does;
+otherwise the best property ranks them alone.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaymill.functions.druglikeness import is_highly_potent, is_validated
 from assaymill.functions.numeric import add_up
-from assaymill.operators.columns import named
 from assaymill.operators.joins import Lookup
 from assaymill.operators.quantiles import QUARTILES, column_quantiles
 from assaymill.plans.property_space import PHYSICAL_PROPERTIES
 from assaymill.session import run_together
-from assaymill.sources.scratch import materialize
 
 # A target's share of potent compounds starts from this many compounds' worth of the overall share.
 _PRIOR_WEIGHT = 5.0
 _N_FOLDS = 5
 _NO_FOLD = -1
-# Properties are clipped this many interquartile ranges from their median, so that sentinels and
-# wrong units cannot steer the fit. Rough quantiles are enough for that.
-_CLIP_DISTANCE = 3.0
-_CLIP_RANK_ERROR = 0.05
-_GRID_STEP = 0.5
-_PENALTY = 1e-3
+# The regression must gain this much area under the ROC curve, or the gain may be chance.
+_MIN_GAIN = 0.01
+_PENALTY = 1.0
+_NEWTON_STEPS = 25
+# Log odds beyond about this are damped, so that no probability is rounded to exactly 0 or 1.
+_SURE_LOG_ODDS = 5.0
+
 
+def score_high_potency(compounds: DataFrame, max_training_rows: int = 50_000) -> DataFrame:
+    """Learn from the validated, measured records and give every other record a ``probability``.
 
-def score_high_potency(compounds: DataFrame) -> DataFrame:
-    """Learn from the validated, measured records and give every other record a ``probability``."""
+    Medians and track records come from all those records. The few weights are fitted on at most
+    ``max_training_rows`` of them, chosen by a hash of their id.
+    """
     is_training = F.coalesce(is_validated() & F.isnotnull("pic50"), F.lit(False))
     fold = F.when(is_training, F.pmod(F.hash("record_id"), F.lit(_N_FOLDS))).otherwise(_NO_FOLD)
     records = compounds.withColumns({"is_high": is_highly_potent(), "fold": fold})
@@ -40,27 +45,32 @@ def score_high_potency(compounds: DataFrame) -> DataFrame:
     if share in (None, 0.0, 1.0):
         probability = F.lit(0.5 if share is None else share)
     else:
-        features, records = run_together(
+        properties, records = run_together(
             compounds.sparkSession,
             lambda: _property_features(records.where(is_training)),
             lambda: _with_track_record(records, share),
         )
-        probability = _fit(records.where(is_training), [*features, F.col("track_record")])
+        drawn = records.where(is_training).orderBy(F.xxhash64("record_id"), "record_id")
+        log_odds = _fit(drawn.limit(max_training_rows), properties)
+        probability = 1 / (1 + F.exp(-_SURE_LOG_ODDS * F.asinh(log_odds / _SURE_LOG_ODDS)))
     return records.where(~is_training).select(
         "record_id", "is_high", probability.alias("probability")
     )
 
 
 def _property_features(training: DataFrame) -> list[Column]:
-    """The properties that training knows: centred, scaled and clipped, with 0 for a gap."""
-    levels = (0.01, *QUARTILES, 0.99)
-    quantiles = column_quantiles(training, PHYSICAL_PROPERTIES, levels, _CLIP_RANK_ERROR)
+    """The properties that training knows, as damped distances from their median; 0 for a gap.
+
+    A logarithm keeps sentinels and wrong units from steering the fit, and keeps their order too.
+    """
+    quantiles = column_quantiles(training, PHYSICAL_PROPERTIES, (0.01, *QUARTILES, 0.99))
     features = []
     for name, (low, q1, median, q3, high) in quantiles.items():
         if median is not None:
             spread = (q3 - q1) or (high - low) or 1.0
-            distance = F.coalesce((F.col(name) - median) / spread, F.lit(0.0))
-            features.append(F.least(F.abs(distance), F.lit(_CLIP_DISTANCE)) * F.signum(distance))
+            distance = F.coalesce(F.col(name) - median, F.lit(0.0))
+            damped = F.log(F.abs(distance) + spread) - F.log(F.lit(spread))
+            features.append(F.signum(distance) * damped)
     return features
 
 
@@ -84,17 +94,42 @@ def _with_track_record(records: DataFrame, overall_share: float) -> DataFrame:
     return Lookup.of(odds).attach(records, ["target", "fold"], "record_id")
 
 
-def _fit(training: DataFrame, features: list[Column]) -> Column:
-    """Fit the regression and return its probability as a plain expression.
-
-    All examples are first counted on a grid of the features. The iterations then run over its
-    cells, weighted by those counts, so the records are scanned once and need no cache.
-    """
-    cell = {f"x{index}": F.rint(x / _GRID_STEP) * _GRID_STEP for index, x in enumerate(features)}
-    label = F.col("is_high").cast("double").alias("label")
-    counts = materialize(training.groupBy(label, *named(cell)).count(), "examples")
-    examples = counts.withColumn("features", array_to_vector(F.array(*cell)))
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-4, weightCol="count").fit(examples)
-    weights = model.coefficients.toArray().tolist()
-    margin = add_up(feature * weight for feature, weight in zip(features, weights))
-    return 1 / (1 + F.exp(-(margin + model.intercept)))
+def _fit(sample: DataFrame, properties: Sequence[Column]) -> Column:
+    """The log odds, as a plain expression, of the model that ranks the bounded ``sample`` best."""
+    features = [F.lit(1.0), F.col("track_record"), *properties]
+    examples = sample.select(F.array(F.col("is_high").cast("double"), "fold", *features))
+    table = np.array([values for (values,) in examples.collect()])
+    labels, folds, design = table[:, 0], table[:, 1], table[:, 2:]
+
+    held_out = np.zeros(len(labels))
+    for is_held in (folds == fold for fold in range(_N_FOLDS)):
+        held_out[is_held] = design[is_held] @ _regress(design[~is_held], labels[~is_held])
+    alone = {column: _auc(design[:, column], labels) - 0.5 for column in range(2, len(features))}
+    best = max(alone, key=lambda column: abs(alone[column]), default=None)
+    if best is None or _auc(held_out, labels) - 0.5 > abs(alone[best]) + _MIN_GAIN:
+        weights = _regress(design, labels).tolist()
+        return add_up(feature * weight for feature, weight in zip(features, weights))
+
+    intercept, slope = _regress(design[:, [0, best]], labels).tolist()
+    return intercept + features[best] * (abs(slope) if alone[best] > 0 else -abs(slope))
+
+
+def _regress(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weights of a ridge logistic regression, by Newton's method."""
+    weights = np.zeros(design.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chances = (1 + np.tanh(design @ weights / 2)) / 2
+        gradient = design.T @ (chances - labels) + _PENALTY * weights
+        curvature = (design.T * chances * (1 - chances)) @ design + _PENALTY * np.eye(len(weights))
+        step = np.linalg.solve(curvature, gradient)
+        weights -= step
+        if np.allclose(step, 0):
+            break
+    return weights
+
+
+def _auc(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The chance that a potent example outscores another, with ties counting half."""
+    others, potent = np.sort(scores[labels == 0]), scores[labels == 1]
+    beaten = others.searchsorted(potent, "left") + others.searchsorted(potent, "right")
+    return beaten.mean() / 2 / len(others) if len(others) and len(potent) else 0.5

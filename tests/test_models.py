@@ -193,6 +193,19 @@ def test_the_classifier_beats_every_single_property_on_held_out_rows(run, medium
         assert accuracy >= max(single, 1 - single), name
 
 
+@pytest.mark.parametrize(("heavy_share", "limit"), [(0.15, 1000), (0.0, 450)])
+def test_the_classifier_matches_a_property_that_decides_alone(run, registered, heavy_share, limit):
+    draw = np.random.default_rng(3)
+    is_heavy = draw.random(6000) < heavy_share
+    weights = np.where(is_heavy, draw.uniform(800, 1200, 6000), draw.normal(400, 50, 6000))
+    contents = [
+        {"mw": mw, "pic50": 9.0 if mw > limit else 6.0} | ({} if n % 3 else {"data_quality": None})
+        for n, mw in enumerate(weights.tolist())
+    ]
+    found = run(statistics.high_potency_classifier, registered(contents))
+    assert area_under_curve(found.probability, found.is_high) == 1
+
+
 def test_the_classifier_scores_odd_rows(run, odd_data):
     assert run(statistics.high_potency_classifier, odd_data).probability.between(0, 1).all()
 
