@@ -47,7 +47,7 @@ def analyse(records: DataFrame, output: str) -> Analysis:
         write_summary_and_chart,
         lambda: write("property_scatter_points", charts.scatter_points(compounds)),
         lambda: write("solubility_chart", charts.solubility_chart(compounds)),
-        lambda: write("top_candidates", reports.top_candidates(compounds)),
+        lambda: write("top_candidates", reports.top_candidates(records)),
         lambda: write("metrics", reports.headline_metrics(compounds)),
     )
     return Analysis(*summary_and_chart, *others)
@@ -70,7 +70,7 @@ def run_script(
     statements = split_script(script)
     if not statements:
         raise UsageError("the script holds no statement")
-    reports.offer_to_sql(reports.with_outlier_flags(reports.as_compounds(records)))
+    reports.offer_to_sql(reports.with_outlier_flags(reports.as_table(records)))
 
     def save(statement: Statement, result: DataFrame) -> DataFrame:
         # A statement such as CREATE TEMPORARY VIEW has no result to save.

@@ -1,44 +1,65 @@
 """The warehouse's views and standing reports.
 
 They are defined once, in the ``sql`` folder, so that analysts can run the same text by hand.
-``compounds`` is a table with the warehouse's columns; :func:`as_compounds` makes one.
+``compounds`` is a table with the warehouse's columns; :func:`as_compounds` makes one. The SQL
+guards against infinities itself, so :func:`as_table` is enough for it.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.functions.druglikeness import derived_fields, is_highly_potent, is_validated
+from assaymill.functions.druglikeness import (
+    CLASSIFICATIONS,
+    derived_fields,
+    is_highly_potent,
+    is_validated,
+)
 from assaymill.functions.numeric import indicator
-from assaymill.operators.columns import aggregate_to_rows, non_finite_as_null
-from assaymill.operators.outliers import flag_outliers
+from assaymill.operators.columns import aggregate_to_rows, named, non_finite_as_null
+from assaymill.operators.outliers import column_fences, outlier_flags
 from assaymill.operators.ranking import top_per_group
 from assaymill.plans.scripts import packaged_sql, split_script
 from assaymill.schemas import OUTLIER_FLAGS, SCREENED_MEASURES
 
 TABLE = "compounds"
+FINITE_VIEW = "finite_compounds"
 SUMMARY_VIEW = "compound_summary"
 RANKING_VIEW = "potency_ranking"
 STANDINGS_VIEW = "potency_standings"
 # In the order in which they can be created: the ranking builds on the standings.
-VIEWS = (SUMMARY_VIEW, STANDINGS_VIEW, RANKING_VIEW)
+VIEWS = (FINITE_VIEW, SUMMARY_VIEW, STANDINGS_VIEW, RANKING_VIEW)
 STANDING_REPORTS = packaged_sql("standing_reports")
 
 
-def as_compounds(records: DataFrame) -> DataFrame:
-    """Prepare stored records for analysis.
+def as_table(records: DataFrame) -> DataFrame:
+    """Give ``records`` the derived fields that they do not store, from their finite measures.
 
-    NaN and infinite measures become null, and the derived fields that the records do not store are
-    added. Those that a report does not use cost nothing.
+    The stored columns stay as they are. Fields that a report does not use cost nothing.
     """
     missing = {name: rule for name, rule in derived_fields().items() if name not in records.columns}
-    return non_finite_as_null(records).withColumns(missing)
+    return _add_from_finite(records, missing)
+
+
+def as_compounds(records: DataFrame) -> DataFrame:
+    """:func:`as_table`, with NaN and infinite measures as null and without a class."""
+    classes = {classes.column: classes.classify() for classes in CLASSIFICATIONS}
+    missing = {name: rule for name, rule in derived_fields().items() if name not in records.columns}
+    return non_finite_as_null(records).withColumns(missing | classes)
 
 
-def with_outlier_flags(compounds: DataFrame) -> DataFrame:
+def with_outlier_flags(records: DataFrame) -> DataFrame:
     """Add the outlier flags unless they are stored. Finding the fences takes a look at the data."""
-    if set(OUTLIER_FLAGS) <= set(compounds.columns):
-        return compounds
-    return flag_outliers(compounds, SCREENED_MEASURES)
+    if set(OUTLIER_FLAGS) <= set(records.columns):
+        return records
+    fences = column_fences(non_finite_as_null(records), SCREENED_MEASURES)
+    return _add_from_finite(records, outlier_flags(fences))
+
+
+def _add_from_finite(records: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    finite = non_finite_as_null(records.withColumn("_stored", F.struct("*")))
+    return finite.select("_stored.*", *named(columns))
 
 
 def view_definition(view: str, database: str | None = None) -> str:
@@ -96,8 +117,10 @@ def top_three_per_target(compounds: DataFrame) -> DataFrame:
     )
 
 
-def top_candidates(compounds: DataFrame) -> DataFrame:
+def top_candidates(records: DataFrame) -> DataFrame:
     """All compliant, highly potent compounds, validated or not, most potent first."""
+    # On the stored column the condition reaches the files. Infinity passes it, so it is repeated.
+    compounds = as_compounds(records.where(is_highly_potent()))
     return (
         compounds.where(is_highly_potent() & (F.col("lipinski_compliant") == 1))
         .orderBy(F.desc("pic50"), "record_id")

@@ -1,10 +1,15 @@
 -- Every validated compound with its potency rank in its target, and its distance from the target's
--- mean. Ties share a rank, and unknown potency ranks first.
+-- mean. Ties share a rank, and unknown potency ranks first. An infinite measure is unknown.
 --
 -- The figures are those of RANK() and AVG() OVER (PARTITION BY target), which would take a whole
 -- target through one task. Here they are worked out once per level, a target's distinct potency.
 WITH validated AS (
-    SELECT record_id, name, target, pic50, logp, logs, lipinski_compliant
+    SELECT
+        record_id, name, target,
+        if(abs(pic50) < double('inf'), pic50, NULL) AS pic50,
+        if(abs(logp) < double('inf'), logp, NULL) AS logp,
+        if(abs(logs) < double('inf'), logs, NULL) AS logs,
+        lipinski_compliant
     FROM {compounds}
     WHERE data_quality = 'validated'
 ),

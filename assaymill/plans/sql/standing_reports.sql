@@ -1,4 +1,5 @@
--- The standing reports. They read the table `compounds` and the view `potency_standings`.
+-- The standing reports. They read the table `compounds` through its views `finite_compounds` and
+-- `potency_standings`, in which an infinite measure is unknown.
 --
 -- A "report:" comment names the folder that a statement's result is saved in.
 -- Figures are rounded to 10 places first, so that the order of summation cannot tip a half.
@@ -6,38 +7,26 @@
 
 -- report: target_statistics
 -- How potent, lipophilic and heavy are the validated compounds of each target?
-WITH per_target AS (
-    SELECT
-        target,
-        count(*) AS n,
-        avg(pic50) AS mean,
-        stddev_samp(pic50) AS spread,
-        min(pic50) AS least,
-        max(pic50) AS most,
-        avg(logp) AS mean_logp,
-        avg(mw) AS mean_mw
-    FROM compounds
-    WHERE data_quality = 'validated'
-    GROUP BY target
-)
 SELECT
     target,
-    n AS n_compounds,
-    round(round(mean, 10), 3) AS avg_potency,
-    round(round(spread, 10), 3) AS std_potency,
-    round(round(least, 10), 3) AS min_potency,
-    round(round(most, 10), 3) AS max_potency,
-    round(round(mean_logp, 10), 3) AS avg_lipophilicity,
-    round(round(mean_mw, 10), 1) AS avg_mol_weight
-FROM per_target
+    count(*) AS n_compounds,
+    round(round(avg(pic50), 10), 3) AS avg_potency,
+    round(round(stddev_samp(pic50), 10), 3) AS std_potency,
+    round(round(min(pic50), 10), 3) AS min_potency,
+    round(round(max(pic50), 10), 3) AS max_potency,
+    round(round(avg(logp), 10), 3) AS avg_lipophilicity,
+    round(round(avg(mw), 10), 1) AS avg_mol_weight
+FROM finite_compounds
+WHERE data_quality = 'validated'
+GROUP BY target
 ORDER BY avg_potency DESC NULLS FIRST, target;
 
 -- report: druglike_candidates
 -- Which validated compounds are highly potent and break no Rule of Five limit?
 SELECT
     name, target, pic50, logp, logs, mw, tpsa, lipinski_violations, solubility_class, potency_class
-FROM compounds
-WHERE data_quality = 'validated' AND potency_class = 'High' AND lipinski_violations = 0
+FROM finite_compounds
+WHERE data_quality = 'validated' AND lipinski_compliant = 1 AND pic50 > 8 AND stored_pic50 > 8
 ORDER BY pic50 DESC, record_id;
 
 -- report: cross_target_comparison
@@ -55,7 +44,7 @@ SELECT
     round(round(avg(pic50), 10), 3) AS avg_potency,
     round(round(avg(mw), 10), 1) AS avg_mw,
     count_if(lipinski_compliant = 1) AS n_lipinski_pass
-FROM compounds
+FROM finite_compounds
 GROUP BY solubility_class
 ORDER BY avg_logp NULLS LAST, solubility_class;
 
@@ -67,8 +56,8 @@ SELECT
     if(logp_outlier = 1, 'YES', '') AS logp_flag,
     if(logs_outlier = 1, 'YES', '') AS logs_flag,
     if(mw_outlier = 1, 'YES', '') AS mw_flag
-FROM compounds
-WHERE greatest(pic50_outlier, logp_outlier, logs_outlier, mw_outlier) = 1
+FROM finite_compounds
+WHERE pic50_outlier = 1 OR logp_outlier = 1 OR logs_outlier = 1 OR mw_outlier = 1
 ORDER BY name, record_id;
 
 -- report: quality_metrics
@@ -78,10 +67,10 @@ WITH totals AS (
         count(*) AS `Total Compounds`,
         sum(if(data_quality = 'validated', 1, 0)) AS `Validated Records`,
         sum(lipinski_compliant) AS `Lipinski Compliant`,
-        sum(if(potency_class = 'High', 1, 0)) AS `High Potency (>8.0)`,
+        sum(if(pic50 > 8, 1, 0)) AS `High Potency (>8.0)`,
         sum(pic50_outlier + logp_outlier + logs_outlier + mw_outlier) AS `Outliers Flagged`,
         count(DISTINCT target) AS `Unique Targets`
-    FROM compounds
+    FROM finite_compounds
 )
 SELECT metric, string(total) AS value
 FROM totals

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.jobs.registry import Registry
-from assaymill.plans.reports import as_compounds
+from assaymill.plans.reports import as_compounds, as_table
 from assaymill.sources.scratch import scratch_folder
 from assaymill.sources.tables import read_table
 
@@ -28,6 +28,11 @@ def revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "compound_revisions")
 
 
+def compound_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered compounds as stored, with their derived fields."""
+    return as_table(registry(spark, data_dir))
+
+
 def compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered compounds with finite measures and their derived fields."""
     return as_compounds(registry(spark, data_dir))
