@@ -1,50 +1,86 @@
-"""Submissions that lie as plain CSV: one file, or all ``*.csv`` anywhere below a folder.
+"""Submissions that lie as plain CSV: one file, or every file anywhere below a folder.
 
 Files are numbered in the order of their paths, which thus decides which row of a name is the first.
-Spark passes over empty files and over names that start with a dot or an underscore.
+None is left out for its name or size; what is no CSV is quarantined when it is parsed.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assaymill.operators.columns import constant_table, stack_tables
 from assaymill.operators.joins import Lookup
 from assaymill.operators.numbering import sort_and_number
 from assaymill.plans.intake import with_layout
-from assaymill.schemas import RAW_FILES
-from assaymill.sources.files import require
-from assaymill.sources.scratch import materialize
+from assaymill.schemas import LONG, RAW_FILES, TEXT, layout
+from assaymill.sources.files import child, copy_file, count_files, qualified, require, walk
+from assaymill.sources.scratch import materialize, scratch_folder
 
 # More than a file's id and layout, which have a fixed size, take in a broadcast.
 _LAYOUT_BYTES = 256
+# The names of files and folders that Spark's readers take for hidden or unfinished.
+_HIDDEN = re.compile(r"\..*|_(?!(common_)?metadata)[^=]*|.*\._COPYING_", re.DOTALL)
+_PASSED_OVER = layout(original=TEXT, path=TEXT, modified=LONG)
 
 
 class CsvFolder:
-    """The CSV files that are at ``location`` now. Those that arrive later are left out."""
+    """The files that are at ``location`` now. Those that arrive later are left out.
+
+    In ``listing``, ``file_path`` is where a file's bytes are read, and null if it has none.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         require(spark, location, "submitted files")
         self._spark = spark
-        self._location = location
-        found = self._read("binaryFile").select(
-            "_metadata.file_path",
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-        self.listing, self._n_files = sort_and_number(found, ["file_path"], "file_id")
+        self._locations = [qualified(spark, location)]
+        found = self._readable_files()
+        if found.count() != count_files(spark, location):
+            passed_over = self._expose_passed_over()
+            both = self._readable_files().join(passed_over, "path", "full")
+            found = both.select(
+                F.coalesce("original", "path").alias("path"),
+                "file_path",
+                F.coalesce(F.timestamp_millis("modified"), "modified_at").alias("modified_at"),
+            )
+        named = found.withColumn("file_name", F.substring_index("path", "/", -1))
+        self.listing, self._n_files = sort_and_number(named, ["path"], "file_id")
+        self._empty_files = self.listing.where(F.isnull("file_path"))
 
     def whole_files(self) -> DataFrame:
         """One row (file_id, file_name, modified_at, body) per file. Each must fit in a task."""
         body = F.col("content").cast("string").alias("body")
         bodies = self._read("binaryFile").select("_metadata.file_path", body)
-        return bodies.join(self.listing, "file_path").select(RAW_FILES.names)
+        files = stack_tables(bodies.join(self.listing, "file_path"), self._empty_files)
+        return files.fillna({"body": ""}).select(RAW_FILES.names)
 
     def lines(self) -> DataFrame:
         """Every line (file_id, layout, line_no, line). Any number of tasks share a large file."""
-        lines = self._numbered_lines()
+        no_headers = self._empty_files.select("file_id", F.lit(1), F.lit(""))
+        lines = self._numbered_lines().union(no_headers)
         layouts = with_layout(lines.where(F.col("line_no") == 1), F.col("line"))
         stored = materialize(layouts.select("file_id", "layout"), "layouts")
         return Lookup(stored, self._n_files * _LAYOUT_BYTES).attach(lines, ["file_id"], "line_no")
 
+    def _readable_files(self) -> DataFrame:
+        modified = F.col("modificationTime").alias("modified_at")
+        return self._read("binaryFile").select("path", "_metadata.file_path", modified)
+
+    def _expose_passed_over(self) -> DataFrame:
+        """List the empty and hidden files, which Spark skips; it gets copies of the hidden ones."""
+        spark, (root,) = self._spark, self._locations
+        copies = qualified(spark, scratch_folder(spark, "hidden-files"))
+        self._locations.append(copies)
+        entries = []
+        for location, size, modified in walk(spark, root):
+            names = location.removeprefix(root).split("/")[1:] or location.split("/")[-1:]
+            if not size:
+                entries.append((location, None, modified))
+            elif any(map(_HIDDEN.fullmatch, names)):
+                entries.append((location, child(copies, str(len(entries))), modified))
+                copy_file(spark, *entries[-1][:2])
+        return constant_table(spark, _PASSED_OVER, entries)
+
     def _numbered_lines(self) -> DataFrame:
         """Lines are counted within the block that a task reads, and written to fix that count."""
         block = ["file_path", "file_block_start"]
@@ -66,5 +102,5 @@ class CsvFolder:
         return placed.select("file_id", (F.col("place") + F.col("offset")).alias("line_no"), "line")
 
     def _read(self, file_format: str, **options: str) -> DataFrame:
-        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV}")
-        return reader.load(self._location, file_format, **options)
+        reader = self._spark.read.options(recursiveFileLookup=True)
+        return reader.load(self._locations, file_format, **options)

@@ -33,7 +33,7 @@ def ingest(spark: SparkSession, raw_zone: str, output: str) -> Ingested:
 def ingest_csv_folder(spark: SparkSession, location: str, output: str) -> Ingested:
     """Parse CSV files of any size where they lie. ``output`` also gets the path of each file_id."""
     folder = CsvFolder(spark, location)
-    publish(folder.listing, child(output, "files"))
+    publish(folder.listing.drop("file_path"), child(output, "files"))
     return ingest_lines(folder.lines(), output)
 
 

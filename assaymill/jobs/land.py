@@ -14,7 +14,7 @@ def land(spark: SparkSession, source: str, raw_zone: str) -> DataFrame:
     """Store the submissions at ``source`` in the raw zone and return the zone's listing.
 
     ``source`` is a table with one row per file if its name ends in ``.parquet``, and otherwise a
-    CSV file or a folder of them.
+    file or a folder. Every file in the folder is landed, whatever its name or size.
     """
     if is_parquet(source):
         files = read_parquet(spark, source, RAW_FILES, "table of submitted files")

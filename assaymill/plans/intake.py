@@ -77,8 +77,9 @@ def with_layout(files: DataFrame, header: Column) -> DataFrame:
 def file_lines(files: DataFrame) -> DataFrame:
     """Every line (file_id, file_name, layout, line_no, line) of ``files``; the header is line 1.
 
-    Ordinary files are parsed where they are read. Only the lines of large ones are shuffled, so
-    that no task is left alone with a large share of the work.
+    Bodies are read once, and no task is left alone with a large file. If ``files`` state their
+    ``size_bytes``, as those of the raw zone do, Parquet tells the large ones from the others, which
+    are parsed where they lie. Otherwise that would take a second scan, so all lines are dealt out.
     """
 
     def lines_of(some_files: DataFrame) -> DataFrame:
@@ -90,8 +91,10 @@ def file_lines(files: DataFrame) -> DataFrame:
             .withColumn("line_no", F.col("line_no").cast("long") + 1)
         )
 
-    is_large = F.octet_length("body") > _LARGE_FILE_BYTES
     run = F.floor(F.col("line_no") / _LINES_PER_RUN)
+    if "size_bytes" not in files.columns:
+        return lines_of(files).repartition("file_id", run)
+    is_large = F.col("size_bytes") > _LARGE_FILE_BYTES
     dealt_out = lines_of(files.where(is_large)).repartition("file_id", run)
     return lines_of(files.where(~is_large)).unionByName(dealt_out)
 

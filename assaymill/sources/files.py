@@ -1,10 +1,21 @@
-"""Metadata operations on any file system that Spark is configured for. No data passes here."""
+"""Operations on whole files and folders, on any file system that Spark is configured for."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from assaymill.errors import MissingInputError
 
 
+class FileEntry(NamedTuple):
+    """A file with its size and its time in milliseconds since 1970."""
+
+    location: str
+    size: int
+    modified: int
+
+
 def child(folder: str, *names: str) -> str:
     """The location of ``names`` below ``folder``, which may be a path or a URI."""
     return "/".join([folder.rstrip("/"), *names])
@@ -47,6 +58,36 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files below ``folder``."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getFileCount()
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
+    """Every file below ``folder``, one at a time."""
+    file_system, path = _locate(spark, folder)
+    for status in file_system.listStatus(path):
+        location = status.getPath().toString()
+        if status.isDirectory():
+            yield from walk(spark, location)
+        else:
+            yield FileEntry(location, status.getLen(), status.getModificationTime())
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new location, leaving the source in place."""
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration()
+    )
+
+
+def create_folder(spark: SparkSession, location: str) -> None:
+    """Make sure that there is a folder at ``location``."""
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file. Having no content, it is either there or not, on any store."""
     file_system, path = _locate(spark, location)

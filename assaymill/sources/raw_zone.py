@@ -43,6 +43,6 @@ class RawZone:
         return self.objects().select("file_id", "object_key", "size_bytes")
 
     def files(self) -> DataFrame:
-        """The stored files in the form in which :meth:`store` takes them."""
+        """The stored files in the form in which :meth:`store` takes them, and their sizes."""
         body = F.col("content").cast("string").alias("body")
-        return self.objects().select("file_id", "file_name", "modified_at", body)
+        return self.objects().select("file_id", "file_name", "modified_at", body, "size_bytes")

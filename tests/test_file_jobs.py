@@ -14,7 +14,7 @@ from assaymill.queries.inputs import raw_files
 from assaymill.schemas import COMPOUND_REGISTRY, RAW_FILES
 from assaymill.sources.raw_zone import RawZone
 from assaymill.sources.tables import table_location
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, plan_of, tuples
 from tests.tables import HEADER, ODD_TEXTS, frame, record, submitted_file
 
 FIRST_FILE = f"""{HEADER}
@@ -40,7 +40,6 @@ def submissions(tmp_path):
     (folder / "a.csv").write_text(FIRST_FILE)
     (folder / "week 2" / "b.csv").write_text(SECOND_FILE)
     (folder / "week 2" / "c.CSV").write_bytes(b"name;smiles\r\nnot UTF-8: \xff")
-    (folder / "readme.txt").write_text("no submission")
     return folder
 
 
@@ -50,7 +49,8 @@ def test_landing_a_table_keeps_every_byte_and_can_be_repeated(spark, odd_data, t
 
     assert_same_rows(land(spark, source, str(tmp_path / "new")), listing)
     assert len({key for _, key, _ in listing}) == len(listing)
-    assert_same_rows(RawZone(spark, str(tmp_path / "new")).files(), raw_files(spark, odd_data))
+    stored = RawZone(spark, str(tmp_path / "new")).files().select(RAW_FILES.names)
+    assert_same_rows(stored, raw_files(spark, odd_data))
 
 
 def test_landing_a_folder_numbers_its_files_by_path(spark, submissions, tmp_path):
@@ -65,6 +65,35 @@ def test_landing_a_folder_numbers_its_files_by_path(spark, submissions, tmp_path
     )
 
 
+def test_no_file_of_a_folder_is_passed_over(spark, tmp_path):
+    line = f"{HEADER}\n{{}},CC,7,2,-3,400,80,6,1,K1"
+    named = [".dot.csv", "_b.csv", "_old/d.csv", "_x=1.csv", "a.csv", "c.Csv"]
+    bodies = {name: line.format(name) for name in named} | {"empty.csv": "", "notes.txt": "hello"}
+    (tmp_path / "sent in" / "_old").mkdir(parents=True)
+    for name, body in bodies.items():
+        (tmp_path / "sent in" / name).write_text(body)
+
+    listing = land(spark, str(tmp_path / "sent in"), str(tmp_path / "zone"))
+
+    keys = [f"raw/{n}/{name.split('/')[-1]}" for n, name in enumerate(bodies, 1)]
+    assert_same_rows(listing.drop("file_id"), zip(keys, map(len, bodies.values())))
+    for ingested in (
+        ingest(spark, str(tmp_path / "zone"), str(tmp_path / "landed")),
+        ingest_csv_folder(spark, str(tmp_path / "sent in"), str(tmp_path / "in place")),
+    ):
+        assert_same_rows(ingested.rows.select("file_id", "name"), enumerate(named, 1))
+        faults = ingested.quarantine.select("file_id", "reason")
+        assert_same_rows(faults, [(7, "no_header"), (8, "columns_missing")])
+
+
+def test_bodies_are_scanned_once(spark, odd_data, tmp_path):
+    assert plan_of(intake.file_lines(raw_files(spark, odd_data))).count("ReadSchema") == 1
+
+    land(spark, table_location(odd_data, "raw_files"), str(tmp_path))
+    plan = plan_of(intake.file_lines(RawZone(spark, str(tmp_path)).files()))
+    assert "LessThanOrEqual(size_bytes," in plan and "GreaterThan(size_bytes," in plan
+
+
 @pytest.mark.parametrize("job", [land, ingest, ingest_csv_folder, clean_files])
 def test_an_absent_input_is_named_and_nothing_is_written(spark, tmp_path, job):
     with pytest.raises(MissingInputError, match="not found at .*nowhere"):
@@ -127,10 +156,12 @@ def test_large_files_are_shared_between_tasks_and_keep_their_line_numbers(spark,
     session.conf.set("spark.sql.files.maxPartitionBytes", "100000")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     as_row = frame(session, RAW_FILES, [submitted_file(1, body)])
+    land(session, str(tmp_path / "large.csv"), str(tmp_path / "zone"))
 
     for ingested in (
         ingest_csv_folder(session, str(tmp_path / "large.csv"), str(tmp_path / "in place")),
         ingest_lines(intake.file_lines(as_row), str(tmp_path / "from a table")),
+        ingest(session, str(tmp_path / "zone"), str(tmp_path / "from the zone")),
     ):
         assert len(ingested.rows.inputFiles()) > 4
         found = ingested.rows.select("line_no", "name", "target")
