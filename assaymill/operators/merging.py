@@ -9,9 +9,8 @@ from assaymill.operators.joins import join_null_safe
 from assaymill.sources.files import size_in_bytes
 from assaymill.sources.versioned import NO_BATCH, VersionedTable
 
-# Pending changes are folded in when they reach this share of the table's size, or this number.
+# Pending changes are folded in when they reach this share of the table's size.
 _MAX_PENDING_SHARE = 0.5
-_MAX_PENDING_WRITES = 50
 
 
 @dataclass(frozen=True)
@@ -41,8 +40,8 @@ class MergeRule:
 class MergingTable:
     """A stored table that takes frequent changes.
 
-    Changes are written beside the table and merged when it is read. Now and then they are folded
-    in, so the table is not rewritten for every batch.
+    Changes are written beside the table and merged when it is read. Small ones are combined with
+    each other, and the table is rewritten only once they have grown to a fair share of it.
     """
 
     def __init__(self, versions: VersionedTable, rule: MergeRule) -> None:
@@ -64,12 +63,14 @@ class MergingTable:
         return written
 
     def fold_if_due(self) -> None:
-        """Rewrite the table with its pending changes applied, if they have become many."""
+        """Rewrite the table if its pending changes are large, or combine them if they are many."""
         spark = self.versions.spark
         sizes = [size_in_bytes(spark, commit.location) for commit in self.versions.commits()]
         table, pending = sum(sizes[:1]), sizes[1:]
-        if sum(pending) > _MAX_PENDING_SHARE * table or len(pending) >= _MAX_PENDING_WRITES:
+        if sum(pending) > _MAX_PENDING_SHARE * table:
             self.versions.replace(self.read())
+        else:
+            self.versions.compact_if_scattered(condense=self._rule.resolve)
 
 
 def append_once(table: VersionedTable, rows: DataFrame, identity: str) -> None:

@@ -6,7 +6,7 @@ A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assaymill.sources.files import NewFolder, child, list_names
+from assaymill.sources.files import NewFolder, child, list_names, size_in_bytes
 
 SNAPSHOT = "snapshot"
 ADDITION = "addition"
 NO_BATCH = -1
-_MAX_ADDITIONS = 200
+# A commit of the kind "from7" takes the place of the commits from version 7 on.
+_MERGED_FROM = "from"
+_MAX_ADDITIONS = 16
 
 
 class Commit(NamedTuple):
@@ -34,10 +36,13 @@ class Commit(NamedTuple):
 class VersionedTable:
     """The table in ``folder``. Before its first write it reads as empty."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, partition_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.schema = schema
         self._folder = folder
+        self._partition_by = partition_by
         self._markers = child(folder, "_commits")
         self._written: dict[int, list[NewFolder]] = {}
 
@@ -48,6 +53,9 @@ class VersionedTable:
             version, kind, batch_id, _ = name.split("_")
             if kind == SNAPSHOT:
                 current.clear()
+            elif kind != ADDITION:
+                first = int(kind.removeprefix(_MERGED_FROM))
+                current = [commit for commit in current if commit.version < first]
             current.append(Commit(int(version), kind, int(batch_id), child(self._folder, name)))
         return current
 
@@ -77,10 +85,26 @@ class VersionedTable:
         with self.staged(rows, ADDITION, batch_id) as written:
             return written
 
-    def compact_if_scattered(self, max_additions: int = _MAX_ADDITIONS) -> None:
-        """Rewrite the table as one snapshot if frequent additions have made it slow to open."""
-        if len(self.commits()) > max_additions:
-            self.replace(self.read())
+    def compact_if_scattered(
+        self,
+        max_additions: int = _MAX_ADDITIONS,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge the latest writes if frequent additions have made the table slow to open.
+
+        The merge stops at the first older write that is larger than all it has taken. So a row is
+        rewritten only a logarithmic number of times, and small batches leave a large table alone.
+        """
+        commits = self.commits()
+        if len(commits) <= max_additions:
+            return
+        sizes = [size_in_bytes(self.spark, commit.location) for commit in commits]
+        first = len(commits) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = condense(self.read(commits[first:]))
+        with self.staged(merged, f"{_MERGED_FROM}{commits[first].version}"):
+            return
 
     @contextmanager
     def staged(
@@ -94,7 +118,9 @@ class VersionedTable:
 
         data = NewFolder(self.spark, child(self._folder, name))
         try:
-            rows.select(self.schema.names).write.parquet(data.location, mode="append")
+            rows.select(self.schema.names).write.parquet(
+                data.location, "append", self._partition_by
+            )
             yield self._read_folders(data.location)
         except Exception:
             data.remove()
@@ -102,18 +128,18 @@ class VersionedTable:
         marker = NewFolder(self.spark, child(self._markers, name))
         self._written[version] = [marker, data]
 
-        if kind == SNAPSHOT and earlier:
-            self._remove_own_versions_before(earlier[0].version)
+        if kind != ADDITION:
+            self._remove_own_versions(kept={version, *(commit.version for commit in earlier)})
 
     def _read_folders(self, *locations: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*locations)
 
-    def _remove_own_versions_before(self, oldest_kept: int) -> None:
+    def _remove_own_versions(self, kept: set[int]) -> None:
         """Keep a long-running writer from filling the store.
 
         The state that has just been replaced stays for readers still at work on it, and so does
         everything that other runs wrote.
         """
-        for version in [version for version in self._written if version < oldest_kept]:
+        for version in sorted(self._written.keys() - kept):
             for folder in self._written.pop(version):
                 folder.remove()

@@ -15,9 +15,11 @@ from assaymill.errors import (
     VerificationError,
 )
 from assaymill.session import run_together
+from assaymill.operators.merging import MergeRule, MergingTable
 from assaymill.sources.published import publish, read_published
 from assaymill.sources.scratch import (
     CHECKPOINT_SETTING,
+    keeping_last_table,
     materialize,
     scratch_folder,
     scratch_scope,
@@ -76,6 +78,27 @@ def test_compacting_keeps_the_rows_and_the_latest_batch(spark, open_table):
     assert ids(open_table().read()) == [0, 0, 0] and open_table().has_batch(2)
 
 
+def test_sixty_tiny_batches_leave_a_large_table_unwritten(spark, open_table):
+    versions = open_table()
+    versions.replace(spark.range(200_000))
+    (base,) = versions.commits()
+    table = MergingTable(versions, MergeRule("id", lambda rows: rows.distinct()))
+
+    for batch_id in range(60):
+        table.merge(spark.range(199_999, 200_001 + batch_id, 1 + batch_id, 1), batch_id)
+
+    assert versions.commits()[0] == base and len(versions.commits()) <= 16
+    assert table.read().count() == 200_060 and versions.has_batch(59)
+
+
+def test_a_chain_of_steps_keeps_only_its_last_table(spark):
+    with scratch_scope():
+        with keeping_last_table(spark):
+            first, last = (local(scratch_folder(spark, label)) for label in ("first", "last"))
+        assert not first.exists() and last.exists()
+    assert not last.exists()
+
+
 def test_a_failed_write_or_check_leaves_the_table_as_it_was(spark, open_table):
     open_table().replace(spark.range(2))
     with pytest.raises(VerificationError), open_table().staged(spark.range(3)) as written:
