@@ -1,16 +1,19 @@
 """Cleaning: from raw rows or raw files to the cleaned zone.
 
 The zone holds the cleaned rows as Parquet (``compounds_parquet``) or CSV (``compounds_csv``), a
-``cleaning_log`` of what was removed, filled and flagged, and for files a ``quality_report`` and
+``cleaning_log`` of what was removed, filled and flagged, a ``quality_report``, and for files
 what was ``ingested``, quarantine included. Cleaning with estimates adds the ``estimates`` used.
 """
 
+import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assaymill.jobs.ingest import Ingested, ingest
+from assaymill.operators.columns import rows_from_json
 from assaymill.plans.cleaning import Cleaning, clean, has_structure
 from assaymill.schemas import CLEANED_COMPOUNDS, CLEANING_LOG, QUALITY_REPORT
 from assaymill.session import run_together
@@ -30,7 +33,7 @@ _REPORT_FOLDER = "quality_report"
 @scratch_scope()
 def clean_table(raw: DataFrame, cleaned_zone: str) -> DataFrame:
     """Clean typed rows, ordered by row_id, and return them as published in Parquet."""
-    return _publish_rows_and_log(clean(raw, ["row_id"]), cleaned_zone, "parquet")
+    return _publish(clean(raw, ["row_id"]), cleaned_zone, "parquet")
 
 
 @scratch_scope()
@@ -40,7 +43,7 @@ def clean_table_with_estimates(raw: DataFrame, cleaned_zone: str) -> DataFrame:
     estimates, _ = run_together(
         raw.sparkSession,
         lambda: publish(cleaning.statistics(), child(cleaned_zone, "estimates")),
-        lambda: _publish_rows_and_log(cleaning, cleaned_zone, "parquet"),
+        lambda: _publish(cleaning, cleaned_zone, "parquet"),
     )
     return estimates
 
@@ -53,13 +56,7 @@ def clean_files(spark: SparkSession, raw_zone: str, cleaned_zone: str) -> DataFr
 @scratch_scope()
 def clean_ingested(ingested: Ingested, cleaned_zone: str) -> DataFrame:
     """Clean parsed rows in the order of their files and lines, and return the published CSV."""
-    cleaning = clean(ingested.rows, ["file_id", "line_no"])
-    published, _ = run_together(
-        ingested.rows.sparkSession,
-        lambda: _publish_rows_and_log(cleaning, cleaned_zone, "csv"),
-        lambda: publish(cleaning.quality_report(), child(cleaned_zone, _REPORT_FOLDER)),
-    )
-    return published
+    return _publish(clean(ingested.rows, ["file_id", "line_no"]), cleaned_zone, "csv")
 
 
 def read_cleaned(spark: SparkSession, cleaned_zone: str, file_format: str) -> DataFrame:
@@ -74,14 +71,15 @@ def read_log(spark: SparkSession, cleaned_zone: str) -> DataFrame:
 
 
 def read_quality_report(spark: SparkSession, cleaned_zone: str) -> DataFrame:
-    """The quality report on the latest cleaning of files."""
+    """The quality report on the latest cleaning."""
     return read_published(spark, child(cleaned_zone, _REPORT_FOLDER), QUALITY_REPORT, "report")
 
 
 def keep_structures(raw: DataFrame) -> DataFrame:
-    """The rows that have a structure. How many have none is logged."""
-    n_rows, n_dropped = raw.agg(F.count("*"), F.count_if(~has_structure())).first()
-    logger.info("dropped %d of %d rows for a blank smiles", n_dropped, n_rows)
+    """The rows that have a structure. How many have none is counted if the log takes INFO."""
+    if logger.isEnabledFor(logging.INFO):
+        n_rows, n_dropped = raw.agg(F.count("*"), F.count_if(~has_structure())).first()
+        logger.info("dropped %d of %d rows for a blank smiles", n_dropped, n_rows)
     return raw.where(has_structure())
 
 
@@ -89,16 +87,21 @@ def _rows_folder(cleaned_zone: str, file_format: str) -> str:
     return child(cleaned_zone, f"compounds_{file_format}")
 
 
-def _publish_rows_and_log(cleaning: Cleaning, cleaned_zone: str, file_format: str) -> DataFrame:
-    published, _ = run_together(
-        cleaning.survivors.rows.sparkSession,
-        lambda: publish(cleaning.rows(), _rows_folder(cleaned_zone, file_format), file_format),
-        lambda: _publish_log(cleaning, cleaned_zone),
-    )
-    return published
+def _publish(cleaning: Cleaning, cleaned_zone: str, file_format: str) -> DataFrame:
+    """Write the rows, and then the log and the quality report that were taken on the way."""
+    spark = cleaning.survivors.rows.sparkSession
+    log, report = Observation(), Observation()
+    rows = cleaning.observed_rows(log, report)
+    published = publish(rows, _rows_folder(cleaned_zone, file_format), file_format)
 
+    def write(lines: Observation, schema: StructType, folder: str) -> None:
+        publish(rows_from_json(spark, schema, lines.get["lines"]), child(cleaned_zone, folder))
 
-def _publish_log(cleaning: Cleaning, cleaned_zone: str) -> None:
-    log = publish(cleaning.log(), child(cleaned_zone, _LOG_FOLDER))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("cleaning: %s", ", ".join(f"{row.step}={row.n}" for row in log.collect()))
+    run_together(
+        spark,
+        lambda: write(log, CLEANING_LOG, _LOG_FOLDER),
+        lambda: write(report, QUALITY_REPORT, _REPORT_FOLDER),
+    )
+    steps = json.loads(log.get["lines"])
+    logger.info("cleaning: %s", ", ".join(f"{step['step']}={step['n']}" for step in steps))
+    return published

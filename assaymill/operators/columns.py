@@ -56,8 +56,7 @@ def double_literal(value: float | None) -> Column:
 
 def constant_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A few ``rows`` as a table. Unlike ``createDataFrame``, this starts no Python workers."""
-    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
-    return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(schema)))
+    return rows_from_json(spark, schema, json.dumps([dict(zip(schema.names, row)) for row in rows]))
 
 
 def melt(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -90,6 +89,11 @@ def row_array(names: Sequence[str], rows: Iterable[Sequence[Column | str | float
     )
 
 
+def rows_from_json(spark: SparkSession, schema: StructType, text: str) -> DataFrame:
+    """The table that ``text`` holds as a JSON array of objects."""
+    return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(schema)))
+
+
 def aggregate_to_rows(
     rows: DataFrame, names: Sequence[str], report: Iterable[Sequence[Column | str | float]]
 ) -> DataFrame:
@@ -98,4 +102,9 @@ def aggregate_to_rows(
     It takes a single scan, where a union of one query per line would take a scan for each. Every
     line is present even if there are no rows.
     """
-    return rows.agg(row_array(names, report).alias("report")).select(F.inline("report"))
+    return aggregate_lines(rows, row_array(names, report))
+
+
+def aggregate_lines(rows: DataFrame, lines: Column) -> DataFrame:
+    """Evaluate an aggregate that gives an array of structs, and make a row of each."""
+    return rows.agg(lines.alias("lines")).select(F.inline("lines"))

@@ -16,14 +16,13 @@ from assaymill.operators.joins import join_spreading_hot_keys
 from assaymill.operators.merging import MergeRule
 from assaymill.operators.numbering import RowNumbers
 from assaymill.operators.quantiles import column_medians
-from assaymill.plans.cleaning import first_row_per_name, has_structure
+from assaymill.plans.cleaning import has_structure, surviving_places
 from assaymill.plans.loading import ENFORCED, with_whole_counts
-from assaymill.schemas import FIELDS, MEASURES, REGISTRY_RECORDS
+from assaymill.schemas import FIELDS, MEASURES, RECORD_CONTENT, REGISTRY_RECORDS
 from assaymill.session import run_together
 from assaymill.sources.scratch import materialize
 
 _SUBMITTED_FIELDS = ("smiles", "target", *MEASURES)
-_REVISED_FIELDS = ("name", *_SUBMITTED_FIELDS, "data_quality")
 # A submission gets its id and its quality mark only once it is accepted.
 _ON_SUBMISSIONS = replace(
     ENFORCED,
@@ -34,8 +33,9 @@ _ON_SUBMISSIONS = replace(
 
 def feed_diff(raw: DataFrame, registry: DataFrame) -> DataFrame:
     """Which compounds a full refresh from ``raw`` would add, change, keep or lose."""
-    firsts = first_row_per_name(raw.where(F.isnotnull("name")), ["row_id"])
-    offers = _as_offers(non_finite_as_null(firsts.where(has_structure())), _SUBMITTED_FIELDS)
+    named_rows = raw.where(F.isnotnull("name")).select("row_id", *FIELDS)
+    firsts = surviving_places(named_rows, ["row_id"]).attach(named_rows, "record_no")
+    offers = _as_offers(non_finite_as_null(firsts.drop("record_no")), _SUBMITTED_FIELDS)
     records = non_finite_as_null(registry)
     pairs = join_spreading_hot_keys(records, offers, ["name"], "record_id", "full")
     unmatched = F.when(F.isnull("record_id"), "new").when(F.isnull("row_id"), "absent")
@@ -44,10 +44,10 @@ def feed_diff(raw: DataFrame, registry: DataFrame) -> DataFrame:
 
 def revision_diff(revisions: DataFrame, registry: DataFrame) -> DataFrame:
     """What the winning one of each record's ``revisions`` would add, change or keep."""
-    winners = _as_offers(_latest_versions(revised_records(revisions)), _REVISED_FIELDS)
+    winners = _as_offers(_latest_versions(revised_records(revisions)), RECORD_CONTENT)
     pairs = winners.join(nan_as_null(registry), "record_id", "left")
     unmatched = F.when(F.isnull("name"), "new")
-    return _compare(pairs, _REVISED_FIELDS, unmatched, ["record_id", "revision_id"])
+    return _compare(pairs, RECORD_CONTENT, unmatched, ["record_id", "revision_id"])
 
 
 def _as_offers(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

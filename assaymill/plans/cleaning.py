@@ -10,18 +10,20 @@
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from assaymill.functions.druglikeness import VALIDATED, derived_fields
 from assaymill.functions.numeric import add_up
 from assaymill.functions.text import has_content, record_id
 from assaymill.operators.columns import (
+    aggregate_lines,
     aggregate_to_rows,
     double_literal,
     nan_as_null,
+    row_array,
     standardize_columns,
 )
 from assaymill.operators.dedupe import first_per_key
@@ -30,7 +32,7 @@ from assaymill.operators.impute import filled, gets_filled, plan_filling
 from assaymill.operators.numbering import RowNumbers
 from assaymill.operators.outliers import Fences, outlier_flags
 from assaymill.operators.quantiles import column_medians
-from assaymill.plans.profiles import Quartiles, quality_report
+from assaymill.plans.profiles import Quartiles, quality_lines
 from assaymill.schemas import CLEANED_COMPOUNDS, CLEANING_LOG, FIELDS, MEASURES, SCREENED_MEASURES
 from assaymill.sources.scratch import materialize
 
@@ -48,6 +50,12 @@ def first_row_per_name(raw: DataFrame, order: Sequence[str]) -> DataFrame:
     return first_per_key(rows, ["name"], order, n_removed=F.count("*") - 1)
 
 
+def surviving_places(raw: DataFrame, order: Sequence[str]) -> RowNumbers:
+    """Which rows the first two rules leave. Only names and places are shuffled to decide."""
+    places = raw.select(*order, "name", has_structure().alias("has_structure"))
+    return RowNumbers(first_per_key(places, ["name"], order), order, F.col("has_structure"))
+
+
 @dataclass(frozen=True)
 class Survivors:
     """The rows that the first two rules leave, and subqueries for how many there were before."""
@@ -60,23 +68,23 @@ class Survivors:
     def among(cls, raw: DataFrame, order: Sequence[str], fields: Sequence[str]) -> "Survivors":
         """Find the survivors, keeping their ``fields`` and giving them their ``record_no``.
 
-        Only names and places are shuffled to decide. The fields move once if the input is too
-        large for the decision to be broadcast, and otherwise not at all.
+        The fields move once if the input is too large for the decision to be broadcast, and
+        otherwise not at all.
         """
-        places = raw.select(*order, "name", has_structure().alias("has_structure"))
-        numbers = RowNumbers(first_per_key(places, ["name"], order), order, F.col("has_structure"))
+        numbers = surviving_places(raw, order)
         rows = numbers.attach(nan_as_null(raw.select(*order, *fields)), "record_no").drop(*order)
         if numbers.needs_shuffle:
             rows = materialize(rows, "survivors")
         return cls(rows, raw.agg(F.count("*")).scalar(), numbers.n_rows())
 
-    def log(self, medians: Medians, **further_counts: Column) -> DataFrame:
-        """One row (step, n, fill_value) for each count of rows, and for each measure filled."""
+    def log_lines(self, medians: Medians, **further_counts: Column) -> Column:
+        """An aggregate for a (step, n, fill_value) per count of rows and per measure filled."""
+        n_raw, n_names = self.rows.sparkSession.range(1).select(self.n_raw, self.n_names).first()
         n_left = F.count("*")
         counts = {
-            "raw_rows": self.n_raw,
-            "duplicates_removed": self.n_raw - self.n_names,
-            "blank_smiles_dropped": self.n_names - n_left,
+            "raw_rows": n_raw,
+            "duplicates_removed": n_raw - n_names,
+            "blank_smiles_dropped": n_names - n_left,
             "cleaned_rows": n_left,
             **further_counts,
         }
@@ -84,7 +92,7 @@ class Survivors:
         for measure, is_filled in gets_filled(medians).items():
             median = double_literal(medians[measure])
             steps.append((f"filled_{measure}", F.count_if(is_filled), median))
-        return aggregate_to_rows(self.rows, CLEANING_LOG.names, steps)
+        return row_array(CLEANING_LOG.names, steps)
 
 
 @dataclass(frozen=True)
@@ -111,14 +119,21 @@ class Cleaning:
             .select(CLEANED_COMPOUNDS.names)
         )
 
-    def log(self) -> DataFrame:
-        """The steps of :func:`cleaning_log`, and the number of outliers flagged."""
+    def observed_rows(self, log: Observation, report: Observation) -> DataFrame:
+        """:meth:`rows`, whose evaluation leaves the ``lines`` of the log and the report, in JSON.
+
+        The log has the steps of :func:`cleaning_log` and the number of outliers flagged.
+        """
         n_flagged = add_up(self._n_outliers().values())
-        return self.survivors.log(self.medians, outliers_flagged=n_flagged)
+        steps = self.survivors.log_lines(self.medians, outliers_flagged=n_flagged)
+        logged = self.survivors.rows.observe(log, F.to_json(steps).alias("lines"))
+        rows = replace(self, survivors=replace(self.survivors, rows=logged)).rows()
+        return rows.observe(report, F.to_json(quality_lines(rows, self.quartiles)).alias("lines"))
 
     def quality_report(self) -> DataFrame:
         """The quality report on :meth:`rows`, whose quartiles are already known."""
-        return quality_report(self.rows(), self.quartiles)
+        rows = self.rows()
+        return aggregate_lines(rows, quality_lines(rows, self.quartiles))
 
     def statistics(self) -> DataFrame:
         """Per screened measure: its gaps, the median and quartiles used, and its outliers."""
@@ -165,4 +180,5 @@ def clean(raw: DataFrame, order: Sequence[str], rank_error: float = 0.0) -> Clea
 def cleaning_log(raw: DataFrame, order: Sequence[str]) -> DataFrame:
     """What :func:`clean` would remove and fill, without moving any structure."""
     survivors = Survivors.among(raw, order, MEASURES)
-    return survivors.log(column_medians(survivors.rows, MEASURES))
+    medians = column_medians(survivors.rows, MEASURES)
+    return aggregate_lines(survivors.rows, survivors.log_lines(medians))

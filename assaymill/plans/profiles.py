@@ -40,8 +40,8 @@ def numeric_summary(compounds: DataFrame) -> DataFrame:
     return aggregate_to_rows(compounds, ("measure", *_STATISTICS.values()), lines)
 
 
-def quality_report(cleaned: DataFrame, quartiles: Quartiles) -> DataFrame:
-    """Totals, class sizes and the numeric summary as rows of section, item and value.
+def quality_lines(cleaned: DataFrame, quartiles: Quartiles) -> Column:
+    """An aggregate for totals, class sizes and the numeric summary as (section, item, value).
 
     Cleaning already knows the ``quartiles`` of the finite values, so this takes a single scan.
     """
@@ -57,7 +57,7 @@ def quality_report(cleaned: DataFrame, quartiles: Quartiles) -> DataFrame:
     lines = [("totals", item, value) for item, value in totals.items()] + _class_sizes()
     for measure, values in _describe(quartiles).items():
         lines += [(measure, item, value) for item, value in zip(_STATISTICS, values)]
-    return aggregate_to_rows(cleaned, QUALITY_REPORT.names, lines)
+    return row_array(QUALITY_REPORT.names, lines)
 
 
 def class_matrix(compounds: DataFrame) -> DataFrame:
