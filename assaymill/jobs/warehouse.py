@@ -7,29 +7,24 @@ catalog pointed at it, so readers never see a table that is half written or fail
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.errors import MissingInputError, UsageError, VerificationError
+from assaymill.functions.druglikeness import is_validated
 from assaymill.jobs.clean import read_cleaned
-from assaymill.plans import reports
-from assaymill.plans.loading import (
-    ENFORCED_ON_LOAD,
-    load_account,
-    unbalanced,
-    view_faults,
-    warehouse_rows,
-)
-from assaymill.schemas import CLEANED_COMPOUNDS, TEXT, WAREHOUSE_COMPOUNDS, layout
+from assaymill.operators.columns import non_finite_as_null
+from assaymill.plans import loading, reports
+from assaymill.schemas import LOAD_OUTCOMES, WAREHOUSE_COMPOUNDS
 from assaymill.session import run_together
-from assaymill.sources.files import child, qualified
+from assaymill.sources.files import child, create_folder, qualified
 from assaymill.sources.published import publish
+from assaymill.sources.scratch import scratch_scope
 from assaymill.sources.versioned import Commit, VersionedTable
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_DATABASE = "assaymill"
-_QUARANTINE = layout(CLEANED_COMPOUNDS, reason=TEXT)
 
 
 class Warehouse:
@@ -41,24 +36,20 @@ class Warehouse:
         self._spark = spark
         self._folder = qualified(spark, folder)
         self._database = database
-        self._versions = VersionedTable(
-            spark, child(self._folder, "compound_versions"), WAREHOUSE_COMPOUNDS
-        )
-        self._quarantine = VersionedTable(spark, child(self._folder, "quarantine"), _QUARANTINE)
+        self._loads = VersionedTable(spark, child(self._folder, "loads"), LOAD_OUTCOMES, "outcome")
 
     def load(self, cleaned_zone: str, file_format: str) -> DataFrame:
-        """Replace the table with the cleaned zone's rows, verify it, and return it.
+        """Replace the table with the cleaned zone's rows, once they are verified, and return it.
 
-        Rows that break a constraint go to the quarantine instead, with the reason.
+        Rows that break a constraint go to the quarantine instead, with the reason. Table and
+        quarantine are two partitions of one write, so the zone is read once and they commit as one.
         """
+        read = Observation()
         cleaned = read_cleaned(self._spark, cleaned_zone, file_format)
-        with (
-            self._quarantine.staged(ENFORCED_ON_LOAD.rejects(cleaned)) as refused,
-            self._versions.staged(warehouse_rows(cleaned)) as loaded,
-        ):
-            _audit(cleaned, loaded, refused)
+        counted = cleaned.observe(read, F.count("*").alias("n_rows"))
+        with self._loads.staged(loading.load_outcomes(counted)) as outcomes:
+            self._verify(outcomes, read.get["n_rows"])
         self.register()
-        self.verify_views()
         return self.table()
 
     def register(self) -> None:
@@ -67,14 +58,18 @@ class Warehouse:
         A session whose catalog does not outlive it calls this to find an earlier run's warehouse.
         """
         table = self._name(reports.TABLE)
-        location = _sql_text(self._latest_load().location)
+        loaded = child(self._latest_load().location, f"outcome={loading.LOADED}")
+        # A load without any valid row has written no such partition.
+        create_folder(self._spark, loaded)
+        location = _sql_text(loaded)
         # The database has a folder of its own, so that dropping it from the catalog costs no data.
         home = _sql_text(child(self._folder, "catalog"))
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self._database}` LOCATION {home}")
         if self._spark.catalog.tableExists(table):
             self._spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
         else:
-            columns = WAREHOUSE_COMPOUNDS.toDDL()
+            # The default belongs to the last column, load_timestamp.
+            columns = f"{WAREHOUSE_COMPOUNDS.toDDL()} DEFAULT current_timestamp()"
             self._spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
         for view in reports.VIEWS:
             definition = reports.view_definition(view, self._database)
@@ -86,32 +81,50 @@ class Warehouse:
 
     def stored_rows(self) -> DataFrame:
         """The table's rows, read from the folder without the help of a catalog."""
-        return self._versions.read([self._latest_load()])
+        return loading.loaded_rows(self._loads.read([self._latest_load()]))
 
     def quarantine(self) -> DataFrame:
         """The rows that the latest load refused."""
-        return self._quarantine.read()
+        return loading.refused_rows(self._loads.read())
 
     def top_three(self) -> DataFrame:
         """The ranking view's first three ranks."""
         return self.table(reports.RANKING_VIEW).where(F.col("potency_rank") <= 3)
 
-    def verify_views(self) -> None:
-        """Raise unless every target's summary and top three agree with the table."""
-        faults = view_faults(self.table(), self.table(reports.SUMMARY_VIEW), self.top_three())
-        _expect_none(faults, "the views disagree with the table")
-
     def account_for(self, raw: DataFrame) -> DataFrame:
         """Write and return where each target's ``raw`` rows went; raise if any are unexplained."""
+        summary = self.table(reports.SUMMARY_VIEW)
         account = publish(
-            load_account(raw, self.quarantine(), self.table(), self.table(reports.SUMMARY_VIEW)),
+            loading.load_account(raw, self.quarantine(), self.table(), summary),
             child(self._folder, "load_account"),
         )
-        _expect_none(unbalanced(account), "the load does not balance")
+        expect_none(loading.unbalanced(account), "the load does not balance")
         return account
 
+    @scratch_scope()
+    def _verify(self, outcomes: DataFrame, n_read: int) -> None:
+        """Raise unless each row was written once, ids are unique, and the views will be right."""
+        table = loading.loaded_rows(outcomes)
+
+        def check_views() -> None:
+            top_three = reports.most_potent(non_finite_as_null(table).where(is_validated()))
+            faults = loading.view_faults(table, reports.summarize(table), top_three)
+            expect_none(faults, "the views disagree with the table")
+
+        counts, *_ = run_together(
+            self._spark,
+            lambda: dict(outcomes.groupBy("outcome").count().collect()),
+            lambda: loading.ENFORCED_ON_LOAD.check_primary_key(table),
+            check_views,
+        )
+        n_loaded, n_refused = counts.get(loading.LOADED, 0), counts.get(loading.REFUSED, 0)
+        outcome = f"of {n_read} rows, {n_loaded} were loaded and {n_refused} quarantined"
+        if n_loaded + n_refused != n_read:
+            raise VerificationError(outcome)
+        logger.info(outcome)
+
     def _latest_load(self) -> Commit:
-        commits = self._versions.commits()
+        commits = self._loads.commits()
         if not commits:
             raise MissingInputError(f"no table has been loaded into {self._folder}")
         return commits[-1]
@@ -120,26 +133,12 @@ class Warehouse:
         return f"`{self._database}`.{name}"
 
 
-def _audit(cleaned: DataFrame, loaded: DataFrame, refused: DataFrame) -> None:
-    """Raise unless every cleaned row was written once, and the loaded ones have unique ids."""
-    n_cleaned, n_loaded, n_refused, _ = run_together(
-        cleaned.sparkSession,
-        cleaned.count,
-        loaded.count,
-        refused.count,
-        lambda: ENFORCED_ON_LOAD.check_primary_key(loaded),
-    )
-    outcome = f"of {n_cleaned} rows, {n_loaded} were loaded and {n_refused} quarantined"
-    if n_loaded + n_refused != n_cleaned:
-        raise VerificationError(outcome)
-    logger.info(outcome)
-
-
 def _sql_text(text: str) -> str:
     return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
 
 
-def _expect_none(faults: DataFrame, complaint: str) -> None:
+def expect_none(faults: DataFrame, complaint: str) -> None:
+    """Raise ``complaint`` with the first of ``faults``, if there is one."""
     fault = faults.first()
     if fault:
         raise VerificationError(f"{complaint}: {fault.asDict()}")

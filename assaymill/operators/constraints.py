@@ -34,8 +34,12 @@ class Constraints:
 
     def rejects(self, rows: DataFrame) -> DataFrame:
         """The rows that do not, with a ``reason`` such as ``name:not_null,target:too_long``."""
+        return rows.where(~self.are_met()).withColumn("reason", self.reason())
+
+    def reason(self) -> Column:
+        """The constraints that a row breaks, or the empty text."""
         reasons = [F.when(r.is_broken, f"{r.column}:{r.name}") for r in self._row_rules()]
-        return rows.where(~self.are_met()).withColumn("reason", F.concat_ws(",", *reasons))
+        return F.concat_ws(",", *reasons)
 
     def violations(self, rows: DataFrame, identity: str) -> DataFrame:
         """One row (identity, column_name, rule, primary key, observed) per rule that a row breaks.

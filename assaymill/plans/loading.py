@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.druglikeness import is_validated
+from assaymill.functions.numeric import finite
 from assaymill.operators.columns import stack_tables
 from assaymill.operators.constraints import Constraints
 from assaymill.operators.dedupe import first_per_key
 from assaymill.plans.cleaning import has_structure
-from assaymill.schemas import COUNT_MEASURES, WAREHOUSE_COMPOUNDS
+from assaymill.schemas import CLEANED_COMPOUNDS, COUNT_MEASURES, LOAD_OUTCOMES, WAREHOUSE_COMPOUNDS
+
+LOADED, REFUSED = "loaded", "refused"
 
 # The constraints of the compounds table on the text that comes from outside.
 DECLARED = Constraints(
@@ -34,13 +37,34 @@ def with_whole_counts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.round(name).try_cast("int") for name in COUNT_MEASURES})
 
 
-def warehouse_rows(cleaned: DataFrame) -> DataFrame:
-    """The cleaned rows that meet the constraints, in the table's types, stamped with the time."""
-    return (
-        with_whole_counts(cleaned.where(ENFORCED_ON_LOAD.are_met()))
-        .withColumn("load_timestamp", F.current_timestamp())
-        .select(WAREHOUSE_COMPOUNDS.names)
+def load_outcomes(cleaned: DataFrame) -> DataFrame:
+    """Every cleaned row in the table's types, stamped with the time, and its ``outcome``.
+
+    A row that breaks a constraint is refused; it keeps its unrounded counts and gets a ``reason``.
+    """
+    is_refused = ~ENFORCED_ON_LOAD.are_met()
+    details = {f"cleaned_{name}": F.col(name) for name in COUNT_MEASURES}
+    details["reason"] = ENFORCED_ON_LOAD.reason()
+    judged = cleaned.withColumns(
+        {
+            **{name: F.when(is_refused, value) for name, value in details.items()},
+            "outcome": F.when(is_refused, REFUSED).otherwise(LOADED),
+            "load_timestamp": F.current_timestamp(),
+        }
     )
+    return with_whole_counts(judged).select(LOAD_OUTCOMES.names)
+
+
+def loaded_rows(outcomes: DataFrame) -> DataFrame:
+    """The table's rows among :func:`load_outcomes`."""
+    return outcomes.where(F.col("outcome") == LOADED).select(WAREHOUSE_COMPOUNDS.names)
+
+
+def refused_rows(outcomes: DataFrame) -> DataFrame:
+    """The others, as cleaning left them, with the ``reason``."""
+    counts = {name: F.col(f"cleaned_{name}") for name in COUNT_MEASURES}
+    refused = outcomes.where(F.col("outcome") == REFUSED).withColumns(counts)
+    return refused.select(*CLEANED_COMPOUNDS.names, "reason")
 
 
 def load_account(
@@ -82,7 +106,7 @@ def view_faults(table: DataFrame, summary: DataFrame, top_three: DataFrame) -> D
     potency, and hold at least three compounds if it has that many.
     """
     # An unknown potency ranks first, and so does NaN in Spark's order.
-    potency = F.coalesce("pic50", F.lit(math.nan))
+    potency = F.coalesce(finite(F.col("pic50")), F.lit(math.nan))
     return _side_by_side(
         table.groupBy("target").agg(
             F.count("*").alias("n_loaded"),

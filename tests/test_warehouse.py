@@ -13,6 +13,7 @@ from assaymill.jobs.clean import clean_table, read_cleaned
 from assaymill.jobs.refresh import Refresh
 from assaymill.jobs.tables import open_table
 from assaymill.jobs.warehouse import Warehouse
+from assaymill.plans import reports
 from assaymill.plans.loading import view_faults
 from assaymill.plans.reports import SUMMARY_VIEW
 from assaymill.plans.scripts import split_script
@@ -57,7 +58,8 @@ def warehouse(spark, cleaned_zone, tmp_path_factory):
 def test_the_loaded_table_matches_its_sql(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     table = load_warehouse(spark, data_dir)
-    assert table.schema == WAREHOUSE_COMPOUNDS
+    assert table.schema.simpleString() == WAREHOUSE_COMPOUNDS.simpleString()
+    assert table.schema["load_timestamp"].metadata["CURRENT_DEFAULT"] == "current_timestamp()"
     rows = table.toArrow()
     assert rows["load_timestamp"].null_count == 0 and len(rows["load_timestamp"].unique()) <= 1
     sql = warehouse_sql.LOADED_ROWS_WITHOUT_TIMESTAMP
@@ -96,6 +98,17 @@ def test_a_load_that_fails_its_checks_changes_nothing(spark, warehouse, cleaned_
     assert_same_rows(warehouse.quarantine(), quarantine)
 
 
+def test_a_failed_check_of_the_views_leaves_the_old_load_live(warehouse, cleaned_zone, monkeypatch):
+    table, summarize = tuples(warehouse.table()), reports.summarize
+    monkeypatch.setattr(reports, "summarize", lambda rows: summarize(rows.where("name != 'b'")))
+
+    with pytest.raises(VerificationError, match="the views disagree"):
+        warehouse.load(cleaned_zone, "parquet")
+
+    assert_same_rows(warehouse.table(), table)
+    assert_same_rows(warehouse.stored_rows(), table)
+
+
 def test_a_raw_row_that_went_nowhere_fails_the_account(spark, warehouse):
     warehouse.account_for(frame(spark, RAW_COMPOUNDS, RAW_ROWS))
     with pytest.raises(VerificationError, match="does not balance"):
@@ -125,7 +138,7 @@ def test_a_refresh_that_dies_while_loading_is_resumed(spark, odd_data, tmp_path,
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Warehouse, "verify_views", die)
+        patch.setattr(Warehouse, "register", die)
         new_process().start()
     with pytest.raises(MissingInputError, match="stage load is not finished"):
         new_process().run_stage("analyse")
