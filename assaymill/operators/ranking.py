@@ -11,10 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaymill.operators.columns import stack_values
-from assaymill.operators.joins import Lookup
+from assaymill.functions.numeric import any_of
+from assaymill.operators.columns import named, stack_values
+from assaymill.operators.joins import (
+    Lookup,
+    fits_broadcast,
+    fixed_row_bytes,
+    join_spreading_hot_keys,
+)
 from assaymill.operators.running import accumulate, count_levels
 from assaymill.session import run_together
+from assaymill.sources.scratch import materialize_and_measure
 
 
 def with_ranks(
@@ -38,16 +45,32 @@ def with_ranks(
 def with_mean_ranks(rows: DataFrame, columns: Sequence[str], spread_by: str) -> DataFrame:
     """Add ``<column>_rank`` over all rows for each of the double ``columns``, which hold no NaN.
 
-    Tied rows share the mean of the places that they take.
+    Tied rows share the mean of the places that they take. ``spread_by`` must be unique. The columns
+    with few enough different values get their ranks by broadcast, and all others in one join.
     """
     levels = count_levels(stack_values(rows, columns), ["place"], "value")
     mean_place = F.col("n_higher") + (F.col("n_tied") + 1) / 2
-    ranks = Lookup.of(levels.select("place", "value", mean_place.alias("rank")))
-    ranked = rows
-    for place, column in enumerate(columns):
-        own = ranks.rows.where(F.col("place") == place).drop("place").toDF(column, f"{column}_rank")
-        ranked = Lookup(own, ranks.n_bytes).attach(ranked, [column], spread_by, sample_from=rows)
-    return ranked
+    is_own = {column: F.col("place") == place for place, column in enumerate(columns)}
+    ranks, n_levels = materialize_and_measure(
+        levels.select("place", "value", mean_place.alias("rank")),
+        "ranks",
+        **{column: F.count_if(condition) for column, condition in is_own.items()},
+    )
+    ranked, large = rows, []
+    for column in columns:
+        own = ranks.where(is_own[column]).drop("place").toDF(column, f"{column}_rank")
+        n_bytes = n_levels[column] * fixed_row_bytes(own)
+        if fits_broadcast(rows.sparkSession, n_bytes):
+            ranked = Lookup(own, n_bytes).attach(ranked, [column], spread_by)
+        else:
+            large.append(column)
+    if not large:
+        return ranked
+
+    values = stack_values(rows, columns, spread_by).where(any_of(map(is_own.get, large)))
+    joined = join_spreading_hot_keys(values, ranks, ["place", "value"], spread_by)
+    wide = {f"{column}_rank": F.max(F.when(is_own[column], F.col("rank"))) for column in large}
+    return ranked.join(joined.groupBy(spread_by).agg(*named(wide)), spread_by)
 
 
 def top_per_group(

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from assaymill.operators.joins import BROADCAST_SETTING
+from assaymill.operators.ranking import with_mean_ranks
 from assaymill.plans.cleaning import clean
 from assaymill.plans.reports import RANKING_VIEW, view_rows
 from assaymill.queries.catalog import QUERIES
@@ -90,6 +92,26 @@ def test_reports_of_many_lines_scan_once(spark, small_data, name):
     assert plan_of(QUERIES[name](spark, small_data)).count("ReadSchema") == 1
 
 
+@pytest.mark.parametrize("name", ["top_candidates", "druglike_candidates"])
+def test_the_potency_filter_reaches_the_scan(spark, small_data, name):
+    assert "GreaterThan(pic50,8.0)" in plan_of(QUERIES[name](spark, small_data))
+
+
+def test_small_rank_lookups_stay_broadcast_beside_large_ones(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "10000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    rows = session.range(1000).selectExpr("id", "id / 2 AS a", "id % 2 / 1 AS few", "-id / 2 AS b")
+
+    ranked = with_mean_ranks(rows, ["a", "few", "b"], "id")
+
+    joins = re.findall(r"^\(\d+\) (\w+Join)", plan_of(ranked), re.MULTILINE)
+    assert joins.count("BroadcastHashJoin") == 1 and len(joins) == 3
+    assert tuples(
+        ranked.where("id = 1").select("a_rank", "few_rank", "b_rank")
+    ) == [(999, 250.5, 2)]
+
+
 def test_cleaned_rows_are_not_shuffled_while_their_index_can_be_broadcast(spark, small_data):
     plan = plan_of(clean(raw_compounds(spark, small_data), ["row_id"]).rows())
     assert not re.findall(r"\bExchange\b|\bSort\b", plan)
