@@ -37,6 +37,16 @@ def spelling(text: Column) -> Column:
     return lower_case(F.trim(text))
 
 
+def compound_key(name: Column) -> Column:
+    """The :func:`spelling` of a name, with plain hyphens for non-breaking ones, in Unicode NFC."""
+    plain = F.replace(spelling(name), F.lit("\u2011"), F.lit("-"))
+    # Spark has no function for this, but ships the ICU library, which does.
+    composed = F.reflect(
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), plain, F.lit(False)
+    )
+    return F.when(F.octet_length(name) != F.length(name), composed).otherwise(plain)
+
+
 def standard_name(name: Column) -> Column:
     """A column name in lower case with an underscore for each space. Nothing is trimmed."""
     return F.replace(lower_case(name), F.lit(" "), F.lit("_"))

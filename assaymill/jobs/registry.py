@@ -8,8 +8,17 @@ from assaymill.operators.columns import nan_as_null
 from assaymill.operators.joins import Lookup
 from assaymill.operators.merging import MergingTable, append_once
 from assaymill.plans import changes, summary_totals
+from assaymill.plans.history import record_history
 from assaymill.plans.loading import ENFORCED
-from assaymill.schemas import COMPOUND_REVISIONS, LONG, REGISTRY_RECORDS, TEXT, TYPED_FIELDS, layout
+from assaymill.schemas import (
+    COMPOUND_REVISIONS,
+    LONG,
+    RECORD_HISTORY,
+    REGISTRY_RECORDS,
+    TEXT,
+    TYPED_FIELDS,
+    layout,
+)
 from assaymill.session import run_together
 from assaymill.sources.files import child
 from assaymill.sources.scratch import materialize, scratch_scope
@@ -91,6 +100,17 @@ class Registry:
         )
         return revised
 
+    @scratch_scope()
+    def write_history(self, revisions: DataFrame) -> DataFrame:
+        """Write and return all versions of the origin's records, given all ``revisions``."""
+        history = VersionedTable(self.spark, child(self.folder, "history"), RECORD_HISTORY)
+        written, _ = run_together(
+            self.spark,
+            lambda: history.replace(record_history(self._origin, revisions)),
+            lambda: self._quarantine(revisions),
+        )
+        return written
+
     def _quarantine(self, revisions: DataFrame) -> None:
         append_once(self.rejected_revisions, ENFORCED.rejects(revisions), "revision_id")
 

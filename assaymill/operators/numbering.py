@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaymill.operators.joins import fits_broadcast, fixed_row_bytes
@@ -13,6 +13,7 @@ from assaymill.sources.scratch import materialize
 # A block is a run of 2**6 consecutive keys, so a bigint has one bit for each of them.
 _BLOCK_BITS = 6
 _LAST_PLACE = 2**_BLOCK_BITS - 1
+_WINDOW_ROWS = 4000
 
 
 class Numbered(NamedTuple):
@@ -50,6 +51,21 @@ def sort_and_number(
     return Numbered(numbered, sum(size for _, _, size in ranges))
 
 
+def with_adjacent(rows: DataFrame, number: str, step: int, **values: Column) -> DataFrame:
+    """Add the ``values`` of the row before (``step`` -1) or after (1) by the gapless ``number``.
+
+    Windows run over short stretches of rows, and a row on the edge also visits the next stretch.
+    """
+    own, served = (F.floor((F.col(number) - shift) / _WINDOW_ROWS) for shift in (0, step))
+    in_stretch = Window.partitionBy("_stretch").orderBy(number)
+    return (
+        rows.withColumn("_stretch", F.explode(F.array_distinct(F.array(own, served))))
+        .withColumns({name: F.lead(value, step).over(in_stretch) for name, value in values.items()})
+        .where(F.col("_stretch") == own)
+        .drop("_stretch")
+    )
+
+
 class RowNumbers:
     """The numbers 1, 2, ... of the ``chosen`` among ``rows``, along their unique integer ``order``.
 

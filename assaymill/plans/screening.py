@@ -13,18 +13,21 @@ from assaymill.functions.druglikeness import (
     is_validated,
 )
 from assaymill.functions.numeric import add_up, all_present, indicator, percentage, round_to
-from assaymill.functions.text import spelling
+from assaymill.functions.text import has_content, spelling
 from assaymill.operators.columns import named, non_finite_as_null
-from assaymill.operators.dedupe import preselect_groups
 from assaymill.operators.histogram import Histogram, ask
-from assaymill.operators.joins import Lookup
-from assaymill.operators.moments import varies
+from assaymill.operators.key_set import KeySet
+from assaymill.operators.moments import standard_scores
+from assaymill.operators.neighbours import nearest_in_group
 from assaymill.operators.outliers import Fences, outlier_flags
 from assaymill.operators.ranking import pareto_front, with_ranks
 from assaymill.plans.cleaning import has_structure
+from assaymill.plans.property_space import PHYSICAL_PROPERTIES
+from assaymill.schemas import MEASURES
 from assaymill.sources.scratch import materialize
 
 _EFFICIENCY_PLACES = 6
+_DISTANCE_PLACES = 6
 
 
 def rule_breakdown(compounds: DataFrame) -> DataFrame:
@@ -84,40 +87,56 @@ def candidate_tradeoffs(compounds: DataFrame) -> DataFrame:
     return pareto_front(points, ["target"], "pic50", "logs", "record_id")
 
 
-def selectivity(raw: DataFrame) -> DataFrame:
-    """For each name measured on several targets: its two best, and the gap in mean potency.
+def compliant_alternatives(compounds: DataFrame, n: int = 3) -> DataFrame:
+    """For each highly potent violator, the ``n`` most similar drug-like candidates of its target.
 
-    Cleaning keeps one row per name, so this can only be seen in the raw rows. Targets that differ
-    only in case or outer spaces count as one, or a kinase would be its own rival. Spark drops all
-    but a name's two best targets in every task before the window's shuffle.
+    Only validated records with a target and all measures take part. Similarity is the Euclidean
+    distance in the six physical properties, each in units of its standard deviation.
     """
-    measured = non_finite_as_null(raw).where(all_present(["name", "target", "pic50"]))
-    best_first = Window.partitionBy("name").orderBy(F.desc("potency"), "target")
+    taken = compounds.where(is_validated() & all_present(["target", *MEASURES]))
+    _, scores = standard_scores(taken, PHYSICAL_PROPERTIES)
+    potent = taken.where(is_highly_potent()).withColumns(scores)
+    is_compliant = F.col("lipinski_compliant") == 1
+    nearest = nearest_in_group(
+        potent, "target", "record_id", PHYSICAL_PROPERTIES, is_compliant, n, _DISTANCE_PLACES
+    )
+    return nearest.withColumnsRenamed({"rank": "alternative_no", "neighbour": "alternative_id"})
+
+
+def selectivity(panel: DataFrame) -> DataFrame:
+    """For each compound tested on several kinases: its two best, and the gap in mean potency.
+
+    A result for ``A/B`` counts once for each of the two. Names and kinases that differ only in case
+    or outer spaces are one, and blank ones are none, so no kinase is ever its own rival. Spark
+    drops all but a compound's two best kinases in every task before the window's shuffle.
+    """
+    measured = non_finite_as_null(panel).where(has_content(F.col("name")) & F.isnotnull("pic50"))
+    symbols = F.transform(F.split(F.upper("target"), "/"), lambda piece: F.trim(piece))
+    best_first = Window.partitionBy("spelling").orderBy(F.desc("potency"), "kinase")
     return (
-        preselect_groups(measured, "name", varies("target"), "row_id")
-        .groupBy("name", spelling(F.col("target")).alias("spelling"))
-        .agg(F.min(F.trim("target")).alias("target"), round_to(F.avg("pic50"), 3).alias("potency"))
+        measured.withColumn("kinase", F.explode(F.array_distinct(symbols)))
+        .where(has_content(F.col("kinase")))
+        .groupBy(spelling(F.col("name")).alias("spelling"), "kinase")
+        .agg(F.min(F.trim("name")).alias("name"), round_to(F.avg("pic50"), 3).alias("potency"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= 2)
-        .groupBy("name")
+        .groupBy("spelling")
         .agg(
-            F.min_by("target", "place").alias("best_target"),
+            F.min_by("name", "place").alias("name"),
+            F.min_by("kinase", "place").alias("best_target"),
             F.max("potency").alias("best_pic50"),
-            F.max_by("target", "place").alias("next_target"),
+            F.max_by("kinase", "place").alias("next_target"),
             round_to(F.max("potency") - F.min("potency"), 3).alias("selectivity"),
         )
         .where(F.col("best_target") != F.col("next_target"))
+        .drop("spelling")
     )
 
 
 def arrival_alerts(
-    arrivals: DataFrame, registry: DataFrame, fences: Mapping[str, Fences]
+    arrivals: DataFrame, registered: KeySet, fences: Mapping[str, Fences]
 ) -> DataFrame:
-    """An alert for each arriving row that is outside ``fences`` or is an unregistered candidate.
-
-    The candidates' names are looked up in the registry, not the other way round, so a small batch
-    never makes the large registry shuffle.
-    """
+    """An alert for each arrival that is outside ``fences`` or is an unregistered candidate."""
     is_outlier = F.col("n_outliers") > 0
     rows = non_finite_as_null(arrivals.where(has_structure())).withColumn(
         "n_outliers", add_up(outlier_flags(fences).values())
@@ -125,10 +144,9 @@ def arrival_alerts(
     notable = rows.where(is_outlier | (is_candidate() & F.isnotnull("name")))
     notable = materialize(notable.select("row_id", "name", "target", "n_outliers"), "notable")
     candidates = notable.where(~is_outlier)
-    names = Lookup.of(candidates.select("name").distinct())
-    namesakes = names.attach(registry, ["name"], "record_id", "left_semi")
-    registered = Lookup.of(namesakes.select("name").distinct())
-    new_candidates = registered.attach(candidates, ["name"], "row_id", "left_anti")
+    new_candidates = registered.among(candidates).attach(
+        candidates, ["name"], "row_id", "left_anti"
+    )
 
     alert = F.when(is_outlier, "outlier").otherwise("new_candidate").alias("alert")
     alerted = notable.where(is_outlier).unionByName(new_candidates)

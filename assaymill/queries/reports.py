@@ -10,7 +10,7 @@ from assaymill.jobs.analyse import analyse, run_script
 from assaymill.jobs.tables import open_table
 from assaymill.plans import charts, profiles, reports, screening, targets
 from assaymill.plans.reports import standing_report, with_outlier_flags
-from assaymill.queries.inputs import compounds, registry
+from assaymill.queries.inputs import compound_table, compounds, registry
 from assaymill.sources.scratch import scratch_folder
 from assaymill.sources.tables import read_table, table_location
 
@@ -28,13 +28,13 @@ def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compound_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary view: compounds, mean properties and compliance per target, largest first."""
-    view = reports.read_view(compounds(spark, data_dir), reports.SUMMARY_VIEW)
+    view = reports.read_view(compound_table(spark, data_dir), reports.SUMMARY_VIEW)
     return view.orderBy(F.desc("n_compounds"), "target")
 
 
 def potency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking view: each validated compound's potency rank within its target."""
-    return reports.read_view(compounds(spark, data_dir), reports.RANKING_VIEW)
+    return reports.read_view(compound_table(spark, data_dir), reports.RANKING_VIEW)
 
 
 def top_three_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,37 +44,37 @@ def top_three_per_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Potency statistics, mean lipophilicity and mean weight of each target's validated rows."""
-    return standing_report(compounds(spark, data_dir), "target_statistics")
+    return standing_report(compound_table(spark, data_dir), "target_statistics")
 
 
 def druglike_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated compounds that are compliant and highly potent, most potent first."""
-    return standing_report(compounds(spark, data_dir), "druglike_candidates")
+    return standing_report(compound_table(spark, data_dir), "druglike_candidates")
 
 
 def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortlist of all compliant, highly potent compounds, validated or not."""
-    return reports.top_candidates(compounds(spark, data_dir))
+    return reports.top_candidates(registry(spark, data_dir))
 
 
 def cross_target_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validated compound's distance from its target's mean potency, and its rank there."""
-    return standing_report(compounds(spark, data_dir), "cross_target_comparison")
+    return standing_report(compound_table(spark, data_dir), "cross_target_comparison")
 
 
 def solubility_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lipophilicity, potency, weight and compliance by solubility class."""
-    return standing_report(compounds(spark, data_dir), "solubility_profile")
+    return standing_report(compound_table(spark, data_dir), "solubility_profile")
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compounds with an outlying screened measure, marking which."""
-    return standing_report(with_outlier_flags(compounds(spark, data_dir)), "outlier_report")
+    return standing_report(with_outlier_flags(compound_table(spark, data_dir)), "outlier_report")
 
 
 def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six headline quality figures as rows of metric and value."""
-    return standing_report(with_outlier_flags(compounds(spark, data_dir)), "quality_metrics")
+    return standing_report(with_outlier_flags(compound_table(spark, data_dir)), "quality_metrics")
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +107,11 @@ def candidate_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.candidate_tradeoffs(compounds(spark, data_dir))
 
 
+def compliant_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each highly potent violator, the three most similar candidates of its target."""
+    return screening.compliant_alternatives(compounds(spark, data_dir))
+
+
 def target_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated compounds by the classes of the kinases that they act on."""
     catalogue = read_table(spark, data_dir, "kinase_targets")

@@ -3,6 +3,7 @@
 from assaymill.queries.shared_sql import (
     CLASS_LABELS,
     COMPOUNDS,
+    MEASURES,
     OUTLIER_FLAGS,
     POTENCY_RANK,
     SCREENED,
@@ -169,3 +170,19 @@ PROPERTY_SCATTER_GRID = f"""
 SELECT panel, if(panel = 'mw', ceil(x / 25) * 25, ceil(x * 4) / 4) + 0 AS x_upper,
     ceil(pic50 * 4) / 4 + 0 AS pic50_upper, category, count(*) AS n_compounds
 FROM ({PROPERTY_SCATTER_POINTS}) GROUP BY ALL"""
+
+_SQUARED_DISTANCE = each("pow(violator.scaled_@ - candidate.scaled_@, 2)", MEASURES[1:], " + ")
+
+COMPLIANT_ALTERNATIVES = f"""WITH {COMPOUNDS}, potent AS (
+    SELECT *, {each("coalesce(@ / nullif(stddev_pop(@) OVER (), 0), 0) AS scaled_@", MEASURES[1:])}
+    FROM validated WHERE {each("@ IS NOT NULL", ("target", *MEASURES), " AND ")} QUALIFY pic50 > 8),
+pairs AS (
+    SELECT violator.record_id, target, candidate.record_id AS alternative_id,
+        {rounded(f"sqrt({_SQUARED_DISTANCE})", 6)} AS distance
+    FROM potent AS violator JOIN potent AS candidate USING (target)
+    WHERE violator.lipinski_compliant = 0 AND candidate.lipinski_compliant = 1)
+SELECT record_id, target, CAST(row_number() OVER nearest_first AS INTEGER) AS alternative_no,
+    alternative_id, distance
+FROM pairs
+WINDOW nearest_first AS (PARTITION BY record_id ORDER BY distance, alternative_id)
+QUALIFY alternative_no <= 3"""

@@ -45,7 +45,12 @@ def long_form(source: str, keys: str, measures: Iterable[str]) -> str:
     return each(branch, measures, " UNION ALL ")
 
 
-IS_BLANK = r"regexp_full_match(coalesce(smiles, ''), '[\pZ\t-\r\x1c-\x1f\x85]*')"
+def is_blank(text: str) -> str:
+    """Whether ``text`` is null, empty or only white space."""
+    return rf"regexp_full_match(coalesce({text}, ''), '[\pZ\t-\r\x1c-\x1f\x85]*')"
+
+
+IS_BLANK = is_blank("smiles")
 VIOLATIONS = each(
     "CAST(coalesce(@, false) AS INTEGER)", ("mw > 500", "logp > 5", "hba > 10", "hbd > 5"), " + "
 )

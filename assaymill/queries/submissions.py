@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.plans import deliveries, identity, measurements, screening
+from assaymill.jobs.consolidate import consolidate_submissions
+from assaymill.plans import deliveries, identity, instruments, measurements, screening
 from assaymill.queries.inputs import raw_compounds, raw_files
+from assaymill.sources.scratch import scratch_folder
+from assaymill.sources.tables import read_table
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +55,16 @@ def compound_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much each compound that was tested on several targets prefers its best one."""
-    return screening.selectivity(raw_compounds(spark, data_dir))
+    """By how much each compound that was tested on several kinases prefers its best one."""
+    return screening.selectivity(read_table(spark, data_dir, "kinase_panel"))
+
+
+def delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which deliveries of readings have a measure that is missing, in a wrong unit or drifting."""
+    return instruments.delivery_faults(read_table(spark, data_dir, "lab_readings"))
+
+
+def consolidate_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One consensus record per compound, from all its submissions under any spelling."""
+    raw = raw_compounds(spark, data_dir)
+    return consolidate_submissions(raw, scratch_folder(spark, "consensus")).records

@@ -9,6 +9,7 @@ from assaymill.queries.shared_sql import (
     RAW,
     SCREENED,
     each,
+    is_blank,
     quartiles,
     rounded,
 )
@@ -93,13 +94,32 @@ SELECT reach.name, min(row_id) AS group_id, arg_min(other, row_id) AS group_name
 FROM reach JOIN pairs ON pairs.name = reach.other
 GROUP BY reach.name"""
 
-TARGET_SELECTIVITY = f"""WITH means AS (
-    SELECT name, min(trim(raw.target, ' ')) AS target, {rounded("avg(pic50)", 3)} AS potency
-    FROM raw_compounds AS raw
-    WHERE name IS NOT NULL AND raw.target IS NOT NULL AND isfinite(pic50)
-    GROUP BY name, lower(trim(raw.target, ' ')))
-SELECT name, target AS best_target, potency AS best_pic50, lead(target) OVER own AS next_target,
-    {rounded("potency - lead(potency) OVER own", 3)} AS selectivity
+TARGET_SELECTIVITY = f"""WITH results AS (
+    SELECT DISTINCT result_id, trim(name, ' ') AS name, pic50,
+        trim(unnest(string_split(upper(target), '/')), ' ') AS kinase
+    FROM kinase_panel WHERE isfinite(pic50) AND NOT {is_blank("name")}),
+means AS (
+    SELECT lower(name) AS compound, kinase, min(name) AS label, {rounded("avg(pic50)", 3)} AS mean
+    FROM results WHERE NOT {is_blank("kinase")} GROUP BY ALL)
+SELECT label AS name, kinase AS best_target, mean AS best_pic50,
+    lead(kinase) OVER own AS next_target, {rounded("mean - lead(mean) OVER own", 3)} AS selectivity
 FROM means
-WINDOW own AS (PARTITION BY name ORDER BY potency DESC, target)
+WINDOW own AS (PARTITION BY compound ORDER BY mean DESC, kinase)
 QUALIFY row_number() OVER own = 1 AND next_target IS NOT NULL"""
+
+CONSOLIDATE_COMPOUNDS = f"""WITH named AS (
+    SELECT {ONLY_FINITE}, min(row_id) OVER (
+        PARTITION BY nfc_normalize(lower(replace(trim(name, ' '), chr(8209), '-')))) AS first_row_id
+    FROM raw_compounds WHERE NOT {is_blank("name")}),
+structures AS (
+    SELECT DISTINCT ON (first_row_id) first_row_id, smiles AS usual_smiles FROM named
+    WHERE NOT {IS_BLANK} GROUP BY 1, 2 ORDER BY count(*) DESC, min(row_id)),
+targets AS (
+    SELECT DISTINCT ON (first_row_id) first_row_id, target AS usual_target FROM named
+    WHERE target IS NOT NULL GROUP BY 1, 2 ORDER BY count(*) DESC, min(row_id))
+SELECT first_row_id, min_by(name, row_id) AS name, usual_smiles AS smiles,
+    median(pic50) FILTER (named.target IS NULL OR named.target = usual_target) AS pic50,
+    {each("median(CAST(@ AS DOUBLE)) AS @", MEASURES[1:])},
+    usual_target AS target, count(*) AS n_rows, count(DISTINCT name) AS n_spellings
+FROM named JOIN structures USING (first_row_id) LEFT JOIN targets USING (first_row_id)
+GROUP BY first_row_id, usual_smiles, usual_target"""

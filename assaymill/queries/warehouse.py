@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.jobs.clean import clean_table
+from assaymill.jobs.reconcile import reconcile
 from assaymill.jobs.refresh import Refresh
 from assaymill.jobs.registry import MaintainedSummary
 from assaymill.jobs.warehouse import Warehouse
@@ -26,6 +27,13 @@ def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(raw).account_for(raw)
 
 
+def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, load and report, and explain each difference between the first and last figures."""
+    cleaned_zone = scratch_folder(spark, "cleaned-zone")
+    warehouse = _loaded(raw_compounds(spark, data_dir), cleaned_zone)
+    return reconcile(cleaned_zone, warehouse, scratch_folder(spark, "reports"))
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go all the way from submitted files to reports, and return the new summary view."""
     refresh = Refresh(spark, *_refresh_locations(spark, data_dir))
@@ -68,6 +76,11 @@ def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.read().drop("load_timestamp", "revised_at")
 
 
+def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail: every version of every record, when it held and what it changed."""
+    return working_copy(spark, data_dir).write_history(revisions(spark, data_dir))
+
+
 def maintain_compound_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored per-target summary, adjusted for what the revisions change, move and add."""
     summary = MaintainedSummary(working_copy(spark, data_dir))
@@ -75,9 +88,9 @@ def maintain_compound_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
-def _loaded(raw: DataFrame) -> Warehouse:
+def _loaded(raw: DataFrame, cleaned_zone: str | None = None) -> Warehouse:
     spark = raw.sparkSession
-    cleaned_zone = scratch_folder(spark, "cleaned-zone")
+    cleaned_zone = cleaned_zone or scratch_folder(spark, "cleaned-zone")
     clean_table(raw, cleaned_zone)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), _scratch_database())
     warehouse.load(cleaned_zone, "parquet")

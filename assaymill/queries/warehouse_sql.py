@@ -114,3 +114,36 @@ WHERE revision_id IS NOT NULL"""
 MAINTAIN_COMPOUND_SUMMARY = summary(
     f"(SELECT *, {DERIVED_FIELDS} FROM (SELECT {ONLY_FINITE} FROM ({UPSERT_REVISIONS})))"
 )
+
+RECONCILE_REPORTS = f"""WITH {CLEANED_ROWS}, figures(figure) AS (VALUES
+    ('records'), ('lipinski_compliant'), ('outliers_flagged'), ('High'),
+    ('Insoluble'), ('Poorly Soluble'), ('Moderately Soluble'), ('Soluble')),
+parts AS (
+    SELECT {FITS_THE_TABLE} AS is_loaded,
+        unnest(['records', 'lipinski_compliant', 'outliers_flagged', potency_class,
+            solubility_class]) AS figure,
+        unnest([1, lipinski_compliant, {each("@_outlier", SCREENED, " + ")}, 1, 1]) AS n,
+        unnest([false, false, false, isinf(pic50), isinf(logs)]) AS is_infinite
+    FROM cleaned)
+SELECT figure, CAST(coalesce(COLUMNS('n_.*'), 0) AS BIGINT) AS '\\0' FROM figures LEFT JOIN (
+    SELECT figure, sum(n) AS n_cleaned, sum(n) FILTER (NOT is_loaded) AS n_quarantined,
+        sum(n) FILTER (is_loaded AND is_infinite) AS n_infinite,
+        sum(n) FILTER (is_loaded AND NOT is_infinite) AS n_reported
+    FROM parts GROUP BY figure) USING (figure)"""
+
+_CONTENT = ("name", "smiles", "target", *MEASURES, "data_quality")
+_CHANGED = each("CASE WHEN @ IS DISTINCT FROM lag(@) OVER in_order THEN '@' END", _CONTENT)
+_IN_ORDER = "in_order AS (PARTITION BY record_id ORDER BY revised_at NULLS FIRST, revision_id)"
+
+REGISTRY_HISTORY = f"""WITH entries AS (
+    SELECT {WITHOUT_NAN}, load_timestamp AS valid_from FROM compound_registry
+    UNION ALL BY NAME
+    SELECT DISTINCT {WITHOUT_NAN}, revised_at AS valid_from FROM compound_revisions
+    WHERE record_id IS NOT NULL AND {FITS_THE_TABLE} AND coalesce(length(data_quality), 0) <= 20),
+versions AS (
+    SELECT *, if(row_number() OVER in_order > 1, concat_ws(',', {_CHANGED}), NULL) AS changed_fields
+    FROM entries WINDOW {_IN_ORDER} QUALIFY changed_fields IS DISTINCT FROM '')
+SELECT record_id, row_number() OVER in_order AS version_no, revision_id, valid_from,
+    lead(valid_from) OVER in_order AS valid_to, lead(record_id) OVER in_order IS NULL AS is_current,
+    changed_fields, {each("@", _CONTENT)}
+FROM versions WINDOW {_IN_ORDER}"""

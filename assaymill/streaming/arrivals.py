@@ -5,10 +5,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from assaymill.jobs.ingest import Ingested
 from assaymill.operators.columns import non_finite_as_null
+from assaymill.operators.key_set import KeySet
 from assaymill.operators.outliers import column_fences
 from assaymill.plans import intake
 from assaymill.plans.screening import arrival_alerts
 from assaymill.schemas import INGEST_OUTCOMES, INT, LONG, SCREENED_MEASURES, TEXT, layout
+from assaymill.session import run_together
 from assaymill.sources.files import child
 from assaymill.sources.scratch import scratch_scope
 from assaymill.sources.tables import read_parquet
@@ -44,12 +46,16 @@ class ArrivalScreening(StreamingJob):
         self._alerts = VersionedTable(self.spark, child(folder, "alerts"), _ALERTS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        fences = column_fences(non_finite_as_null(self._registry), SCREENED_MEASURES)
+        fences, names = run_together(
+            self.spark,
+            lambda: column_fences(non_finite_as_null(self._registry), SCREENED_MEASURES),
+            lambda: KeySet.store(self._registry, "name", child(self.folder, "registered_names")),
+        )
 
         @scratch_scope()
         def screen(arrivals: DataFrame, batch_id: int) -> None:
             if not self._alerts.has_batch(batch_id):
-                self._alerts.append(arrival_alerts(arrivals, self._registry, fences), batch_id)
+                self._alerts.append(arrival_alerts(arrivals, names, fences), batch_id)
                 self._alerts.compact_if_scattered()
 
         return stream.writeStream.foreachBatch(screen)

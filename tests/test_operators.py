@@ -1,5 +1,6 @@
 """The general operators against plain Python."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -11,7 +12,9 @@ from assaymill.operators.columns import standardize_columns
 from assaymill.operators.components import connected_components
 from assaymill.operators.constraints import Constraints
 from assaymill.operators.dedupe import first_per_key, last_per_key, preselect_groups
-from assaymill.operators.numbering import RowNumbers, sort_and_number
+from assaymill.operators.key_set import KeySet
+from assaymill.operators.neighbours import nearest_in_group
+from assaymill.operators.numbering import RowNumbers, sort_and_number, with_adjacent
 from assaymill.operators.ranking import pareto_front, top_per_group, with_mean_ranks, with_ranks
 from assaymill.operators.sampling import sample_strata
 from assaymill.plans.cleaning import clean
@@ -144,6 +147,42 @@ def test_components_follow_chains_stars_and_rings(any_scale):
     assert sorted(map(sorted, components.values())) == expected
 
 
+def test_adjacent_rows_are_found_across_the_edges_of_windows(spark):
+    for step in (-1, 1):
+        paired = with_adjacent(spark.range(1, 9001), "id", step, other=F.col("id"))
+        expected = [(n, n + step if 1 <= n + step <= 9000 else None) for n in range(1, 9001)]
+        assert sorted(tuples(paired)) == expected
+
+
+def test_nearest_neighbours_are_those_of_a_full_search(any_scale):
+    noise = random.Random(4).gauss
+    sizes = {"large": 900, "just over a leaf": 34, "few": 4, "no points": 1}
+    rows = [
+        (f"{group} {n:03d}", group, n % 2 == 1, round(noise(0, 2), n % 3), round(noise(0, 9), 0))
+        for group, size in sizes.items()
+        for n in range(size)
+    ]
+    rows += [(f"copy {n:02d}", "large", n > 0, 0.0, 0.0) for n in range(60)]
+    expected = []
+    for key, group, _, *place in (row for row in rows if not row[2]):
+        points = (row for row in rows if row[2] and row[1] == group)
+        nearest = sorted((round(math.dist(place, point[3:]), 6), point[0]) for point in points)[:3]
+        expected += [(key, group, n, other, far) for n, (far, other) in enumerate(nearest, 1)]
+
+    table = frame(any_scale, "id string, grp string, stored boolean, x double, y double", rows)
+    assert_same_rows(
+        nearest_in_group(table, "grp", "id", ["x", "y"], F.col("stored"), 3, 6), expected
+    )
+
+
+def test_a_few_keys_are_looked_up_in_a_few_buckets(spark, tmp_path):
+    keys = KeySet.store(spark.range(1000), "id", str(tmp_path), bucket_rows=50)
+    asked = frame(spark, "id long", [(7,), (7,), (5000,)])
+    assert tuples(keys.among(asked).rows) == [(7,)]
+    assert keys.buckets_for(asked).count() < 150
+    assert keys.among(asked.limit(0)).rows.isEmpty()
+
+
 def test_a_sample_has_its_exact_size_however_the_rows_are_stored(spark):
     rows = spark.range(3000).withColumn("kind", F.expr("if(id < 40, 'few', 'many')"))
 
