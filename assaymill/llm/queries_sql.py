@@ -5,6 +5,16 @@ _PLAIN_WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
+
+def _places(size: int) -> str:
+    """Each ``word`` of ``docs`` with its ``start``, and up to ``size`` words from there on."""
+    return f"""
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING
+    ) AS following
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs)"""
+
+
 ARCHIVED_PAGES = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 firsts AS (SELECT *, min(page_id) OVER (PARTITION BY payload) AS first_id FROM payloads)
@@ -16,16 +26,15 @@ FROM firsts
 
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
-items AS (SELECT item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+items AS (SELECT item_id, {_PLAIN_WORDS} AS words FROM benchmark),
 windows AS (
-    SELECT item_id, size,
-           unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
+    SELECT item_id, least(len(words), 10) AS size,
+           unnest([words[i : i + 9] FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM items WHERE size > 0
 ),
 runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
-           unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM docs JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
+    SELECT doc_id, start, following[: size] AS phrase
+    FROM ({_places(10)}) JOIN (SELECT DISTINCT size FROM windows) ON size <= len(following)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit,
@@ -43,21 +52,17 @@ FROM docs LEFT JOIN hits USING (doc_id)
 
 REPEATED_WINDOWS = f"""
 WITH docs AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
-places AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
-           unnest([words[i : i + 12] FOR i IN range(1, len(words) + 1)]) AS phrase
-    FROM docs
-),
 marked AS (
-    SELECT *, len(phrase) = 13 AND min(doc_id) OVER (PARTITION BY phrase) < doc_id AS is_seen
-    FROM places
+    SELECT doc_id, start, word,
+           len(following) = 13 AND min(doc_id) OVER (PARTITION BY following) < doc_id AS is_seen
+    FROM ({_places(13)})
 ),
 kept AS (
-    SELECT doc_id, place, word FROM marked
-    QUALIFY NOT bool_or(is_seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING)
+    SELECT doc_id, start, word FROM marked
+    QUALIFY NOT bool_or(is_seen) OVER (PARTITION BY doc_id ORDER BY start ROWS 12 PRECEDING)
 )
 SELECT doc_id, n_words, n_words - count(word) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY start), '')) AS kept_sha256
 FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN kept USING (doc_id)
 GROUP BY doc_id, n_words
 """
