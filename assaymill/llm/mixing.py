@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from assaymill.llm.corpus import beside, one_per_id
 from assaymill.llm.expressions import SPACED_WORD, find_all
-from assaymill.operators.joins import Lookup, join_null_safe
+from assaymill.operators.joins import Lookup, join_null_safe, row_bytes
 from assaymill.operators.numbering import sort_and_number
 from assaymill.operators.running import accumulate
-from assaymill.sources.scratch import keeping_last_table, materialize
+from assaymill.sources.scratch import keeping_last_table, materialize, materialize_and_measure
 
 _SOURCE = ["source"]
 # A source is balanced once its expected words miss the target by no more than this share of it.
@@ -134,14 +134,18 @@ def _balance(histogram: DataFrame, sources: DataFrame, max_rate: int) -> Lookup:
     for step in count():
         is_usable = (newton > low) & (newton < high) & F.lit(step < _NEWTON_STEPS)
         moved = F.when(~is_open, tilt).when(is_usable, newton).otherwise((low + high) / 2)
-        state = Lookup.of(
+        stepped = (
             state.attach(histogram, _SOURCE, "size")
             .groupBy(columns)
             .agg((F.sum(words) - target).alias("excess"), curvature.alias("curvature"))
             .withColumns({"tilt": moved, "low": low, "high": high, "is_open": is_open})
             .select(*columns, "is_open")
         )
-        if state.rows.where("is_open").isEmpty():
+        stored, figures = materialize_and_measure(
+            stepped, "tilts", n_bytes=F.sum(row_bytes(stepped)), n_open=F.count_if("is_open")
+        )
+        state = Lookup(stored, figures["n_bytes"])
+        if not figures["n_open"]:
             return state
 
 
