@@ -114,8 +114,10 @@ def _climb(texts: DataFrame, levels: Iterator[_Level]) -> Iterator[tuple[_Level,
     rows, half = texts, 0
     for level in levels:
         n_routes = n_windows // _WINDOWS_PER_ROUTE + 1
+        # In a fixed order, a task that runs again merges the same windows as it did before.
         marks = Lookup.of(
-            rows.mapInArrow(
+            rows.sortWithinPartitions("doc_id")
+            .mapInArrow(
                 partial(_propose, level, half, n_routes),
                 "route long, names binary, docs binary, places binary",
             )
