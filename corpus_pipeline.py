@@ -18,6 +18,9 @@ from assaymill.llm.queries import SOURCE_WEIGHTS
 from assaymill.llm.suffix_dedup import remove_repeated_passages
 from assaymill.sources.scratch import keeping_last_table, materialize
 
+# Fifty words of prose, even short ones, take at least about this many bytes.
+MIN_PASSAGE_BYTES = 250
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier trained on ``labels`` rejects; none if there are no labels.
@@ -36,11 +39,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs twice, and bring ``n_chars`` up to date.
+    """Cut every passage of ``MIN_PASSAGE_BYTES`` that occurs twice, and update ``n_chars``.
 
     A document goes if only white space is left of it. Null and empty texts pass unchanged.
     """
-    kept = remove_repeated_passages(docs)
+    kept = remove_repeated_passages(docs, MIN_PASSAGE_BYTES)
     return kept.withColumn(
         "n_chars", F.length("text").cast("long")
     ) if "n_chars" in docs.columns else kept
