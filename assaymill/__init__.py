@@ -8,6 +8,8 @@ Each layer builds on the ones before it:
 * ``plans``: the rules of cleaning, reporting and modelling, from DataFrame to DataFrame.
 * ``jobs`` and ``streaming``: work that reads and writes locations.
 * ``queries``: every result as a function of a session and a folder of input tables.
+
+Beside them, the optional ``llm`` prepares text corpora. Nothing else imports it.
 """
 
 __version__ = "0.1.0"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.errors import AssaymillError, MissingInputError, UsageError
-from assaymill.jobs import analyse, clean, export, ingest, land
+from assaymill.jobs import analyse, clean, consolidate, export, ingest, land, reconcile
 from assaymill.jobs.refresh import Refresh
 from assaymill.jobs.registry import MaintainedSummary, Registry
 from assaymill.jobs.tables import open_table
@@ -101,6 +101,17 @@ def _sql(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return [analyse.run_script(open_table(spark, args.table), args.output, script)]
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Save the standing reports, and explain how they differ from the quality report."""
+    return [reconcile.reconcile(args.cleaned_zone, Warehouse(spark, args.warehouse), args.output)]
+
+
+def _consolidate(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Merge all submissions of each compound into one consensus record."""
+    raw = _read(spark, args.source, "raw_compounds")
+    return [consolidate.consolidate_submissions(raw, args.output).records]
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Land, clean, load and analyse in one run."""
     refresh = Refresh(spark, args.source, args.root, args.database)
@@ -125,6 +136,12 @@ def _upsert(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     return [table.read()]
 
 
+def _history(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """Write every version that the records of the registry take on through the revisions."""
+    revisions = _read(spark, args.source, "compound_revisions")
+    return [_working_copy(spark, args).write_history(revisions)]
+
+
 def _stream(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Keep a table current from the Parquet files that arrive in a folder."""
     _, table = _STREAMS[args.job]
@@ -189,6 +206,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--database", default=DEFAULT_DATABASE)
 
     add(_analyse, table=_TABLE, output="the folder to write to")
+    add(
+        _reconcile,
+        cleaned_zone="the zone that was loaded",
+        warehouse="the warehouse's folder",
+        output="the folder for the reports",
+    )
+    add(_consolidate, source="typed rows as Parquet", output="the folder for the results")
+    add(_history, source="all revisions as Parquet", registry=_REGISTRY, folder="where to write")
     add(_export, table=_TABLE, output="the folder to write to")
 
     command = add(_sql, table=_TABLE, output="the folder to write to")

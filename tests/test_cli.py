@@ -49,6 +49,13 @@ def test_the_four_steps_one_by_one(run, tmp_path):
     saved = run("sql", "cli.compounds", output, "--script", tmp_path / "own.sql")
     assert "|1|statement_1|1|name|" in saved
     assert "|MOL_0002|b|" in run("export", warehouse, output)
+    assert "|records|2|0|0|2|" in run("reconcile", cleaned, warehouse, output)
+
+
+def test_consensus_and_history(run, table, tmp_path):
+    assert "|1|new|CCO|9.0|" in run("consolidate", table("raw_compounds"), tmp_path / "consensus")
+    sources = table("compound_revisions"), table("compound_registry")
+    assert "|target,pic50|" in run("history", *sources, tmp_path / "copy")
 
 
 def test_typed_rows_are_cleaned_with_estimates(run, table, tmp_path):
