@@ -174,16 +174,16 @@ def _repeated_ranges(texts: DataFrame, cut: _Cut, sharding: Sharding) -> DataFra
         ),
         "variants",
     )
-    whole = variants.where(F.col("copies") > 1).select("variant", F.lit(0), "length")
-    found = whole.union(_shared_between_variants(texts, variants, cut, sharding))
-    found = Lookup.of(found.toDF("variant", "from", "to"))
-
-    # The copies that one row stands for follow each other window by window.
-    further = (F.col("copies") - 1) * (F.col("length") - cut.window + 1)
-    start = F.col("start")
-    return found.attach(pieces, ["variant"], "id").select(
-        "id", (start + F.col("from")).alias("start"), (start + F.col("to") + further).alias("stop")
+    singles = variants.where(F.col("copies") == 1)
+    start, length = F.col("start"), F.col("length")
+    windows = _shared_between_variants(texts, variants, cut, sharding).toDF("variant", "from", "to")
+    in_singles = singles.join(windows.hint("merge"), "variant").select(
+        "id", (start + F.col("from")).alias("start"), (start + F.col("to")).alias("stop")
     )
+    # A piece with copies is repeated whole. Those that one row stands for follow window by window.
+    copied = Lookup.of(singles.select("variant")).attach(pieces, ["variant"], "id", "left_anti")
+    stop = start + length + (F.col("copies") - 1) * (length - cut.window + 1)
+    return in_singles.union(copied.select("id", start, stop))
 
 
 def _shared_between_variants(
@@ -244,7 +244,7 @@ def _choose_anchors(data: np.ndarray, cut: _Cut) -> tuple[np.ndarray, ...]:
         while step := min(reach, cut.places - reach):
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
         chosen = (least & low_bits).view(np.int64)
-        changes = np.flatnonzero(np.diff(chosen, prepend=current - base))
+        changes = np.flatnonzero(np.diff(chosen, prepend=current - base) != 0)
         found.append((base + changes, base + chosen[changes], hashes[chosen[changes]]))
         current = base + chosen[-1]
     return tuple(map(np.concatenate, zip(*found)))
