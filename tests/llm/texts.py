@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text, language and URL here is made up."""
 
 import random
+import re
 from collections.abc import Iterable, Mapping
 
 import duckdb
@@ -58,7 +59,7 @@ def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """``result`` has the columns and rows that DuckDB gives on the tables in ``data_dir``."""
     spark = result.sparkSession
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
+        for name in set(re.findall(r"FROM (documents|benchmark|pages)\b", sql)):
             connection.register(name, spark.read.parquet(f"{data_dir}/{name}.parquet").toArrow())
         expected = connection.sql(sql).to_arrow_table()
     found = result.toArrow()
