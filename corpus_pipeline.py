@@ -44,9 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes if only white space is left of it. Null and empty texts pass unchanged.
     """
     kept = remove_repeated_passages(docs, MIN_PASSAGE_BYTES)
-    return kept.withColumn(
-        "n_chars", F.length("text").cast("long")
-    ) if "n_chars" in docs.columns else kept
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
