@@ -12,6 +12,7 @@ those that share such a bucket are verified on their full sets. Candidate pairs
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.llm.arrays import run_bounds
 from assaymill.llm.classes import smallest_linked_id
 from assaymill.llm.corpus import identified_texts, one_per_id, without
 from assaymill.llm.minhash import choose_banding, ngram_sets, sketches
@@ -241,13 +243,12 @@ def _incidence(grams: pa.ListArray) -> Iterator[np.ndarray]:
     names = grams.flatten().dictionary_encode().indices.to_numpy()
     is_common = np.bincount(names) > 1
     kept = np.flatnonzero(is_common[names])
-    rows, columns = grams.value_parent_indices().to_numpy()[kept], is_common.cumsum()[
-        names[kept]
-    ] - 1
-    for first in range(0, is_common.sum(), _COLUMNS):
-        inside = (columns >= first) & (columns < first + _COLUMNS)
-        matrix = np.zeros((len(grams), min(_COLUMNS, is_common.sum() - first)), np.float32)
-        matrix[rows[inside], columns[inside] - first] = 1
+    kept = kept[names[kept].argsort()]
+    rows = grams.value_parent_indices().to_numpy()[kept]
+    slices, columns = np.divmod(is_common.cumsum()[names[kept]] - 1, _COLUMNS)
+    for start, stop in pairwise(run_bounds(slices)):
+        matrix = np.zeros((len(grams), columns[stop - 1] + 1), np.float32)
+        matrix[rows[start:stop], columns[start:stop]] = 1
         yield matrix
 
 
@@ -255,9 +256,8 @@ def _summarise(table: pa.Table, threshold: float) -> pa.Table:
     table = table.sort_by("doc_id")
     tile, copies = _compare(table), table["copies"].to_numpy()
     left, right = np.nonzero(tile.jaccard >= threshold)
-    ones, others = np.r_[tile.left[left], tile.right[right]], np.r_[
-        tile.right[right], tile.left[left]
-    ]
+    ends = tile.left[left], tile.right[right]
+    ones, others = np.concatenate(ends), np.concatenate(ends[::-1])
     n_links = np.bincount(ones, copies[others], len(table)).astype(np.int64)
 
     # Each row adopts the least row that a neighbour knows, until all neighbours agree.
