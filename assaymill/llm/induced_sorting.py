@@ -12,7 +12,7 @@ Arrays in External Memory" (2013). A suffix is *rising* if it is smaller than th
 
 The text is never accessed at random: a tuple carries the symbols before its suffix, and the values
 from which its longest common prefix (LCP) with its neighbour follows. So all data can lie on disk.
-To suit NumPy, a pass takes in each round all the tuples that nothing induced by them could precede.
+To suit NumPy, a pass takes in each wave all the tuples that nothing induced by them could precede.
 """
 
 from collections.abc import Iterable, Iterator
@@ -46,11 +46,11 @@ _NOTHING, _FETCH = -1, -2
 _ENDLESS = np.iinfo(np.int64).max
 
 # The columns of a tuple. In a queue, _LCP is the least LCP seen between the last tuple of the same
-# round with the same key (or else the start of that round) and this one, and _TAIL the least from
-# this one to the end of its _ROUND. The keys of the runs before the suffix follow, nearest first.
-_KEY, _POSITION, _LCP, _TAIL, _ROUND, _BEFORE = range(6)
+# wave with the same key (or else the start of that wave) and this one, and _TAIL the least from
+# this one to the end of its _WAVE. The keys of the runs before the suffix follow, nearest first.
+_KEY, _POSITION, _LCP, _TAIL, _WAVE, _BEFORE = range(6)
 _WIDTH = _BEFORE + _RUNS
-# The round of the tuples that a pass starts with; their _LCP is final.
+# The wave of the tuples that a pass starts with; their _LCP is final.
 _SEEDED = -1
 
 
@@ -85,7 +85,7 @@ def _sort_suffixes(disk: Disk, text: Iterable[np.ndarray]) -> Iterator[np.ndarra
     fallen = Spool(disk)
     for block in ascent:
         # The samples are induced again, except for the end of the text, which nothing follows.
-        fallen.append(block[(block[:, _ROUND] != _SEEDED) | (block[:, _KEY] >> _SYMBOL_SHIFT == 0)])
+        fallen.append(block[(block[:, _WAVE] != _SEEDED) | (block[:, _KEY] >> _SYMBOL_SHIFT == 0)])
     descent = _induce(disk, _turned(fallen, _LCP), rising.backwards(), rising=True)
     return _turned(Spool(disk, (block[:, [_POSITION, _LCP]] for block in descent)), 1)
 
@@ -209,11 +209,11 @@ def _induce(disk: Disk, seeds: Blocks, continuations: Blocks, rising: bool) -> I
 
     def seeded(block: np.ndarray) -> np.ndarray:
         block[:, _KEY] ^= flip
-        block[:, _ROUND] = _SEEDED
+        block[:, _WAVE] = _SEEDED
         return block
 
     queue, continuations = PriorityQueue(disk, _KEY, map(seeded, seeds)), Cursor(continuations)
-    round_minima, last, count = _RangeMinima(), np.full((1, _WIDTH), _NOTHING), disk.page_rows
+    wave_minima, last, count = _RangeMinima(), np.full((1, _WIDTH), _NOTHING), disk.page_rows
     while len(tuples := queue.peek(count)):
         fetching = np.flatnonzero(tuples[:, _BEFORE] == _FETCH)
         if len(fetching):
@@ -222,7 +222,7 @@ def _induce(disk: Disk, seeds: Blocks, continuations: Blocks, rising: bool) -> I
         induces = (before >= 0) & (_is_rising(before) == rising)
         n_induced = ((before ^ flip) & _LENGTH_MASK) * induces
 
-        # The round ends where an induced key would come next, or where it would induce too many.
+        # The wave ends where an induced key would come next, or where it would induce too many.
         earliest = np.where(induces, _keys(before >> _SYMBOL_SHIFT, 1, rising) ^ flip, _ENDLESS)
         size = min(
             np.count_nonzero(tuples[:, _KEY] <= np.minimum.accumulate(earliest)),
@@ -234,36 +234,36 @@ def _induce(disk: Disk, seeds: Blocks, continuations: Blocks, rising: bool) -> I
 
         tuples = tuples[:size]
         tuples[:, _KEY] ^= flip
-        tuples[:, _LCP] = _settle_lcps(np.concatenate([last, tuples]), round_minima)
+        tuples[:, _LCP] = _settle_lcps(np.concatenate([last, tuples]), wave_minima)
         if n_induced[:size].any():
-            queue.push(_predecessors(tuples, n_induced[:size], rising, len(round_minima)))
-        round_minima.append(tuples[:, _LCP].min())
+            queue.push(_predecessors(tuples, n_induced[:size], rising, len(wave_minima)))
+        wave_minima.append(tuples[:, _LCP].min())
         last = tuples[-1:]
         yield tuples
 
 
-def _settle_lcps(neighbours: np.ndarray, round_minima: "_RangeMinima") -> np.ndarray:
+def _settle_lcps(neighbours: np.ndarray, wave_minima: "_RangeMinima") -> np.ndarray:
     """The LCP of each but the first of these consecutive suffixes with the one before it.
 
     Two suffixes with the same key share its run, and then as much as their inducers do: the least
     LCP that the pass saw between those.
     """
     previous, tuples = neighbours[:-1], neighbours[1:]
-    keys, rounds, lcps = tuples[:, _KEY], tuples[:, _ROUND], tuples[:, _LCP]
+    keys, waves, lcps = tuples[:, _KEY], tuples[:, _WAVE], tuples[:, _LCP]
     same_key = keys == previous[:, _KEY]
-    apart = np.flatnonzero(same_key & (rounds != previous[:, _ROUND]))
-    between = round_minima.least(previous[apart, _ROUND] + 1, rounds[apart])
+    apart = np.flatnonzero(same_key & (waves != previous[:, _WAVE]))
+    between = wave_minima.least(previous[apart, _WAVE] + 1, waves[apart])
     lcps[apart] = np.minimum(np.minimum(lcps[apart], previous[apart, _TAIL]), between)
 
     lengths, symbols = _run_lengths(neighbours[:, _KEY]), neighbours[:, _KEY] >> _SYMBOL_SHIFT
     shared_run = (symbols[1:] == symbols[:-1]) * np.minimum(lengths[1:], lengths[:-1])
-    return np.where(same_key, lcps + shared_run * (rounds != _SEEDED), shared_run)
+    return np.where(same_key, lcps + shared_run * (waves != _SEEDED), shared_run)
 
 
 def _predecessors(
     tuples: np.ndarray, n_induced: np.ndarray, rising: bool, number: int
 ) -> np.ndarray:
-    """The sorted tuples that round ``number`` induces: one for each suffix of the run before."""
+    """The sorted tuples that wave ``number`` induces: one for each suffix of the run before."""
     sources, steps = expand(n_induced)
     keys = _keys(tuples[sources, _BEFORE] >> _SYMBOL_SHIFT, steps + 1, rising) ^ -int(rising)
     order = keys.argsort(kind="stable")
@@ -279,7 +279,7 @@ def _predecessors(
     induced[:, _POSITION] -= lengths
     induced[:, _LCP] = _RangeMinima(lcps).least(since, sources + 1)
     induced[:, _TAIL] = after[sources]
-    induced[:, _ROUND] = number
+    induced[:, _WAVE] = number
     induced[:, _BEFORE:-1] = induced[:, _BEFORE + 1 :]
     induced[:, -1] = _FETCH
     # Only the suffix that starts the run goes on to induce.

@@ -263,9 +263,8 @@ def _cut_pieces(cut: _Cut, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         edges = np.unique(np.concatenate([changes, bounds[:-1][is_long], limits[is_long]]))
         owners = bounds.searchsorted(edges[:-1], "right") - 1
         inside = edges[:-1] < limits[owners]
-        owners, starts, stops = owners[inside], edges[:-1][inside], edges[1:][
-            inside
-        ] + cut.window - 1
+        owners, starts = owners[inside], edges[:-1][inside]
+        stops = edges[1:][inside] + cut.window - 1
         anchors = changes.searchsorted(starts, "right") - 1
 
         view, ranges = memoryview(data), zip(starts.tolist(), stops.tolist())

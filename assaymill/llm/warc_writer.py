@@ -77,9 +77,9 @@ def _find_revisits(captures: DataFrame) -> Lookup:
     """For each page that repeats a payload, the ``first_id`` and ``first_uri`` that have it."""
     digests = materialize(captures.drop("payload"), "digests")
     firsts = digests.groupBy("digest").agg(
-        F.min("page_id").alias("first_id"), F.min_by(
-            "uri", "page_id"
-        ).alias("first_uri"), F.count("*").alias("n")
+        F.min("page_id").alias("first_id"),
+        F.min_by("uri", "page_id").alias("first_uri"),
+        F.count("*").alias("n"),
     )
     repeated = Lookup.of(firsts.where(F.col("n") > 1)).attach(digests, ["digest"], "page_id")
     later = repeated.where(F.col("page_id") != F.col("first_id"))
