@@ -21,9 +21,13 @@ _CURVE_REACH = 4
 
 
 def nearest_in_group(
-    rows: DataFrame, group: str, key: str, columns: Sequence[
-        str
-    ], is_point: Column, k: int, places: int
+    rows: DataFrame,
+    group: str,
+    key: str,
+    columns: Sequence[str],
+    is_point: Column,
+    k: int,
+    places: int,
 ) -> DataFrame:
     """For each row that is no point, the ``k`` nearest points of its ``group``, or all if fewer.
 
@@ -38,9 +42,10 @@ def nearest_in_group(
     points = slim.where("is_point = 1").withColumn("place", F.row_number().over(coinciding))
     entries = points.where(F.col("place") <= k).drop("place").union(slim.where("is_point = 0"))
     numbered, _ = sort_and_number(
-        entries.withColumn("curve", _z_order(columns)), [group, "curve", key], "number", F.col(
-            "is_point"
-        )
+        entries.withColumn("curve", _z_order(columns)),
+        [group, "curve", key],
+        "number",
+        F.col("is_point"),
     )
     extents = Lookup.of(
         numbered.where("is_point = 1")
@@ -63,9 +68,11 @@ def nearest_in_group(
     nearby = F.slice(F.sort_array(F.transform("boxes", distance)), 1, k)
     queries = placed.where("is_point = 0").select(group, key, *columns, own_leaf.alias("node"))
     searching = leaves.attach(queries, [group, "node"], key).select(
-        group, key, *columns, (
-            F.array_max(nearby) + 2 * 10**-places
-        ).alias("radius"), F.lit(0).cast("long").alias("node")
+        group,
+        key,
+        *columns,
+        (F.array_max(nearby) + 2 * 10**-places).alias("radius"),
+        F.lit(0).cast("long").alias("node"),
     )
     for level in reversed([leaves, *branches]):
         searching = (

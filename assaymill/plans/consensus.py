@@ -59,9 +59,9 @@ def consolidate(raw: DataFrame, small_group_rows: int = _SMALL_GROUP_ROWS) -> Co
     no_structure = F.isnull("smiles") & F.isnull("usual_smiles")
     reason = F.when(F.isnull("name"), "blank_name").when(no_structure, "no_structure")
     assignments = structures.attach(rows, _COMPOUND, "row_id", "left").select(
-        "row_id", F.when(
-            reason.isNull(), F.col("first_row_id")
-        ).alias("first_row_id"), reason.alias("reason")
+        "row_id",
+        F.when(reason.isNull(), F.col("first_row_id")).alias("first_row_id"),
+        reason.alias("reason"),
     )
     return Consolidation(records, assignments)
 

@@ -19,6 +19,8 @@ Rows = DataFrame | Iterable[Sequence]
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     """The result of ``sql`` with the input tables in ``data_dir`` as views."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, and from them DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in INPUT_TABLES:
             location = Path(table_location(data_dir, name))
             if location.exists():
