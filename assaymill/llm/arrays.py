@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # Texts are worked on in chunks of about this size, which bounds the memory of a task. A longer
 # text is never cut; it takes memory in proportion to its length.
 CHUNK_BYTES = 2**21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # An odd constant with well-spread bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -22,12 +24,30 @@ _SHORT_WORD_BYTES = 64
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices that hold about ``CHUNK_BYTES`` of the non-null column."""
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send tasks a chunk at a time, unless the session sets a batch size of its own.
+
+    A batch is held several times outside the heap, where Spark cannot spill it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
+def release_memory() -> None:
+    """Give back what a task has freed. Its worker lives on, and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices that hold about ``max_bytes`` of the non-null column."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
-        for start, stop in pairwise(run_bounds(offsets_of(sizes)[:-1] // CHUNK_BYTES)):
+        for start, stop in pairwise(run_bounds(offsets_of(sizes)[:-1] // max_bytes)):
             yield batch.slice(start, stop - start)
+    release_memory()
 
 
 def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

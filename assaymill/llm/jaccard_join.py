@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.llm.arrays import run_bounds
+from assaymill.llm.arrays import limit_batches, run_bounds
 from assaymill.llm.classes import smallest_linked_id
 from assaymill.llm.corpus import identified_texts, one_per_id, without
 from assaymill.llm.minhash import choose_banding, ngram_sets, sketches
@@ -30,7 +30,7 @@ from assaymill.sources.scratch import keeping_last_table, materialize
 # In filling a block, a set counts as at least this many n-grams, which bounds the number of sets.
 _MIN_LOAD = 256
 # A tile multiplies this many n-gram columns at a time.
-_COLUMNS = 4096
+_COLUMNS = 1024
 
 
 @dataclass(frozen=True)
@@ -120,6 +120,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, core_threshold: float) -> None:
         self.threshold = similarity.threshold
+        limit_batches(docs.sparkSession)
         texts = identified_texts(docs)
         banding = choose_banding(similarity.threshold, similarity.recall, similarity.max_hashes)
         self.sketches = materialize(sketches(texts, similarity.n, banding), "sketches")

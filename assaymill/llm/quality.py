@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.llm.arrays import limit_batches
 from assaymill.llm.corpus import identified_texts
 from assaymill.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from assaymill.llm.text_statistics import STATISTICS, text_statistics
@@ -19,6 +20,7 @@ def train_quality_model(
     document ids follow :func:`~assaymill.llm.corpus.one_per_id`. Without any label, every text
     scores one half.
     """
+    limit_batches(docs.sparkSession)
     texts = identified_texts(docs)
     quality = F.col("quality")
     chosen = (
@@ -48,4 +50,5 @@ def quality_score(text: Column, model: RuleEnsemble) -> Column:
 
 def keep_good(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.5) -> DataFrame:
     """The rows that score ``threshold`` or more, each judged on its own, with all their columns."""
+    limit_batches(docs.sparkSession)
     return docs.where(quality_score(F.col("text"), model) >= threshold)

@@ -31,7 +31,9 @@ from assaymill.llm.arrays import (
     chunks,
     expand,
     find_runs,
+    limit_batches,
     offsets_of,
+    release_memory,
 )
 from assaymill.llm.corpus import beside, identified_texts, one_per_id
 from assaymill.llm.expressions import bind, indices, merged_spans, or_no_spans, total_length
@@ -61,7 +63,7 @@ class Sharding:
     """
 
     symbols: int = 2**20
-    memory_rows: int = 2**18
+    memory_rows: int = 2**16
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,7 @@ def find_repeated_spans(
     are ignored.
     """
     texts = identified_texts(docs).select(F.col("doc_id").alias("id"), F.col("text").cast("binary"))
+    limit_batches(docs.sparkSession)
     with keeping_last_table(docs.sparkSession):
         ranges = _repeated_ranges(texts, _Cut(min_bytes, min_bytes - min_bytes // 3), sharding)
         spans = ranges.groupBy(F.col("id").alias("doc_id")).agg(merged_spans().alias("spans"))
@@ -296,7 +299,7 @@ def _sort_shard(
     variants, sizes, anchor_names = [], [], {}
 
     def symbols() -> Iterator[np.ndarray]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, max_bytes=disk.memory_rows):
             data, bounds = bytes_of(chunk["text"])
             leads, n_symbols = chunk["lead"].to_numpy(), np.diff(bounds) - cut.anchor + 2
             owners, places = expand(n_symbols)
@@ -318,6 +321,7 @@ def _sort_shard(
         starts = np.concatenate([block[is_long, 0], previous[is_long, 0]])
         is_window = starts + cut.places < bounds[bounds.searchsorted(starts, "right")]
         is_repeated[starts[is_window]] = True
+    release_memory()
 
     runs = find_runs(is_repeated, bounds)
     owners, _ = expand(np.diff(runs.bounds))
