@@ -24,7 +24,7 @@ from assaymill.llm.arrays import limit_batches, run_bounds
 from assaymill.llm.classes import smallest_linked_id
 from assaymill.llm.corpus import identified_texts, one_per_id, without
 from assaymill.llm.minhash import choose_banding, ngram_sets, sketches
-from assaymill.operators.joins import Lookup
+from assaymill.operators.joins import Lookup, join_spreading_hot_keys
 from assaymill.sources.scratch import keeping_last_table, materialize
 
 # In filling a block, a set counts as at least this many n-grams, which bounds the number of sets.
@@ -149,9 +149,9 @@ class _Join:
         sets = self.sets.rows
         leaders = Lookup.of(sets.select("leader").distinct())
         own = sets.select(F.col("doc_id").alias("leader"), F.col("grams").alias("leader_grams"))
-        led = Lookup.of(leaders.attach(own, ["leader"], "leader")).attach(
-            sets, ["leader"], "doc_id"
-        )
+        # Whole sets are too heavy to pass through the application in a broadcast.
+        leading = leaders.attach(own, ["leader"], "leader")
+        led = join_spreading_hot_keys(sets, leading, ["leader"], "doc_id")
         measured = led.withColumn("shared", F.size(F.array_intersect("grams", "leader_grams")))
         jaccard = F.col("shared") / (F.size("grams") + F.size("leader_grams") - F.col("shared"))
         is_core = (jaccard >= core_threshold).alias("is_core")
