@@ -15,11 +15,13 @@ from assaymill.llm.jaccard_join import drop_near_copies
 from assaymill.llm.mixing import cycled_weights, mix_sources
 from assaymill.llm.quality import keep_good, train_quality_model
 from assaymill.llm.queries import SOURCE_WEIGHTS
-from assaymill.llm.suffix_dedup import remove_repeated_passages
+from assaymill.llm.suffix_dedup import Sharding, remove_repeated_passages
 from assaymill.sources.scratch import keeping_last_table, materialize
 
 # Fifty words of prose, even short ones, take at least about this many bytes.
 MIN_PASSAGE_BYTES = 250
+# Executors that have run the earlier stages have less memory to spare, so the sorter spills sooner.
+_SHARDING = Sharding(memory_rows=2**16)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if only white space is left of it. Null and empty texts pass unchanged.
     """
-    kept = remove_repeated_passages(docs, MIN_PASSAGE_BYTES)
+    kept = remove_repeated_passages(docs, MIN_PASSAGE_BYTES, _SHARDING)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.length("text").cast("long"))
