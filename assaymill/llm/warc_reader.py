@@ -54,9 +54,7 @@ def read_index(packages: DataFrame) -> DataFrame:
     error that names it; nothing is passed over.
     """
     locations = packages.select("package").dropna().distinct()
-    # A row is tiny beside the work that it stands for, so Spark is told not to gather them.
-    n_tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return locations.repartition(n_tasks, "package").mapInArrow(
+    return _dealt_out(locations, "package").mapInArrow(
         _list_records, "package string, url string, mime string, offset long, length long"
     )
 
@@ -70,7 +68,8 @@ def read_records(index: DataFrame, split_bytes: int = 2**26) -> DataFrame:
     splits = index.select("package", "offset", "length").withColumn(
         "split", F.floor(F.col("offset") / split_bytes)
     )
-    records = splits.groupBy("package", "split").applyInArrow(
+    groups = _dealt_out(splits, "package", "split").groupBy("package", "split")
+    records = groups.applyInArrow(
         _fetch,
         "package string, offset long, warc_header string, http_header string, payload binary",
     )
@@ -126,6 +125,11 @@ def describe_captures(records: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """These rows are tiny beside the work that they stand for, so Spark must not gather them."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 @contextmanager
 def _opened(package: str) -> Iterator[pa.NativeFile]:
     file_system, path = locate(package)
