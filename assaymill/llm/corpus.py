@@ -10,8 +10,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaymill.operators.joins import Lookup
+from assaymill.operators.joins import Lookup, fits_broadcast
 from assaymill.sources.files import require
+from assaymill.sources.scratch import materialize
 from assaymill.sources.tables import table_location
 
 
@@ -27,14 +28,24 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
     A row without an id is none, because no result could refer to it. Rows that share an id are one
     document, and the one whose ``content`` sorts first (null before all) stands for it. As long as
-    the ids are unique, only they are read and no row moves.
+    the ids are unique, only they are read and no row moves. Otherwise the choice is made once and
+    stored, so that no later pass over the result shuffles a text.
     """
     identified = rows.where(F.isnotnull(key))
-    if not identified.groupBy(key).count().where(F.col("count") > 1).count():
+    ids = identified.groupBy(key).count().where(F.col("count") > 1).select(key)
+    if not ids.count():
         return identified
+
+    def choose(rivals: DataFrame) -> DataFrame:
+        first = F.min_by("row", F.struct(content, F.col("row").cast("string")))
+        return materialize(rivals.groupBy(key).agg(first.alias("row")).select("row.*"), "firsts")
+
+    repeated = Lookup.of(ids)
     packed = identified.select(key, content, F.struct("*").alias("row"))
-    first = F.min_by("row", F.struct(content, F.col("row").cast("string")))
-    return packed.groupBy(key).agg(first.alias("row")).select("row.*")
+    if not fits_broadcast(rows.sparkSession, repeated.n_bytes):
+        return choose(packed)
+    unrivalled = repeated.attach(packed, [key], content, "left_anti").select("row.*")
+    return unrivalled.union(choose(repeated.attach(packed, [key], content)))
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

@@ -13,16 +13,24 @@ from tests.llm.texts import documents
 from tests.tables import frame
 
 
-def test_rows_with_one_id_are_one_document_and_rows_without_are_none(spark):
+def test_rows_with_one_id_are_one_document_and_rows_without_are_none(any_scale):
     rows = [(1, "b"), (1, "a", "fr"), (1, "a", "en"), (2, "c"), (2, None), (None, "d"), (3, "e")]
-    unique = one_per_id(documents(spark, rows + rows)).select("doc_id", "text", "lang")
-    assert_same_rows(unique, [(1, "a", "en"), (2, None, None), (3, "e", None)])
+    unique = one_per_id(documents(any_scale, [*rows, *rows, (4, "f")]))
+    assert_same_rows(
+        unique.select("doc_id", "text", "lang"),
+        [(1, "a", "en"), (2, None, None), (3, "e", None), (4, "f", None)],
+    )
 
 
 def test_unique_ids_cost_no_shuffle_of_the_texts(spark):
     assert "Exchange" not in plan_of(one_per_id(documents(spark, {1: "a", 2: "b"})))
 
 
+def test_a_repeated_id_does_not_make_every_later_pass_shuffle_the_texts(any_scale):
+    unique = one_per_id(documents(any_scale, [(1, "a"), (1, "b"), (2, "c")]))
+    assert "hashpartitioning" not in plan_of(unique)
+
+
 def test_ranges_merge_if_they_overlap_nest_or_touch(spark):
     ranges = frame(spark, "start int, stop int", [(0, 9), (2, 3), (9, 10), (12, 14), (11, 13)] * 2)
     assert ranges.agg(merged_spans()).first()[0] == [(0, 10), (11, 14)]
