@@ -3,7 +3,8 @@
 Documents with equal sets are merged first. The distinct sets are shuffled on their band hashes, and
 those that share such a bucket are verified on their full sets. Candidate pairs are never listed:
 
-* Every candidate gets a home, named after the leader (the smallest id) of its largest bucket, and a
+* Sets that only a common passage has brought into a crowded bucket leave it for small ones.
+* Every candidate gets a home, named after its leader, the most central set in its buckets, and a
   large home is cut into blocks. Two blocks meet in a tile if a bucket touches both their homes. A
   tile compares its sets by a matrix product, so its size is bounded and a pair is in only one.
 * Sets close enough to their leader form the core of their home. What the result needs to know of
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.llm.arrays import limit_batches, run_bounds
+from assaymill.llm.buckets import choose_leaders, disperse_crowds, keep_shared
 from assaymill.llm.classes import smallest_linked_id
 from assaymill.llm.corpus import identified_texts, one_per_id, without
 from assaymill.llm.minhash import choose_banding, ngram_sets, sketches
@@ -38,7 +40,8 @@ class Similarity:
     """Two documents are linked if their sets of ``n`` words have at least this ``threshold``.
 
     A link right on the threshold is found with the chance ``recall``, a closer one more surely, and
-    no false link is ever reported. A block holds about ``block_grams`` n-grams.
+    no false link is ever reported. A block holds about ``block_grams`` n-grams, and a bucket of
+    more than ``crowd`` sets is thinned out; neither costs a link.
     """
 
     n: int = 5
@@ -46,6 +49,7 @@ class Similarity:
     recall: float = 0.999
     max_hashes: int = 128
     block_grams: int = 2**18
+    crowd: int = 64
 
 
 def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -130,20 +134,25 @@ class _Join:
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         )
 
-        members = self.distinct.rows.select("doc_id", "copies", F.explode("bands").alias("bucket"))
-        buckets = members.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("doc_id").alias("leader")
-        )
-        shared = Lookup.of(buckets.where(F.col("n") > 1))
-        self.members = materialize(shared.attach(members, ["bucket"], "doc_id"), "members")
+        with keeping_last_table(docs.sparkSession):
+            self.members = self._fill_buckets(texts, similarity)
 
-        leader = F.min_by("leader", F.struct(-F.col("n"), "leader")).alias("leader")
-        candidates = Lookup.of(self.members.groupBy("doc_id", "copies").agg(leader))
+        candidates = Lookup.of(choose_leaders(self.members))
         self.sets = Lookup.of(
             ngram_sets(candidates.attach(texts, ["doc_id"], "doc_id"), similarity.n)
         )
         self.places = self._place(core_threshold, similarity.block_grams)
 
+    def _fill_buckets(self, texts: DataFrame, similarity: Similarity) -> DataFrame:
+        entries = self.distinct.rows.select("doc_id", "copies", F.explode("bands").alias("bucket"))
+        members, largest = keep_shared(entries)
+        if largest <= similarity.crowd:
+            return members
+        crowded = members.where(F.col("n") > similarity.crowd).select("doc_id", "copies")
+        their_texts = Lookup.of(crowded.distinct()).attach(texts, ["doc_id"], "doc_id")
+        sets = materialize(ngram_sets(their_texts, similarity.n), "crowd")
+        return disperse_crowds(members, sets, similarity.threshold, similarity.crowd)
+
     def _place(self, core_threshold: float, block_grams: int) -> Lookup:
         """Each candidate's ``home``, its ``block`` there, and all ``home_copies``."""
         sets = self.sets.rows
