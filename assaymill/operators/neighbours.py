@@ -1,23 +1,30 @@
 """Exact nearest neighbours within groups of any size, for a few columns of standard scores.
 
-The points of a group are sorted along a Z-order curve and packed into a tree of bounding boxes.
-The points beside a query on the curve bound its search radius. The query then descends the tree,
-one join per level, into the boxes within that radius, and so meets only a few of the points.
+The points of a group are cut again and again along their widest column, which gives a tree of
+bounding boxes that do not overlap. A query descends it twice, with one join per level: first into
+the most promising leaf alone, whose points bound its search radius, and then into every box within
+that radius. So it meets only a few leaves, even if it lies far outside the points.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaymill.functions.numeric import add_up, round_to
-from assaymill.operators.columns import named
 from assaymill.operators.joins import Lookup
 from assaymill.operators.numbering import sort_and_number
+from assaymill.sources.scratch import keeping_last_table, materialize
 
-_FAN_OUT = 16
-# The curve fills the cube of this many standard deviations around 0; outliers are put on its faces.
-_CURVE_REACH = 4
+# A node with more points than this is cut into equal parts, so each keeps at least half as many.
+_LEAF_POINTS = 256
+_MAX_PARTS = 4
+# A level of the tree stands for three cuts.
+_FAN_OUT = _MAX_PARTS**3
+_MAX_NEIGHBOURS = 16
+_QUERIES_PER_TASK = 20_000
 
 
 def nearest_in_group(
@@ -34,98 +41,152 @@ def nearest_in_group(
     Returns the unique ``key``, the ``group``, a ``rank`` from 1, the ``neighbour``'s key and the
     Euclidean ``distance``. That is rounded to ``places``, and ties go to the smaller key.
     """
-    if k > _FAN_OUT:
-        raise ValueError(f"at most {_FAN_OUT} neighbours can be asked for")
+    if k > _MAX_NEIGHBOURS:
+        raise ValueError(f"at most {_MAX_NEIGHBOURS} neighbours can be asked for")
+    own = [group, key, *columns]
     # Of points that coincide, only the first k can ever be chosen.
-    coinciding = Window.partitionBy(group, *columns).orderBy(key)
-    slim = rows.select(group, key, *columns, is_point.cast("int").alias("is_point"))
-    points = slim.where("is_point = 1").withColumn("place", F.row_number().over(coinciding))
-    entries = points.where(F.col("place") <= k).drop("place").union(slim.where("is_point = 0"))
-    numbered, _ = sort_and_number(
-        entries.withColumn("curve", _z_order(columns)),
-        [group, "curve", key],
-        "number",
-        F.col("is_point"),
-    )
-    extents = Lookup.of(
-        numbered.where("is_point = 1")
-        .groupBy(group)
-        .agg(F.min("number").alias("first"), F.count("*").alias("n_points"))
-    )
-    placed = extents.attach(numbered, [group], key).withColumn("place", F.expr("number - first"))
-    largest = extents.rows.agg(F.max("n_points")).first()[0] or 0
-    leaves, *branches = _pack(placed.where("is_point = 1"), group, key, columns, largest)
-
-    def distance(box: Column) -> Column:
-        gaps = (
-            F.greatest(box[f"low_{c}"] - F.col(c), F.col(c) - box[f"high_{c}"], F.lit(0.0))
-            for c in columns
-        )
-        return F.sqrt(add_up(gap * gap for gap in gaps))
-
-    # The last leaf of a group may hold fewer than k points, so a query looks at a full one.
-    own_leaf = F.expr(f"greatest(least(place, n_points - {_FAN_OUT}), 0) DIV {_FAN_OUT}")
-    nearby = F.slice(F.sort_array(F.transform("boxes", distance)), 1, k)
-    queries = placed.where("is_point = 0").select(group, key, *columns, own_leaf.alias("node"))
-    searching = leaves.attach(queries, [group, "node"], key).select(
-        group,
-        key,
-        *columns,
-        (F.array_max(nearby) + 2 * 10**-places).alias("radius"),
-        F.lit(0).cast("long").alias("node"),
-    )
-    for level in reversed([leaves, *branches]):
+    place = F.row_number().over(Window.partitionBy(group, *columns).orderBy(key))
+    points = rows.where(is_point).select(*own, place.alias("place")).where(F.col("place") <= k)
+    leaves, levels = _build_trees(points.drop("place"), group, key, columns)
+
+    # A query is a small row but much work, so Spark's division by bytes would give too few tasks.
+    queries = rows.where(~is_point).select(*own)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, queries.count() // _QUERIES_PER_TASK + 1)
+
+    def at_root(searches: DataFrame) -> DataFrame:
+        return searches.repartition(n_tasks, key).withColumn("node", F.lit(0).cast("long"))
+
+    bounded = _with_radius(at_root(queries), leaves, levels, group, key, columns, k)
+    searching = at_root(materialize(bounded, "radii"))
+    # A point just beyond the radius can still win a tie once the distances are rounded.
+    reach = F.col("radius") + 2 * 10**-places
+    for level in levels:
         searching = (
             level.attach(searching, [group, "node"], key)
-            .select(group, key, *columns, "radius", F.explode("boxes").alias("box"))
-            .withColumn("distance", distance(F.col("box")))
-            .where(F.col("distance") <= F.col("radius"))
-            .select(group, key, *columns, "radius", "distance", F.col("box.name").alias("node"))
+            .select(*own, "radius", F.explode("boxes").alias("box"))
+            .where(F.sqrt(_squared_gap(columns, F.col("box"))) <= reach)
+            .select(*own, "radius", "box.node")
         )
+    distance = F.sqrt(_squared_distance(columns, F.col("point")))
+    found = (
+        leaves.attach(searching, [group, "node"], key)
+        .select(*own, "radius", F.explode("points").alias("point"))
+        .where(distance <= reach)
+        .select(key, group, "point.neighbour", round_to(distance, places).alias("distance"))
+    )
+    rank = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour"))
+    ranked = found.select(key, group, rank.alias("rank"), "neighbour", "distance")
+    return ranked.where(F.col("rank") <= k)
+
+
+def _with_radius(
+    queries: DataFrame,
+    leaves: Lookup,
+    levels: Sequence[Lookup],
+    group: str,
+    key: str,
+    columns: Sequence[str],
+    k: int,
+) -> DataFrame:
+    """Take the ``queries`` from the root to one leaf, for a ``radius`` that holds ``k`` points.
 
-    rank = F.row_number().over(Window.partitionBy(key).orderBy("distance", "node"))
+    Arrays are exploded and aggregated again, since Spark compiles that but not array lambdas.
+    """
+    own, box = [group, key, *columns], F.col("box")
+    # A wide box may come close with an empty corner, so the mean of its points counts too.
+    remoteness = _squared_gap(columns, box) + _squared_distance(columns, box["mean"])
+    probing = queries.groupBy(*own, "node").agg(F.count("*").alias("copies"))
+    for level in levels:
+        probing = (
+            level.attach(probing, [group, "node"], key)
+            .select(*own, "copies", F.explode("boxes").alias("box"))
+            .select(*own, "copies", "box.node", remoteness.alias("remoteness"))
+            .groupBy(*own, "copies")
+            .agg(F.min_by("node", "remoteness").alias("node"))
+        )
+    # The leaf's points are dealt into hands, and the nearest of k hands are k different points.
+    n_hands = 2 * k
+    in_hands = (F.when(F.col("hand") == hand, F.col("square")) for hand in range(n_hands))
+    nearest = F.array(*(F.min(square.otherwise(math.inf)) for square in in_hands))
     return (
-        searching.withColumn("distance", round_to(F.col("distance"), places))
-        .select(key, group, rank.alias("rank"), F.col("node").alias("neighbour"), "distance")
-        .where(F.col("rank") <= k)
+        leaves.attach(probing, [group, "node"], key)
+        .select(*own, "copies", F.posexplode("points").alias("place", "point"))
+        .withColumn("hand", F.col("place") % n_hands)
+        .withColumn("square", _squared_distance(columns, F.col("point")))
+        .groupBy(*own, "copies")
+        .agg(F.sqrt(F.get(F.sort_array(nearest), k - 1)).alias("radius"))
+        .select(*own, F.explode(F.array_repeat("radius", F.expr("int(copies)"))).alias("radius"))
     )
 
 
-def _z_order(columns: Sequence[str]) -> Column:
-    """The place on a curve that interleaves the bits of the columns' grid cells."""
-    n_bits = 62 // len(columns)
-    bits = []
-    for offset, column in enumerate(columns):
-        share = f"greatest(0, least(0.999999D, {column} / {2 * _CURVE_REACH} + 0.5D))"
-        cell = f"bigint({share} * {2**n_bits})"
-        bits += [
-            f"(({cell} >> {bit} & 1) << {bit * len(columns) + offset})" for bit in range(n_bits)
+def _squared_distance(columns: Sequence[str], point: Column) -> Column:
+    """The square of the distance from the row to ``point``."""
+    gaps = (point[c] - F.col(c) for c in columns)
+    return add_up(gap * gap for gap in gaps)
+
+
+def _squared_gap(columns: Sequence[str], box: Column) -> Column:
+    """The square of the distance from the row to the nearest place in ``box``."""
+    gaps = (
+        F.greatest(box["low"][c] - F.col(c), F.col(c) - box["high"][c], F.lit(0.0)) for c in columns
+    )
+    return add_up(gap * gap for gap in gaps)
+
+
+def _build_trees(
+    points: DataFrame, group: str, key: str, columns: Sequence[str]
+) -> tuple[Lookup, list[Lookup]]:
+    """The ``points`` of each leaf, and from the roots down the ``boxes`` below each ``node``."""
+    figures = {"low": F.min, "high": F.max, "mean": F.avg}
+
+    def outline(of_boxes: bool) -> list[Column]:
+        return [
+            F.struct(*(of(f"{name}.{c}" if of_boxes else c).alias(c) for c in columns)).alias(name)
+            for name, of in figures.items()
         ]
-    return F.expr(" | ".join(bits))
 
+    with keeping_last_table(points.sparkSession):
+        placed, n_nodes = _cut_into_leaves(points, group, key, columns)
+        members = F.collect_list(F.struct(F.col(key).alias("neighbour"), *columns)).alias("points")
+        leaves = Lookup.of(placed.groupBy(group, "node").agg(members, *outline(of_boxes=False)))
+
+    below, levels = leaves, []
+    while n_nodes > 1:
+        n_nodes = max(n_nodes // _FAN_OUT, 1)
+        boxes = F.collect_list(F.struct("node", *figures)).alias("boxes")
+        parents = below.rows.groupBy(group, (F.col("node") % n_nodes).alias("node"))
+        below = Lookup.of(parents.agg(boxes, *outline(of_boxes=True)))
+        levels.insert(0, below.derive(lambda rows: rows.drop(*figures)))
+    return leaves.derive(lambda rows: rows.drop(*figures)), levels
 
-def _pack(
-    points: DataFrame, group: str, key: str, columns: Sequence[str], largest: int
-) -> list[Lookup]:
-    """The levels of the trees from the leaves up: for each ``node``, the ``boxes`` below it.
 
-    A point is a box without extent, whose name is its key.
+def _cut_into_leaves(
+    points: DataFrame, group: str, key: str, columns: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """The points with the ``node`` of their leaf, and how many leaves a tree this deep can have.
+
+    Each cut puts a digit of base ``_MAX_PARTS`` in front of a node's number. Cuts go by rank, so
+    neither ties nor outliers can make the parts uneven.
     """
-    sides = {
-        f"{side}_{c}": (c, outer)
-        for c in columns
-        for side, outer in (("low", F.min), ("high", F.max))
-    }
-    corners = {side: F.col(column) for side, (column, _) in sides.items()}
-    boxes = points.select(group, "place", F.col(key).alias("name"), *named(corners))
-    levels: list[Lookup] = []
-    while not levels or _FAN_OUT ** len(levels) < largest:
-        nodes = Lookup.of(
-            boxes.groupBy(group, F.expr(f"place DIV {_FAN_OUT}").alias("node")).agg(
-                F.collect_list(F.struct("name", *sides)).alias("boxes"),
-                *(outer(side).alias(side) for side, (_, outer) in sides.items()),
-            )
-        )
-        levels.append(nodes.derive(lambda rows: rows.drop(*sides)))
-        boxes = nodes.rows.withColumns({"place": F.col("node"), "name": F.col("node")})
-    return levels
+    node = [group, "node"]
+    spreads = F.array(*map(F.var_pop, columns))
+    widest = F.array_position(spreads, F.array_max(spreads)).cast("int").alias("widest")
+    n_parts = f"least(ceil(n_points / {_LEAF_POINTS}), {_MAX_PARTS})"
+    part = F.expr(f"(number - first) * {n_parts} DIV n_points")
+
+    points = materialize(points.withColumn("node", F.lit(0).cast("long")), "points")
+    settled, n_nodes = [], 1
+    while True:
+        sizes = points.groupBy(*node).agg(F.count("*").alias("n_points"), widest)
+        crowded = Lookup.of(sizes.where(F.col("n_points") > _LEAF_POINTS))
+        if not crowded.n_bytes:
+            return reduce(DataFrame.unionByName, settled, points), n_nodes
+        settled.append(crowded.attach(points, node, key, "left_anti"))
+        along = F.element_at(F.array(*columns), F.col("widest"))
+        to_cut = crowded.attach(points, node, key).withColumn("along", along)
+        numbered, _ = sort_and_number(to_cut, [*node, "along", key], "number")
+        firsts = Lookup.of(numbered.groupBy(*node).agg(F.min("number").alias("first")))
+        child = (F.col("node") + part * n_nodes).alias("node")
+        points = firsts.attach(numbered, node, key).select(group, key, *columns, child)
+        n_nodes *= _MAX_PARTS

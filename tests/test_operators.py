@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,6 +176,39 @@ def test_nearest_neighbours_are_those_of_a_full_search(any_scale):
     )
 
 
+def rows_through_filters(plan) -> list[int]:
+    """How many rows each filter of an executed plan let pass, from the last filter backwards."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_through_filters(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_through_filters(plan.plan())
+    own = [plan.metrics().apply("numOutputRows").value()] if plan.nodeName() == "Filter" else []
+    return own + (rows_through_filters(plan.children().head()) if plan.children().size() else [])
+
+
+def test_searches_from_outside_a_large_group_are_narrow_and_shared_out(spark):
+    n_queries, columns = 300, list("uvwxyz")
+    places = np.random.default_rng(6).normal(size=(20_000, len(columns)))
+    places[:, 0] = -abs(places[:, 0])
+    places[:n_queries, 0] = 1 - places[:n_queries, 0]
+    expected = []
+    for key, place in enumerate(places[:n_queries]):
+        far = np.linalg.norm(places[n_queries:] - place, axis=1).round(6)
+        nearest = enumerate(far.argsort(kind="stable")[:3].tolist(), 1)
+        expected += [(key, "one", n, n_queries + at, float(far[at])) for n, at in nearest]
+    rows = [(key, "one", *place) for key, place in enumerate(places.tolist())]
+    table = frame(spark, "id long, grp string, " + ", ".join(f"{c} double" for c in columns), rows)
+
+    found = nearest_in_group(table, "grp", "id", columns, F.col("id") >= n_queries, 3, 6)
+    found = found.withColumn("task", F.spark_partition_id())
+    results = found.collect()
+
+    assert sorted(row[:-1] for row in results) == expected
+    _, n_ranked, *_ = rows_through_filters(found._jdf.queryExecution().executedPlan())
+    assert 3 * n_queries <= n_ranked < 30 * n_queries
+    assert len({row.task for row in results}) >= min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_a_few_keys_are_looked_up_in_a_few_buckets(spark, tmp_path):
     keys = KeySet.store(spark.range(1000), "id", str(tmp_path), bucket_rows=50)
     asked = frame(spark, "id long", [(7,), (7,), (5000,)])
