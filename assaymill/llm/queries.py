@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from assaymill.llm.corpus import read_corpus_table
 from assaymill.llm.decontamination import find_contamination
+from assaymill.llm.expressions import or_no_spans, total_length
 from assaymill.llm.jaccard_join import join_similar
 from assaymill.llm.language import count_features, identify_languages
 from assaymill.llm.mixing import cycled_weights, plan_mix
 from assaymill.llm.quality import quality_score, train_quality_model
 from assaymill.llm.substring_dedup import remove_repeated_windows
-from assaymill.llm.suffix_dedup import cut_repeated_bytes
+from assaymill.llm.suffix_dedup import cut_repeated_bytes, find_repeated_word_spans
 from assaymill.llm.warc_reader import describe_captures, read_index, read_records
 from assaymill.llm.warc_writer import write_packages
 from assaymill.sources.scratch import scratch_folder
@@ -63,14 +64,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
-    return cut_repeated_bytes(read_corpus_table(spark, data_dir, "documents")).select(
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    A long passage of short words can have fewer bytes than that, and stays. ``n_repeated_words``
+    counts the words in all repeated passages of 50 words or more, whether they are cut or not.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    digests = cut_repeated_bytes(docs).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    marked = find_repeated_word_spans(docs).attach(digests, ["doc_id"], "doc_id", "left")
+    n_repeated = total_length(or_no_spans("spans"))
+    return marked.select(*digests.columns, n_repeated.alias("n_repeated_words"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

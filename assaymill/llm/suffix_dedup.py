@@ -11,10 +11,13 @@ the corpus is sharded by content instead:
 3. The variants are dealt to shards by anchor. Each shard is sorted by external induced sorting, and
    neighbouring suffixes with a long enough common prefix are the windows that variants share.
 4. An anchor with too many variants for one shard is cut again with longer anchors. Once an anchor
-   is the whole window it has a single variant, so no passage is too common.
+   is the whole window it has a single variant, so no passage is too common. Long variants are cut
+   again too, which leaves the sorter just the stretches in which they part.
+
+The same steps find repeated passages by their length in words, with each word's hash as a symbol.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -25,12 +28,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.llm.arrays import (
+    GOLDEN,
     RollingHash,
     binary_column,
     bytes_of,
     chunks,
     expand,
     find_runs,
+    find_words,
+    hash_words,
     limit_batches,
     offsets_of,
     release_memory,
@@ -50,8 +56,14 @@ from assaymill.sources.scratch import (
 
 # Anchors are chosen for this many windows at a time, which the processor's cache can hold.
 _SLAB = 2**15
-# In a shard, the 256 bytes are followed by the symbol that ends a piece, and then by the anchors.
+# With more places for an anchor than this, cutting variants again costs less than sorting them.
+_MAX_SORTED_PLACES = 100
+# In a shard, the 256 bytes are followed by the symbol that ends a piece, and then by the names of
+# anchors and words.
 _END_OF_PIECE = 256
+_N_NAMES = 2**30
+# An odd step gives each name once, and scatters them: the sorter is slow on steadily rising text.
+_NAME_STEP = int(GOLDEN) * _N_NAMES >> 64 | 1
 
 
 @dataclass(frozen=True)
@@ -70,12 +82,18 @@ class Sharding:
 class _Cut:
     window: int
     anchor: int
+    symbol_bytes: int
 
     @property
     def places(self) -> int:
         """The places for an anchor in a window, or its length if the anchor is one symbol."""
         return self.window - self.anchor + 1
 
+    def symbols_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of a binary column, and where each text starts and the last one ends."""
+        data, bounds = bytes_of(texts)
+        return data.view(f"u{self.symbol_bytes}"), bounds // self.symbol_bytes
+
 
 def find_repeated_spans(
     docs: DataFrame, min_bytes: int = 400, sharding: Sharding = Sharding()
@@ -91,9 +109,21 @@ def find_repeated_spans(
     texts = identified_texts(docs).select(F.col("doc_id").alias("id"), F.col("text").cast("binary"))
     limit_batches(docs.sparkSession)
     with keeping_last_table(docs.sparkSession):
-        ranges = _repeated_ranges(texts, _Cut(min_bytes, min_bytes - min_bytes // 3), sharding)
-        spans = ranges.groupBy(F.col("id").alias("doc_id")).agg(merged_spans().alias("spans"))
-        return Lookup.of(spans)
+        return _repeated_spans(texts, min_bytes, sharding, symbol_bytes=1)
+
+
+def find_repeated_word_spans(
+    docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()
+) -> Lookup:
+    """As :func:`find_repeated_spans`, with the least length and the ``spans`` counted in words.
+
+    So a passage of many short words is found however few bytes it has. Words are the runs between
+    ASCII white space, and are equal if their 64-bit hashes are.
+    """
+    limit_batches(docs.sparkSession)
+    with keeping_last_table(docs.sparkSession):
+        words = identified_texts(docs).mapInArrow(_hash_texts, "id long, text binary")
+        return _repeated_spans(materialize(words, "words"), min_words, sharding, symbol_bytes=8)
 
 
 def cut_repeated_bytes(
@@ -157,6 +187,11 @@ def _outside(data: Column, spans: Column, whole_characters: bool) -> Column:
     return bind(data, join)
 
 
+def _repeated_spans(texts: DataFrame, window: int, sharding: Sharding, symbol_bytes: int) -> Lookup:
+    ranges = _repeated_ranges(texts, _Cut(window, window - window // 3, symbol_bytes), sharding)
+    return Lookup.of(ranges.groupBy(F.col("id").alias("doc_id")).agg(merged_spans().alias("spans")))
+
+
 def _repeated_ranges(texts: DataFrame, cut: _Cut, sharding: Sharding) -> DataFrame:
     """Ranges (``id``, ``start``, ``stop``) that cover the repeated windows of ``texts``."""
     id_type = texts.schema["id"].dataType.simpleString()
@@ -195,19 +230,21 @@ def _shared_between_variants(
     """Ranges (variant, start, stop) that cover the windows that different variants share."""
     n_symbols = F.col("length") - cut.anchor + 2
     is_contested = (F.count("*") > 1) & (F.min("copies") == 1)
+    is_large = (F.sum(n_symbols) > sharding.symbols) | F.lit(cut.places > _MAX_SORTED_PLACES)
     anchors = variants.groupBy("anchor").agg(
         is_contested.alias("is_contested"),
-        ((F.sum(n_symbols) > sharding.symbols) & F.lit(cut.places > 1)).alias("is_crowded"),
+        (is_large & F.lit(cut.places > 1)).alias("is_crowded"),
     )
     contested = Lookup.of(anchors.where("is_contested")).attach(variants, ["anchor"], "variant")
     wanted = F.collect_list(F.struct("anchor", "variant", "start", "length", "lead", "is_crowded"))
     orders = Lookup.of(contested.groupBy("id").agg(wanted.alias("wanted")))
 
     def with_text(data: Column) -> Column:
-        return F.transform(
-            "wanted",
-            lambda one: one.withField("text", F.substring(data, one["start"] + 1, one["length"])),
-        )
+        def fetch(one: Column) -> Column:
+            start, length = (one[name] * cut.symbol_bytes for name in ("start", "length"))
+            return one.withField("text", F.substring(data, start + 1, length))
+
+        return F.transform("wanted", fetch)
 
     is_crowded = F.col("is_crowded")
     fetched, sizes = materialize_and_measure(
@@ -232,6 +269,15 @@ def _shared_between_variants(
     return ranges.union(_repeated_ranges(crowded, finer, sharding))
 
 
+def _hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the hashes of its words."""
+    for chunk in chunks(batches):
+        data, bounds = bytes_of(chunk["text"])
+        words = find_words(data, bounds)
+        hashes = binary_column(hash_words(data, words), words.bounds)
+        yield pa.record_batch({"id": chunk["doc_id"], "text": hashes})
+
+
 def _choose_anchors(data: np.ndarray, cut: _Cut) -> tuple[np.ndarray, ...]:
     """The windows of ``data`` at which the anchor changes, and each new anchor's start and hash."""
     rolling = RollingHash(_SLAB + cut.window)
@@ -256,7 +302,7 @@ def _choose_anchors(data: np.ndarray, cut: _Cut) -> tuple[np.ndarray, ...]:
 def _cut_pieces(cut: _Cut, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each piece, whose anchor starts after ``lead`` bytes; one for copies in a row."""
     for chunk in chunks(batches):
-        data, bounds = bytes_of(chunk["text"])
+        data, bounds = cut.symbols_of(chunk["text"])
         is_long = np.diff(bounds) >= cut.window
         if not is_long.any():
             continue
@@ -294,20 +340,24 @@ def _sort_shard(
     """Find the repeated windows of one shard, which streams through the sorter.
 
     Every window of a piece holds the piece's anchor, so the anchor is sorted as a single symbol.
-    What stays in memory is the list of pieces and anchors, and a flag for each position.
+    What stays in memory is the list of pieces, anchors and words, and a flag for each position.
     """
-    variants, sizes, anchor_names = [], [], {}
+    variants, sizes, numbers = [], [], {}
+
+    def names_of(keys: Iterable[bytes | int]) -> np.ndarray:
+        found = np.array([numbers.setdefault(key, len(numbers)) for key in keys], np.int64)
+        return _END_OF_PIECE + 1 + found * _NAME_STEP % _N_NAMES
 
     def symbols() -> Iterator[np.ndarray]:
         for chunk in chunks(batches, max_bytes=disk.memory_rows):
-            data, bounds = bytes_of(chunk["text"])
+            data, bounds = cut.symbols_of(chunk["text"])
             leads, n_symbols = chunk["lead"].to_numpy(), np.diff(bounds) - cut.anchor + 2
             owners, places = expand(n_symbols)
             sources = bounds[owners] + places + (places > leads[owners]) * (cut.anchor - 1)
-            text, offsets = data.take(sources, mode="clip").astype(np.int32), offsets_of(n_symbols)
+            text, offsets = data.take(sources, mode="clip"), offsets_of(n_symbols)
+            text = (text if cut.symbol_bytes == 1 else names_of(text.tolist())).astype(np.int32)
             anchors = (data[at : at + cut.anchor].tobytes() for at in bounds[:-1] + leads)
-            names = [anchor_names.setdefault(anchor, len(anchor_names)) for anchor in anchors]
-            text[offsets[:-1] + leads] = _END_OF_PIECE + 1 + np.array(names)
+            text[offsets[:-1] + leads] = names_of(anchors)
             text[offsets[1:] - 1] = _END_OF_PIECE
             variants.extend(chunk["variant"].to_pylist())
             sizes.extend(n_symbols.tolist())

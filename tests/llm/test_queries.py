@@ -5,7 +5,7 @@ import pytest
 from assaymill.llm import queries, queries_sql
 from assaymill.llm.corpus import read_corpus_table
 from tests.compare import assert_same_rows
-from tests.llm.texts import assert_equals_sql
+from tests.llm.texts import assert_equals_sql, documents, prose
 
 WITH_SQL = {
     queries.archived_pages: queries_sql.ARCHIVED_PAGES,
@@ -37,6 +37,20 @@ def test_every_document_gets_one_complete_row(spark, request, query, tables):
     assert_same_rows(complete.select("doc_id"), docs.select("doc_id"))
 
 
+def test_repeated_passages_too_short_to_be_cut_are_reported(any_scale, tmp_path):
+    short, long = (" ".join(f"{stem}{n}" for n in range(51)) for stem in ("a", "lengthy"))
+    assert len(short) < 400 <= len(long)
+    texts = [f"one {short} two", f"three {short}", long, long, prose(1, 500), None]
+    documents(any_scale, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = queries.repeated_bytes(any_scale, str(tmp_path))
+
+    assert_same_rows(
+        found.select("doc_id", "n_removed", "n_repeated_words"),
+        [(0, 0, 51), (1, 0, 51), (2, len(long), 51), (3, len(long), 51), (4, 0, 0), (5, 0, 0)],
+    )
+
+
 @pytest.mark.parametrize(
     ("query", "truth", "is_right"),
     [

@@ -1,4 +1,4 @@
-"""Suffix-array deduplication against counting every window of bytes."""
+"""Suffix-array deduplication against counting every window of bytes or words."""
 
 import random
 from collections import Counter
@@ -7,7 +7,12 @@ from itertools import groupby
 import pytest
 
 from assaymill.llm.corpus import read_corpus_table
-from assaymill.llm.suffix_dedup import Sharding, cut_repeated_bytes, remove_repeated_passages
+from assaymill.llm.suffix_dedup import (
+    Sharding,
+    cut_repeated_bytes,
+    find_repeated_word_spans,
+    remove_repeated_passages,
+)
 from tests.compare import assert_same_rows, tuples
 from tests.llm.texts import documents, prose, with_clashing_columns
 
@@ -35,6 +40,26 @@ def assert_cuts_as_counting_does(docs, size, sharding=Sharding()):
     )
 
 
+def assert_finds_words_as_counting_does(docs, size, sharding=Sharding()):
+    texts = {
+        doc_id: tuple((text or "").encode().split())
+        for doc_id, text in tuples(docs.select("doc_id", "text"))
+    }
+    windows = Counter(x[at : at + size] for x in texts.values() for at in range(len(x) - size + 1))
+    expected = []
+    for doc_id, words in texts.items():
+        spans = []
+        for at in range(len(words) - size + 1):
+            if windows[words[at : at + size]] > 1:
+                start = spans.pop()[0] if spans and at <= spans[-1][1] else at
+                spans.append((start, at + size))
+        expected += [(doc_id, *span) for span in spans]
+
+    found = find_repeated_word_spans(docs, size, sharding).rows
+    assert expected
+    assert_same_rows(found.selectExpr("doc_id", "inline(spans)"), expected)
+
+
 def test_given_documents(spark, small_data):
     assert_cuts_as_counting_does(read_corpus_table(spark, small_data, "documents"), 400)
 
@@ -60,6 +85,26 @@ def test_texts_of_two_letters(spark, size, sharding):
     assert_cuts_as_counting_does(documents(spark, enumerate([*texts, "é", "ü"])), size, sharding)
 
 
+def test_word_limits_spacing_and_long_texts(any_scale):
+    exact, short, halves = prose(1, 50, "el"), prose(2, 49), prose(3, 60).split()
+    long = prose(4, 40_000).split()
+    texts = [f"< {exact} >", exact.replace(" ", "\r\n\t"), f"< {short} >", f"[ {short} ]"]
+    texts += map(" ".join, [halves[:30], halves[30:], halves, long + long[32_300:32_900]])
+    texts += ["a " * 50, "b " * 51, "x y z " * 100, None, "", " \n"]
+    assert_finds_words_as_counting_does(documents(any_scale, enumerate(texts)), 50)
+
+
+@pytest.mark.parametrize(
+    "sharding",
+    [Sharding(symbols=2000, memory_rows=256), Sharding(symbols=60)],
+    ids=["spilling shards", "crowded anchors"],
+)
+def test_texts_of_two_words(spark, sharding):
+    draw = random.Random(13)
+    texts = [" ".join(draw.choices(["a", "bé"], [5, 1], k=draw.randrange(70))) for _ in range(30)]
+    assert_finds_words_as_counting_does(documents(spark, enumerate(texts)), 13, sharding)
+
+
 def test_texts_lose_whole_characters_and_emptied_documents_go(spark):
     passage = prose(1, 80)
     # The two bytes of Ã and of Ń end alike, and those of é and of è begin alike.
