cross_target_comparison: shuffle the compounds once

Symptom: The report wrote 60 MB and read 91 MB of shuffle for a 25 MB table.
Evidence: Every compound was shuffled to join its rank (20 MB) and again to be sorted (24 MB), and the join ran twice because the sort samples its input.
Fix: The view potency_standings now shuffles the compounds once, into ranges in report order, and ranks them there in small parts that each receive their offset and the target's mean; large ties stay spread over tasks and nothing new is broadcast. The view gains the sort keys no_target and part_no.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 256 -> 261 s, shuffle 0.50 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.19 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 118 -> 117 MB; at 6 GB of input CPU 596 -> 610 s, shuffle 2.77 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.15 GB, longest task 7 -> 16 s, peak JVM execution memory of a task 303 -> 336 MB; with hot keys, at 1 GB of input CPU 277 -> 262 s, shuffle 0.49 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.19 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 118 -> 117 MB.

@@ -1,3 +1,3 @@
 -- Every validated compound's potency rank within its target.
-SELECT * EXCEPT (target_avg_potency, potency_vs_target_avg)
+SELECT * EXCEPT (target_avg_potency, potency_vs_target_avg, no_target, part_no)
 FROM {potency_standings}

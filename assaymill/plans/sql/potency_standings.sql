@@ -2,7 +2,10 @@
 -- mean. Ties share a rank, and unknown potency ranks first. An infinite measure is unknown.
 --
 -- The figures are those of RANK() and AVG() OVER (PARTITION BY target), which would take a whole
--- target through one task. Here they are worked out once per level, a target's distinct potency.
+-- target through one task. Here a target is cut into parts, and each is finished on its own.
+--
+-- The compounds are shuffled once, into ranges of (no_target, target, part_no). That is the
+-- order of target and rank, so a report that sorts by these columns does not shuffle them again.
 WITH validated AS (
     SELECT
         record_id, name, target,
@@ -13,64 +16,98 @@ WITH validated AS (
     FROM {compounds}
     WHERE data_quality = 'validated'
 ),
--- A slice is a run of levels within 0.01% of each other.
-levels AS (
+-- A slice holds potencies within 0.01% of each other. The more potent, the lower its number, and
+-- that of unknown potency is lower than any other.
+sliced AS (
     SELECT
-        target,
-        signum(pic50) * rint((ln(abs(pic50) + 5e-324D) + 745) * 10000) AS slice,
-        pic50,
-        count(*) AS n,
-        least(count(*) DIV 20000 + 1, 65536) AS n_salts
+        *, int(nvl(-signum(pic50) * rint((ln(abs(pic50) + 5e-324D) + 745) * 10000), -2e7)) AS slice
     FROM validated
-    GROUP BY target, pic50
 ),
-slices AS (
-    SELECT target, slice, sum(n) AS n, sum(pic50 * n) AS total
-    FROM levels
-    GROUP BY target, slice
+levels AS (
+    SELECT target, slice, pic50, count(*) AS n FROM sliced GROUP BY target, slice, pic50
 ),
--- Only a target's slices meet in one place. Each gets an opening row with the number of compounds
--- above it and the target's mean, from which it can be finished on its own.
-levels_and_openings AS (
-    SELECT target, slice, true AS is_level, pic50, n_salts, n, NULL AS mean
-    FROM levels
-    UNION ALL
+-- A slice is one part, number 0, down to its first large tie. Such a tie is spread over several
+-- parts, and one more holds whatever lies between it and the next.
+large_ties AS (
     SELECT
-        target, slice, false, NULL, NULL,
-        sum(n) OVER (PARTITION BY target ORDER BY slice DESC NULLS FIRST) - n,
-        sum(total) OVER whole_target / sum(nvl2(slice, n, NULL)) OVER whole_target
-    FROM slices
-    WINDOW whole_target AS (PARTITION BY target)
+        target, slice, pic50, n_parts,
+        (sum(n_parts + 1) OVER down_the_slice) - n_parts AS first_part,
+        lead(pic50, 1, double('-inf')) OVER down_the_slice AS next_pic50
+    FROM (
+        SELECT target, slice, pic50, least(n DIV 20000 + 1, 65536) AS n_parts
+        FROM levels
+        WHERE n >= 20000
+        ORDER BY n DESC, target, pic50
+        LIMIT 10000
+    )
+    WINDOW down_the_slice AS (PARTITION BY target, slice ORDER BY pic50 DESC)
 ),
-finished AS (
-    SELECT
-        target, is_level, pic50, n_salts,
-        1 - n + sum(n) OVER down_the_slice AS potency_rank,
-        first(mean) OVER down_the_slice AS mean
-    FROM levels_and_openings
-    WINDOW down_the_slice AS (PARTITION BY slice, target ORDER BY is_level, pic50 DESC NULLS FIRST)
+placed AS (
+    SELECT /*+ BROADCAST(tie) */
+        own.*,
+        nvl(first_part + if(own.pic50 < tie.pic50, n_parts, pmod(hash(record_id), n_parts)), 0)
+            AS part
+    FROM sliced AS own
+    LEFT JOIN large_ties AS tie
+        ON own.target <=> tie.target AND own.slice <=> tie.slice
+        AND (own.pic50 IS NULL OR own.pic50 <= tie.pic50 AND own.pic50 > tie.next_pic50)
 ),
-standings AS (
+-- A run is all the parts of a large tie, or any other part by itself.
+runs AS (
+    SELECT /*+ BROADCAST(tie) */
+        own.target, own.slice,
+        nvl(first_part + if(own.pic50 < tie.pic50, n_parts, 0), 0) AS from_part,
+        nvl(first_part + if(own.pic50 < tie.pic50, n_parts, n_parts - 1), 0) AS to_part,
+        sum(n) AS n,
+        sum(own.pic50 * n) AS total
+    FROM levels AS own
+    LEFT JOIN large_ties AS tie
+        ON own.target <=> tie.target AND own.slice <=> tie.slice
+        AND (own.pic50 IS NULL OR own.pic50 <= tie.pic50 AND own.pic50 > tie.next_pic50)
+    GROUP BY ALL
+),
+-- Only a target's runs meet in one place. They give each part an opening row with the number of
+-- more potent compounds and the target's mean.
+openings AS (
     SELECT
-        target, pic50, potency_rank,
-        round(round(mean, 10), 3) AS target_avg_potency,
-        round(round(pic50 - mean, 10), 3) AS potency_vs_target_avg,
-        explode(sequence(0, n_salts - 1)) AS salt
-    FROM finished
-    WHERE is_level
+        target, slice, from_part, to_part,
+        sum(n) OVER (PARTITION BY target ORDER BY slice, from_part) - n AS n_above,
+        sum(total) OVER whole_target / sum(nvl2(total, n, NULL)) OVER whole_target AS mean
+    FROM runs
+    WINDOW whole_target AS (PARTITION BY target)
 ),
--- The compounds of the largest ties are spread over their level's salts; all others take the first.
-large_ties AS (
-    SELECT target, pic50, n_salts FROM levels WHERE n_salts > 1 ORDER BY n DESC LIMIT 10000
+-- part_no orders the parts of a whole target. A slice has far fewer than 2^32 of them.
+compounds_and_openings AS (
+    SELECT /*+ REPARTITION_BY_RANGE(no_target, target, part_no) */
+        * EXCEPT (slice, part), target IS NULL AS no_target, slice * 4294967296 + part AS part_no
+    FROM (
+        SELECT *, NULL AS n_above, NULL AS mean
+        FROM placed
+        UNION ALL
+        SELECT
+            NULL, NULL, target, NULL, NULL, NULL, NULL,
+            slice, explode(sequence(from_part, to_part)), n_above, mean
+        FROM openings
+    )
 ),
-salted AS (
-    SELECT /*+ BROADCAST(tie) */ validated.*, pmod(hash(record_id), nvl(n_salts, 1)) AS salt
-    FROM validated
-    LEFT JOIN large_ties AS tie ON validated.pic50 <=> tie.pic50 AND validated.target <=> tie.target
+-- The opening row comes first. This sort also serves the ranks and a report's order of ties.
+opened AS (
+    SELECT
+        *,
+        first(n_above) OVER down_the_part AS n_above_part,
+        first(round(round(mean, 10), 3)) OVER down_the_part AS target_avg_potency,
+        round(round(pic50 - first(mean) OVER down_the_part, 10), 3) AS potency_vs_target_avg
+    FROM compounds_and_openings
+    WINDOW down_the_part AS (
+        PARTITION BY no_target, target, part_no
+        ORDER BY pic50 DESC NULLS FIRST, record_id, n_above NULLS LAST
+        ROWS UNBOUNDED PRECEDING
+    )
 )
-SELECT salted.* EXCEPT (salt), potency_rank, target_avg_potency, potency_vs_target_avg
-FROM salted
-JOIN standings
-    ON salted.pic50 <=> standings.pic50
-    AND salted.target <=> standings.target
-    AND salted.salt = standings.salt
+SELECT
+    record_id, name, target, pic50, logp, logs, lipinski_compliant,
+    n_above_part + rank() OVER by_potency AS potency_rank,
+    target_avg_potency, potency_vs_target_avg, no_target, part_no
+FROM opened
+WHERE n_above IS NULL
+WINDOW by_potency AS (PARTITION BY no_target, target, part_no ORDER BY pic50 DESC NULLS FIRST)

@@ -31,9 +31,10 @@ ORDER BY pic50 DESC, record_id;
 
 -- report: cross_target_comparison
 -- How does each validated compound stand against the others of its target?
+-- The order is by target, null last, and rank, in the terms in which the view is already sorted.
 SELECT name, target, pic50, logp, target_avg_potency, potency_vs_target_avg, potency_rank
 FROM potency_standings
-ORDER BY target NULLS LAST, potency_rank, record_id;
+ORDER BY no_target, target, part_no, pic50 DESC NULLS FIRST, record_id;
 
 -- report: solubility_profile
 -- How do the solubility classes differ in their other properties?

@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from assaymill.functions.numeric import round_to
 from assaymill.operators.joins import BROADCAST_SETTING
 from assaymill.operators.ranking import with_mean_ranks
 from assaymill.plans.cleaning import clean
-from assaymill.plans.reports import RANKING_VIEW, view_rows
+from assaymill.plans.reports import RANKING_VIEW, as_table, standing_report, view_rows
 from assaymill.queries.catalog import QUERIES
 from assaymill.queries.inputs import raw_compounds
+from assaymill.schemas import COMPOUND_REGISTRY
 from tests.compare import plan_of, tuples
+from tests.tables import INF, NAN, frame, record
 
 # The columns that a result is sorted by, and whether downwards. Null is the highest value.
 ORDERS = {
@@ -79,6 +82,60 @@ def test_the_ranking_view_spreads_a_tie_of_half_the_compounds(spark):
     assert ranked.withColumn("expected", plain_rank).where("potency_rank != expected").isEmpty()
 
 
+def test_the_comparison_shuffles_and_sorts_the_compounds_once(at_scale, small_data):
+    plan = plan_of(QUERIES["cross_target_comparison"](at_scale, small_data))
+    on_compounds = re.findall(r"^\(\d+\) (Exchange|Sort)\nInput .*\bname#", plan, re.MULTILINE)
+    assert on_compounds == ["Exchange", "Sort"]
+
+
+def test_the_comparison_ranks_and_sorts_around_large_ties_that_lie_close_together(at_scale):
+    ties = "array(7.5D, 7.500001D, NULL)[id % 4]"
+    others = "array(9D, 7.5000011D, 7.5000005D, 7.500000000000001D, 7.4999999D)[id % 5]"
+    compounds = at_scale.range(90_000).selectExpr(
+        "string(id) AS record_id",
+        "if(id % 101 = 0, 'K1', NULL) AS target",
+        f"if(id % 4 < 3, {ties}, {others}) AS pic50",
+        "'validated' AS data_quality",
+        *(f"0 AS {column}" for column in ("name", "logp", "logs", "lipinski_compliant")),
+    )
+    in_target = Window.partitionBy("target")
+    mean = F.avg("pic50").over(in_target)
+    expected = compounds.select(
+        *("name", "target", "pic50", "logp"),
+        round_to(mean, 3),
+        round_to(F.col("pic50") - mean, 3),
+        F.rank().over(in_target.orderBy(F.desc_nulls_first("pic50"))).alias("rank"),
+    ).orderBy(F.asc_nulls_last("target"), "rank")
+
+    assert tuples(standing_report(compounds, "cross_target_comparison")) == tuples(expected)
+
+
+def test_the_comparison_of_odd_and_repeated_records(any_scale):
+    records = [
+        record(1, target=None, pic50=6.0),
+        record(1, target=None, pic50=6.0),
+        record(2, target=None, pic50=NAN),
+        record(3, target="", pic50=INF),
+        record(4, pic50=-3.0),
+        record(5, pic50=-0.0),
+        record(6, pic50=0.0),
+        record(7, pic50=None, record_id=None, name=None),
+        record(8, data_quality=None),
+    ]
+    compounds = as_table(frame(any_scale, COMPOUND_REGISTRY, records))
+
+    assert tuples(standing_report(compounds, "cross_target_comparison")) == [
+        ("c3", "", None, 2.0, None, None, 1),
+        (None, "K1", None, 2.0, -1.0, None, 1),
+        ("c5", "K1", 0.0, 2.0, -1.0, 1.0, 2),
+        ("c6", "K1", 0.0, 2.0, -1.0, 1.0, 2),
+        ("c4", "K1", -3.0, 2.0, -1.0, -2.0, 4),
+        ("c2", None, None, 2.0, 6.0, None, 1),
+        ("c1", None, 6.0, 2.0, 6.0, 0.0, 2),
+        ("c1", None, 6.0, 2.0, 6.0, 0.0, 2),
+    ]
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data):
     plan = plan_of(QUERIES["solubility_chart"](spark, small_data))
     assert "EqualTo(data_quality,validated)" in plan
