consolidate_compounds: let each step read only its own rows

Symptom: Consolidating 1.4 million submissions read 15.9 million rows.
Evidence: The scratch copy of the submissions was scanned whole eight times, though six of those scans need only repeated compounds and two of them only the very largest groups.
Fix: The copy is written in three folders, for single, small and large groups, and each step reads only the folders it needs. The folders are written side by side, so the write needs no sort.
Effect: at 1 GB of input CPU 1330 -> 1359 s, shuffle 4.19 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.02 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5044 -> 4605 s, shuffle 25.37 -> 25.34 GB, spill 0.00 -> 0.00 GB, read 27.06 -> 18.60 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1366 -> 929 s, shuffle 4.21 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.02 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -12,7 +12,7 @@ from assaymill.operators.group_quantiles import group_quantiles
 from assaymill.operators.joins import Lookup
 from assaymill.schemas import FIELDS, MEASURES
 from assaymill.session import run_together
-from assaymill.sources.scratch import materialize
+from assaymill.sources.scratch import materialize_by
 
 _COMPOUND = ["first_row_id"]
 # Spark's own median holds a group's values in one task, which is the cheapest way up to this size.
@@ -33,9 +33,10 @@ def consolidate(raw: DataFrame, small_group_rows: int = _SMALL_GROUP_ROWS) -> Co
     earliest among equals), and the exact median of each measure's finite values. Potency depends on
     the target, so for pic50 the rows that name another target do not count.
     """
-    rows = materialize(_with_compounds(raw), "submissions")
+    rows = _stored_by_size(_with_compounds(raw), small_group_rows)
     is_first = F.col("row_id") == F.col("first_row_id")
-    repeated = rows.where(F.col("n_rows") > 1)
+    is_alone = F.col("group_size") == "single"
+    repeated = rows.where(~is_alone)
     structures, targets = run_together(
         raw.sparkSession,
         lambda: _most_frequent(repeated, "smiles"),
@@ -44,16 +45,14 @@ def consolidate(raw: DataFrame, small_group_rows: int = _SMALL_GROUP_ROWS) -> Co
 
     with_target = targets.attach(repeated, _COMPOUND, "row_id", "left")
     on_target = F.isnull("target") | (F.col("target") == F.col("usual_target"))
-    medians = _medians(
-        with_target.withColumn("pic50", F.when(on_target, F.col("pic50"))), small_group_rows
-    )
+    medians = _medians(with_target.withColumn("pic50", F.when(on_target, F.col("pic50"))))
     merged = (
         structures.attach(with_target.where(is_first), _COMPOUND, "row_id")
         .withColumns({"smiles": F.col("usual_smiles"), "target": F.col("usual_target")})
         .drop(*MEASURES)
         .join(medians, _COMPOUND, "left")
     )
-    alone = rows.where((F.col("n_rows") == 1) & F.isnotnull("name") & F.isnotnull("smiles"))
+    alone = rows.where(is_alone & F.isnotnull("name") & F.isnotnull("smiles"))
     records = stack_tables(merged, alone).select(*_COMPOUND, *FIELDS, "n_rows", "n_spellings")
 
     no_structure = F.isnull("smiles") & F.isnull("usual_smiles")
@@ -87,6 +86,14 @@ def _with_compounds(raw: DataFrame) -> DataFrame:
     return counted.withColumn("first_row_id", F.coalesce("first_row_id", "row_id"))
 
 
+def _stored_by_size(rows: DataFrame, small_group_rows: int) -> DataFrame:
+    """Store ``rows`` by their ``group_size``, so that each step reads only the rows it needs."""
+    n_rows = F.col("n_rows")
+    size = F.when(n_rows == 1, "single").when(n_rows <= small_group_rows, "small")
+    sized = rows.withColumn("group_size", size.otherwise("large"))
+    return materialize_by(sized, "submissions", "group_size")
+
+
 def _most_frequent(rows: DataFrame, column: str) -> Lookup:
     """Each compound's most frequent value of ``column``, as ``usual_<column>``."""
     uses = (
@@ -97,8 +104,8 @@ def _most_frequent(rows: DataFrame, column: str) -> Lookup:
     return Lookup.of(first_per_key(uses, _COMPOUND, ["rarity", "row_id"]).drop("rarity", "row_id"))
 
 
-def _medians(rows: DataFrame, small_group_rows: int) -> DataFrame:
-    is_small = F.col("n_rows") <= small_group_rows
+def _medians(rows: DataFrame) -> DataFrame:
+    is_small = F.col("group_size") == "small"
     small = rows.where(is_small).groupBy(_COMPOUND).agg(
         *(F.median(name).alias(name) for name in MEASURES)
     )

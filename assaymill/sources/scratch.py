@@ -14,6 +14,8 @@ from assaymill.sources.files import NewFolder, child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 4
 
 _ONE_MACHINE = re.compile(r"local(-cluster)?(\[.*\])?")
 _folders_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch", default=None)
@@ -95,6 +97,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_by(rows: DataFrame, label: str, column: str) -> DataFrame:
+    """Like :func:`materialize`, with a folder for each of the few values of ``column``.
+
+    A later pass that filters on ``column`` does not read the other rows.
+    """
+    spark = rows.sparkSession
+    location = scratch_folder(spark, label)
+    # Unless a task may keep a file open in each folder, it sorts all its rows by folder first.
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _MAX_OPEN_FILES)
+    try:
+        rows.write.parquet(location, mode="append", partitionBy=column)
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 def materialize_and_measure(
     rows: DataFrame, label: str, **figures: Column
 ) -> tuple[DataFrame, dict[str, int]]:

@@ -3,13 +3,13 @@
 import datetime
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.sources.tables import INPUT_TABLES, table_location
 
@@ -42,6 +42,17 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of ``work`` read from files."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs if job for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-11) -> None:
     """Both hold the same rows equally often. Doubles may differ in their last digits."""
     left, right = (

@@ -10,6 +10,7 @@ from assaymill.jobs.registry import Registry
 from assaymill.plans import changes, deliveries, screening, targets
 from assaymill.plans.consensus import consolidate
 from assaymill.plans.instruments import delivery_faults
+from assaymill.queries.inputs import raw_compounds
 from assaymill.queries.submissions import compound_identity_groups
 from assaymill.schemas import (
     COMPOUND_REGISTRY,
@@ -20,7 +21,7 @@ from assaymill.schemas import (
     RAW_COMPOUNDS,
     RAW_FILES,
 )
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, rows_read, tuples
 from tests.tables import (
     INF,
     NAN,
@@ -182,3 +183,38 @@ def test_the_consensus_of_a_compound_under_several_spellings(spark, tmp_path, la
     merged = [(row_id, 1, None) for row_id in (1, 2, 3, 4)]
     others = [(5, 5, None), (6, None, "no_structure"), (7, None, "blank_name")]
     assert_same_rows(assignments, merged + others)
+
+
+def test_merging_does_not_read_the_compounds_that_came_once(spark, tmp_path):
+    rows = [raw_row(number, f"c{number % 990}") for number in range(1000)]
+    raw = raw_compounds(spark, write_tables(tmp_path / "tables", raw_compounds=rows))
+
+    n_read = rows_read(spark, lambda: consolidate_submissions(raw, str(tmp_path / "consensus")))
+
+    # Twice to find the compounds, and once each for the records and the assignments.
+    assert len(rows) < n_read < 4.5 * len(rows)
+
+
+@pytest.mark.parametrize("small_group_rows", [2, 1000])
+def test_the_consensus_of_repeated_ids_and_missing_texts(any_scale, small_group_rows):
+    rows = [
+        raw_row(1, "twice", smiles="K1", pic50=6.0),
+        raw_row(1, "twice", smiles="K1", pic50=6.0),
+        raw_row(2, "Twice", pic50=9.0),
+        raw_row(3, "aimless", target=None, smiles=None),
+        raw_row(None, "aimless", target=None, pic50=8.5),
+        raw_row(5, "formless", smiles=None),
+        raw_row(6, "formless", smiles=" "),
+        raw_row(7, None),
+        raw_row(7, None),
+    ]
+
+    records, assignments = consolidate(frame(any_scale, RAW_COMPOUNDS, rows), small_group_rows)
+
+    assert_same_rows(
+        records.select("first_row_id", "name", "smiles", "pic50", "target", "n_rows"),
+        [(1, "twice", "K1", 6.0, "K1", 3)] * 2 + [(3, "aimless", "CCO", 8.0, None, 2)],
+    )
+    merged = [(1, 1, None), (1, 1, None), (2, 1, None), (3, 3, None), (None, 3, None)]
+    formless = [(5, None, "no_structure"), (6, None, "no_structure")]
+    assert_same_rows(assignments, merged + formless + [(7, None, "blank_name")] * 2)
