@@ -111,13 +111,12 @@ class Warehouse:
             faults = loading.view_faults(table, reports.summarize(table), top_three)
             expect_none(faults, "the views disagree with the table")
 
-        counts, *_ = run_together(
+        n_loaded, n_refused, _ = run_together(
             self._spark,
-            lambda: dict(outcomes.groupBy("outcome").count().collect()),
             lambda: loading.ENFORCED_ON_LOAD.check_primary_key(table),
+            lambda: loading.refused_rows(outcomes).count(),
             check_views,
         )
-        n_loaded, n_refused = counts.get(loading.LOADED, 0), counts.get(loading.REFUSED, 0)
         outcome = f"of {n_read} rows, {n_loaded} were loaded and {n_refused} quarantined"
         if n_loaded + n_refused != n_read:
             raise VerificationError(outcome)

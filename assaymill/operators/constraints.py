@@ -65,13 +65,16 @@ class Constraints:
         )
         return own_faults.unionByName(shared_keys)
 
-    def check_primary_key(self, rows: DataFrame) -> None:
-        """Raise unless the key is filled and unique."""
+    def check_primary_key(self, rows: DataFrame) -> int:
+        """Raise unless the key is filled and unique, and return the number of rows checked."""
         key = self.primary_key
         uses = rows.groupBy(key).count()
-        fault = uses.where(F.isnull(key) | (F.col("count") > 1)).orderBy(key).first()
-        if fault:
+        is_faulty = F.isnull(key) | (F.col("count") > 1)
+        n_rows, n_faulty = uses.agg(F.sum("count"), F.count_if(is_faulty)).first()
+        if n_faulty:
+            fault = uses.where(is_faulty).orderBy(key).first()
             raise VerificationError(f"{key} {fault[key]!r} occurs in {fault['count']} row(s)")
+        return n_rows or 0
 
     def _row_rules(self) -> list[_Rule]:
         nothing = F.lit(None).cast("long")

@@ -4,6 +4,8 @@
 -- A "report:" comment names the folder that a statement's result is saved in.
 -- Figures are rounded to 10 places first, so that the order of summation cannot tip a half.
 -- Row-level reports sort by record_id last, which lets a large tie spread over many tasks.
+-- A sort reads its input twice, first for a sample. The short lists REBALANCE the rows that they
+-- select, so that it reads those twice and not the whole table.
 
 -- report: target_statistics
 -- How potent, lipophilic and heavy are the validated compounds of each target?
@@ -25,8 +27,11 @@ ORDER BY avg_potency DESC NULLS FIRST, target;
 -- Which validated compounds are highly potent and break no Rule of Five limit?
 SELECT
     name, target, pic50, logp, logs, mw, tpsa, lipinski_violations, solubility_class, potency_class
-FROM finite_compounds
-WHERE data_quality = 'validated' AND lipinski_compliant = 1 AND pic50 > 8 AND stored_pic50 > 8
+FROM (
+    SELECT /*+ REBALANCE(record_id) */ *
+    FROM finite_compounds
+    WHERE data_quality = 'validated' AND lipinski_compliant = 1 AND pic50 > 8 AND stored_pic50 > 8
+)
 ORDER BY pic50 DESC, record_id;
 
 -- report: cross_target_comparison
@@ -57,8 +62,11 @@ SELECT
     if(logp_outlier = 1, 'YES', '') AS logp_flag,
     if(logs_outlier = 1, 'YES', '') AS logs_flag,
     if(mw_outlier = 1, 'YES', '') AS mw_flag
-FROM finite_compounds
-WHERE pic50_outlier = 1 OR logp_outlier = 1 OR logs_outlier = 1 OR mw_outlier = 1
+FROM (
+    SELECT /*+ REBALANCE(record_id) */ *
+    FROM finite_compounds
+    WHERE pic50_outlier = 1 OR logp_outlier = 1 OR logs_outlier = 1 OR mw_outlier = 1
+)
 ORDER BY name, record_id;
 
 -- report: quality_metrics

@@ -247,3 +247,15 @@ def test_a_repeated_or_missing_primary_key_is_an_error(spark, ids):
     constraints.check_primary_key(frame(spark, "id string", [("a",), ("A",), ("",)]))
     with pytest.raises(VerificationError):
         constraints.check_primary_key(frame(spark, "id string", [(value,) for value in ids]))
+
+
+def test_the_key_check_counts_the_rows_or_names_the_lowest_faulty_key(spark):
+    def check(*ids):
+        rows = frame(spark, "id string", [(value,) for value in ids])
+        return Constraints("id", (), {}).check_primary_key(rows)
+
+    assert (check(), check("a", "A", "")) == (0, 3)
+    with pytest.raises(VerificationError, match="id 'b' occurs in 3"):
+        check("c", "c", "a", "b", "b", "b")
+    with pytest.raises(VerificationError, match="id None occurs in 1"):
+        check("a", "a", None)

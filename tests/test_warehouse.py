@@ -23,8 +23,8 @@ from assaymill.queries.warehouse import load_warehouse
 from assaymill.schemas import RAW_COMPOUNDS, WAREHOUSE_COMPOUNDS
 from assaymill.sources.published import publish
 from assaymill.sources.tables import table_location
-from tests.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.tables import frame, raw_row
+from tests.compare import assert_matches_sql, assert_same_rows, rows_read, tuples
+from tests.tables import frame, raw_row, record
 
 RAW_ROWS = [
     raw_row(1, "a", hba=6, pic50=9.0),
@@ -84,6 +84,16 @@ def test_a_second_load_differs_only_in_its_time(warehouse, cleaned_zone):
     assert after[0][-1] > before[0][-1]
 
 
+def test_a_load_counts_its_rows_while_it_checks_their_keys(spark, tmp_path):
+    rows = [raw_row(number, f"c{number}") for number in range(200)]
+    zone = str(tmp_path / "cleaned")
+    clean_table(frame(spark, RAW_COMPOUNDS, rows), zone)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), new_database())
+
+    # Once to load, once for the keys, and four times to set the views against the table.
+    assert len(rows) < rows_read(spark, lambda: warehouse.load(zone, "parquet")) < 6.5 * len(rows)
+
+
 def test_a_load_that_fails_its_checks_changes_nothing(spark, warehouse, cleaned_zone, tmp_path):
     cleaned = read_cleaned(spark, cleaned_zone, "parquet")
     publish(cleaned.union(cleaned), str(tmp_path / "compounds_parquet"))
@@ -179,6 +189,18 @@ def test_the_standing_reports_are_saved_in_full(spark, odd_data, tmp_path):
         assert_matches_sql(saved, getattr(reports_sql, line.report.upper()), odd_data)
 
 
+@pytest.mark.parametrize("name", ["druglike_candidates", "outlier_report"])
+def test_a_sorted_list_reads_the_table_once_and_keeps_odd_rows(any_scale, tmp_path, name):
+    listed = {"pic50": 9.0, "lipinski_compliant": 1, "pic50_outlier": 1}
+    nameless = record(3, record_id=None, name=None, **listed)
+    rows = [record(2, **listed), record(1, **listed), record(1, **listed), nameless]
+    table = publish(frame(any_scale, WAREHOUSE_COMPOUNDS, rows), str(tmp_path))
+    report, found = reports.standing_report(table, name), []
+
+    assert rows_read(any_scale, lambda: found.extend(report.collect())) == len(rows)
+    assert [row.name for row in found] == [None, "c1", "c1", "c2"]
+
+
 def test_any_script_runs_on_the_table_and_its_views(warehouse, tmp_path):
     script = """
         -- report: leaders
